@@ -40,23 +40,49 @@ def parse_flag(text: Column) -> Column:
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
+def exact_number(literal: Column) -> Column:
+    """A number literal of any size as ``negative``, ``digits`` and ``point``, meaning 0.digits * 10 ** point.
+
+    Equal numbers give equal structs however they are written; zero has no digits.
+    """
+    mantissa = F.regexp_substr(literal, F.lit("[0-9.]+"))
+    exponent = F.zeroifnull(F.regexp_substr(literal, F.lit("(?<=[eE]).+")).cast("double"))
+    significant = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    decimals = F.length(F.regexp_replace(mantissa, r"\A[0-9]*\.?", ""))
+    is_zero = significant == ""
+    return F.struct(
+        (literal.startswith("-") & ~is_zero).alias("negative"),
+        F.rtrim(significant, F.lit("0")).alias("digits"),
+        F.when(is_zero, 0).otherwise(F.length(significant) - decimals + exponent).alias("point"),
+    )
+
+
 def narrow_number(
-    literal: Column, rounding: Literal["nearest", "down", "up"], scale: int = 0, data_type: str = "int"
+    number: Column, rounding: Literal["nearest", "down", "up"], scale: int = 0, data_type: str = "int"
 ) -> Column:
-    """Multiply a written number by ``10 ** scale`` and round it into an integer type; null on overflow.
+    """Multiply an :func:`exact_number` by ``10 ** scale`` and round it into an integer type; null on overflow.
 
-    The arithmetic is decimal, because as a double 1.005 lies just below the half and would give 100 cents.
+    Halves round away from zero. A double would not do: there 1.005 lies below the half and gives 100 cents.
     """
-    if scale:
-        exponent = F.coalesce(F.regexp_substr(literal, F.lit("(?<=[eE]).+")).try_cast("int"), F.lit(0))
-        literal = F.concat(F.regexp_substr(literal, F.lit("[^eE]+")), F.lit("E"), (exponent + scale).cast("string"))
-    nearest = literal.try_cast("decimal(20,0)")
-    if rounding == "nearest":
-        return nearest.try_cast(data_type)
-    # Next to zero a double tells the side even for values too small for any decimal.
-    excess = F.when(nearest == 0, literal.try_cast("double")).otherwise(literal.try_cast("decimal(37,18)") - nearest)
-    step = (excess > 0).cast("int") if rounding == "up" else -(excess < 0).cast("int")
-    return (nearest + step).try_cast(data_type)
+    digits, negative = number["digits"], number["negative"]
+    # Beyond these bounds all numbers behave alike: they round to zero or fit no integer type.
+    point = F.least(F.greatest(number["point"] + scale, F.lit(-1)), F.lit(20)).cast("int")
+    has_fraction = (digits != "") & (F.length(digits) > point)
+    rounds_outward = {
+        "nearest": (point >= 0) & (F.substr(digits, point + 1, F.lit(1)) >= "5"),
+        "down": has_fraction & negative,
+        "up": has_fraction & ~negative,
+    }[rounding]
+    size = F.concat(F.lit("0"), F.rpad(digits, point, "0")).cast("decimal(21,0)") + rounds_outward.cast("int")
+    return F.when(negative, -size).otherwise(size).try_cast(data_type)
+
+
+def magnitude(number: Column) -> Column:
+    """The base-10 logarithm of an :func:`exact_number`'s absolute value; null for zero."""
+    # A double holds exponents up to about 300; the rest is added to the logarithm.
+    held = F.least(F.greatest(number["point"], F.lit(-300)), F.lit(300)).cast("int")
+    scaled = F.concat(F.lit("0."), number["digits"], F.lit("0e"), held).cast("double")
+    return F.log10(scaled) + (number["point"] - held)
 
 
 def zero_pad(number: Column, digits: int) -> Column:

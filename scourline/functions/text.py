@@ -58,6 +58,18 @@ def repair_encoding(text: Column) -> Column:
     return F.when(~is_null_word, printable)
 
 
+def repair_garbled_accents(text: Column) -> Column:
+    """Undo UTF-8 that was read as Windows-1252 or Latin-1, which turns one accented letter into two.
+
+    A text is repaired only if all of it, taken as such bytes, is valid UTF-8; proper accents never are.
+    """
+    pairs = [(bytes([code]).decode("cp1252", "ignore"), chr(code)) for code in range(0x80, 0xA0)]
+    windows, latin = ("".join(side) for side in zip(*(pair for pair in pairs if pair[0])))
+    could_be_bytes = matches(text, rf"[\x00-\x7F]*+[\xC2-\xF4][\x00-\xFF{windows}]++")
+    as_bytes = F.encode(F.translate(F.when(could_be_bytes, text), windows, latin), "ISO-8859-1")
+    return F.coalesce(F.try_validate_utf8(as_bytes.cast("string")), text)
+
+
 def title_case(text: Column) -> Column:
     """Capitalise each space-separated word and lowercase the rest: ``Ann-marie O'neil``."""
     return F.initcap(text)

@@ -6,12 +6,10 @@ accessors here give null unless the JSON value really has the type that is asked
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scourline.functions.columns import any_of, from_code_list, is_true
+from scourline.functions.columns import is_true
 
 
 def parse_json(text: Column) -> Column:
@@ -22,13 +20,22 @@ def parse_json(text: Column) -> Column:
     """
     checksum = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    intact = F.try_variant_get(wrapped, "$[1]", "string") == checksum
-    return F.get(F.array(F.variant_get(wrapped, "$[0]", "variant")), F.when(intact, 0))
+
+    def unwrap(array: Column) -> Column:
+        return F.when(F.try_variant_get(array, "$[1]", "string") == checksum, F.variant_get(array, "$[0]", "variant"))
+
+    # As a lambda's argument the text is parsed once, wherever the optimizer moves this expression.
+    return F.transform(F.array(wrapped), unwrap)[0]
+
+
+def if_object(text: Column) -> Column:
+    """The text if it opens like a JSON object."""
+    return F.when(text.startswith("{") | text.rlike(r"\A[ \t\r\n]++\{"), text)
 
 
 def parse_object(text: Column) -> Column:
     """Like :func:`parse_json`, but null for anything other than an object."""
-    return parse_json(F.when(text.rlike(r"\A[ \t\r\n]*+\{"), text))
+    return parse_json(if_object(text))
 
 
 def field(value: Column, path: str) -> Column:
@@ -41,20 +48,6 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def scalar_type(value: Column) -> Column:
-    """``string``, ``number``, ``bool`` or ``null``; null for objects, arrays and missing values."""
-    names = {
-        "STRING": "string",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "BOOLEAN": "bool",
-        "VOID": "null",
-    }
-    types = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.try_element_at(types, F.substring_index(F.schema_of_variant(value), "(", 1))
-
-
 def as_string(value: Column) -> Column:
     """The decoded text of a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -70,9 +63,20 @@ def is_number(value: Column) -> Column:
     return is_true(F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"))
 
 
-def as_number(value: Column, data_type: str = "double") -> Column:
-    """A JSON number. As ``string`` it is exact up to 38 digits, or 15 if written with an exponent."""
-    return F.when(is_number(value), value.try_cast(data_type))
+def as_number(value: Column) -> Column:
+    """A JSON number, as the nearest double."""
+    return F.when(is_number(value), value.cast("double"))
+
+
+def number_literal(value: Column, text: Column, path: str) -> Column:
+    """All digits of a JSON number, given the ``text`` of its document and its dotted ``path`` there.
+
+    A variant holds a number with an exponent or over 38 digits only as a double. Such a number is looked
+    up in a copy of the text in which all numbers are quoted.
+    """
+    quoted = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
+    is_rounded = F.schema_of_variant(value) == "DOUBLE"
+    return F.when(is_rounded, F.get_json_object(quoted, f"$.{path}")).when(is_number(value), value.cast("string"))
 
 
 def as_array(value: Column) -> Column:
@@ -83,29 +87,3 @@ def as_array(value: Column) -> Column:
 def as_map(value: Column) -> Column:
     """The members of a JSON object, as variants by key."""
     return value.try_cast("map<string,variant>")
-
-
-def comparable(value: Column) -> Column:
-    """Text that is equal for equal strings and for equal numbers, however written; else null."""
-    renderings = [value.try_cast("double") + 0.0, value.try_cast("decimal(38,18)"), value.try_cast("decimal(38,0)")]
-    return from_code_list(
-        scalar_type(value),
-        {
-            "string": F.concat(F.lit("string "), value.cast("string")),
-            "number": F.concat_ws(" ", F.lit("number"), *(rendering.cast("string") for rendering in renderings)),
-        },
-    )
-
-
-def with_defaults(document: Column, defaults: Mapping[str, str]) -> Column:
-    """An object with the given members filled in where they are missing or null."""
-    fallback = F.create_map(
-        *(part for key, text in defaults.items() for part in (F.lit(key), F.lit(text).cast("variant")))
-    )
-    merged = F.map_zip_with(
-        as_map(document),
-        fallback,
-        lambda _, own, default: F.when(is_absent(own) & default.isNotNull(), default).otherwise(own),
-    )
-    incomplete = any_of(is_absent(field(document, key)) for key in defaults)
-    return F.when(incomplete, F.to_variant_object(merged)).otherwise(document)

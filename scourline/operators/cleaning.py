@@ -53,9 +53,7 @@ def normalize_dates(df: DataFrame, columns: Sequence[str], layouts: Sequence[str
     ``ambiguous_fields`` names the columns that another layout reads as a different date, and
     ``unparsed_fields`` those whose text fits no layout.
     """
-    readings = {name: f"_readings_of_{name}" for name in columns}
-    for name, reading in readings.items():
-        df = evaluate_once(df, reading, date_readings(F.col(name), layouts))
+    df, readings = _with_readings(df, columns, layouts)
     ambiguous = {name: F.size(reading) > 1 for name, reading in readings.items()}
     unparsed = {name: F.isnotnull(name) & (F.size(reading) == 0) for name, reading in readings.items()}
     dates = {name: F.get(reading, 0) for name, reading in readings.items()}
@@ -63,6 +61,44 @@ def normalize_dates(df: DataFrame, columns: Sequence[str], layouts: Sequence[str
     return map_fields(df, dates | flags, drop=list(readings.values()))
 
 
+def resolve_dates_by_order(
+    df: DataFrame, in_order: Sequence[str], layouts: Sequence[str] = COMMON_DATE_LAYOUTS
+) -> DataFrame:
+    """Turn text columns into dates, settling day and month by the order in which the dates must follow.
+
+    Of the readings that keep the order, the one that spans the fewest days wins. If none does, the first
+    fitting layouts count and ``in_order`` is false. ``swapped_fields`` names the columns whose date is not
+    that of their first fitting layout.
+    """
+    df, readings = _with_readings(df, in_order, layouts)
+    df = df.withColumn("_defaults", F.array(*(F.get(reading, 0) for reading in readings.values())))
+
+    def extend(sequences: Column, reading: str) -> Column:
+        options = F.when(F.size(reading) > 0, F.col(reading)).otherwise(F.array(F.lit(None)))
+        return F.flatten(
+            F.transform(sequences, lambda days: F.transform(options, lambda day: F.array_append(days, day)))
+        )
+
+    def rate(days: Column, preference: Column) -> Column:
+        known = F.array_compact(days)
+        span = F.date_diff(F.array_max(known), F.array_min(known))
+        return F.when(known == F.sort_array(known), F.struct(span, preference, days.alias("days")))
+
+    combinations = reduce(extend, readings.values(), F.array(F.array().cast("array<date>")))
+    df = df.withColumn("_best", F.array_min(F.transform(combinations, rate))["days"])
+    dates = {name: F.coalesce("_best", "_defaults")[index] for index, name in enumerate(in_order)}
+    swapped = {name: dates[name] != F.col("_defaults")[index] for index, name in enumerate(in_order)}
+    flags = {"swapped_fields": names_where(swapped), "in_order": F.isnotnull("_best")}
+    return map_fields(df, dates | flags, drop=["_defaults", "_best", *readings.values()])
+
+
+def _with_readings(df: DataFrame, columns: Sequence[str], layouts: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    readings = {name: f"_readings_of_{name}" for name in columns}
+    for name, reading in readings.items():
+        df = evaluate_once(df, reading, date_readings(F.col(name), layouts))
+    return df, readings
+
+
 @dataclass(frozen=True)
 class Step:
     """A named transformation that can be used in any number of chains."""

@@ -55,7 +55,9 @@ def inject_orphans(
 
 def inject_nulls(df: DataFrame, dice: Dice, rates: Mapping[str, float]) -> DataFrame:
     """Blank out a share of each column, independently of the others."""
-    return df.withColumns({name: F.when(~dice.chance(f"null {name}", rate), F.col(name)) for name, rate in rates.items()})
+    return df.withColumns(
+        {name: F.when(~dice.chance(f"null {name}", rate), F.col(name)) for name, rate in rates.items()}
+    )
 
 
 def inject_text_types(
@@ -92,7 +94,9 @@ def _amount_as_text(amount: Column, dice: Dice, label: str) -> Column:
     return F.when(F.abs(amount) < float("inf"), dice.text_choice(label, styles))
 
 
-def inject_date_formats(df: DataFrame, dice: Dice, column: str, layouts: Sequence[str] = COMMON_DATE_LAYOUTS) -> DataFrame:
+def inject_date_formats(
+    df: DataFrame, dice: Dice, column: str, layouts: Sequence[str] = COMMON_DATE_LAYOUTS
+) -> DataFrame:
     """Add a ``date_layout`` per row, and the date written in it as ``date_text``."""
     label = f"layout of {column}"
     written = dice.text_choice(label, [F.date_format(column, layout) for layout in layouts])

@@ -10,13 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scourline.functions import variants
-from scourline.functions.columns import all_of, any_of, is_true, names_where
+from scourline.functions.columns import all_of, is_true, names_where
+from scourline.functions.json_nodes import json_nodes
 from scourline.functions.text import matches
-from scourline.operators.frames import evaluate_once, union_all
-from scourline.sources.scratch import stage
-
-# How many levels of nesting one stage opens. Deeper values are stored and opened by a further stage.
-LEVELS_PER_PASS = 5
+from scourline.operators.frames import evaluate_once
 
 
 @dataclass(frozen=True)
@@ -34,12 +31,14 @@ class FieldSpec:
 def validate_json(df: DataFrame, payload: str, spec: Mapping[str, FieldSpec]) -> DataFrame:
     """Add ``errors``: the dotted paths whose value breaks its spec, or ``not_object``; empty text if valid."""
     parsed = evaluate_once(df, "_document", variants.parse_object(F.col(payload)))
-    broken = {path: _breaks(F.col("_document"), F.col(payload), path, field) for path, field in spec.items()}
+    values = {path: f"_value_{number}" for number, path in enumerate(spec)}
+    found = parsed.withColumns({name: variants.field(F.col("_document"), path) for path, name in values.items()})
+    broken = {path: _breaks(F.col(values[path]), F.col(payload), path, field) for path, field in spec.items()}
     errors = F.when(F.isnull("_document"), "not_object").otherwise(names_where(broken))
-    return parsed.withColumn("errors", errors).drop("_document")
+    return found.select(*df.columns, errors.alias("errors"))
 
 
-def _breaks(document: Column, text: Column, path: str, spec: FieldSpec) -> Column:
+def _breaks(value: Column, text: Column, path: str, spec: FieldSpec) -> Column:
     def as_any_integer(value: Column) -> Column:
         # Beyond bigint, only the text tells an integer from a number written with a fraction.
         is_integer = variants.as_integer(value).isNotNull() | matches(F.get_json_object(text, f"$.{path}"), "-?[0-9]+")
@@ -52,7 +51,6 @@ def _breaks(document: Column, text: Column, path: str, spec: FieldSpec) -> Colum
         "array": variants.as_array,
         "object": variants.as_map,
     }
-    value = variants.field(document, path)
     typed = readers[spec.kind](value)
     tests = [typed.isNotNull()]
     if spec.minimum is not None:
@@ -66,92 +64,30 @@ def _breaks(document: Column, text: Column, path: str, spec: FieldSpec) -> Colum
     return F.when(variants.is_absent(value), spec.required).otherwise(~is_true(all_of(tests)))
 
 
-def walk_json(
-    df: DataFrame, document: str, root: str | None = None, number_elements: bool = True, skip: Sequence[str] = ()
+def flatten_json(
+    df: DataFrame, payload: str, skip: Sequence[str] = (), defaults: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per value at any depth, with its ``json_path``, its ``value_type`` and a scalar's ``value``.
+    """Replace each strict JSON object by one row per scalar leaf; other payloads give no rows.
 
-    Paths join ``root`` and the keys with dots. Array elements add their position, or ``[]`` without
-    ``number_elements``. Values at the dotted paths in ``skip`` are left out with all below them. A null
-    document gives one row with a null type.
+    Adds the dotted ``json_path``, the ``value_type``, and ``text_value`` or ``number_value``.
     """
-    carried = [name for name in df.columns if name != document]
-    start = {"_depth": F.lit(0), "json_path": F.lit(root).cast("string"), "_unopened": F.lit(True)}
-    nodes = df.withColumnRenamed(document, "value").withColumns({**start, "value_type": F.lit(None).cast("string")})
-    # The depth tells the member b of a from a single member named "a.b".
-    is_skipped = any_of(
-        (F.col("_depth") == path.count(".") + 1) & (F.col("json_path") == ".".join(filter(None, [root, path])))
-        for path in skip
-    )
-    next_level = F.inline(_with_children(number_elements))
-
-    def open_levels(level: DataFrame) -> DataFrame:
-        for _ in range(LEVELS_PER_PASS):
-            level = level.select(*carried, next_level).where(~is_skipped)
-        return level
-
-    finished = []
-    while True:
-        finished.append(open_levels(nodes).where("NOT _unopened"))
-        # Few documents have enough brackets to go deeper, and only those are walked a second time.
-        brackets = F.regexp_count(F.to_json("value"), F.lit(r"[\[{]"))
-        nodes = stage(open_levels(nodes.where(brackets >= LEVELS_PER_PASS)).where("_unopened"))
-        if nodes.isEmpty():
-            return union_all(finished).select(*carried, "json_path", "value_type", "value")
-
-
-def _with_children(number_elements: bool) -> Column:
-    """A node with its type filled in, followed by its unopened children."""
-    depth, path, value = F.col("_depth"), F.col("json_path"), F.col("value")
-
-    def node(depth: Column, path: Column, unopened: bool, value_type: Column, value: Column) -> Column:
-        fields = {"_depth": depth, "json_path": path, "_unopened": F.lit(unopened), "value_type": value_type}
-        return F.struct(*(column.alias(name) for name, column in {**fields, "value": value}.items()))
-
-    def child(child_path: Column, child_value: Column) -> Column:
-        return node(depth + 1, child_path, True, F.lit(None).cast("string"), child_value)
-
-    def container(value_type: str, children: Column) -> Column:
-        return F.array_prepend(children, node(depth, path, False, F.lit(value_type), F.lit(None).cast("variant")))
-
-    def element_path(position: Column) -> Column:
-        return F.concat_ws(".", path, position) if number_elements else F.concat_ws("", path, F.lit("[]"))
-
-    members = F.transform(
-        F.map_entries(variants.as_map(value)), lambda entry: child(F.concat_ws(".", path, entry["key"]), entry["value"])
-    )
-    elements = F.transform(variants.as_array(value), lambda element, position: child(element_path(position), element))
-    # Inside a container, JSON null arrives as SQL null.
-    scalar_type = F.when(value.isNull() & (depth > 0), "null").otherwise(variants.scalar_type(value))
-    opened = F.coalesce(
-        container("object", members), container("array", elements), F.array(node(depth, path, False, scalar_type, value))
-    )
-    return F.when(F.col("_unopened"), opened).otherwise(F.array(node(depth, path, False, F.col("value_type"), value)))
-
-
-def flatten_json(df: DataFrame, document: str, skip: Sequence[str] = ()) -> DataFrame:
-    """One row per scalar leaf with ``json_path``, ``value_type``, and ``text_value`` or ``number_value``."""
-    value, value_type = F.col("value"), F.col("value_type")
-    leaves = walk_json(df, document, skip=skip).where(~value_type.isin("object", "array"))
-    typed = {
-        "text_value": F.when(value_type.isin("string", "bool"), value.cast("string")),
-        "number_value": F.when(value_type == "number", value.cast("double")),
-    }
-    return leaves.withColumns(typed).drop("value")
+    nodes = json_nodes(variants.if_object(F.col(payload)), skip=skip, defaults=defaults)
+    leaves = df.select("*", F.inline(nodes)).where("value_type NOT IN ('object', 'array')")
+    return leaves.withColumn("json_path", F.substr("json_path", F.lit(len("$.") + 1))).drop(payload, "is_repeat")
 
 
-def profile_json(df: DataFrame, payload: str, group: str, message_id: str, time: str) -> DataFrame:
+def profile_json(df: DataFrame, payload: str, group: str, time: str) -> DataFrame:
     """Per group, path and type: the ``value_count``, the ``message_count`` and when it was ``first_seen``.
 
     A payload that is not strict JSON counts as one value of type ``invalid``.
     """
-    parsed = evaluate_once(df.select(group, message_id, time, payload), payload, variants.parse_json(F.col(payload)))
     return (
-        walk_json(parsed, payload, root="$", number_elements=False)
-        .groupBy(group, "json_path", F.coalesce("value_type", F.lit("invalid")).alias("value_type"))
+        df.select(group, time, F.inline_outer(json_nodes(F.col(payload), number_elements=False)))
+        .fillna({"json_path": "$", "value_type": "invalid", "is_repeat": False})
+        .groupBy(group, "json_path", "value_type")
         .agg(
             F.count("*").alias("value_count"),
-            F.count_distinct(message_id).alias("message_count"),
+            F.count_if(~F.col("is_repeat")).alias("message_count"),
             F.min(time).alias("first_seen"),
         )
     )

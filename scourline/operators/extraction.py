@@ -44,7 +44,9 @@ def extract_patterns(df: DataFrame, text: Column, pattern: str, groups: Mapping[
         F.regexp_extract_all(text, F.lit(pattern), number).alias(name)
         for number, name in enumerate(["matched_text", *groups])
     ]
-    exploded = df.where(text.rlike(pattern)).select("*", F.posexplode(F.arrays_zip(*found)).alias("match_index", "_hit"))
+    exploded = df.where(text.rlike(pattern)).select(
+        "*", F.posexplode(F.arrays_zip(*found)).alias("match_index", "_hit")
+    )
     typed = [F.col("_hit")[name].try_cast(data_type).alias(name) for name, data_type in groups.items()]
     return exploded.select(*df.columns, "match_index", "_hit.matched_text", *typed)
 

@@ -15,7 +15,7 @@ def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     With ``withColumn`` the optimizer would paste the expression into every such filter and compute
     it again each time. It does not look through the explosion of a one-element array.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

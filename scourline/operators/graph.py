@@ -13,15 +13,16 @@ from scourline.operators.skew import task_rows
 from scourline.sources.scratch import stage
 
 
-def link_by_shared_value(df: DataFrame, node: str, value: str) -> DataFrame:
+def link_by_shared_value(df: DataFrame, node: str, *value: str) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes with the same non-null value, with the rows' other columns.
 
     Each node ``b`` is linked only to the value's lowest node ``a``: n - 1 edges rather than all pairs.
     """
-    holders = df.where(F.isnotnull(value))
-    hubs = holders.groupBy(value).agg(F.min(node).alias("a"), F.max(node).alias("_last")).where("a < _last")
-    linked = join_parent(holders, hubs.drop("_last"), value, "inner")
-    return linked.withColumnRenamed(node, "b").where("a < b").drop(value)
+    holders = df.dropna(subset=value)
+    extremes = holders.groupBy(*value).agg(F.min(node).alias("a"), F.max(node).alias("_last"))
+    # Few values are shared as a rule; once stored, their size is known and may spare the join a shuffle.
+    hubs = stage(extremes.where("a < _last").drop("_last"))
+    return join_parent(holders, hubs, value, "inner").withColumnRenamed(node, "b").where("a < b").drop(*value)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -72,16 +72,12 @@ def match_similar(df: DataFrame, record_id: str, rules: Mapping[str, MatchRule])
             for name, rule in rules.items()
         )
     )
-    blocked = stage(df.select(record_id, F.inline(probes)).dropna(subset=[record_id, "block"]))
+    blocked = df.select(record_id, F.inline(probes)).dropna(subset=[record_id, "block"])
     # Most blocks hold a single record; leaving those out saves nearly all signatures.
     shared = blocked.groupBy("block").agg((F.min(record_id) < F.max(record_id)).alias("is_shared")).where("is_shared")
-    candidates = join_parent(blocked, shared.select("block"), "block", "left_semi")
-    signatures = stage(
-        candidates.withColumn("variant", F.explode(typo_signatures(F.col("text"))))
-        .select(record_id, "rule", F.concat_ws(":", "block", "variant").alias("signature"))
-        .distinct()
-    )
-    links = stage(link_by_shared_value(signatures, record_id, "signature").distinct())
+    candidates = stage(join_parent(blocked, shared.select("block"), "block", "left_semi"))
+    signatures = candidates.withColumn("variant", F.explode(typo_signatures(F.col("text")))).drop("text")
+    links = stage(link_by_shared_value(signatures, record_id, "block", "variant").distinct())
 
     clusters = connected_components(links).toDF(record_id, "cluster_id")
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))

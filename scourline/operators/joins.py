@@ -26,7 +26,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_parent(
     children: DataFrame,
     parents: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -36,20 +36,22 @@ def join_parent(
     over many tasks, and only those keys' parents are copied. ``sample_from`` offers a cheaper frame
     than ``children`` in which to look for hot keys.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(parents):
-        return children.join(parents, key, how)
-    hot = find_hot_keys(children if sample_from is None else sample_from, [key])
+        return children.join(parents, keys, how)
+    hot = find_hot_keys(children if sample_from is None else sample_from, keys)
     if not hot:
-        return children.join(parents, key, how)
+        return children.join(parents, keys, how)
 
     salts = hot.tasks * _SALTS_PER_TASK
     # The input partition is the salt: unlike a random number it is the same when a task is retried,
     # and unlike a hash of the row it also spreads identical rows.
-    child_salt = F.when(hot.contain([key]), F.spark_partition_id() % salts).otherwise(0)
-    parent_is_hot = hot.contain([F.col(key).try_cast(children.schema[key].dataType)])
+    child_salt = F.when(hot.contain(keys), F.spark_partition_id() % salts).otherwise(0)
+    child_types = dict(children.dtypes)
+    parent_is_hot = hot.contain([F.col(name).try_cast(child_types[name]) for name in keys])
     parent_salts = F.sequence(F.lit(0), F.when(parent_is_hot, salts - 1).otherwise(0))
     salted_parents = parents.withColumn(_SALT, F.explode(parent_salts))
-    return children.withColumn(_SALT, child_salt).join(salted_parents, [key, _SALT], how).drop(_SALT)
+    return children.withColumn(_SALT, child_salt).join(salted_parents, [*keys, _SALT], how).drop(_SALT)
 
 
 def distinct_keys(parents: DataFrame, parent_key: str, name: str | None = None) -> DataFrame:

@@ -39,7 +39,9 @@ def value_frequencies(df: DataFrame, columns: Sequence[str], k: int | None = Non
     # Every task passes on only its own k best, so no task sees all values of a column.
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("occurrences"), F.asc_nulls_last("raw_value"))
     ranked = counted.withColumn("frequency_rank", F.row_number().over(by_frequency))
-    return ranked.where(F.col("frequency_rank") <= k).select("column_name", "frequency_rank", "raw_value", "occurrences")
+    return ranked.where(F.col("frequency_rank") <= k).select(
+        "column_name", "frequency_rank", "raw_value", "occurrences"
+    )
 
 
 def format_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,10 +1,26 @@
 """Jobs over the source tables.
 
-Every job is called as ``job(spark, source)`` and returns a DataFrame. Jobs that store tables also take
-a ``destination``, and jobs that depend on the date a ``run_time``.
+A job is called as ``job(spark, source)`` and returns a DataFrame. Jobs that store tables also take a
+``destination``, and jobs that depend on the date a ``run_time``.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
 from datetime import datetime
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
 # Jobs never read the clock, so that a rerun gives the same rows. Pass your scheduler's logical time.
 DEFAULT_RUN_TIME = datetime(2025, 7, 1)
+
+JOBS: dict[str, Callable[..., DataFrame]] = {}
+
+
+def job(function: Job) -> Job:
+    """Offer a function on the command line, with its parameters as options."""
+    JOBS[function.__name__] = function
+    return function

@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scourline.operators import cleaning
+from scourline.plans import job
 from scourline.sources.tables import read_table
 from scourline.sources.warehouse import CLEAN, Table, Warehouse
 
 DATE_COLUMNS = ("start_date", "end_date", "registration_deadline")
 
 
+@job
 def normalize_dates(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store schedules with real dates, naming the fields whose day and month may be swapped or that are no date."""
     schedules = cleaning.normalize_dates(read_table(spark, source, "raw_schedules"), DATE_COLUMNS)
     return Warehouse(spark, destination).store(Table(CLEAN, "schedules_dated", schedules))
+
+
+@job
+def resolve_ambiguous_dates(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Store schedules with day and month told apart by context: a deadline precedes the start, and that the end."""
+    in_order = ["registration_deadline", "start_date", "end_date"]
+    schedules = cleaning.resolve_dates_by_order(read_table(spark, source, "raw_schedules"), in_order)
+    return Warehouse(spark, destination).store(Table(CLEAN, "schedules_resolved", schedules))

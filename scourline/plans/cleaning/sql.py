@@ -180,10 +180,10 @@ SELECT {SALE_COLUMNS}, {_SALES_ERRORS} AS validation_errors,
 FROM raw_sales
 """
 
-_SALE_MEMBERS = ", ".join(
-    f"""'"{name}":' || coalesce({f"to_json({name})" if name in ("product_name", "sale_date") else name}::VARCHAR, 'null')"""
-    for name in SALE_COLUMNS.split(", ")
-)
+_SALE_VALUES = {
+    name: f"to_json({name})" if name in ("product_name", "sale_date") else name for name in SALE_COLUMNS.split(", ")
+}
+_SALE_MEMBERS = ", ".join(f"""'"{key}":' || ifnull({value}::TEXT, 'null')""" for key, value in _SALE_VALUES.items())
 VALIDATED_SALES = f"""
 SELECT destination, {SALE_COLUMNS}, validation_errors, severity,
     CASE WHEN severity <> 'none' THEN {RUN_TIME} END AS rejected_at,
@@ -225,7 +225,7 @@ FROM raw_articles
 """
 
 _READINGS = {
-    f"{name}_readings": f"[day FOR day IN [{', '.join(date_in(name, each) for each in _COMMON_LAYOUTS)}] IF day NOTNULL]"
+    f"{name}_readings": f"[day FOR day IN [{', '.join(date_in(name, way) for way in _COMMON_LAYOUTS)}] IF day NOTNULL]"
     for name in _SCHEDULE_DATES
 }
 NORMALIZED_DATES = f"""

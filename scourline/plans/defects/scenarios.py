@@ -12,11 +12,12 @@ from scourline.functions.dice import Dice
 from scourline.operators import defects
 from scourline.operators.frames import fan_in
 from scourline.operators.validation import apply_rules
-from scourline.plans import DEFAULT_RUN_TIME
+from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.sales import SALE_COLUMNS, sales_rules
 from scourline.sources.tables import read_table
 
 
+@job
 def inject_duplicates(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Repeat a tenth of the customers ``once``, and in a second scenario half of them up to three times."""
     customers = read_table(spark, source, "customer")
@@ -27,6 +28,7 @@ def inject_duplicates(spark: SparkSession, source: str, seed: int = 42) -> DataF
     return fan_in(scenarios, "scenario").select("scenario", "c_custkey", "copy_number", *customers.columns[1:])
 
 
+@job
 def inject_orphans(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Point 30% of the orders at customers that do not exist."""
     orders = read_table(spark, source, "orders").selectExpr("o_orderkey", "o_custkey AS original_custkey", "o_custkey")
@@ -34,6 +36,7 @@ def inject_orphans(spark: SparkSession, source: str, seed: int = 42) -> DataFram
     return defects.inject_orphans(orders, Dice(["o_orderkey"], seed), "o_custkey", customers, "c_custkey", rate=0.3)
 
 
+@job
 def inject_nulls(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Blank out 10% to 30% of each customer column but the key."""
     rates = {"c_name": 0.1, "c_mktsegment": 0.2, "c_acctbal": 0.25, "c_nationkey": 0.3}
@@ -41,6 +44,7 @@ def inject_nulls(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     return defects.inject_nulls(customers, Dice(["c_custkey"], seed), rates)
 
 
+@job
 def inject_text_types(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Write the orders' amounts, dates, flags and keys as text in inconsistent styles."""
     orders = read_table(spark, source, "orders").selectExpr(
@@ -54,6 +58,7 @@ def inject_text_types(spark: SparkSession, source: str, seed: int = 42) -> DataF
     return defects.inject_text_types(orders, dice, ["amount"], ["order_date"], ["is_final"], ["customer_key"])
 
 
+@job
 def inject_date_formats(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Write each order's date in one of eleven layouts, and show what normalising reads back from it."""
     orders = read_table(spark, source, "orders").selectExpr("o_orderkey", "date(o_orderdate) AS original_date")
@@ -61,6 +66,7 @@ def inject_date_formats(spark: SparkSession, source: str, seed: int = 42) -> Dat
     return written.withColumn("recovered_date", parse_first_date(F.col("date_text")))
 
 
+@job
 def inject_casing(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Scramble the casing of part names and brands."""
     dice = Dice(["p_partkey"], seed)
@@ -69,6 +75,7 @@ def inject_casing(spark: SparkSession, source: str, seed: int = 42) -> DataFrame
     return parts.select("p_partkey", "name_style", "p_name", "brand_style", "p_brand")
 
 
+@job
 def inject_whitespace(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Pad part names, brands and types with spaces, tabs and line feeds."""
     columns = ["p_name", "p_brand", "p_type"]
@@ -76,12 +83,14 @@ def inject_whitespace(spark: SparkSession, source: str, seed: int = 42) -> DataF
     return defects.inject_whitespace(parts, Dice(["p_partkey"], seed), columns)
 
 
+@job
 def inject_bad_emails(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Malform 30% of the users' email addresses in one of fourteen ways."""
     users = read_table(spark, source, "raw_users").selectExpr("row_id", "email AS original_email", "email")
     return defects.inject_bad_emails(users, Dice(["row_id"], seed), "email")
 
 
+@job
 def inject_out_of_range(
     spark: SparkSession, source: str, seed: int = 42, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -101,6 +110,7 @@ def inject_out_of_range(
     return apply_rules(defects.inject_out_of_range(valid, dice, bad_values), rules)
 
 
+@job
 def inject_special_text(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
     """Swap 30% of the customer names for other scripts, control characters, quotes or markup."""
     customers = read_table(spark, source, "customer").selectExpr("c_custkey", "c_name AS original_name", "c_name")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.operators.frames import fan_in
+from scourline.plans import job
 from scourline.sources.files import MALFORMED, SOURCE_FILE, read_files_keeping_malformed
 from scourline.sources.tables import read_table
 from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, Table, Warehouse, computed_once
@@ -13,6 +14,7 @@ from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, Table, Warehou
 FILE_FORMATS = ("csv", "json", "parquet")
 
 
+@job
 def ingest_extract_files(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Export the contacts as CSV, JSON lines and Parquet, and load every export back without loss.
 

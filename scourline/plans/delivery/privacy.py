@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import secrets
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scourline.errors import CheckFailed
 from scourline.functions import privacy
 from scourline.operators.frames import evaluate_once
+from scourline.plans import job
 from scourline.sources.tables import read_table
 from scourline.sources.warehouse import EXPORTS, Table, Warehouse
 
@@ -18,6 +18,7 @@ SECRET_VARIABLE = "SCOURLINE_PSEUDONYM_SECRET"
 KEY_VARIABLE = "SCOURLINE_ENCRYPTION_KEY"
 
 
+@job
 def protect_pii(
     spark: SparkSession,
     source: str,
@@ -36,20 +37,17 @@ def protect_pii(
     phone = F.col("phone")
     # Encrypting draws a new nonce each time, and the text that is checked must be the one that is stored.
     users = evaluate_once(read_table(spark, source, "raw_users"), "phone_encrypted", privacy.encrypt(phone, key))
-    undecryptable = ~privacy.decrypt(F.col("phone_encrypted"), key).eqNullSafe(phone)
-    observation = Observation()
-    protected = users.observe(observation, F.count_if(undecryptable).alias("undecryptable")).select(
+    decrypts = privacy.decrypt(F.col("phone_encrypted"), key).eqNullSafe(phone)
+    failure = F.raise_error("An encrypted phone does not decrypt to the original")
+    protected = users.select(
         "row_id",
         privacy.pseudonym(F.col("username"), secret).alias("pseudonym"),
         privacy.salted_hash(F.lower("email"), salt).alias("email_hash"),
         privacy.mask_digits(phone).alias("phone_masked"),
-        "phone_encrypted",
+        F.when(decrypts, F.col("phone_encrypted")).otherwise(failure).alias("phone_encrypted"),
         privacy.generalize_to_month(F.col("created_at")).alias("created_month"),
     )
-    stored = Warehouse(spark, destination).store(Table(EXPORTS, "users_protected", protected))
-    if failures := observation.get.get("undecryptable"):
-        raise CheckFailed(f"{failures} encrypted phones do not decrypt to the original")
-    return stored
+    return Warehouse(spark, destination).store(Table(EXPORTS, "users_protected", protected))
 
 
 def _required(value: str | None, variable: str, is_trial: bool) -> str:

@@ -10,29 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.operators.frames import fan_in
+from scourline.plans import job
 from scourline.session import run_concurrently
 from scourline.sources import paths
 from scourline.sources.fallback import Sink, write_with_fallback
+from scourline.sources.scratch import new_folder
 from scourline.sources.tables import SCHEMAS, read_table
 from scourline.sources.warehouse import EXPORTS, Table, Warehouse
 
 
+@job
 def archive_messages(
     spark: SparkSession, source: str, destination: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
     """Archive each message once, as compressed JSON lines per topic and day, and return the archive's manifest.
 
-    Only the folders that get messages are replaced, so ``days`` can archive some days again.
+    Folders that get messages are replaced, so ``days`` can archive some days again. All other folders
+    stay, also that of a topic whose messages of the day the source no longer has.
     """
-    messages = read_table(spark, source, "queue_messages").distinct()
     # The topic also stays in the records, because a folder name cannot hold every text.
     folders = {"topic_folder": F.url_encode("topic"), "archive_date": F.to_date("received_at")}
-    filed = messages.withColumns(folders)
+    filed = read_table(spark, source, "queue_messages").withColumns(folders)
     if days is not None:
         filed = filed.where(F.col("archive_date").isin(list(days)))
     # Rebalancing gives small folders one file and spreads a large one over many tasks.
+    rows = filed.distinct().hint("rebalance", *folders)
     options = {"compression": "gzip", "partitionOverwriteMode": "dynamic"}
-    table = Table(EXPORTS, "message_archive", filed.hint("rebalance", *folders), list(folders), "json", options)
+    table = Table(EXPORTS, "message_archive", rows, list(folders), "json", options)
     archive = Warehouse(spark, destination).store(table)
     return archive.groupBy("topic", "archive_date").agg(
         F.count("*").alias("messages"),
@@ -43,34 +47,40 @@ def archive_messages(
     )
 
 
-def batch_folder(destination: str, topic: str) -> str:
-    """Where a destination keeps one topic's batch."""
-    return f"{destination.rstrip('/')}/{hashlib.sha256(topic.encode()).hexdigest()[:32]}/messages"
+def batch_name(topic: str) -> str:
+    """The folder name of a topic's batch: a digest, because a topic may be any text."""
+    return hashlib.sha256(topic.encode()).hexdigest()
 
 
+@job
 def deliver_with_fallback(spark: SparkSession, source: str, destinations: Mapping[str, str]) -> DataFrame:
     """Deliver each topic's messages, as one batch, to the first of the named folders that takes them.
 
     The job fails if no folder takes a batch. Batches that an earlier run delivered stay where they are.
     Returns where every message is stored, at which attempt, and why the attempt before failed.
     """
-    messages = read_table(spark, source, "queue_messages")
+    schema = SCHEMAS["queue_messages"]
+    # Cut into batches once, so that the work does not grow with the number of topics or attempts.
+    outbox = new_folder(spark, "outbox")
+    read_table(spark, source, "queue_messages").withColumn("batch", F.sha2("topic", 256)).write.parquet(
+        outbox, partitionBy="batch"
+    )
 
     def sink(folder: str) -> Sink:
-        return lambda batch: batch.write.parquet(folder, mode="overwrite")
+        return lambda rows: rows.write.parquet(folder, mode="overwrite")
 
-    def deliver(topic: str) -> None:
-        folders = {name: batch_folder(destination, topic) for name, destination in destinations.items()}
+    def deliver(waiting: str) -> None:
+        batch = waiting.rpartition("=")[2]
+        folders = {name: f"{destination}/{batch}/messages" for name, destination in destinations.items()}
         if not any(paths.is_committed(spark, folder) for folder in folders.values()):
             sinks = {name: sink(folder) for name, folder in folders.items()}
-            write_with_fallback(messages.where(F.col("topic") == topic), sinks)
+            write_with_fallback(spark.read.schema(schema).parquet(waiting), sinks)
 
     def delivered_to(destination: str) -> DataFrame:
-        markers = paths.matching(spark, f"{destination.rstrip('/')}/*/messages/_SUCCESS")
-        reader = spark.read.schema(f"{SCHEMAS['queue_messages']}, attempt int, fallback_error string")
+        markers = paths.matching(spark, f"{destination}/*/messages/_SUCCESS")
+        reader = spark.read.schema(f"{schema}, attempt int, fallback_error string")
         return reader.parquet(*(marker.removesuffix("/_SUCCESS") for marker in markers))
 
-    # Topics are configured, not generated: their number does not grow with the traffic.
-    run_concurrently(spark, deliver, [row.topic for row in messages.select("topic").distinct().collect()])
+    run_concurrently(spark, deliver, paths.matching(spark, f"{outbox}/batch=*"))
     held = fan_in({name: delivered_to(destination) for name, destination in destinations.items()}, "destination")
     return held.select("message_id", "topic", "destination", "attempt", "fallback_error")

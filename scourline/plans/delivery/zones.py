@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from scourline.errors import CheckFailed
 from scourline.operators.frames import fan_in
 from scourline.operators.profiling import row_counts
-from scourline.plans import DEFAULT_RUN_TIME
+from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.subscribers import subscriber_tables
 from scourline.session import run_concurrently
 from scourline.sources.catalog import ZoneCatalog
+from scourline.sources.scratch import freeze
 from scourline.sources.tables import DATABASE_EXTRACTS, read_table, with_source_row
 from scourline.sources.warehouse import CLEAN, RAW, REJECTED, Table, Warehouse
 
 ZONES = (RAW, CLEAN, REJECTED)
 
 
+@job
 def set_up_zones(
     spark: SparkSession, source: str, destination: str, run_time: datetime = DEFAULT_RUN_TIME, prefix: str | None = None
 ) -> DataFrame:
@@ -35,6 +37,7 @@ def set_up_zones(
     return list_zones(spark, destination, prefix)
 
 
+@job
 def tear_down_zones(
     spark: SparkSession, destination: str, zones: Sequence[str] = (RAW,), prefix: str | None = None
 ) -> DataFrame:
@@ -47,6 +50,7 @@ def tear_down_zones(
     return list_zones(spark, destination, prefix)
 
 
+@job
 def list_zones(spark: SparkSession, destination: str, prefix: str | None = None) -> DataFrame:
     """List the tables that the zones hold now, with their row counts."""
     catalog = ZoneCatalog(Warehouse(spark, destination), prefix)
@@ -57,6 +61,7 @@ def list_zones(spark: SparkSession, destination: str, prefix: str | None = None)
     return row_counts(tables).select(zone.alias("zone"), name.alias("table_name"), "row_count")
 
 
+@job
 def publish_zones(
     spark: SparkSession,
     source: str,
@@ -66,5 +71,5 @@ def publish_zones(
 ) -> DataFrame:
     """Set up the zones and then tear down the raw one, returning the listing after each ``stage``."""
     root = Warehouse(spark, destination).root
-    after_setup = set_up_zones(spark, source, root, run_time, prefix)
+    after_setup = freeze(set_up_zones(spark, source, root, run_time, prefix))
     return fan_in({"after_setup": after_setup, "after_teardown": tear_down_zones(spark, root, prefix=prefix)}, "stage")

@@ -10,23 +10,28 @@ from pyspark.sql import functions as F
 from scourline.functions.columns import any_of, is_true
 from scourline.operators import sketches
 from scourline.operators.frames import fan_in
-from scourline.plans import DEFAULT_RUN_TIME
+from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.sales import sales_rules
 from scourline.sources.tables import read_table
 
 
+@job
 def approx_distinct_profile(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the distinct values per column of the audit log and the orders, to spot keys and redundancy."""
     tables = ("audit_log", "wide_orders")
-    return fan_in({name: sketches.approx_distinct_profile(read_table(spark, source, name)) for name in tables}, "table_name")
+    return fan_in(
+        {name: sketches.approx_distinct_profile(read_table(spark, source, name)) for name in tables}, "table_name"
+    )
 
 
+@job
 def approx_frequent_values(spark: SparkSession, source: str) -> DataFrame:
     """Find the values that fill 1% or more of an audit column: stuck defaults and hot keys."""
     columns = ["user_id", "resource_id", "ip_address", "user_agent", "session_id"]
     return sketches.approx_frequent_values(read_table(spark, source, "audit_log"), columns)
 
 
+@job
 def approx_range_profile(spark: SparkSession, source: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Estimate percentiles of all sales and of the valid ones, to choose and check range rules."""
     populations = {"all": F.lit(True), "valid": ~is_true(any_of(sales_rules(run_time).values()))}

@@ -10,33 +10,39 @@ from pyspark.sql import functions as F
 from scourline.functions.dates import time_literal
 from scourline.operators import joins, profiling
 from scourline.operators.frames import fan_in
-from scourline.plans import DEFAULT_RUN_TIME
+from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.sales import sales_rules
 from scourline.plans.cleaning.schedules import DATE_COLUMNS
 from scourline.plans.cleaning.users import read_usernames
 from scourline.sources.tables import read_table
 
 
+@job
 def duplicate_rows(spark: SparkSession, source: str, k: int | None = 20) -> DataFrame:
     """Show the contacts that are repeated most, for want of a primary key."""
     contacts = read_table(spark, source, "raw_contacts")
     return profiling.duplicates(contacts, ["contact_id", "first_name", "last_name", "email"], k)
 
 
+@job
 def duplicate_keys(spark: SparkSession, source: str, k: int | None = 20) -> DataFrame:
     """Show the users that are stored most often, each time under a new row id."""
     return profiling.duplicates(read_table(spark, source, "raw_users"), ["user_id", "username", "email"], k)
 
 
+@job
 def value_frequencies(
     spark: SparkSession, source: str, k: int | None = 20, schedule_k: int | None = 30
 ) -> DataFrame:
     """Show the commonest raw dates and amounts of transactions, and the commonest start dates of schedules."""
-    payments = profiling.value_frequencies(read_table(spark, source, "raw_transactions"), ["transaction_date", "amount"], k)
+    payments = profiling.value_frequencies(
+        read_table(spark, source, "raw_transactions"), ["transaction_date", "amount"], k
+    )
     schedules = profiling.value_frequencies(read_table(spark, source, "raw_schedules"), ["start_date"], schedule_k)
     return payments.unionByName(schedules, allowMissingColumns=True)
 
 
+@job
 def format_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the shapes in which amounts, dates and keys are written: the formats that a parser must know."""
     payments = read_table(spark, source, "raw_transactions")
@@ -45,26 +51,31 @@ def format_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def null_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the nulls in each column of the contacts."""
     return profiling.null_profile(read_table(spark, source, "raw_contacts"))
 
 
+@job
 def case_variants(spark: SparkSession, source: str) -> DataFrame:
     """Show the countries whose spellings differ only in case."""
     return profiling.case_variants(read_table(spark, source, "raw_contacts"), "country")
 
 
+@job
 def whitespace_profile(spark: SparkSession, source: str) -> DataFrame:
     """List the padded skus, including those whose padding a plain trim would miss."""
     return profiling.whitespace_profile(read_table(spark, source, "raw_inventory"), "sku")
 
 
+@job
 def malformed_emails(spark: SparkSession, source: str, k: int | None = 20) -> DataFrame:
     """Show what subscribers most often have instead of an email address."""
     return profiling.malformed_emails(read_table(spark, source, "raw_subscribers"), "email", k)
 
 
+@job
 def rule_violation_counts(spark: SparkSession, source: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Count the raw sales with impossible values. Age 0 is possible, although validation refuses it."""
     business = sales_rules(run_time)
@@ -79,18 +90,21 @@ def rule_violation_counts(spark: SparkSession, source: str, run_time: datetime =
     return profiling.rule_violation_counts(read_table(spark, source, "raw_sales"), rules)
 
 
+@job
 def list_length_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Count articles by how many tags are packed into their one column."""
     histogram = profiling.list_length_histogram(read_table(spark, source, "raw_articles"), "tags")
     return histogram.toDF("num_tags", "article_count")
 
 
+@job
 def special_characters(spark: SparkSession, source: str) -> DataFrame:
     """List the contacts whose last name holds a replacement character, a line feed or a tab."""
     contacts = profiling.special_characters(read_table(spark, source, "raw_contacts"), "last_name")
     return contacts.select("contact_id", "last_name", F.length("last_name").alias("name_length"))
 
 
+@job
 def redundancy_profile(spark: SparkSession, source: str, k: int | None = 10) -> DataFrame:
     """Show the customers that the wide order table repeats most, and over how many orders."""
     wide = read_table(spark, source, "wide_orders")
@@ -98,6 +112,7 @@ def redundancy_profile(spark: SparkSession, source: str, k: int | None = 10) ->
     return repeats.withColumnRenamed("distinct_children", "unique_orders")
 
 
+@job
 def recent_activity(
     spark: SparkSession, source: str, run_time: datetime = DEFAULT_RUN_TIME, days: int = 7, k: int | None = 10
 ) -> DataFrame:
@@ -108,16 +123,20 @@ def recent_activity(
     return profiling.top(recent.groupBy("user_id", "action_type").agg(F.count("*").alias("logins")), "logins", k)
 
 
+@job
 def orphan_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the sales whose customer, and those whose product, does not exist."""
     sales = read_table(spark, source, "raw_sales")
     counts = {
-        "customer_id": joins.count_orphans(sales, "customer_id", read_table(spark, source, "raw_contacts"), "contact_id"),
+        "customer_id": joins.count_orphans(
+            sales, "customer_id", read_table(spark, source, "raw_contacts"), "contact_id"
+        ),
         "product_id": joins.count_orphans(sales, "product_id", read_table(spark, source, "wide_orders"), "product_id"),
     }
     return fan_in(counts, "foreign_key")
 
 
+@job
 def coerced_join(spark: SparkSession, source: str) -> DataFrame:
     """Show the transactions with a zero-padded account key, which a join on text would lose, with their account."""
     padded = read_table(spark, source, "raw_transactions").where(F.col("account_id").startswith("0"))
@@ -125,6 +144,7 @@ def coerced_join(spark: SparkSession, source: str) -> DataFrame:
     return matched.selectExpr("user_id AS int_id", "account_id AS str_id", "username AS account_name", "amount")
 
 
+@job
 def padded_key_count(spark: SparkSession, source: str) -> DataFrame:
     """Count the transactions whose account key starts with a zero."""
     transactions = read_table(spark, source, "raw_transactions")

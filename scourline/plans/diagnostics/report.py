@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.operators.frames import fan_in, one_row_each
-from scourline.plans import DEFAULT_RUN_TIME
+from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.diagnostics import findings
 from scourline.session import run_concurrently
 from scourline.sources.warehouse import REPORTS, Table, Warehouse
@@ -26,6 +26,7 @@ class _Diagnostic:
     weight: str | None = None
 
 
+@job
 def diagnose_all(
     spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from scourline.operators import entities
 from scourline.operators.cleaning import audit_changes
 from scourline.operators.frames import fan_in
+from scourline.plans import job
 from scourline.plans.cleaning.contacts import CASING
 from scourline.plans.cleaning.inventory import TRIMMING
 from scourline.plans.cleaning.orders import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from scourline.sources.tables import read_table
 
 
+@job
 def change_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows by which fields the casing and trimming jobs change, with the bytes that they remove."""
     audits = {
@@ -24,6 +26,7 @@ def change_audit(spark: SparkSession, source: str) -> DataFrame:
     return by_changes.agg(F.count("*").alias("row_count"), F.sum("bytes_removed").alias("bytes_removed"))
 
 
+@job
 def entity_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find the customers, products and orders whose copies disagree; normalising keeps only the first copy."""
     by_kind = {"customer": ENTITIES[CUSTOMERS], "product": ENTITIES[PRODUCTS], "order": ENTITIES[ORDERS]}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from scourline.plans.cleaning.sql import CASING, TRIMMING
+from scourline.plans.diagnostics.structure import KEY_COLUMNS
 from scourline.plans.sql import RUN_TIME, lowered, names_where, stripped
 
 USERNAMES = """
@@ -167,3 +168,33 @@ ENTITY_CONFLICTS = " UNION ALL ".join(
     }.items()
     for column in columns
 )
+
+_WIDE_COLUMNS = [
+    *(f"customer_{name}" for name in _CUSTOMER.split()),
+    *(f"product_{name}" for name in _PRODUCT.split()),
+    *f"{_ORDER} order_id product_id quantity line_total".split(),
+]
+DEPENDENCY_STRENGTHS = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_column, '{column}' AS column_name, count(*) AS repeated_keys,
+        count(*) FILTER (versions = 1) AS consistent_keys, consistent_keys / repeated_keys AS strength
+    FROM (
+        SELECT count(DISTINCT [{column}]) AS versions FROM wide_orders WHERE {key} IS NOT NULL
+        GROUP BY {key} HAVING count(*) > 1
+    ) HAVING count(*) > 0"""
+    for key in ("customer_id", "order_id", "product_id")
+    for column in _WIDE_COLUMNS
+    if column != key
+)
+
+_KEY_VALUES = " UNION ".join(
+    rf"""SELECT '{name}' AS name, try_cast(regexp_extract({name}::VARCHAR, '^([+-]?\d+)(\.0+)?$', 1) AS BIGINT) AS value
+    FROM {name.split(".")[0]}"""
+    for name in KEY_COLUMNS
+)
+KEY_INCLUSIONS = f"""
+WITH keys AS (SELECT *, count(value) OVER (PARTITION BY name) AS distinct_values FROM ({_KEY_VALUES}))
+SELECT own.name AS child, other.name AS parent, own.distinct_values AS child_values, count(*) AS shared_values,
+    count(*) / own.distinct_values AS coverage
+FROM keys own JOIN keys other ON own.value = other.value AND own.name <> other.name GROUP BY 1, 2, 3
+"""

@@ -11,7 +11,7 @@ from scourline.functions.columns import first_name_where
 from scourline.operators.frames import fan_in, union_all
 from scourline.operators.uniqueness import ACCEPTED, insert_in_order
 from scourline.operators.validation import Constraints, ForeignKey, any_longer, any_null, check_constraints
-from scourline.plans import DEFAULT_RUN_TIME
+from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.orders import CUSTOMERS, LINE_ITEMS, ORDERS, PRODUCTS, order_tables
 from scourline.plans.cleaning.sales import SALE_COLUMNS, sales_rules
 from scourline.session import run_concurrently
@@ -19,6 +19,7 @@ from scourline.sources.tables import read_table, read_traced_table
 from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse, computed_once
 
 
+@job
 def enforce_sales_constraints(
     spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def enforce_sales_constraints(
     return stored.withColumn("accepted", F.col("violations") == "")
 
 
+@job
 def enforce_user_constraints(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store the users that a table with a primary key and a unique email would accept in load order.
 
@@ -63,6 +65,7 @@ def enforce_user_constraints(spark: SparkSession, source: str, destination: str
     return _store_split(Warehouse(spark, destination), "users", judged).select("row_id", "user_id", "email", "outcome")
 
 
+@job
 def enforce_order_constraints(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store the normalised order tables with required fields and foreign keys enforced, parents first.
 

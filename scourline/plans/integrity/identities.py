@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from scourline.functions.text import empty_to_null, repair_encoding, strip
 from scourline.operators.dedupe import first_per_key
 from scourline.operators.identities import MatchRule, match_similar, resolve_identities
+from scourline.plans import job
 from scourline.sources.scratch import stage
 from scourline.sources.tables import read_table
 from scourline.sources.warehouse import REPORTS, Table, Warehouse
 
 
+@job
 def resolve_user_identities(spark: SparkSession, source: str) -> DataFrame:
     """Group the user rows that are linked by chains of shared user ids or email addresses."""
     address = F.when(F.col("email").contains("@"), F.lower(strip(F.col("email"))))
@@ -26,19 +28,23 @@ def contact_match_rules() -> dict[str, MatchRule]:
     No single field is enough: families share an address, teams an email, and strangers a name. So each
     rule wants some fields to agree exactly and a further one to agree up to a typo.
     """
-    first_name, last_name, email, company, address = map(F.col, ["first_name", "last_name", "email", "company", "address"])
+    first_name, last_name, email, company, address = map(
+        F.col, ["first_name", "last_name", "email", "company", "address"]
+    )
     initial = first_name.substr(1, 1)
     return {
         "address_and_email": MatchRule(same=[address], similar=email),
         "address_and_last_name": MatchRule(same=[address, first_name], similar=last_name),
         "address_and_first_name": MatchRule(same=[address, last_name], similar=_full_name_only(first_name)),
-        "address_company_and_last_name": MatchRule(same=[address, company, initial], similar=last_name),
+        "workplace_and_last_name": MatchRule(same=[address, company], similar=last_name),
+        "workplace_and_first_name": MatchRule(same=[address, company], similar=_full_name_only(first_name)),
         "email_and_last_name": MatchRule(same=[email, initial], similar=last_name),
         "email_and_first_name": MatchRule(same=[email], similar=_full_name_only(first_name)),
         "name_and_email": MatchRule(same=[last_name, initial], similar=email),
     }
 
 
+@job
 def match_similar_contacts(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Find contacts that were entered again under a new id with typos, and store them for review.
 
@@ -51,10 +57,12 @@ def match_similar_contacts(spark: SparkSession, source: str, destination: str |
         *(_comparable(F.col(name)).alias(name) for name in ["first_name", "last_name", "company", "address"]),
         _comparable(F.when(F.col("email").contains("@"), F.col("email"))).alias("email"),
     )
-    clusters = match_similar(stage(cleaned.distinct()), "contact_id", contact_match_rules())
+    clusters = match_similar(stage(cleaned), "contact_id", contact_match_rules())
     shown = ["first_name", "last_name", "email"]
     earliest = first_per_key(contacts, ["contact_id"], ["created_at", *shown]).select("contact_id", *shown)
-    return Warehouse(spark, destination).store(Table(REPORTS, "similar_contacts", clusters.join(earliest, "contact_id")))
+    return Warehouse(spark, destination).store(
+        Table(REPORTS, "similar_contacts", clusters.join(earliest, "contact_id"))
+    )
 
 
 def _comparable(text: Column) -> Column:

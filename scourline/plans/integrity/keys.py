@@ -9,10 +9,12 @@ from scourline.functions.columns import content_hash
 from scourline.operators import joins
 from scourline.operators.frames import fan_in, union_all
 from scourline.operators.ordering import number_rows
+from scourline.plans import job
 from scourline.sources.tables import read_table
 from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse, computed_once
 
 
+@job
 def add_primary_keys(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store the contacts with a gap-free ``surrogate_key``, and a ``content_key`` that other rows never change."""
     contacts = read_table(spark, source, "raw_contacts")
@@ -21,6 +23,7 @@ def add_primary_keys(spark: SparkSession, source: str, destination: str | None =
     return Warehouse(spark, destination).store(Table(CLEAN, "contacts_keyed", keyed))
 
 
+@job
 def canonicalize_keys(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store transactions with their text account key as a user's integer id, and quarantine the rest."""
     transactions = read_table(spark, source, "raw_transactions").withColumnRenamed("account_id", "original_account_id")
@@ -34,6 +37,7 @@ def canonicalize_keys(spark: SparkSession, source: str, destination: str | None
     return union_all(stored.values()).select("transaction_id", "original_account_id", "account_id", "outcome")
 
 
+@job
 def repair_orphans(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Make every stored sale refer to parents that exist.
 
@@ -52,4 +56,6 @@ def repair_orphans(spark: SparkSession, source: str, destination: str | None = N
     repaired = joins.clear_unknown_keys(with_customer, "product_id", products, "product_id", flag="product_cleared")
     stored = warehouse.store_all(Table(CLEAN, "sales_repaired", repaired)) | parents
     stored["sales_orphaned"] = stored["sales_orphaned"].withColumn("product_cleared", F.lit(False))
-    return fan_in(stored, "target_table").select("target_table", "sale_id", "customer_id", "product_id", "product_cleared")
+    return fan_in(stored, "target_table").select(
+        "target_table", "sale_id", "customer_id", "product_id", "product_cleared"
+    )

@@ -14,6 +14,7 @@ from scourline.operators.dedupe import fingerprint
 from scourline.operators.frames import fan_in
 from scourline.operators.joins import join_parent
 from scourline.operators.templates import mine_templates
+from scourline.plans import job
 from scourline.plans.cleaning.users import read_usernames
 from scourline.plans.logs.parsing import read_feed
 from scourline.sources.tables import read_table
@@ -25,6 +26,7 @@ SITE_REGIONS = {"alv": "eu", "bru": "eu", "cor": "us", "dax": "us", "eln": "apac
 FAILED_LOGON_EVENT = 4625
 
 
+@job
 def triage_logs(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Drop debugging lines, add site and region, and store the rest by alert tier and in a daily archive.
 
@@ -58,6 +60,7 @@ def triage_logs(spark: SparkSession, source: str, destination: str | None = None
     return stored["log_alerts"]
 
 
+@job
 def failed_login_bursts(spark: SparkSession, source: str, min_failures: int = 5) -> DataFrame:
     """Find users who fail to log in many times within a clock hour, across devices, servers and the portal."""
     syslog = read_feed(spark, source, "syslog").where(F.col("raw_text").contains("LOGIN_FAILED"))
@@ -75,7 +78,9 @@ def failed_login_bursts(spark: SparkSession, source: str, min_failures: int = 5)
     return (
         fan_in(failures, "source")
         .dropna(subset=["user_name", "ts"])
-        .groupBy(F.lower("user_name").alias("user_name"), floor_time(F.col("ts"), timedelta(hours=1)).alias("hour_start"))
+        .groupBy(
+            F.lower("user_name").alias("user_name"), floor_time(F.col("ts"), timedelta(hours=1)).alias("hour_start")
+        )
         .agg(
             F.count("*").alias("failures"),
             F.count_distinct(F.nullif(F.col("ip_address"), F.lit("-"))).alias("addresses"),
@@ -87,6 +92,7 @@ def failed_login_bursts(spark: SparkSession, source: str, min_failures: int = 5)
     )
 
 
+@job
 def cloud_task_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Reduce each cloud task's status reports, however late or often they came, to its last state and duration."""
     lines = logs.parse_cloud_logs(read_feed(spark, source, "syslog")).where("matched")
@@ -111,6 +117,7 @@ def cloud_task_outcomes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def mine_log_templates(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Learn templates from the well-formed syslog lines whose message no parser knows, to draft new parsers.
 

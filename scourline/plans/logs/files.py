@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scourline.functions.text import matches
 from scourline.operators import logs
 from scourline.operators.frames import union_all
+from scourline.plans import job
 from scourline.sources.files import SOURCE_FILE, read_lines, read_xml_blocks
 from scourline.sources.tables import read_table
 from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, Table, Warehouse, computed_once
@@ -18,6 +19,7 @@ SUCCESSFUL_LOGON_EVENT = 4624
 NOTICE, INFORMATIONAL = 133, 134
 
 
+@job
 def ingest_log_files(
     spark: SparkSession, syslog_pattern: str, windows_pattern: str, destination: str | None = None
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def ingest_log_files(
     return union_all(stored.values()).select("dialect", "ts", "host", "raw_text").fillna({"dialect": "malformed"})
 
 
+@job
 def export_logs(spark: SparkSession, source: str, destination: str | None = None, host: str = "audit-1") -> DataFrame:
     """Write the portal's successful logins as log files in all four formats, for systems that read only logs.
 

@@ -9,7 +9,8 @@ SELECT record_id, received_at, raw_text, try_cast(part.pri AS INT) AS pri, try_c
     part.host, part.app, try_cast(part.pid AS INT) AS pid, part.message
 FROM (
     SELECT *, regexp_extract(raw_text,
-        '(?s)^<(\d{1,3})>(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:[0-5]\d)Z ([^ ]+) ([^ :\[\]]+)(?:\[(\d{1,9})\])?: (.*)$',
+        '(?s)^<(\d{1,3})>(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:[0-5]\d)Z '
+            || '([^ ]+) ([^ :\[\]]+)(?:\[(\d{1,9})\])?: (.*)$',
         ['pri', 'ts', 'host', 'app', 'pid', 'message']) AS part
     FROM device_logs WHERE feed = 'syslog'
 ) WHERE pri <= 191 AND year(ts) > 0
@@ -39,8 +40,8 @@ _SCAN = "PORT_SCAN_DETECTED: Potential scan from ([^ ]+) to ([^ ]+) on ([^ ]+)"
 _FAILED = "LOGIN_FAILED: User '([^ ]+)' failed login from ([^ ]+) via ([^ ]+)"
 _LOGIN = "LOGIN_SUCCESS: User '([^ ]+)' logged in from ([^ ]+) via ([^ ]+)"
 INDUSTRIAL_EVENTS = f"""
-SELECT record_id, ts, host, {_group("message", _HEADER, 1)} AS event_class, {_group("message", _HEADER, 2)}::INT AS level,
-    {_group("message", _HEADER, 4)} AS mnemonic,
+SELECT record_id, ts, host, {_group("message", _HEADER, 1)} AS event_class,
+    {_group("message", _HEADER, 2)}::INT AS level, {_group("message", _HEADER, 4)} AS mnemonic,
     {_event_field(*((pattern, 0) for pattern in (_LINK, _CRC, _PLC, _SCAN, _FAILED, _LOGIN)))} IS NOT NULL AS matched,
     {_event_field((_LINK, 1), (_CRC, 1))} AS port, {_event_field((_LINK, 2))} AS state,
     {_event_field((_CRC, 2))}::INT AS crc_errors, {_event_field((_SCAN, 1), (_FAILED, 2), (_LOGIN, 2))} AS src_ip,

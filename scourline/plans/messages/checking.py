@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from scourline.functions import variants
 from scourline.functions.emails import EMAIL
+from scourline.functions.numbers import exact_number
 from scourline.operators import documents
 from scourline.operators.dedupe import fingerprint, first_per_fingerprint
 from scourline.operators.documents import FieldSpec
 from scourline.operators.frames import union_all
 from scourline.operators.routing import FAILED_STEP, Attempt, catch, try_steps, within_size
+from scourline.plans import job
 from scourline.plans.messages.feed import (
     DOCUMENT,
     integer_at,
+    literal_at,
     number_at,
     read_events,
     read_topic,
@@ -46,6 +49,7 @@ BUSINESS_FIELDS = ("type", "time", "user.id", "amount", "url")
 MAX_PAYLOAD_BYTES = 400
 
 
+@job
 def validate_json(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store the events that meet ``EVENT_SPEC``, and quarantine the others with the paths that are wrong."""
     messages = read_topic(spark, source, "events").distinct()
@@ -54,9 +58,12 @@ def validate_json(spark: SparkSession, source: str, destination: str | None = No
             Table(CLEAN, "events_valid", checked.where("errors = ''").drop("errors")),
             Table(REJECTED, "events_invalid", checked.where("errors != ''")),
         )
-    return union_all(stored.values()).selectExpr("message_id", "errors IS NULL AS is_valid", "nvl(errors, '') AS errors")
+    return union_all(stored.values()).selectExpr(
+        "message_id", "errors IS NULL AS is_valid", "nvl(errors, '') AS errors"
+    )
 
 
+@job
 def try_catch_steps(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Work out each event's amount per item in four steps, none of which can stop the job.
 
@@ -74,7 +81,9 @@ def try_catch_steps(spark: SparkSession, source: str, destination: str | None =
     tried = try_steps(read_topic(spark, source, "events"), steps).select("message_id", FAILED_STEP, *numbers)
     hopeless = F.col(FAILED_STEP).isin("size", "parse")
     with computed_once(tried.distinct()) as results:
-        recovered = catch(results.where(~hopeless | F.isnull(FAILED_STEP)), {name: F.zeroifnull(name) for name in numbers})
+        recovered = catch(
+            results.where(~hopeless | F.isnull(FAILED_STEP)), {name: F.zeroifnull(name) for name in numbers}
+        )
         stored = Warehouse(spark, destination).store_all(
             Table(CLEAN, "event_amounts", recovered),
             Table(REJECTED, "events_dropped", results.where(hopeless).drop(*numbers)),
@@ -82,33 +91,38 @@ def try_catch_steps(spark: SparkSession, source: str, destination: str | None =
     return stored["event_amounts"]
 
 
+@job
 def dedupe_by_fingerprint(spark: SparkSession, source: str) -> DataFrame:
     """Compare three ways to spot resent events: equal text, equal business fields and equal event id.
 
     One row per strategy and group of duplicates, with the message that arrived first.
     """
-    event_id = string_at("event_id")
+    texts = {f"text_{number}": string_at(path) for number, path in enumerate(BUSINESS_FIELDS)}
+    literals = {f"literal_{number}": literal_at(path) for number, path in enumerate(BUSINESS_FIELDS)}
+    events = read_events(spark, source).withColumns({"event_id": string_at("event_id"), **texts, **literals})
+    numbers = [F.when(F.isnotnull(name), exact_number(F.col(name))) for name in literals]
     fingerprints = {
         "content": fingerprint(["payload"]),
-        "fingerprint": fingerprint([variants.comparable(value_at(path)) for path in BUSINESS_FIELDS]),
-        "id": fingerprint([event_id, F.when(event_id.isNull(), F.col("message_id"))]),
+        "fingerprint": fingerprint([*texts, *numbers]),
+        "id": fingerprint(["event_id", F.when(F.isnull("event_id"), F.col("message_id"))]),
     }
     arrival = ["received_at", "message_id"]
-    messages = read_events(spark, source).withColumns(fingerprints).select(*arrival, *fingerprints).distinct()
+    messages = events.withColumns(fingerprints).select(*arrival, *fingerprints).distinct()
     return first_per_fingerprint(messages, list(fingerprints), arrival).drop("received_at")
 
 
+@job
 def profile_json_schema(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Count the types seen at every path of every topic, to expose drift, and store each topic's merged schema."""
     warehouse = Warehouse(spark, destination)
-    # Partitioned by message, the count of distinct messages per path needs no further large shuffle.
-    messages = read_table(spark, source, "queue_messages").dropDuplicates(["message_id"])
-    counted = documents.profile_json(messages, "payload", group="topic", message_id="message_id", time="received_at")
+    messages = read_table(spark, source, "queue_messages").select("message_id", "topic", "received_at", "payload")
+    counted = documents.profile_json(messages.distinct(), "payload", group="topic", time="received_at")
     profile = warehouse.store(Table(REPORTS, "json_profile", counted))
     warehouse.store(Table(REPORTS, "json_schemas", documents.merge_schema(profile, "topic")))
     return profile
 
 
+@job
 def ingest_event_files(spark: SparkSession, pattern: str, destination: str | None = None) -> DataFrame:
     """Load JSON-lines event files into a table of ``EVENT_COLUMNS``.
 

@@ -49,3 +49,8 @@ def integer_at(path: str) -> Column:
 def number_at(path: str) -> Column:
     """The document's number at a path; null if the value is of another type."""
     return variants.as_number(value_at(path))
+
+
+def literal_at(path: str) -> Column:
+    """The document's number at a path, as text with all its digits; null if the value is of another type."""
+    return variants.number_literal(value_at(path), F.col("payload"), path)

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.functions import dates, variants
-from scourline.functions.numbers import narrow_number
+from scourline.functions.numbers import exact_number, magnitude, narrow_number
 from scourline.operators import documents, extraction
 from scourline.operators.frames import evaluate_once
 from scourline.operators.validation import any_null
-from scourline.plans.messages.feed import DOCUMENT, integer_at, read_events, read_topic, string_at, value_at, with_document
+from scourline.plans import job
+from scourline.plans.messages.feed import integer_at, literal_at, read_events, read_topic, string_at, value_at
 
 BULK_QUANTITY = 5
 
 
+@job
 def normalize_timestamps(spark: SparkSession, source: str, zone: str = "America/New_York") -> DataFrame:
     """Read each event's time, given as an epoch number or as text, as UTC.
 
@@ -40,20 +42,22 @@ def normalize_timestamps(spark: SparkSession, source: str, zone: str = "America/
     )
 
 
+@job
 def conform_numbers(spark: SparkSession, source: str) -> DataFrame:
     """Express event amounts as 32-bit cents and whole units, flagging ``overflow`` instead of failing."""
-    events = read_events(spark, source).where(variants.is_number(value_at("amount")))
-    amounts = events.select("message_id", value_at("amount").cast("string").alias("amount")).distinct()
+    literals = evaluate_once(read_events(spark, source), "amount", literal_at("amount"))
     amount = F.col("amount")
+    amounts = literals.select("message_id", "amount").dropna().distinct().withColumn("amount", exact_number(amount))
     narrowed = {
         "cents": narrow_number(amount, "nearest", scale=2),
         "floor_units": narrow_number(amount, "down"),
         "ceil_units": narrow_number(amount, "up"),
     }
-    described = {"overflow": any_null(*narrowed), "magnitude": F.log10(F.abs(amount.cast("double")))}
+    described = {"overflow": any_null(*narrowed), "magnitude": magnitude(amount)}
     return amounts.withColumns(narrowed).withColumns(described).drop("amount")
 
 
+@job
 def summarize_arrays(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each event's usable items: those with a sku, a positive quantity and a price."""
 
@@ -67,7 +71,9 @@ def summarize_arrays(spark: SparkSession, source: str) -> DataFrame:
     def is_usable(item: Column) -> Column:
         return item["sku"].isNotNull() & (item["qty"] > 0) & item["price"].isNotNull()
 
-    baskets = evaluate_once(read_events(spark, source), "items", F.transform(variants.as_array(value_at("items")), typed))
+    baskets = evaluate_once(
+        read_events(spark, source), "items", F.transform(variants.as_array(value_at("items")), typed)
+    )
     usable = baskets.where(F.isnotnull("items")).withColumn("kept", F.filter("items", is_usable))
     return usable.select(
         "message_id",
@@ -82,15 +88,15 @@ def summarize_arrays(spark: SparkSession, source: str) -> DataFrame:
     ).distinct()
 
 
+@job
 def expand_urls(spark: SparkSession, source: str) -> DataFrame:
     """Split each event's URL into its components, with one row per decoded query parameter."""
     links = read_events(spark, source).select("message_id", string_at("url").alias("url")).dropna().distinct()
     return extraction.expand_urls(links, "url")
 
 
+@job
 def flatten_json(spark: SparkSession, source: str) -> DataFrame:
     """Flatten events of any shape to one row per leaf, without the user's email and always with a region."""
     messages = read_topic(spark, source, "events").select("message_id", "payload").distinct()
-    events = with_document(messages).where(F.isnotnull(DOCUMENT))
-    completed = events.select("message_id", variants.with_defaults(F.col(DOCUMENT), {"region": "unknown"}).alias(DOCUMENT))
-    return documents.flatten_json(completed, DOCUMENT, skip=["user.email"])
+    return documents.flatten_json(messages, "payload", skip=["user.email"], defaults={"region": "unknown"})

@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from scourline.functions.columns import from_code_list
 from scourline.operators.joins import lookup
 from scourline.operators.routing import Route, route
+from scourline.plans import job
 from scourline.plans.cleaning.users import read_usernames
-from scourline.plans.messages.feed import DOCUMENT, integer_at, number_at, read_events, read_topic, string_at, with_document
+from scourline.plans.messages.feed import (
+    DOCUMENT,
+    integer_at,
+    number_at,
+    read_events,
+    read_topic,
+    string_at,
+    with_document,
+)
 from scourline.sources.warehouse import CLEAN, Table, Warehouse
 
 COUNTRY_NAMES = {"US": "United States", "GB": "United Kingdom", "DE": "Germany", "FR": "France"}
@@ -28,6 +37,7 @@ def event_routes() -> list[Route]:
     ]
 
 
+@job
 def route_messages(spark: SparkSession, source: str, destination: str | None = None, strict: bool = False) -> DataFrame:
     """Store each event, by its content, in the folder of every destination that it reaches.
 
@@ -39,6 +49,7 @@ def route_messages(spark: SparkSession, source: str, destination: str | None = N
     return stored.select("message_id", "destination")
 
 
+@job
 def lookup_enrich(spark: SparkSession, source: str) -> DataFrame:
     """Give each event its user's name and its country's name, with fallbacks where either is unknown."""
     user = [integer_at("user.id").alias("user_id"), string_at("user.country").alias("country")]

@@ -29,7 +29,8 @@ def string_at(path: str, doc: str = "doc") -> str:
 
 def number_at(path: str, doc: str = "doc", data_type: str = "DOUBLE") -> str:
     """The number at a path."""
-    return f"(CASE WHEN json_type({doc}, '$.{path}') IN {_NUMBER_TYPES} THEN try_cast({doc} ->> '$.{path}' AS {data_type}) END)"
+    number = f"try_cast({doc} ->> '$.{path}' AS {data_type})"
+    return f"(CASE WHEN json_type({doc}, '$.{path}') IN {_NUMBER_TYPES} THEN {number} END)"
 
 
 def integer_at(path: str) -> str:
@@ -39,7 +40,8 @@ def integer_at(path: str) -> str:
 
 def messages_of(topic: str) -> str:
     """The distinct messages of a topic, with their document as ``doc``."""
-    return f"(SELECT *, {document_of('payload')} AS doc FROM (SELECT DISTINCT * FROM queue_messages WHERE topic = '{topic}'))"
+    messages = f"SELECT DISTINCT * FROM queue_messages WHERE topic = '{topic}'"
+    return f"(SELECT *, {document_of('payload')} AS doc FROM ({messages}))"
 
 
 def _is_present(path: str) -> str:
@@ -96,7 +98,8 @@ SELECT * FROM (
     SELECT message_id, unnest([
         CASE WHEN {string_at("type")} = 'payment' THEN 'fraud' END,
         CASE WHEN {number_at("amount")} > 10000 THEN 'large_transactions' END,
-        CASE WHEN {string_at("type")} = 'auth' THEN 'security' WHEN {string_at("priority")} = 'high' THEN 'priority_events'
+        CASE WHEN {string_at("type")} = 'auth' THEN 'security'
+            WHEN {string_at("priority")} = 'high' THEN 'priority_events'
             WHEN {string_at("region")} = 'eu' THEN 'eu_events' WHEN {string_at("region")} = 'us' THEN 'us_events' END
     ]) AS destination FROM {_EVENTS}
 ) WHERE destination IS NOT NULL
@@ -156,7 +159,9 @@ SELECT message_id, len(items)::INT AS item_count, len(kept)::INT AS kept_count,
     coalesce(list_sum([item.qty * item.price FOR item IN kept]), 0) AS total,
     list_min([item.price FOR item IN kept]) AS min_price, list_max([item.price FOR item IN kept]) AS max_price,
     len([item FOR item IN kept IF item.qty >= 5]) > 0 AS any_bulk
-FROM (SELECT *, [item FOR item IN items IF item.sku NOTNULL AND item.qty > 0 AND item.price NOTNULL] AS kept FROM baskets)
+FROM (
+    SELECT *, [item FOR item IN items IF item.sku NOTNULL AND item.qty > 0 AND item.price NOTNULL] AS kept FROM baskets
+)
 """
 
 
@@ -174,7 +179,8 @@ def _nodes(roots: str, element_path: str) -> str:
 
 FLATTENED_EVENTS = f"""
 {_nodes(f"SELECT message_id, []::VARCHAR[], NULL::VARCHAR, doc FROM {_EVENTS}", "json_path || '.' || child.key")}
-SELECT message_id, json_path, value_type, CASE WHEN value_type IN ('string', 'bool') THEN node ->> '$' END AS text_value,
+SELECT message_id, json_path, value_type,
+    CASE WHEN value_type IN ('string', 'bool') THEN node ->> '$' END AS text_value,
     CASE WHEN value_type = 'number' THEN (node ->> '$')::DOUBLE END AS number_value
 FROM typed
 WHERE value_type NOT IN ('object', 'array') AND steps[:2] <> ['user', 'email']

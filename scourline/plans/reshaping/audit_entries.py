@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from scourline.operators import ordering, routing
 from scourline.operators.routing import Case
+from scourline.plans import job
 from scourline.sources.tables import read_table
 
 
+@job
 def assign_batches(spark: SparkSession, source: str, size: int = 100, outputs: int = 3) -> DataFrame:
     """Cut each user's entries, in time order, into batches, and deal them in turn to several outputs.
 
@@ -29,6 +31,7 @@ def assign_batches(spark: SparkSession, source: str, size: int = 100, outputs: i
     )
 
 
+@job
 def switch_transform(spark: SparkSession, source: str) -> DataFrame:
     """Mark failed and sensitive entries for review, counting timeouts as failures; others lose their address."""
     status = F.col("status")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scourline.operators import joins
 from scourline.operators.frames import fan_in
 from scourline.operators.joins import Dimension
+from scourline.plans import job
 from scourline.sources.tables import read_table
 
 # For each normalised table, its columns under the names that they have in the wide table.
@@ -43,6 +44,7 @@ WIDE_NAMES = {
 }
 
 
+@job
 def fan_in_people(spark: SparkSession, source: str) -> DataFrame:
     """List users, contacts and subscribers together, each row tagged with the table that it came from."""
     columns = {
@@ -54,6 +56,7 @@ def fan_in_people(spark: SparkSession, source: str) -> DataFrame:
     return people.select("origin", "person_id", "email", "username", "first_name", "last_name", "name", "created_at")
 
 
+@job
 def denormalize(spark: SparkSession, source: str) -> DataFrame:
     """Widen every order line with its order, customer, country and product, for readers that cannot join."""
     lines, orders, customers, nations, parts = (

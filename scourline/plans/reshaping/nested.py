@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.operators import nesting
+from scourline.plans import job
 from scourline.sources.tables import read_table
 
 
+@job
 def group_records(spark: SparkSession, source: str) -> DataFrame:
     """Gather each order's lines into one record, with their number and their total."""
     lines = read_table(spark, source, "wide_orders").where(F.isnotnull("order_id"))
@@ -22,6 +24,7 @@ def group_records(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def nest_matches(spark: SparkSession, source: str, page_size: int = 1000) -> DataFrame:
     """Attach each contact's sales in date order, in pages so that the largest customers fit too."""
     contacts = read_table(spark, source, "raw_contacts")
@@ -29,6 +32,7 @@ def nest_matches(spark: SparkSession, source: str, page_size: int = 1000) -> Dat
     return nesting.nest_matches(contacts, sales, "contact_id", ["sale_date", "sale_id", "quantity"], page_size)
 
 
+@job
 def pack_lists(spark: SparkSession, source: str) -> DataFrame:
     """Fold the parts of each order into one comma-separated column, for systems without child tables."""
     orders = read_table(spark, source, "orders").select("o_orderkey")

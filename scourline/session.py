@@ -20,8 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs ten JVM round trips apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM does not compile methods above 8,000 bytes, so wider stages are better left unfused.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state lies on disk rather than on the heap, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets cached rows be coalesced like any others, so that fanning out does not write tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

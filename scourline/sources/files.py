@@ -77,16 +77,17 @@ def read_xml_blocks(spark: SparkSession, pattern: str, root: str) -> DataFrame:
     """The blocks of rootless XML files whose ``root`` elements stand two blank lines apart.
 
     Blocks are told apart by the blank lines alone, so a broken one cannot swallow its neighbours.
+    Further blank lines stay with a broken block before them, or else open the next block.
     """
     # Large files are split among tasks at the closing tag: a separator made of line feeds alone
     # could be found at different offsets by the two tasks that meet in a longer run of them.
     closing_tag = f"</{root}>"
     chunks = spark.read.text(pattern, lineSep=f"{closing_tag}\n\n\n")
-    chunk = F.col("value")
-    ends_file = chunk.endswith("\n\n\n") | F.rtrim(chunk, F.lit("\r\n")).endswith(closing_tag)
+    chunk, content = F.col("value"), F.rtrim("value", F.lit("\r\n"))
+    ends_file = (content == "") | chunk.endswith("\n\n\n") | content.endswith(closing_tag)
     restored = F.when(ends_file, chunk).otherwise(F.concat(chunk, F.lit(closing_tag)))
     blocks = chunks.select(
         F.explode(F.split(restored, r"(?:\n\n\n)++(?!\n)")).alias("raw_text"),
         F.col("_metadata.file_path").alias(SOURCE_FILE),
     )
-    return blocks.where(F.col("raw_text") != "")
+    return blocks.where(F.col("raw_text").rlike("[^\n]"))

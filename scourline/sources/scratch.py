@@ -17,24 +17,26 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names.
-
-    Only a local session may leave it unset; it then gets a temporary folder that lasts as long as
-    this process.
-    """
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if not is_local(spark):
                 raise ValueError(f"Set {_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="scourline-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            folder = temporary_folder()
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def temporary_folder() -> str:
+    """A new folder on this machine that lasts as long as this process. For local sessions only."""
+    folder = tempfile.mkdtemp(prefix="scourline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/scourline/{label}-{uuid.uuid4().hex}"

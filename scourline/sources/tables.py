@@ -92,7 +92,9 @@ def with_source_row(scan: DataFrame) -> DataFrame:
     This id is unique even among identical rows, needs no shuffle, and is the same in every run
     however the scan is split.
     """
-    return scan.withColumn(SOURCE_ROW, F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index"))
+    return scan.withColumn(
+        SOURCE_ROW, F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+    )
 
 
 def read_traced_table(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from scourline.operators.entities import extract_entity
 from scourline.operators.frames import fan_in
 from scourline.operators.joins import fits_broadcast
-from scourline.plans import DEFAULT_RUN_TIME
+from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.orders import CUSTOMERS, ENTITIES, LINE_ITEMS, line_items
 from scourline.plans.cleaning.sales import grade_sales, sales_tables
 from scourline.sources.tables import empty_table, with_source_row
 from scourline.sources.warehouse import CLEAN, Table
-from scourline.streaming.job import StreamJob
+from scourline.streaming.base import StreamJob
 from scourline.streaming.outputs import append_batch, read_batches
 from scourline.streaming.stateful import first_arrivals
 
@@ -107,6 +107,7 @@ class OrderNormalization(StreamJob):
         return arriving.join(known, key, "left_anti")
 
 
+@job
 def stream_validate_sales(
     spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -114,11 +115,13 @@ def stream_validate_sales(
     return SalesValidation(spark, destination, run_time).replay(source)
 
 
+@job
 def stream_unique_users(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Drop repeated users from a stream, remembering across restarts who has passed."""
     return UniqueUsers(spark, destination).replay(source)
 
 
+@job
 def stream_normalize_orders(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Keep the four normalised order tables up to date from a stream of wide rows, and describe them."""
     return OrderNormalization(spark, destination).replay(source)

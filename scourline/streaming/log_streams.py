@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scourline.operators.logs import parse_syslog
+from scourline.plans import job
 from scourline.sources import paths
-from scourline.sources.warehouse import CLEAN, REPORTS, Table
-from scourline.streaming.job import StreamJob
-from scourline.streaming.outputs import append_batch, read_batches
+from scourline.sources.warehouse import CLEAN, REPORTS, computed_once
+from scourline.streaming.base import StreamJob
+from scourline.streaming.outputs import BATCH_ID, replace_partitions
 from scourline.streaming.stateful import window_aggregate
 
 MAX_DELAY = timedelta(hours=2)
@@ -54,15 +55,23 @@ class HourlyLogCounts(StreamJob):
         late = F.col("late")
         conditions = [~late, ~late & (F.col("severity") <= SEVERE), late]
         marked = lines.withColumn("late", F.col("received_at") > F.col("ts") + F.lit(MAX_DELAY))
-        counts = window_aggregate(marked, "ts", "1 hour", ["host"], dict(zip(self.counters, map(F.count_if, conditions))))
-        increments = counts.withColumnRenamed("window_start", "hour_start").withColumn("day", F.to_date("hour_start"))
-        (added,) = append_batch(self.warehouse, batch_id, Table(REPORTS, "log_count_increments", increments)).values()
-
-        history = read_batches(self.warehouse, REPORTS, "log_count_increments", increments.schema)
-        touched = history.where(F.col("day").isin([row.day for row in added.select("day").distinct().collect()]))
-        totals = touched.groupBy("day", "host", "hour_start").agg(*(F.sum(name).alias(name) for name in self.counters))
-        options = {"partitionOverwriteMode": "dynamic"}
-        self.warehouse.store(Table(REPORTS, self.name, totals.hint("rebalance", "day"), ["day"], options=options))
+        counts = window_aggregate(
+            marked, "ts", "1 hour", ["host"], dict(zip(self.counters, map(F.count_if, conditions)))
+        )
+        hours = counts.withColumnRenamed("window_start", "hour_start")
+        increments = hours.withColumns({"day": F.to_date("hour_start"), BATCH_ID: F.lit(batch_id)})
+        with computed_once(increments):
+            days = [row.day for row in increments.select(F.col("day").cast("string")).distinct().collect()]
+            replace_partitions(increments, self._increments, ["day", BATCH_ID])
+
+        reader = self.spark.read.schema(increments.schema).option("basePath", self._increments)
+        history = reader.parquet(*(f"{self._increments}/day={day}" for day in days))
+        totals = history.groupBy("day", "host", "hour_start").agg(*(F.sum(name).alias(name) for name in self.counters))
+        replace_partitions(totals, self.warehouse.path(REPORTS, self.name), ["day"])
+
+    @property
+    def _increments(self) -> str:
+        return f"{self.workspace}/increments"
 
     def result(self) -> DataFrame:
         path = self.warehouse.path(REPORTS, self.name)
@@ -71,11 +80,13 @@ class HourlyLogCounts(StreamJob):
         return self.spark.read.schema(schema).parquet(path).drop("day")
 
 
+@job
 def stream_error_filter(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Follow the log records as a stream and store those that mention ERROR."""
     return ErrorFilter(spark, destination).replay(source)
 
 
+@job
 def stream_hourly_log_counts(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Count a stream of syslog records per host and hour, with those over two hours late counted apart."""
     return HourlyLogCounts(spark, destination).replay(source)
