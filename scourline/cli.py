@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 import scourline
 from scourline.plans import JOBS
 from scourline.session import get_session
+from scourline.sources.tables import CHECK_COLUMNS_SETTING
 
 
 class _StorePairs(argparse.Action):
@@ -71,8 +72,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, result_folder = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("scourline").setLevel(logging.INFO)
-    rows = JOBS[name](get_session(f"scourline {name}"), **options)
+    spark = get_session(f"scourline {name}")
+    spark.conf.set(CHECK_COLUMNS_SETTING, spark.conf.get(CHECK_COLUMNS_SETTING, "true"))
+    rows = JOBS[name](spark, **options)
     if result_folder:
         rows.write.parquet(result_folder)
     else:

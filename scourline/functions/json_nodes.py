@@ -71,15 +71,17 @@ def json_nodes(
             return tuple(part.encode(errors="replace").decode() if type(part) is str else part for part in node)
 
         decode = json.JSONDecoder(object_pairs_hook=unique_members, parse_int=float, parse_constant=refuse).decode
-        nodes, ends = [], [0]
-        for document in texts.to_pylist():
+
+        def nodes_of(document):
             try:
                 found = walk(decode(document or ""))
-                nodes += map(encodable, found) if "\\ud" in document or "\\uD" in document else found
             except (ValueError, RecursionError):
-                pass
-            ends.append(len(nodes))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(nodes, _NODE))
+                return []
+            return list(map(encodable, found) if "\\ud" in document or "\\uD" in document else found)
+
+        # Nodes take far more room as Python objects, so only a few documents' worth are held at a time.
+        chunks = (texts[start : start + 256].to_pylist() for start in range(0, len(texts) + 1, 256))
+        return pa.concat_arrays([pa.array(list(map(nodes_of, chunk)), pa.list_(_NODE)) for chunk in chunks])
 
     # Marked so that the optimizer does not copy the call into filters and walk documents twice.
     return list_nodes.asNondeterministic()(text)

@@ -57,6 +57,15 @@ def exact_number(literal: Column) -> Column:
     )
 
 
+def number_identity(literal: Column) -> Column:
+    """A value that is equal exactly for equal numbers, and cheap for all that a double tells apart."""
+    exact = exact_number(literal)
+    exceeds_double = (F.length(exact["digits"]) > 15) | (F.abs(exact["point"]) > 300)
+    detail = F.when(literal.rlike("[eE]|.{16}") & exceeds_double, exact)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(literal.isNotNull(), F.struct(literal.cast("double") + 0.0, detail))
+
+
 def narrow_number(
     number: Column, rounding: Literal["nearest", "down", "up"], scale: int = 0, data_type: str = "int"
 ) -> Column:

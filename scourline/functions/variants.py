@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 from scourline.functions.columns import is_true
 
+# Two groups: everything up to the next number that is neither inside a string nor a key, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+
 
 def parse_json(text: Column) -> Column:
     """The value if the whole text is one strict JSON value without repeated keys.
@@ -74,9 +80,18 @@ def number_literal(value: Column, text: Column, path: str) -> Column:
     A variant holds a number with an exponent or over 38 digits only as a double. Such a number is looked
     up in a copy of the text in which all numbers are quoted.
     """
-    quoted = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
-    is_rounded = F.schema_of_variant(value) == "DOUBLE"
-    return F.when(is_rounded, F.get_json_object(quoted, f"$.{path}")).when(is_number(value), value.cast("string"))
+    written = F.get_json_object(quote_numbers(text), f"$.{path}")
+    return F.when(F.schema_of_variant(value) == "DOUBLE", written).when(is_number(value), value.cast("string"))
+
+
+def quote_numbers(text: Column, mark: str = "") -> Column:
+    """JSON text with each number turned into a string behind ``mark``. Invalid JSON stays invalid."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{mark}$2"')
+
+
+def unquote_numbers(text: Column, mark: str) -> Column:
+    """Undo :func:`quote_numbers`. ``mark`` must be letters and digits that no real string holds."""
+    return F.regexp_replace(text, f'"{mark}([^"]*)"', "$1")
 
 
 def as_array(value: Column) -> Column:

@@ -39,7 +39,7 @@ def spaced_apart(
     ordinary = moments.where(~hot.contain(keys)) if hot else moments
     kept = (
         ordinary.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_moment")).alias("_moments"))
+        .agg(F.sort_array(F.collect_set("_moment")).alias("_moments"))
         .select(*keys, F.explode(F.aggregate("_moments", F.slice("_moments", 1, 1), keep_if_due)).alias("_moment"))
     )
     if hot:

@@ -44,10 +44,12 @@ def join_parent(
         return children.join(parents, keys, how)
 
     salts = hot.tasks * _SALTS_PER_TASK
-    # The input partition is the salt: unlike a random number it is the same when a task is retried,
-    # and unlike a hash of the row it also spreads identical rows.
-    child_salt = F.when(hot.contain(keys), F.spark_partition_id() % salts).otherwise(0)
     child_types = dict(children.dtypes)
+    # Unlike a random number, this salt is the same when a task is retried. A further column spreads the
+    # rows of one input partition, and the partition spreads rows that are identical.
+    plain = [name for name, kind in child_types.items() if name not in keys and kind in ("bigint", "int", "string")]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *plain[:1]), F.lit(salts))
+    child_salt = F.when(hot.contain(keys), spread).otherwise(0)
     parent_is_hot = hot.contain([F.col(name).try_cast(child_types[name]) for name in keys])
     parent_salts = F.sequence(F.lit(0), F.when(parent_is_hot, salts - 1).otherwise(0))
     salted_parents = parents.withColumn(_SALT, F.explode(parent_salts))

@@ -126,3 +126,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     ones = (df.selectExpr(f"{number} AS number", "1 AS weight") for number, df in enumerate(tables.values()))
     counts = union_all([zeros, *ones]).groupBy("number").agg(F.sum("weight").alias("row_count"))
     return counts.select(F.get(F.lit(list(tables)), "number").alias("table_name"), "row_count")
+
+
+def reconcile_counts(tables: Mapping[str, DataFrame], origins: Mapping[str, str]) -> DataFrame:
+    """For each ``{target_table: source_table}`` among the tables, the ``source_rows`` and the ``target_rows``."""
+    counts = row_counts(tables).agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("counts"))
+    pairs = F.map_from_arrays(F.lit(list(origins)), F.lit(list(origins.values())))
+    return counts.select("counts", F.explode(pairs).alias("target_table", "source_table")).selectExpr(
+        "target_table", "source_table", "counts[source_table] AS source_rows", "counts[target_table] AS target_rows"
+    )

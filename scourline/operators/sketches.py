@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scourline.operators.frames import one_row_each, stack_columns
@@ -74,30 +75,48 @@ def approx_range_profile(
     columns: Sequence[str],
     populations: Mapping[str, Column],
     percent_points: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
-    accuracy: int = 10_000,
+    max_error: float = 0.001,
 ) -> DataFrame:
     """Percentiles of numeric columns within named, possibly overlapping sets of rows.
 
-    Each ``estimate`` is a value that occurs, with a rank off by at most ``value_count / accuracy``.
+    Each ``estimate`` is a value that occurs, with a rank off by at most ``max_error`` of the ``value_count``.
+    Every shard is reduced to evenly spaced quantiles, which then stand for its rows by weight.
     """
-    fractions = F.lit([point / 100 for point in percent_points])
+    steps = math.ceil(2 / max_error)
+    fractions = F.lit(np.arange(1, steps + 1) / steps)
 
     def summary(population: str, name: str) -> Column:
         value = F.when(F.col(f"_in_{population}"), F.col(name).cast("double"))
         return F.struct(
             F.lit(population).alias("population"),
             F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, fractions, accuracy).alias("estimates"),
+            F.count(value).alias("weight"),
+            F.percentile_approx(value, fractions, 5 * steps).alias("quantiles"),
         )
 
     marked = df.withColumns({f"_in_{population}": member for population, member in populations.items()})
+    # A row that belongs to no population keeps the columns of an empty table in the report.
+    marked = _sharded(marked).unionByName(one_row_each(df.sparkSession, "_blank", [""]), allowMissingColumns=True)
     summaries = F.array(*(summary(population, name) for population in populations for name in columns))
-    return (
-        marked.agg(summaries.alias("summaries"))
+    group = ["population", "column_name"]
+    # At most steps * _SHARDS values per group, whatever the size of the table.
+    values = (
+        marked.groupBy("_shard")
+        .agg(summaries.alias("summaries"))
         .select(F.inline("summaries"))
-        .select("*", F.posexplode(F.lit(list(percent_points))).alias("index", "percent_point"))
-        .selectExpr("population", "column_name", "percent_point", "value_count", "estimates[index] AS estimate")
+        .withColumn("value", F.explode_outer("quantiles"))
+        .withColumn("below", F.sum("weight").over(Window.partitionBy(*group).orderBy("value")))
+        .withColumn("total", F.sum("weight").over(Window.partitionBy(*group)))
+    )
+    estimates = [F.expr(f"min(value) FILTER (WHERE below * 100 >= total * {point:d})") for point in percent_points]
+    return (
+        values.groupBy(*group)
+        .agg(
+            F.expr(f"max(total) div {steps}").alias("value_count"),
+            F.map_from_arrays(F.lit(list(percent_points)), F.array(*estimates)).alias("estimates"),
+        )
+        .select("*", F.explode("estimates").alias("percent_point", "estimate"))
+        .select(*group, "percent_point", "value_count", "estimate")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scourline.operators.dedupe import fingerprint
 from scourline.operators.joins import join_parent
 from scourline.sources.scratch import stage
 
@@ -43,7 +44,7 @@ def mine_templates(
     )
     shapes = shapes.withColumns(
         {
-            "shape_id": F.unhex(F.md5(F.concat_ws(" ", source, "shape"))),
+            "shape_id": fingerprint([source, "shape"]),
             "family": F.xxhash64(source, F.substring_index("shape", " ", 1)),
             "words": F.split("shape", " "),
         }

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scourline.functions.columns import first_name_where
+from scourline.functions.columns import any_of, first_case
 from scourline.operators.frames import union_all
 from scourline.operators.graph import connected_components, link_by_shared_value
 from scourline.operators.joins import join_parent
@@ -25,39 +25,46 @@ def insert_in_order(df: DataFrame, order: str, unique: Sequence[str]) -> DataFra
     ``order`` is a unique ``bigint`` column and the ``unique`` columns are not null. A refused row takes
     no values, so one row's fate can hang on a chain of earlier rows of any length.
     """
-    accepted = _accepted_rows(df.groupBy(*unique).agg(F.min(order).alias(order)), order, unique)
-    judged = df
+    candidates = stage(df.groupBy(*unique).agg(F.min(order).alias(order)))
+    winners = _settle(_contested(candidates, unique), order, unique)
+    judged = join_parent(df, candidates.withColumnRenamed(order, "_first_copy"), unique)
     for column in unique:
-        holders = accepted.select(column, F.col(order).alias(f"_holder_of_{column}"))
+        holders = winners.select(column, F.col(order).alias(f"_holder_of_{column}"))
         judged = join_parent(judged, holders, column, sample_from=df)
-    taken = {f"duplicate_{column}": F.col(f"_holder_of_{column}") < F.col(order) for column in unique}
-    return judged.select(*df.columns, first_name_where(taken, default=ACCEPTED).alias("outcome"))
+    refusals = [(F.col(f"_holder_of_{column}") < F.col(order), f"duplicate_{column}") for column in unique]
+    refusals.append((F.col("_first_copy") < F.col(order), f"duplicate_{unique[0]}"))
+    return judged.select(*df.columns, first_case(refusals, default=ACCEPTED).alias("outcome"))
 
 
-def _accepted_rows(candidates: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:
-    """Settle the candidates in passes; each accepts some rows and removes all that clash with them.
+def _contested(candidates: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """The candidates that share a value with another. All the rest, as a rule nearly all, are accepted."""
+    flagged = candidates
+    for column in unique:
+        shared = candidates.groupBy(column).count().where("count > 1").withColumnRenamed("count", f"_sharing_{column}")
+        flagged = join_parent(flagged, shared, column, sample_from=candidates)
+    return flagged.where(any_of(F.isnotnull(f"_sharing_{column}") for column in unique)).select(*candidates.columns)
+
+
+def _settle(contested: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:
+    """The accepted rows, found in passes that each accept some and remove all that clash with them.
 
-    A row that comes first for all of its values is certainly accepted, which settles nearly everything
-    at once. Long chains would give up only two rows per pass, so when a pass fails to halve the rest,
-    the next one replays each chain instead. What is left at the end fits one task.
+    A row that comes first for all of its values is certainly accepted, which settles most at once. Long
+    chains would give up only two rows per pass, so when a pass fails to halve the rest, the next one
+    replays each chain instead. What is left at the end fits one task.
     """
-    limit = task_rows(candidates.sparkSession)
-    pending = stage(candidates)
+    pending = stage(contested)
+    size, stalled = pending.count(), False
     accepted = []
-    size, stalled = None, False
-    while size is None or size > limit:
-        settle = _replay_chains if stalled else _first_for_all_values
-        winners = stage(settle(pending, order, unique))
+    while size > task_rows(pending.sparkSession):
+        winners = stage((_replay_chains if stalled else _first_for_all_values)(pending, order, unique))
         accepted.append(winners)
         unclashing = pending
         for column in unique:
             unclashing = join_parent(unclashing, winners.select(column), column, "left_anti", sample_from=pending)
         pending = stage(unclashing)
         size_before, size = size, pending.count()
-        stalled = size_before is not None and 2 * size > size_before
-    if size:
-        accepted.append(stage(_replay(pending.withColumn("_chain", F.lit(0)).coalesce(1), order, unique)))
-    return union_all(accepted)
+        stalled = 2 * size > size_before
+    return union_all([*accepted, stage(_replay(pending.withColumn("_chain", F.lit(0)).coalesce(1), order, unique))])
 
 
 def _first_for_all_values(pending: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:

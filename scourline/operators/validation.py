@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scourline.functions.columns import any_of, count_where, first_case, names_where
+from scourline.functions.columns import any_of, count_where, first_case, names_where, row_json
+from scourline.functions.dates import time_literal
 from scourline.operators.joins import flag_known, lookup
+from scourline.sources.tables import SOURCE_ROW
 
 # Rule names with the condition under which a row breaks the rule. A null condition breaks nothing.
 Rules = Mapping[str, Column]
@@ -30,6 +33,18 @@ def classify_severity(rules: Rules) -> Column:
     return first_case(((broken >= least, severity) for severity, least in SEVERITIES.items()), "none")
 
 
+def dead_letters(
+    rejected: DataFrame, original: Sequence[str], details: Sequence[str | Column], rejected_at: datetime
+) -> DataFrame:
+    """Wrap traced rows for review and replay: a unique ``id``, the details, the time and the original as JSON."""
+    return rejected.select(
+        F.col(SOURCE_ROW).alias("id"),
+        *details,
+        time_literal(rejected_at).alias("rejected_at"),
+        row_json(original).alias("original_data"),
+    )
+
+
 def route_nulls(df: DataFrame, required: Sequence[str], defaults: Mapping[str, Any]) -> DataFrame:
     """Name each row's ``missing_fields``, and fill optional fields in the rows that miss none."""
     checked = apply_rules(df, {name: F.isnull(name) for name in required}, into="missing_fields")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from scourline.operators.frames import fan_in
 from scourline.plans import job
 from scourline.sources.files import MALFORMED, SOURCE_FILE, read_files_keeping_malformed
+from scourline.sources.scratch import computed_once
 from scourline.sources.tables import read_table
-from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, Table, Warehouse, computed_once
+from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, Table, Warehouse
 
 FILE_FORMATS = ("csv", "json", "parquet")
 

@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.operators.frames import fan_in
@@ -29,7 +29,7 @@ def archive_messages(
     stay, also that of a topic whose messages of the day the source no longer has.
     """
     # The topic also stays in the records, because a folder name cannot hold every text.
-    folders = {"topic_folder": F.url_encode("topic"), "archive_date": F.to_date("received_at")}
+    folders = {"topic_folder": _folder_name(F.col("topic")), "archive_date": F.to_date("received_at")}
     filed = read_table(spark, source, "queue_messages").withColumns(folders)
     if days is not None:
         filed = filed.where(F.col("archive_date").isin(list(days)))
@@ -47,6 +47,11 @@ def archive_messages(
     )
 
 
+def _folder_name(text: Column) -> Column:
+    encoded = F.url_encode(text)
+    return F.when(F.length(encoded).between(1, 64), encoded).otherwise(F.sha2(text, 256))
+
+
 def batch_name(topic: str) -> str:
     """The folder name of a topic's batch: a digest, because a topic may be any text."""
     return hashlib.sha256(topic.encode()).hexdigest()

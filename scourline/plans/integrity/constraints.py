@@ -15,8 +15,9 @@ from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.orders import CUSTOMERS, LINE_ITEMS, ORDERS, PRODUCTS, order_tables
 from scourline.plans.cleaning.sales import SALE_COLUMNS, sales_rules
 from scourline.session import run_concurrently
+from scourline.sources.scratch import computed_once
 from scourline.sources.tables import read_table, read_traced_table
-from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse, computed_once
+from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse
 
 
 @job

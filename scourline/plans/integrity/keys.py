@@ -10,8 +10,9 @@ from scourline.operators import joins
 from scourline.operators.frames import fan_in, union_all
 from scourline.operators.ordering import number_rows
 from scourline.plans import job
+from scourline.sources.scratch import computed_once
 from scourline.sources.tables import read_table
-from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse, computed_once
+from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse
 
 
 @job

@@ -17,8 +17,9 @@ from scourline.operators.templates import mine_templates
 from scourline.plans import job
 from scourline.plans.cleaning.users import read_usernames
 from scourline.plans.logs.parsing import read_feed
+from scourline.sources.scratch import computed_once
 from scourline.sources.tables import read_table
-from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, REPORTS, Table, Warehouse, computed_once
+from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, REPORTS, Table, Warehouse
 
 # The highest level of each alert tier; anything above is debugging output.
 TIERS = {"critical": 3, "warning": 4, "info": 6}
@@ -119,12 +120,15 @@ def cloud_task_outcomes(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def mine_log_templates(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Learn templates from the well-formed syslog lines whose message no parser knows, to draft new parsers.
+    """Learn templates from the syslog lines that no parser knows, to draft new parsers.
 
     One row per app and template, with the types of its variable fields, a regular expression that
-    captures them, how many lines it covers and when, and an example.
+    captures them, how many lines it covers and when, and an example. Templates describe a line's message;
+    those of malformed lines have no app and describe the whole line.
     """
-    lines = logs.parse_syslog(read_feed(spark, source, "syslog")).where("NOT is_malformed")
-    unknown = lines.where(~logs.has_known_layout(F.col("app"), F.col("message")))
+    lines = logs.parse_syslog(read_feed(spark, source, "syslog"))
+    unknown = lines.where(~logs.has_known_layout(F.col("app"), F.col("message"))).withColumns(
+        {"message": F.coalesce("message", "raw_text"), "ts": F.coalesce("ts", "received_at")}
+    )
     templates = mine_templates(unknown, source="app", message="message", time="ts")
     return Warehouse(spark, destination).store(Table(REPORTS, "log_templates", templates))

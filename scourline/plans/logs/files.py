@@ -10,8 +10,9 @@ from scourline.operators import logs
 from scourline.operators.frames import union_all
 from scourline.plans import job
 from scourline.sources.files import SOURCE_FILE, read_lines, read_xml_blocks
+from scourline.sources.scratch import computed_once
 from scourline.sources.tables import read_table
-from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, Table, Warehouse, computed_once
+from scourline.sources.warehouse import CLEAN, EXPORTS, REJECTED, Table, Warehouse
 
 EVENT_SEPARATOR = "\n\n\n"
 SUCCESSFUL_LOGON_EVENT = 4624

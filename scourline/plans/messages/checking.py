@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scourline.functions import variants
 from scourline.functions.emails import EMAIL
-from scourline.functions.numbers import exact_number
+from scourline.functions.numbers import number_identity
 from scourline.operators import documents
 from scourline.operators.dedupe import fingerprint, first_per_fingerprint
 from scourline.operators.documents import FieldSpec
@@ -26,8 +26,9 @@ from scourline.plans.messages.feed import (
     with_document,
 )
 from scourline.sources.files import SOURCE_FILE, read_lines
+from scourline.sources.scratch import computed_once
 from scourline.sources.tables import read_table
-from scourline.sources.warehouse import CLEAN, REJECTED, REPORTS, Table, Warehouse, computed_once
+from scourline.sources.warehouse import CLEAN, REJECTED, REPORTS, Table, Warehouse
 
 EVENT_SPEC = {
     "event_id": FieldSpec("string", required=True, pattern="(?s).+"),
@@ -100,7 +101,7 @@ def dedupe_by_fingerprint(spark: SparkSession, source: str) -> DataFrame:
     texts = {f"text_{number}": string_at(path) for number, path in enumerate(BUSINESS_FIELDS)}
     literals = {f"literal_{number}": literal_at(path) for number, path in enumerate(BUSINESS_FIELDS)}
     events = read_events(spark, source).withColumns({"event_id": string_at("event_id"), **texts, **literals})
-    numbers = [F.when(F.isnotnull(name), exact_number(F.col(name))) for name in literals]
+    numbers = [number_identity(F.col(name)) for name in literals]
     fingerprints = {
         "content": fingerprint(["payload"]),
         "fingerprint": fingerprint([*texts, *numbers]),

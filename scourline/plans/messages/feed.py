@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from scourline.functions import variants
 from scourline.operators.frames import evaluate_once
-from scourline.sources.tables import read_table
+from scourline.sources.tables import read_table_for_parsing
 
 DOCUMENT = "document"
 
 
 def read_topic(spark: SparkSession, source: str, topic: str) -> DataFrame:
     """All deliveries of one topic."""
-    return read_table(spark, source, "queue_messages").where(F.col("topic") == topic)
+    return read_table_for_parsing(spark, source, "queue_messages").where(F.col("topic") == topic)
 
 
 def with_document(messages: DataFrame, payload: str = "payload") -> DataFrame:

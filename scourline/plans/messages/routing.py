@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.functions.columns import from_code_list
-from scourline.operators.joins import lookup
+from scourline.operators.joins import fits_broadcast, lookup
 from scourline.operators.routing import Route, route
 from scourline.plans import job
 from scourline.plans.cleaning.users import read_usernames
@@ -19,6 +19,7 @@ from scourline.plans.messages.feed import (
     string_at,
     with_document,
 )
+from scourline.sources.scratch import stage
 from scourline.sources.warehouse import CLEAN, Table, Warehouse
 
 COUNTRY_NAMES = {"US": "United States", "GB": "United Kingdom", "DE": "Germany", "FR": "France"}
@@ -55,6 +56,9 @@ def lookup_enrich(spark: SparkSession, source: str) -> DataFrame:
     user = [integer_at("user.id").alias("user_id"), string_at("user.country").alias("country")]
     events = read_events(spark, source).select("message_id", *user).distinct()
     users = read_usernames(spark, source).select("user_id", F.lit(True).alias("user_known"), "username")
+    if not fits_broadcast(users):
+        # The join will first look for hot users, which should not parse every payload a second time.
+        events = stage(events)
     named = lookup(events, users, "user_id", defaults={"user_known": False, "username": "unknown"})
     code = F.col("country")
     return named.withColumn("country_name", from_code_list(code, COUNTRY_NAMES, default=code)).drop("country")

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept so that they survive the loss of any executor."""
 
 from __future__ import annotations
 
@@ -7,23 +7,26 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scourline.session import is_local
 
-_SETTING = "spark.checkpoint.dir"
-_choosing_folder = threading.Lock()
+_FOLDER_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_changing_session = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
-    with _choosing_folder:
-        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    with _changing_session:
+        folder = spark.conf.get(_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if not is_local(spark):
-                raise ValueError(f"Set {_SETTING} to a folder that all executors share")
+                raise ValueError(f"Set {_FOLDER_SETTING} to a folder that all executors share")
             folder = temporary_folder()
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
@@ -57,3 +60,22 @@ def stage(df: DataFrame) -> DataFrame:
     folder = new_folder(df.sparkSession, "stage")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows while they fan out to several sinks. Blocks lost with an executor are recomputed."""
+    # Unless told otherwise at this moment, Spark caches every shuffle partition apart, however small,
+    # and each sink would write as many files.
+    settings = df.sparkSession.conf
+    with _changing_session:
+        before = settings.get(_COALESCE_CACHED_SETTING)
+        settings.set(_COALESCE_CACHED_SETTING, "true")
+        try:
+            df.persist()
+        finally:
+            settings.set(_COALESCE_CACHED_SETTING, before)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from scourline.session import run_concurrently
+from scourline.sources import paths
 from scourline.sources.files import read_files, write_files
 from scourline.sources.scratch import new_folder
 
@@ -40,12 +42,23 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, destination: str | None = None) -> None:
         self.spark = spark
-        self.root = str(destination).rstrip("/") if destination else new_folder(spark, "output")
+        self.root = new_folder(spark, "output") if destination is None else str(destination).rstrip("/")
+        if not self.root:
+            raise ValueError("The destination must name a folder below the root")
 
     def path(self, zone: str, name: str) -> str:
         """The folder of a table."""
         return f"{self.root}/{zone}/{name}"
 
+    def create_zones(self, *zones: str) -> None:
+        """Create the folders of zones where missing."""
+        for zone in zones:
+            paths.make_folder(self.spark, f"{self.root}/{zone}")
+
+    def rows_only(self, zone: str, name: str) -> DataFrame:
+        """A stored Parquet table without its columns, which is all that counting needs."""
+        return read_files(self.spark, self.path(zone, name), "parquet", StructType())
+
     def store(self, table: Table) -> DataFrame:
         """Write a table and return its rows as read back."""
         path = self.path(table.zone, table.name)
@@ -54,17 +67,13 @@ class Warehouse:
         stored = read_files(self.spark, path, table.file_format, table.rows.schema)
         return stored.select(*table.rows.columns) if table.partition_by else stored
 
+    def store_observed(self, table: Table, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`store`, also returning aggregates that are measured during the write at no extra pass."""
+        observation = Observation()
+        observed = table.rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+        return self.store(replace(table, rows=observed)), observation.get
+
     def store_all(self, *tables: Table) -> dict[str, DataFrame]:
         """Write independent tables side by side and return each, by name, as read back."""
         stored = run_concurrently(self.spark, self.store, tables)
         return {table.name: rows for table, rows in zip(tables, stored)}
-
-
-@contextmanager
-def computed_once(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while they fan out to several sinks. Blocks lost with an executor are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()

@@ -14,6 +14,7 @@ from scourline.operators.joins import fits_broadcast
 from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.orders import CUSTOMERS, ENTITIES, LINE_ITEMS, line_items
 from scourline.plans.cleaning.sales import grade_sales, sales_tables
+from scourline.plans.cleaning.users import UNIQUE
 from scourline.sources.tables import empty_table, with_source_row
 from scourline.sources.warehouse import CLEAN, Table
 from scourline.streaming.base import StreamJob
@@ -57,11 +58,11 @@ class UniqueUsers(StreamJob):
         return self._new_users(stream).writeStream.outputMode("update").foreachBatch(self.store_batch)
 
     def store_batch(self, users: DataFrame, batch_id: int) -> None:
-        append_batch(self.warehouse, batch_id, Table(CLEAN, "users_unique", users))
+        append_batch(self.warehouse, batch_id, Table(CLEAN, UNIQUE, users))
 
     def result(self) -> DataFrame:
         schema = self._new_users(empty_table(self.spark, self.table)).schema
-        return read_batches(self.warehouse, CLEAN, "users_unique", schema)
+        return read_batches(self.warehouse, CLEAN, UNIQUE, schema)
 
     def _new_users(self, users: DataFrame) -> DataFrame:
         return first_arrivals(users.withColumn("email_key", F.lower("email")), ["user_id", "email_key"])

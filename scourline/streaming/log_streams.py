@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from scourline.operators.logs import parse_syslog
 from scourline.plans import job
 from scourline.sources import paths
-from scourline.sources.warehouse import CLEAN, REPORTS, computed_once
+from scourline.sources.scratch import computed_once
+from scourline.sources.warehouse import CLEAN, REPORTS
 from scourline.streaming.base import StreamJob
 from scourline.streaming.outputs import BATCH_ID, replace_partitions
 from scourline.streaming.stateful import window_aggregate

@@ -163,6 +163,7 @@ BUNDLES = [
     ],
     *[("json_array", payload) for payload in ('[null,1.5,"x",[],{"device":"d"},{"device":1}]', "{}", "[1] 2", "[1,]")],
     *[("json_map", payload) for payload in ('{"😀":1,"ｱ":null,"b":{"device":"d"},"B":[],"":2}', "{}", '{"a":1,"a":1}')],
+    *[("json_array", f"[{item}]") for item in ("01", "1.", "-", "1e", "1-2", "1.5.5", "{1:2}", '"a"1', "true,-0.0,2")],
     *[("lines", payload) for payload in ("\n", "a\r\n\n \nb")],
     *[
         ("csv", payload)
@@ -202,7 +203,8 @@ def _messages() -> list[tuple]:
         '{"customer_id":1,"name":5}', '{"customer_id":1.0}', '{"customer_id":"2"}', f'{{"customer_id":{BIG}}}'
     ):
         rows.append((next(ids), "customers", None, NOON + timedelta(days=5), None, payload))
-    rows += [(next(ids), topic, "", SKIPPED_TIME, "", "a\x00\r\n") for topic in ("", "Events", "a/b=c %é", "007")]
+    for topic in ("", "Events", "a/b=c %é*", "007", "é" * 300):
+        rows.append((next(ids), topic, "", SKIPPED_TIME, "", "a\x00\r\n"))
     return rows + rows[::3]
 
 

@@ -1,5 +1,6 @@
 """Options of functions and operators that the supplied jobs do not use."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,8 @@ from scourline.operators.cleaning import branch, map_fields
 from scourline.operators.routing import Case, Route, route, switch_transform
 from scourline.operators.validation import Constraints, ForeignKey, any_overflow, check_constraints
 from scourline.sources import database, scratch
-from tests.support import assert_rows, frame
+from scourline.sources.tables import read_table_for_parsing
+from tests.support import assert_rows, frame, physical_plan, write_source
 
 
 @pytest.mark.parametrize(
@@ -72,6 +74,21 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_cached_rows_are_coalesced_and_released(spark):
+    settings_before = spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+    with scratch.computed_once(spark.range(100).selectExpr("id % 50").distinct()) as rows:
+        assert len(scratch.stage(rows).inputFiles()) == 1
+    assert not rows.is_cached
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == settings_before
+
+
+def test_only_a_single_file_of_middling_size_is_spread_for_parsing(spark, source, tmp_path):
+    noise = random.Random(0).randbytes(5_000_000).hex()
+    middling = write_source(tmp_path, device_logs=[(1, "syslog", None, noise)])
+    assert "Exchange" in physical_plan(read_table_for_parsing(spark, middling, "device_logs"))
+    assert "Exchange" not in physical_plan(read_table_for_parsing(spark, source, "device_logs"))
+
+
 def test_a_cluster_gets_no_machine_local_stand_ins(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

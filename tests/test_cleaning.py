@@ -30,7 +30,7 @@ def test_a_rerun_after_a_stop_leaves_the_same_tables(spark, source, destination,
         raise RuntimeError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
-        patch.setattr(sales, "store_sales", stop_halfway)
+        patch.setattr(Warehouse, "store_all", stop_halfway)
         suite.clean_all(spark, source, destination, jobs=["validate_sales"])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
         suite.clean_all(spark, source, destination)
@@ -49,7 +49,7 @@ def test_chosen_jobs_run_alone(spark, source, destination):
 
 
 def test_lost_rows_fail_the_reconciliation(spark, source, monkeypatch):
-    monkeypatch.setattr(inventory, "trim_inventory", lambda *_: spark.range(1))
+    monkeypatch.setattr(inventory, "clean_columns", lambda items, _: items.limit(1))
     with pytest.raises(CheckFailed, match="raw_inventory"):
         suite.clean_all(spark, source, jobs=["trim_inventory"])
 

@@ -3,12 +3,15 @@ from datetime import datetime
 import pytest
 
 from scourline import cli
+from scourline.sources.tables import CHECK_COLUMNS_SETTING
 from tests.support import records
 
 
 @pytest.fixture(autouse=True)
 def running_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda name: spark)
+    yield
+    spark.conf.unset(CHECK_COLUMNS_SETTING)
 
 
 def test_a_job_runs_with_its_options(spark, source, tmp_path, destination):
@@ -24,12 +27,24 @@ def test_rows_are_shown_without_a_result_folder(source, capsys):
     assert "occurrences" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [[], *([name] for name in cli.all_jobs())], ids=str)
-def test_help_is_available(arguments, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.main([*arguments, "--help"])
-    assert stop.value.code == 0
-    assert "usage: scourline" in capsys.readouterr().out
+def test_a_missing_column_is_not_taken_for_nulls(spark, tmp_path):
+    spark.range(1).toDF("subscriber_id").write.parquet(f"{tmp_path}/raw_subscribers.parquet")
+    with pytest.raises(ValueError, match="lacks the columns .*'email'"):
+        cli.main(["malformed_emails", "--source", str(tmp_path)])
+
+
+def test_an_empty_destination_is_refused(source):
+    with pytest.raises(ValueError, match="destination"):
+        cli.main(["unique_users", "--source", source, "--destination", ""])
+
+
+def test_every_job_has_help(capsys):
+    parser = cli.build_parser()
+    for arguments in [[], *([name] for name in cli.all_jobs())]:
+        with pytest.raises(SystemExit) as stop:
+            parser.parse_args([*arguments, "--help"])
+        assert stop.value.code == 0
+        assert "usage: scourline" in capsys.readouterr().out
 
 
 def test_named_destinations_keep_their_order():

@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scourline.operators import sketches
 from scourline.operators.discovery import infer_column_types
@@ -72,6 +73,13 @@ def test_percentiles_are_values_near_the_right_rank(spark, any_source):
         assert first - slack <= len(values) * row["percent_point"] / 100 <= last + slack
 
 
+def test_percentiles_hold_across_shards_of_unequal_size(spark):
+    values = spark.range(1, 10_001, numPartitions=7).union(spark.range(10_001, 1_000_001, numPartitions=3))
+    for row in records(sketches.approx_range_profile(values, ["id"], {"all": F.lit(True)})):
+        assert row["value_count"] == 1_000_000
+        assert abs(row["estimate"] - 10_000 * row["percent_point"]) <= 1000
+
+
 def test_types_are_suggested_despite_dirty_values(spark, larger_source):
     suggested = {
         row["column_name"]: row["suggested_type"] for row in records(structure.infer_column_types(spark, larger_source))

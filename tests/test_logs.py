@@ -15,7 +15,7 @@ from scourline.plans.diagnostics.sql import USERNAMES
 from scourline.plans.logs import analysis, files, parsing, sql
 from scourline.sources.files import read_xml_blocks
 from tests.brute_force import windows_event
-from tests.support import assert_rows, frame, records, run_sql, settings, source_rows
+from tests.support import assert_rows, frame, records, run_sql, settings, source_rows, write_source
 
 NOON = datetime(2025, 6, 28, 12)
 
@@ -61,6 +61,28 @@ def test_failed_login_bursts_match_brute_force(spark, request, tables):
     assert_rows(analysis.failed_login_bursts(spark, source), expected)
 
 
+def test_noisy_lines_and_times_without_a_year_are_recovered(spark, tmp_path):
+    # Made-up lines, damaged on purpose.
+    new_year = datetime(2025, 1, 1, 0, 5)
+    cases = [
+        ("\N{REPLACEMENT CHARACTER}\x00<3>2025-06-28T12:00:00Z h a: $1", NOON, "noise", NOON),
+        ("<3>Jun 28 12:00:00 h a: $1", NOON, "bsd_time", NOON),
+        (" <3>Jan  1 00:05:00 h a: $1", datetime(2024, 12, 31, 23), "noise,bsd_time", new_year),
+        ("<3>Dec 31 23:00:00 h a: $1", new_year, "bsd_time", datetime(2024, 12, 31, 23)),
+        ("<3>Feb 29 01:00:00 h a: $1", NOON, "bsd_time", datetime(2024, 2, 29, 1)),
+        *[
+            (line, NOON, None, None)
+            for line in ("<3>Jun 31 12:00:00 h a: x", "3>2025-06-28T12:00:00Z h a: x", " <3>", "")
+        ],
+    ]
+    rows = [(number, "syslog", received, line) for number, (line, received, _, _) in enumerate(cases)]
+    source = write_source(tmp_path, device_logs=[*rows, (-1, "syslog", NOON, "<3>2025-06-28T12:00:00Z h a: fine")])
+    assert_rows(
+        parsing.recover_syslog_lines(spark, source).select("record_id", "repairs", "ts", "message"),
+        [(number, repairs, time, time and "$1") for number, (_, _, repairs, time) in enumerate(cases)],
+    )
+
+
 def test_exported_files_are_ingested_with_their_time_and_user(spark, source, destination):
     for _ in range(2):
         exported = files.export_logs(spark, source, destination)
@@ -173,7 +195,8 @@ def is_read_by(templates, line):
 def test_templates_cover_every_unknown_line(spark, source, at_any_size):
     unknown = run_sql(
         source,
-        f"""SELECT app, message FROM {sql.WELL_FORMED_LINES} WHERE record_id NOT IN (
+        f"""SELECT app, coalesce(message, raw_text) AS message
+        FROM ({sql.PARSED_SYSLOG}) JOIN device_logs USING (record_id) WHERE record_id NOT IN (
             SELECT record_id FROM ({sql.INDUSTRIAL_EVENTS}) WHERE matched
             UNION SELECT record_id FROM ({sql.CLOUD_EVENTS}) WHERE matched
             UNION SELECT record_id FROM ({sql.HYPERVISOR_EVENTS}) WHERE kind <> 'other')""",

@@ -6,8 +6,11 @@ from datetime import datetime
 from urllib.parse import unquote_plus
 
 import pytest
+from pyspark.sql import functions as F
 
 from scourline.errors import UnroutedRows
+from scourline.functions import variants
+from scourline.functions.json_nodes import json_nodes
 from scourline.operators.documents import FieldSpec, validate_json
 from scourline.plans.messages import checking, fields, readings, routing
 from tests import brute_force
@@ -72,6 +75,33 @@ def test_bundles_match_the_standard_library(spark, source):
     assert_rows(readings.explode_payload(spark, source), expected)
 
 
+def test_bundled_numbers_stay_as_written(spark, tmp_path):
+    elements = ["55.0", "1E+400", '{"1":0.10,"a\\"2":"3"}', "[-" + "9" * 60 + "]"]
+    source = write_source(
+        tmp_path, queue_messages=[(1, "bundles", None, NOON, "json_array", f"[{','.join(elements)}]")]
+    )
+    assert_rows(readings.explode_payload(spark, source).select("element_index", "element_json"), enumerate(elements))
+
+
+def test_both_json_readers_agree_with_the_standard_library_on_mangled_text(spark):
+    chance = random.Random(6)
+    original = '{"a": [1, -2.50e+3, true, null], "b": {"a": "x\\n\\u00e9", "c": {}}, "c": 0}'
+    texts = []
+    for _ in range(5000):
+        at, junk = chance.randrange(len(original) + 1), chance.choices(
+            '{}[],:"\\ \t\x0c01.e-+a/N', k=chance.randint(0, 2)
+        )
+        texts.append(original[:at] + "".join(junk) + original[at + chance.randint(0, 3) :])
+    text = F.col("text")
+    verdicts = frame(spark, "text string", zip(texts)).select(
+        text,
+        variants.parse_json(text).isNotNull().alias("parsed"),
+        variants.parse_json(variants.quote_numbers(text)).isNotNull().alias("parsed_with_quoted_numbers"),
+        (F.size(json_nodes(text)) > 0).alias("walked"),
+    )
+    assert_rows(verdicts, [(each, *[strict_json(each) is not brute_force.INVALID] * 3) for each in texts])
+
+
 def test_readings_match_the_standard_library(spark, source, destination):
     read = [(message, reading_of(message["payload"] or "")) for message in distinct_messages(source, "readings")]
     assert_rows(readings.convert_format(spark, source, destination), [message | row for message, row in read if row])
@@ -100,6 +130,14 @@ def test_amounts_of_any_size_are_rounded_exactly(spark, tmp_path):
     assert_rows(fields.conform_numbers(spark, source), expected)
 
 
+def test_fingerprints_compare_numbers_exactly(spark, tmp_path):
+    equal = [["1.5", "15e-1", "1.5" + "0" * 50], ["0", "-0e999"], ["1e400", "10e399"], ["1e401"]]
+    equal += [["9007199254740993", "9.007199254740993e15"], ["9007199254740992"]]
+    source = events(tmp_path, *(f'{{"amount":{literal}}}' for group in equal for literal in group))
+    groups = checking.dedupe_by_fingerprint(spark, source).where("strategy = 'fingerprint'")
+    assert_rows(groups.drop("strategy"), [(0, 3), (3, 2), (5, 2), (7, 1), (8, 2), (10, 1)])
+
+
 def test_strict_routing_fails_before_it_writes(spark, tmp_path):
     source = events(tmp_path, '{"region":"eu"}', '{"region":"apac"}')
     with pytest.raises(UnroutedRows, match="1 rows"):

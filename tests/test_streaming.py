@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from scourline.plans.cleaning.users import unique_users
 from scourline.sources.tables import SCHEMAS
 from scourline.streaming import sql
 from scourline.streaming.extract_streams import OrderNormalization, SalesValidation, UniqueUsers
@@ -163,6 +164,13 @@ def test_an_empty_table_gives_an_empty_result(spark, empty_source, job_class):
     assert job_class(spark).replay(empty_source).isEmpty()
 
 
+def test_a_stream_does_not_write_into_a_batch_jobs_table(spark, source, destination):
+    before = records(unique_users(spark, source, destination))
+    with pytest.raises(StreamingQueryException, match="destination of its own"):
+        UniqueUsers(spark, destination).replay(source)
+    assert_rows(spark.read.parquet(f"{destination}/clean/users_unique"), before)
+
+
 def test_windows_close_after_the_allowed_delay(spark, tmp_path):
     schema, inbox = "key string, time timestamp_ntz", tmp_path / "inbox"
     inbox.mkdir()
