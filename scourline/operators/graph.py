@@ -65,6 +65,8 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
+    """Label the nodes of edges that were counted and found to fit one task."""
+
     def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 

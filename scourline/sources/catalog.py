@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import DataFrame
 
+from scourline.sources import paths
 from scourline.sources.scratch import new_folder
 from scourline.sources.warehouse import Table, Warehouse
 
@@ -41,7 +42,15 @@ class ZoneCatalog:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(zone)} LOCATION '{location}'")
 
     def drop_zone(self, zone: str) -> None:
-        """Drop a zone with its tables; a missing zone is no error."""
+        """Drop a zone with its tables; a missing zone is no error.
+
+        A database that keeps files in its own folder was not filled by this class, and is refused.
+        """
+        if not self.has_zone(zone):
+            return
+        database = self.spark.catalog.getDatabase(self.database(zone))
+        if paths.exists(self.spark, database.locationUri) and paths.size_in_bytes(self.spark, database.locationUri):
+            raise ValueError(f"Dropping {database.name} would delete the files in {database.locationUri}")
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(zone)} CASCADE")
 
     def publish(self, table: Table) -> None:

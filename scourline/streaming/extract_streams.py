@@ -13,8 +13,9 @@ from scourline.operators.frames import fan_in
 from scourline.operators.joins import fits_broadcast
 from scourline.plans import DEFAULT_RUN_TIME, job
 from scourline.plans.cleaning.orders import CUSTOMERS, ENTITIES, LINE_ITEMS, line_items
-from scourline.plans.cleaning.sales import grade_sales, sales_tables
+from scourline.plans.cleaning.sales import grade_sales, sales_tables, split_sales
 from scourline.plans.cleaning.users import UNIQUE
+from scourline.sources.scratch import computed_once
 from scourline.sources.tables import empty_table, with_source_row
 from scourline.sources.warehouse import CLEAN, Table
 from scourline.streaming.base import StreamJob
@@ -36,10 +37,12 @@ class SalesValidation(StreamJob):
         return self._grade(stream).writeStream.foreachBatch(self.store_batch)
 
     def store_batch(self, graded: DataFrame, batch_id: int) -> None:
-        append_batch(self.warehouse, batch_id, *sales_tables(graded, self.run_time))
+        valid, letters = split_sales(graded, self.run_time)
+        with computed_once(letters):
+            append_batch(self.warehouse, batch_id, *sales_tables(valid, letters))
 
     def result(self) -> DataFrame:
-        tables = sales_tables(self._grade(empty_table(self.spark, self.table)), self.run_time)
+        tables = sales_tables(*split_sales(self._grade(empty_table(self.spark, self.table)), self.run_time))
         stored = {each.name: read_batches(self.warehouse, each.zone, each.name, each.rows.schema) for each in tables}
         routed = fan_in(stored, "destination").select("destination", "sale_id", "validation_errors", "severity")
         return routed.fillna({"validation_errors": "", "severity": "none"})

@@ -13,6 +13,17 @@ from scourline.sources.tables import SCHEMAS, table_path
 from tests.odd_rows import ODD_ROWS
 from tests.support import arrow_table, settings, write_source
 
+# Thousands of tiny queries spend their time compiling and making files, not on rows.
+QUICK_ON_TINY_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -21,9 +32,8 @@ def spark(tmp_path_factory):
         "scourline tests",
         master="local[*]",
         settings={
+            **QUICK_ON_TINY_DATA,
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

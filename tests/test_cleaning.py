@@ -54,6 +54,12 @@ def test_lost_rows_fail_the_reconciliation(spark, source, monkeypatch):
         suite.clean_all(spark, source, jobs=["trim_inventory"])
 
 
+def test_counters_are_reported_as_measured(spark, tmp_path, destination):
+    rows = [(1, "x", Decimal(1), 1, None, date(2025, 1, 2)), (2, "x", Decimal(-1)), ()]
+    sales.sales_quality_metrics(spark, write_source(tmp_path, raw_sales=rows), destination)
+    assert_rows(spark.read.parquet(f"{destination}/reports/sales_counters"), [(3, 2, 1, date(2025, 1, 2))])
+
+
 def test_the_run_time_decides_what_lies_in_the_future(spark, tmp_path):
     source = write_source(tmp_path, raw_sales=[(n, "x", Decimal(1), 1, None, date(2030, 1, n)) for n in (1, 2)])
     run_time = datetime(2030, 1, 1, 23, 59)

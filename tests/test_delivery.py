@@ -35,6 +35,14 @@ def test_zones_can_be_queried_set_up_twice_and_torn_down_twice(spark, source, de
     assert paths.is_committed(spark, f"{destination}/raw/raw_sales")
 
 
+def test_a_zone_with_managed_tables_is_not_dropped(spark, destination):
+    spark.sql("CREATE DATABASE theirs_raw")
+    spark.range(2).write.saveAsTable("theirs_raw.numbers")
+    with pytest.raises(ValueError, match="would delete"):
+        zones.tear_down_zones(spark, destination, prefix="theirs")
+    assert spark.table("theirs_raw.numbers").count() == 2
+
+
 def test_a_zone_prefix_must_be_a_plain_name(spark, destination):
     with pytest.raises(ValueError, match="database name"):
         zones.tear_down_zones(spark, destination, prefix="a; b")

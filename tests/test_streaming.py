@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from scourline.plans.cleaning.users import unique_users
 from scourline.sources.tables import SCHEMAS
-from scourline.streaming import sql
+from scourline.streaming import extract_streams, sql
 from scourline.streaming.extract_streams import OrderNormalization, SalesValidation, UniqueUsers
 from scourline.streaming.inputs import drain
 from scourline.streaming.log_streams import ErrorFilter, HourlyLogCounts
 from scourline.streaming.message_streams import EventDeduplication, KeyedState, ReadingWindows
+from scourline.streaming.outputs import append_batch
 from scourline.streaming.stateful import window_aggregate
 from tests.brute_force import cache_outcomes, distinct_messages, member, reading_of, strict_json
 from tests.support import arrow_table, assert_matches_sql, assert_rows, records, source_rows
@@ -53,6 +54,24 @@ def test_a_repeated_batch_counts_once(spark, source, destination, job_class, que
     assert_matches_sql(replay_with_a_crash(job_class, spark, source, destination), source, query)
 
 
+def test_a_stop_between_two_destinations_stores_each_whole_sale_once(spark, source, destination, monkeypatch):
+    def store_only_the_first(warehouse, batch_id, first, *_):
+        append_batch(warehouse, batch_id, first)
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(extract_streams, "append_batch", store_only_the_first)
+        SalesValidation(spark, destination).replay(source)
+    SalesValidation(spark, destination).replay(source)
+
+    valid = spark.read.parquet(f"{destination}/clean/sales_validated").drop("batch_id")
+    letters = spark.read.option("recursiveFileLookup", True).parquet(f"{destination}/rejected")
+    originals = letters.select(F.from_json("original_data", valid.schema).alias("sale")).select("sale.*")
+    assert valid.columns == list(source_rows(source, "raw_sales")[0])
+    assert_rows(valid.union(originals), source_rows(source, "raw_sales"))
+    assert letters.select("id").distinct().count() == letters.count()
+
+
 def test_each_user_key_passes_once_despite_a_crash(spark, source, destination):
     passed = records(replay_with_a_crash(UniqueUsers, spark, source, destination))
     users = {
