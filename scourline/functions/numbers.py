@@ -31,7 +31,10 @@ def parse_number(text: Column, data_type: str = "double", pattern: str = NUMBER)
 
 def parse_money(text: Column, data_type: str = "decimal(10,2)", ignore: str = "$,") -> Column:
     """An amount, without its currency signs and thousands separators."""
-    return parse_number(F.translate(text, ignore, ""), data_type)
+    plain = F.translate(text, ignore, "")
+    # Reading a decimal takes quadratic time. None has over 38 digits, and only the next one decides rounding.
+    decisive = F.regexp_extract(plain, r"\A([+-]?0*+[0-9]{0,38}(?:\.[0-9]{1,39}+|\z))[0-9]*+\z", 1)
+    return parse_number(F.when(F.octet_length(plain) <= 80, plain).otherwise(decisive), data_type)
 
 
 def parse_flag(text: Column) -> Column:

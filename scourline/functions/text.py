@@ -107,7 +107,9 @@ def replace_many(text: Column, replacements: Mapping[str, str]) -> Column:
 
 def strip_markup(text: Column) -> Column:
     """Remove HTML tags, keeping the text between them, and decode the common entities."""
-    return replace_many(F.regexp_replace(text, "</?[A-Za-z][^>]*+>", ""), HTML_ENTITIES)
+    # The second branch passes over an unclosed rest once, instead of searching it from every further '<'.
+    opening = "</?[A-Za-z][^>]*+"
+    return replace_many(F.regexp_replace(text, f"{opening}>|({opening})", "$1"), HTML_ENTITIES)
 
 
 def strip_affixes(text: Column, prefix: str = "", suffix: str = "") -> Column:

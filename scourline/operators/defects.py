@@ -36,6 +36,8 @@ AWKWARD_TEXTS = {
     "nul": ("cut\x00short",),
 }
 
+_HIGHEST_BIGINT = 2**63 - 1
+
 
 def inject_duplicates(df: DataFrame, dice: Dice, rate: float, max_copies: int = 1) -> DataFrame:
     """Give a share of the rows one to ``max_copies`` extra copies; ``copy_number`` 0 is the original."""
@@ -49,7 +51,9 @@ def inject_orphans(
     """Point a share of the keys up to ``spread`` above the highest parent key, flagged as ``injected``."""
     highest = parents.agg(F.zeroifnull(F.max(parent_key))).scalar()
     injected = dice.chance(f"orphaned {column}", rate)
-    key = F.when(injected, highest + dice.integer(f"unknown {column}", 1, spread)).otherwise(F.col(column))
+    room = _HIGHEST_BIGINT - F.greatest(highest, F.lit(0))
+    unknown = highest + dice.integer(f"unknown {column}", 0, spread - 1) % room + 1
+    key = F.when(injected, unknown).otherwise(F.col(column))
     return df.withColumns({column: key, "injected": injected})
 
 

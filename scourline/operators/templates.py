@@ -58,13 +58,10 @@ def mine_templates(
     constants = (
         join_parent(words, stage(frequent.select("slot")), "slot", "left_semi")
         .groupBy("shape_id")
-        .agg(F.collect_list("position").alias("constant_positions"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word"))).alias("constants"))
     )
 
-    generalized = F.transform(
-        "words", lambda word, at: F.when(F.array_contains("constant_positions", at), word).otherwise(WILDCARD)
-    )
-    template = F.regexp_replace(F.array_join(generalized, " "), r"<\*>(?: <\*>)++", WILDCARD)
+    template = _with_wildcards(F.coalesce("constants", F.array()), F.size("words"))
     return (
         shapes.join(constants, "shape_id", "left")
         .groupBy(source, template.alias("template"))
@@ -84,6 +81,17 @@ def mine_templates(
     )
 
 
+def _with_wildcards(constants: Column, word_count: Column) -> Column:
+    """The constant words in order, with one wildcard wherever other words stood."""
+
+    def gap_before(position: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get(constants, index - 1)["position"], F.lit(-1))
+        return F.when(position > previous + 1, WILDCARD)
+
+    pieces = F.transform(constants, lambda each, at: F.concat_ws(" ", gap_before(each["position"], at), each["word"]))
+    return F.concat_ws(" ", pieces, gap_before(word_count, F.size(constants)))
+
+
 def _mask_values(message: Column) -> Column:
     # Text that happens to look like a slot must not be taken for one.
     message = F.regexp_replace(message, _ANY_SLOT, WILDCARD)
