@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 import scourline
+from scourline import plans, streaming
 from scourline.plans import JOBS
 from scourline.session import get_session
 from scourline.sources.tables import CHECK_COLUMNS_SETTING
@@ -40,8 +41,9 @@ _OPTIONS = {
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the package, by name."""
-    for module in pkgutil.walk_packages(scourline.__path__, "scourline."):
-        importlib.import_module(module.name)
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(JOBS.items()))
 
 

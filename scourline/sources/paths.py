@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is that of a file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
@@ -24,41 +26,55 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern, sorted."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries of a folder fit a glob pattern."""
-    file_system, location = _resolve(spark, f"{folder}/{pattern}")
+    file_system, location = resolve(spark, f"{folder}/{pattern}")
     return len(file_system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents where missing."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file where there is none."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder a new path that is not yet taken."""
-    file_system, location = _resolve(spark, path)
-    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+    file_system, location = resolve(spark, path)
+    if exists(spark, target) or not file_system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"Could not move {path} to {target}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, so that two spellings of one place compare equal."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

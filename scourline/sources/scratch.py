@@ -7,16 +7,21 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scourline.session import is_local
+from scourline.sources import paths
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _changing_session = threading.Lock()
+_open_scratches: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +62,52 @@ def stage(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy has a known size and supports column pruning, which suits loops
     and rows that are joined or read several times.
     """
-    folder = new_folder(df.sparkSession, "stage")
+    return _stage_in(new_folder(df.sparkSession, "stage"), df)
+
+
+class Scratch:
+    """Stages that a job needs only while it runs: they are released when the ``with`` block ends.
+
+    Within the block Spark also drops a query's shuffle files as soon as the query ends, so the disks hold
+    the largest step of a job rather than all its steps. Keep the job's result with the function ``stage``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        with _changing_session:
+            if not _open_scratches[self._spark]:
+                _cleanup_before[self._spark] = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+                self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            _open_scratches[self._spark] += 1
+        return self
+
+    def __exit__(self, *failure) -> None:
+        with _changing_session:
+            _open_scratches[self._spark] -= 1
+            if not _open_scratches[self._spark]:
+                del _open_scratches[self._spark]
+                self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(self._spark))
+        self.release(*self._folders)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Compute the rows once and read them back, until they are released."""
+        folder = new_folder(self._spark, "stage")
+        staged = _stage_in(folder, df)
+        self._folders[staged] = folder
+        return staged
+
+    def release(self, *staged: DataFrame) -> None:
+        """Remove stages that nothing will read again. Frames that were not staged here are left alone."""
+        for df in staged:
+            if df in self._folders:
+                file_system, location = paths.resolve(self._spark, self._folders.pop(df))
+                file_system.delete(location, True)
+
+
+def _stage_in(folder: str, df: DataFrame) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
