@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scourline.operators.joins import join_parent
 from scourline.operators.skew import task_rows
-from scourline.sources.scratch import stage
+from scourline.sources.scratch import Scratch, stage
+from scourline.sources.shipping import ship_package
 
 
 def link_by_shared_value(df: DataFrame, node: str, *value: str) -> DataFrame:
@@ -28,25 +30,42 @@ def link_by_shared_value(df: DataFrame, node: str, *value: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge ``(a, b)`` between two ``bigint`` nodes, its ``component``: the lowest one.
 
-    Each pass merges every node into a pseudo-randomly chosen neighbour, which shrinks any graph, even
-    one long chain, by a constant factor (randomised contraction; Boegeholz, Brand and Todor, 2020).
-    Once the edges that are left fit one task, union-find finishes them.
+    In each pass every task unites the nodes on its own share of the edges, and the graph is contracted along
+    those groups, until no two tasks disagree about a node. From the second pass on a group's leader is chosen
+    pseudo-randomly, which shrinks any graph, even one long chain, by a constant factor per pass (randomised
+    contraction; Boegeholz, Brand and Todor, 2020).
     """
-    limit = task_rows(edges.sparkSession)
-    edges = stage(_distinct_edges(edges))
-    merges = []
-    while edges.count() > limit:
-        leaders = stage(_choose_leaders(edges, seed=len(merges)))
-        edges = stage(_distinct_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
-        merges.append(leaders)
-
-    labels = stage(_union_find(edges))
-    if merges:
-        for leaders in reversed(merges):
-            labels = stage(_relabel(leaders, "label", labels))
-        lowest = labels.groupBy("label").agg(F.min("node").alias("lowest")).toDF("node", "label")
-        labels = stage(_relabel(labels, "label", lowest))
-    return labels.select("node", F.col("label").alias("component"))
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.stage(_distinct_edges(edges))
+        merges = []
+        while True:
+            leaders = scratch.stage(_choose_leaders(edges, seed=len(merges)))
+            merges.append(leaders.drop("disputed"))
+            if leaders.where("disputed").isEmpty():
+                break
+            contracted = scratch.stage(_distinct_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+            scratch.release(edges)
+            edges = contracted
+
+        labels = merges.pop()
+        if merges:
+            for leaders in reversed(merges):
+                labels = scratch.stage(_relabel(leaders, "label", labels))
+            lowest = labels.groupBy("label").agg(F.min("node").alias("lowest")).toDF("node", "label")
+            labels = _relabel(labels, "label", lowest)
+        return stage(labels.select("node", F.col("label").alias("component")))
+
+
+def lowest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: for each of ``size`` nodes, the lowest one that the edges ``(a, b)`` link it to."""
+    root = np.arange(size)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -54,33 +73,33 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("a", "b")
-    neighbours = edges.withColumn("node", F.explode(ends)).withColumn("neighbour", F.explode(ends))
-    return neighbours.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("label"))
+    """For each node the first in rank of all that a task united it with, and whether the tasks disagreed."""
+    limit = task_rows(edges.sparkSession)
+    # Multiplying by an odd number permutes the 64-bit integers, so ranks never tie.
+    scramble = np.random.default_rng(seed).integers(2**62, 2**63) | 1 if seed else 1
+
+    def unite(share: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in share])
+        ranks, first, numbers = np.unique(ends * scramble, return_index=True, return_inverse=True)
+        leader, nodes = lowest_linked(len(ranks), *numbers.reshape(2, -1)), ends[first]
+        return pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
+
+    def unite_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for piece in (batch.slice(start, limit) for batch in batches for start in range(0, len(batch), limit)):
+            if sum(map(len, share)) + len(piece) > limit:
+                yield unite(share)
+                share = []
+            share.append(piece)
+        if share:
+            yield unite(share)
+
+    ship_package(edges.sparkSession)
+    proposals = edges.mapInArrow(unite_shares, "node bigint, leader bigint, rank bigint")
+    disputed = F.min("rank") != F.max("rank")
+    return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("label"), disputed.alias("disputed"))
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     replacements = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
     return join_parent(df, replacements, column).withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Label the nodes of edges that were counted and found to fit one task."""
-
-    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        columns = {"node": list(parent), "label": [root(node) for node in parent]}
-        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(label_nodes, "node bigint, label bigint")
