@@ -141,15 +141,16 @@ def unused_name(df: DataFrame, stem: str = "_part") -> str:
     return stem
 
 
-def one_row_per_id(df: DataFrame, id_col: str) -> DataFrame:
-    """Of the rows that share an id, keep the one that sorts first by the other columns. Rows without id all stay.
+def one_row_per_id(df: DataFrame, id_col: str, value_col: str) -> DataFrame:
+    """Of the rows that share an id, keep one whose value sorts first. Rows without id all stay.
 
     Only the ids are read to learn whether any repeats, which spares a table with a proper key the shuffle.
     """
-    named, others = df.where(F.isnotnull(id_col)), [name for name in df.columns if name != id_col]
-    if named.groupBy(id_col).count().where("count > 1").isEmpty():
+    named = df.where(F.isnotnull(id_col))
+    by_id = named.groupBy(F.col(id_col).alias("id"))
+    if by_id.count().where("count > 1").isEmpty():
         return df
-    firsts = named.groupBy(id_col).agg(F.min(F.struct(*others)).alias("first")).select(id_col, "first.*")
+    firsts = by_id.agg(F.min_by(F.struct("*"), F.struct(value_col)).alias("first")).select("first.*")
     return firsts.unionByName(df.where(F.isnull(id_col)))
 
 

@@ -7,16 +7,16 @@ and the task that receives a bucket opens them into arrays again.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scourline.llm.frames import Columns
-from scourline.llm.words import run_bounds
+from scourline.llm.words import mix, run_bounds
 from scourline.session import shuffle_partitions
 
 PACKETS = "bucket int, packet binary"
@@ -28,6 +28,11 @@ def count_buckets(texts: DataFrame, bucket_bytes: int) -> int:
     return max(shuffle_partitions(texts.sparkSession), math.ceil(total / bucket_bytes))
 
 
+def document_buckets(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each entry such that the entries of one document meet."""
+    return mix(doc_ids.astype(np.uint64)) % buckets
+
+
 class Layout:
     """The fields of an entry, by name and numpy type."""
 
@@ -46,9 +51,9 @@ class Layout:
         packets = [compressor.compress(raw[a:b].T.tobytes()) for a, b in pairwise(bounds.tolist())]
         return {"bucket": buckets[bounds[:-1]].astype(np.int32), "packet": packets}
 
-    def unpack(self, packets: Iterable[bytes]) -> np.ndarray:
-        """The entries of the packets as one structured array."""
-        width, decompressor = self._entry.itemsize, zstandard.ZstdDecompressor()
+    def unpack(self, bucket: pa.Table) -> np.ndarray:
+        """The entries of a bucket's packets as one structured array."""
+        width, decompressor, packets = self._entry.itemsize, zstandard.ZstdDecompressor(), bucket["packet"].to_pylist()
         planes = [np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(width, -1) for packet in packets]
         raw = np.empty((sum(plane.shape[1] for plane in planes), width), np.uint8)
         np.concatenate([raw[:0], *(plane.T for plane in planes)], out=raw)

@@ -78,7 +78,7 @@ def pack_pieces(
     Pieces need ``doc_id``, ``start`` and ``length``; other columns pass through, except those of the three new
     names. They are hashed into pools of at most about ``pool_sequences`` sequences. Each pool is a fair sample
     of the corpus, so balancing the cost within each balances it overall. Equal lengths are placed in the order
-    of ``doc_id`` and ``start``. Repeated pieces are all placed; no pieces give no rows.
+    of ``doc_id``, nulls last, and ``start``. Repeated pieces are all placed; no pieces give no rows.
     """
     pieces = stage(pieces.drop("sequence_id", "offset", "sequence_cost"))
     tokens, longest = pieces.agg(F.sum("length"), F.max("length")).first()

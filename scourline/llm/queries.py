@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scourline.llm import language, line_dedup, packing, sharding
+from scourline.llm import (
+    decontamination,
+    embedding_dedup,
+    html_text,
+    jaccard_join,
+    language,
+    licenses,
+    line_dedup,
+    packing,
+    sharding,
+    substring_dedup,
+)
 from scourline.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
@@ -66,3 +77,55 @@ def drop_boilerplate_lines(spark: SparkSession, source: str) -> DataFrame:
     """Remove the lines whose template recurs across documents, and return each text that is left."""
     cleaned = line_dedup.drop_recurring_lines(read_corpus_table(spark, source, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def flag_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for each document whether it holds a benchmark item, copied or reworded, and which."""
+    docs, benchmark = (read_corpus_table(spark, source, table) for table in ("documents", "benchmark"))
+    return decontamination.flag_leaks(docs, benchmark).select("doc_id", "contaminated", "item_id", "overlap")
+
+
+def link_similar_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Group the embeddings that a cosine of 0.95 links, and keep the first of each group."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, source, "embeddings"), threshold=0.95)
+
+
+def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Cut every run of 20 words that occurred before, and digest the words that each document keeps."""
+    cut = substring_dedup.remove_repeats(read_corpus_table(spark, source, "documents"), window=20)
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s++|(?<! ))", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def link_similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85."""
+    docs = read_corpus_table(spark, source, "documents")
+    return jaccard_join.near_duplicate_classes(docs, shingle_words=4, threshold=0.85)
+
+
+def extract_page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the article of each web page as one line of text."""
+    texts = html_text.extract_main_text(read_corpus_table(spark, source, "pages"), separator=" ")
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def scan_document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """Label each document with the licences that it mentions by name, gives notice of or spells out.
+
+    The ``base`` columns cover the mentions alone. ``score`` is that of the most literal match, or 0.
+    """
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    scanned = licenses.scan_licenses(read_corpus_table(spark, source, "documents"))
+    return scanned.withColumn("mentions", F.filter("matches", lambda match: match["kind"] == "mention")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.first_word").alias("first_word"),
+        F.array_max("mentions.first_word").alias("last_word"),
+        labels("mentions").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )

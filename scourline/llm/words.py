@@ -122,18 +122,25 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 class HashIndex:
-    """Looks up hashes among sorted, distinct ``keys``. A table of low bits turns most strangers away early."""
+    """Looks up hashes among sorted, distinct ``keys``.
+
+    A table by low bits answers nearly all lookups at once; where keys share a slot, a binary search decides.
+    """
 
     def __init__(self, keys: np.ndarray):
         self.keys = keys
-        self._mask = 2 ** (len(keys).bit_length() + 4) - 1
-        self._present = np.zeros(self._mask + 1, bool)
-        self._present[keys & self._mask] = True
+        self._mask = 2 ** (len(keys).bit_length() + 3) - 1
+        self._slots = np.full(self._mask + 1, -1, np.int32)
+        self._slots[keys & self._mask] = np.arange(len(keys))
+
+    def __reduce__(self) -> tuple:
+        return HashIndex, (self.keys,)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash among the keys, or -1."""
-        places = np.full(len(hashes), -1)
-        likely = np.flatnonzero(self._present[hashes & self._mask])
-        nearest = np.minimum(np.searchsorted(self.keys, hashes[likely]), len(self.keys) - 1)
-        places[likely] = np.where(self.keys[nearest] == hashes[likely], nearest, -1)
+        places = self._slots.take((hashes & self._mask).astype(np.int64))
+        if len(self.keys):
+            unsure = np.flatnonzero((places >= 0) & (self.keys.take(places) != hashes))
+            nearest = np.searchsorted(self.keys, hashes[unsure])
+            places[unsure] = np.where(self.keys.take(nearest, mode="clip") == hashes[unsure], nearest, -1)
         return places
