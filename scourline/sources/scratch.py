@@ -99,6 +99,10 @@ class Scratch:
         self._folders[staged] = folder
         return staged
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Stage a result that outlasts this block."""
+        return stage(df)
+
     def release(self, *staged: DataFrame) -> None:
         """Remove stages that nothing will read again. Frames that were not staged here are left alone."""
         for df in staged:
