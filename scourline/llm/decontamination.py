@@ -28,7 +28,7 @@ from scourline.llm.latent import (
     fit_latent_space,
 )
 from scourline.llm.words import NON_ALPHANUMERIC, HashIndex, Words, ranges, split_words
-from scourline.sources.scratch import Scratch, stage
+from scourline.sources.scratch import Scratch
 
 _LEAKS = """
     doc_id bigint, text_hash bigint, item_id bigint, overlap double, answer_found boolean, cosine double,
@@ -147,7 +147,7 @@ def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
         found = map_batches(corpus, lambda batches: retriever.value.leaks(batches), _LEAKS)
         best = F.max(F.struct("overlap", "answer_found", "cosine", "near_word")).alias("best")
         keys = ["doc_id", "text_hash", "item_id"]
-        return stage(found.groupBy(keys).agg(best).select(*keys, "best.*"))
+        return scratch.keep(found.groupBy(keys).agg(best).select(*keys, "best.*"))
 
 
 @dataclass(frozen=True)

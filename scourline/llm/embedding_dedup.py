@@ -26,7 +26,7 @@ from scourline.llm.vector_cells import NO_BALL, Cells, unit_vectors
 from scourline.operators.graph import connected_components, lowest_linked
 from scourline.operators.joins import join_parent
 from scourline.session import shuffle_partitions
-from scourline.sources.scratch import Scratch, stage
+from scourline.sources.scratch import Scratch
 
 _log = logging.getLogger(__name__)
 _ATTEMPTS = 3
@@ -92,7 +92,7 @@ def near_duplicate_vectors(
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
             F.lit(recall).alias("audit_recall"),
         )
-        return stage(results)
+        return scratch.keep(results)
 
 
 def _search_with_audit(

@@ -23,7 +23,7 @@ from scourline.llm.packets import PACKETS, Layout, count_buckets, document_bucke
 from scourline.llm.words import HashIndex, mix, offsets, ranges, run_bounds, run_hashes, split_words
 from scourline.operators.graph import connected_components, link_by_shared_value
 from scourline.operators.joins import join_parent
-from scourline.sources.scratch import Scratch, stage
+from scourline.sources.scratch import Scratch
 
 _POSTINGS = Layout(shingle=np.uint64, doc_id=np.int64, holders=np.uint32)
 # One document in this many is searched for hot shingles. That only steers where work is done, never a result.
@@ -75,7 +75,7 @@ def near_duplicate_classes(
         classes = originals.join(components, F.col("id") == F.col("node"), "left")
         classes = classes.select("digest", F.coalesce("component", "id").alias("component"))
         labelled = join_parent(summaries.drop("sample"), classes, "digest")
-        return stage(labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+        return scratch.keep(labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def drop_near_duplicates(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scourline.llm.frames import unused_name, with_fields
 from scourline.operators.joins import join_parent
-from scourline.sources.scratch import Scratch, stage
+from scourline.sources.scratch import Scratch
 
 WILDCARD = "<*>"
 
@@ -55,7 +55,7 @@ def drop_recurring_lines(
         lines, templates = _recurring(docs, rules, id_col, text_col, scratch)
         dropped = join_parent(lines, templates.select("template_id", "first_text"), "template_id", "inner")
         dropped = dropped.where("text_id != first_text") if keep_first else dropped
-        drops = stage(dropped.groupBy("text_id").agg(F.sort_array(F.collect_list("line_number")).alias("numbers")))
+        drops = scratch.keep(dropped.groupBy("text_id").agg(F.sort_array(F.collect_list("line_number")).alias("numbers")))
 
     text, key, numbers = F.col(text_col), unused_name(docs, "_text_id"), unused_name(docs, "_numbers")
     # Adaptive execution splits the partition of a text with very many copies.
@@ -73,7 +73,7 @@ def recurring_templates(
 ) -> DataFrame:
     """Each ``template`` that ``drop_recurring_lines`` would remove, with the ``n_texts`` that have it."""
     with Scratch(docs.sparkSession) as scratch:
-        return stage(_recurring(docs, rules, id_col, text_col, scratch)[1].select("template", "n_texts"))
+        return scratch.keep(_recurring(docs, rules, id_col, text_col, scratch)[1].select("template", "n_texts"))
 
 
 def _recurring(

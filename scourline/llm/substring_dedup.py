@@ -28,7 +28,7 @@ from scourline.llm.frames import (
 )
 from scourline.llm.packets import PACKETS, Layout, count_buckets, document_buckets
 from scourline.llm.words import HashIndex, Words, mix, run_bounds, run_hashes, split_words
-from scourline.sources.scratch import Scratch, stage
+from scourline.sources.scratch import Scratch
 
 _PROBE, _ANCHOR, _HIT = range(3)
 _RUNS = Layout(fingerprint=np.uint32, doc_id=np.int64, position=np.int32, role=np.uint8)
@@ -62,7 +62,7 @@ def remove_repeats(
         hits = scratch.stage(_per_document(map_groups(runs, ["bucket"], search.probe, PACKETS)))
         suspects = texts.join(hits.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
         windows = map_batches(suspects, search.extend_hits, PACKETS)
-        repeats = stage(_per_document(map_groups(windows, ["bucket"], search.later_windows, PACKETS)))
+        repeats = scratch.keep(_per_document(map_groups(windows, ["bucket"], search.later_windows, PACKETS)))
     return map_batches(texts.join(repeats.hint("shuffle_hash"), "doc_id", "left"), search.cut, _RESULT)
 
 
