@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scourline.llm import decontamination, jaccard_join, language, line_dedup
 from scourline.llm.queries import packing_manifest, read_corpus_table
-from scourline.sources.scratch import Scratch, stage
+from scourline.sources.scratch import Scratch
 
 MIN_LANGUAGE_SCORE = 0.5
 _ASIDE = "given_"
@@ -83,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             given, docs = docs, scratch.stage(apply(spark, docs, sf_dir))
             scratch.release(given)
-        return stage(pack(spark, docs, sf_dir))
+        return scratch.keep(pack(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
