@@ -16,7 +16,6 @@ import scourline
 from scourline import plans, streaming
 from scourline.plans import JOBS
 from scourline.session import get_session
-from scourline.sources.tables import CHECK_COLUMNS_SETTING
 
 
 class _StorePairs(argparse.Action):
@@ -75,7 +74,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, result_folder = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = get_session(f"scourline {name}")
-    spark.conf.set(CHECK_COLUMNS_SETTING, spark.conf.get(CHECK_COLUMNS_SETTING, "true"))
     rows = JOBS[name](spark, **options)
     if result_folder:
         rows.write.parquet(result_folder)

@@ -6,16 +6,16 @@ A job is called as ``job(spark, source)`` and returns a DataFrame. Jobs that sto
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
-# Jobs never read the clock, so that a rerun gives the same rows. Pass your scheduler's logical time.
-DEFAULT_RUN_TIME = datetime(2025, 7, 1)
+RUN_TIME_VARIABLE = "SCOURLINE_RUN_TIME"
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
 
@@ -24,3 +24,9 @@ def job(function: Job) -> Job:
     """Offer a function on the command line, with its parameters as options."""
     JOBS[function.__name__] = function
     return function
+
+
+def current_run_time() -> datetime:
+    """The run time of a job that was given none: the scheduler's, from ``SCOURLINE_RUN_TIME``, or else now in UTC."""
+    scheduled = os.environ.get(RUN_TIME_VARIABLE)
+    return datetime.fromisoformat(scheduled) if scheduled else datetime.now(UTC).replace(tzinfo=None)

@@ -12,7 +12,7 @@ from scourline.functions.dice import Dice
 from scourline.operators import defects
 from scourline.operators.frames import fan_in
 from scourline.operators.validation import apply_rules
-from scourline.plans import DEFAULT_RUN_TIME, job
+from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.sales import SALE_COLUMNS, sales_rules
 from scourline.sources.tables import read_table
 
@@ -92,9 +92,10 @@ def inject_bad_emails(spark: SparkSession, source: str, seed: int = 42) -> DataF
 
 @job
 def inject_out_of_range(
-    spark: SparkSession, source: str, seed: int = 42, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, seed: int = 42, run_time: datetime | None = None
 ) -> DataFrame:
     """Break one business rule in a fifth of the distinct valid sales, and show what validation then reports."""
+    run_time = run_time or current_run_time()
     rules = sales_rules(run_time)
     checked = apply_rules(read_table(spark, source, "raw_sales"), rules)
     valid = checked.where("validation_errors = ''").select(*SALE_COLUMNS).distinct()

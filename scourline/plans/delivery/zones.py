@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scourline.errors import CheckFailed
 from scourline.operators.frames import fan_in
 from scourline.operators.profiling import row_counts
-from scourline.plans import DEFAULT_RUN_TIME, job
+from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.subscribers import subscriber_tables
 from scourline.session import run_concurrently
 from scourline.sources.catalog import ZoneCatalog
@@ -24,9 +24,10 @@ ZONES = (RAW, CLEAN, REJECTED)
 
 @job
 def set_up_zones(
-    spark: SparkSession, source: str, destination: str, run_time: datetime = DEFAULT_RUN_TIME, prefix: str | None = None
+    spark: SparkSession, source: str, destination: str, run_time: datetime | None = None, prefix: str | None = None
 ) -> DataFrame:
     """Create the zones, copy the extracts into the raw one, validate the subscribers from there, and list it all."""
+    run_time = run_time or current_run_time()
     catalog = ZoneCatalog(Warehouse(spark, destination), prefix)
     for zone in ZONES:
         catalog.create_zone(zone)
@@ -66,7 +67,7 @@ def publish_zones(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     prefix: str | None = None,
 ) -> DataFrame:
     """Set up the zones and then tear down the raw one, returning the listing after each ``stage``."""

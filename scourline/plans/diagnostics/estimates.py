@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scourline.functions.columns import any_of, is_true
 from scourline.operators import sketches
 from scourline.operators.frames import fan_in
-from scourline.plans import DEFAULT_RUN_TIME, job
+from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.sales import sales_rules
 from scourline.sources.tables import read_table
 
@@ -32,8 +32,9 @@ def approx_frequent_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def approx_range_profile(spark: SparkSession, source: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def approx_range_profile(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Estimate percentiles of all sales and of the valid ones, to choose and check range rules."""
+    run_time = run_time or current_run_time()
     populations = {"all": F.lit(True), "valid": ~is_true(any_of(sales_rules(run_time).values()))}
     columns = ["unit_price", "quantity", "discount_percent", "customer_age", "rating"]
     return sketches.approx_range_profile(read_table(spark, source, "raw_sales"), columns, populations)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scourline.functions.dates import time_literal
 from scourline.operators import joins, profiling
 from scourline.operators.frames import fan_in
-from scourline.plans import DEFAULT_RUN_TIME, job
+from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.sales import sales_rules
 from scourline.plans.cleaning.schedules import DATE_COLUMNS
 from scourline.plans.cleaning.users import read_usernames
@@ -76,8 +76,9 @@ def malformed_emails(spark: SparkSession, source: str, k: int | None = 20) -> Da
 
 
 @job
-def rule_violation_counts(spark: SparkSession, source: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def rule_violation_counts(spark: SparkSession, source: str, run_time: datetime | None = None) -> DataFrame:
     """Count the raw sales with impossible values. Age 0 is possible, although validation refuses it."""
+    run_time = run_time or current_run_time()
     business = sales_rules(run_time)
     rules = {
         "negative_prices": business["negative_price"],
@@ -114,9 +115,10 @@ def redundancy_profile(spark: SparkSession, source: str, k: int | None = 10) ->
 
 @job
 def recent_activity(
-    spark: SparkSession, source: str, run_time: datetime = DEFAULT_RUN_TIME, days: int = 7, k: int | None = 10
+    spark: SparkSession, source: str, run_time: datetime | None = None, days: int = 7, k: int | None = 10
 ) -> DataFrame:
     """Show the users with most successful logins after midnight, ``days`` before the run."""
+    run_time = run_time or current_run_time()
     since = datetime.combine(run_time.date() - timedelta(days=days), time.min)
     logins = read_table(spark, source, "audit_log").where("action_type = 'LOGIN' AND status = 'success'")
     recent = logins.where(F.col("created_at") > time_literal(since))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scourline.operators.frames import fan_in, one_row_each
-from scourline.plans import DEFAULT_RUN_TIME, job
+from scourline.plans import current_run_time, job
 from scourline.plans.diagnostics import findings
 from scourline.session import run_concurrently
 from scourline.sources.warehouse import REPORTS, Table, Warehouse
@@ -28,9 +28,10 @@ class _Diagnostic:
 
 @job
 def diagnose_all(
-    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store the result of every diagnostic as a report under its name, and return how much each one found."""
+    run_time = run_time or current_run_time()
     warehouse = Warehouse(spark, destination)
     diagnostics = _diagnostics(run_time)
 

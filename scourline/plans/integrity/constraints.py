@@ -11,7 +11,7 @@ from scourline.functions.columns import first_name_where
 from scourline.operators.frames import fan_in, union_all
 from scourline.operators.uniqueness import ACCEPTED, insert_in_order
 from scourline.operators.validation import Constraints, ForeignKey, any_longer, any_null, check_constraints
-from scourline.plans import DEFAULT_RUN_TIME, job
+from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.orders import CUSTOMERS, LINE_ITEMS, ORDERS, PRODUCTS, order_tables
 from scourline.plans.cleaning.sales import SALE_COLUMNS, sales_rules
 from scourline.session import run_concurrently
@@ -22,13 +22,14 @@ from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse
 
 @job
 def enforce_sales_constraints(
-    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store the sales that meet the clean table's constraints, and quarantine the rest with all ``violations``.
 
     These are stricter than the business rules: they also refuse quantity 0, negative discounts, missing
     values, long names and every sale whose id is used twice.
     """
+    run_time = run_time or current_run_time()
     business = sales_rules(run_time)
     constraints = Constraints(
         checks={

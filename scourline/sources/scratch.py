@@ -10,6 +10,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ _FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _changing_session = threading.Lock()
+_innermost_scratch: ContextVar[Scratch | None] = ContextVar("innermost_scratch", default=None)
 _open_scratches: Counter[SparkSession] = Counter()
 _cleanup_before: dict[SparkSession, str] = {}
 
@@ -60,23 +62,25 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from Parquet.
 
     Unlike a checkpoint, the copy has a known size and supports column pruning, which suits loops
-    and rows that are joined or read several times.
+    and rows that are joined or read several times. It lasts as long as the ``Scratch`` block around the call.
     """
-    return _stage_in(new_folder(df.sparkSession, "stage"), df)
+    return _stage_for(_innermost_scratch.get(), df)
 
 
 class Scratch:
-    """Stages that a job needs only while it runs: they are released when the ``with`` block ends.
+    """A ``with`` block that releases everything staged within it when it ends, except what it is told to ``keep``.
 
     Within the block Spark also drops a query's shuffle files as soon as the query ends, so the disks hold
-    the largest step of a job rather than all its steps. Keep the job's result with the function ``stage``.
+    the largest step of a job rather than all its steps.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders: dict[DataFrame, str] = {}
+        self.folders: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
+        self._outer = _innermost_scratch.get()
+        _innermost_scratch.set(self)
         with _changing_session:
             if not _open_scratches[self._spark]:
                 _cleanup_before[self._spark] = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
@@ -85,35 +89,37 @@ class Scratch:
         return self
 
     def __exit__(self, *failure) -> None:
+        _innermost_scratch.set(self._outer)
         with _changing_session:
             _open_scratches[self._spark] -= 1
             if not _open_scratches[self._spark]:
                 del _open_scratches[self._spark]
                 self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(self._spark))
-        self.release(*self._folders)
+        self.release(*self.folders)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Compute the rows once and read them back, until they are released."""
-        folder = new_folder(self._spark, "stage")
-        staged = _stage_in(folder, df)
-        self._folders[staged] = folder
-        return staged
+        return _stage_for(self, df)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Stage a result that outlasts this block."""
-        return stage(df)
+        """Stage a result that outlasts this block. It belongs to the block around this one, if there is any."""
+        return _stage_for(self._outer, df)
 
     def release(self, *staged: DataFrame) -> None:
         """Remove stages that nothing will read again. Frames that were not staged here are left alone."""
         for df in staged:
-            if df in self._folders:
-                file_system, location = paths.resolve(self._spark, self._folders.pop(df))
+            if df in self.folders:
+                file_system, location = paths.resolve(self._spark, self.folders.pop(df))
                 file_system.delete(location, True)
 
 
-def _stage_in(folder: str, df: DataFrame) -> DataFrame:
+def _stage_for(owner: Scratch | None, df: DataFrame) -> DataFrame:
+    folder = new_folder(df.sparkSession, "stage")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    staged = df.sparkSession.read.schema(df.schema).parquet(folder)
+    if owner:
+        owner.folders[staged] = folder
+    return staged
 
 
 @contextmanager

@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scourline.sources import paths
-
 SCHEMAS = {
     "raw_transactions": """
         transaction_id string, amount string, transaction_date string, quantity string, is_refund string,
@@ -72,7 +70,6 @@ DATABASE_EXTRACTS = (
 
 SOURCE_ROW = "source_row"
 CHECK_COLUMNS_SETTING = "spark.scourline.checkColumns"
-_UNSPLIT_FILE_BYTES = range(4 * 10**6, 128 * 10**6)
 
 
 def table_path(source: str, table: str) -> str:
@@ -83,29 +80,18 @@ def table_path(source: str, table: str) -> str:
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a table with its declared schema, which saves inferring one and pins the types.
 
-    Spark fills a declared column that the files lack with nulls. With ``CHECK_COLUMNS_SETTING`` that is
-    an error instead, at the cost of reading one file's footer.
+    Spark fills a declared column that the files lack with nulls. Unless ``CHECK_COLUMNS_SETTING`` is
+    false, that is an error instead, at the cost of reading one file's footer.
     """
     path = table_path(source, table)
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if spark.conf.get(CHECK_COLUMNS_SETTING, "false").lower() == "true":
+    if spark.conf.get(CHECK_COLUMNS_SETTING, "true").lower() == "true":
         stored = {name.lower() for name in spark.read.parquet(path).columns}
         if missing := [name for name in rows.columns if name not in stored]:
             raise ValueError(f"{path} lacks the columns {missing}")
     return rows
 
 
-def read_table_for_parsing(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a table whose rows are costly to process.
-
-    A single file of middling size is mostly one row group, which one task would have to parse alone, so
-    its rows are dealt to all cores. Larger tables split by themselves and are not shuffled.
-    """
-    rows, path = read_table(spark, source, table), table_path(source, table)
-    is_unsplit = paths.is_file(spark, path) and paths.size_in_bytes(spark, path) in _UNSPLIT_FILE_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_unsplit else rows
-
-
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A scan of no files, with a table's schema."""
     return spark.read.schema(SCHEMAS[table]).parquet()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from scourline.operators.entities import extract_entity
 from scourline.operators.frames import fan_in
 from scourline.operators.joins import fits_broadcast
-from scourline.plans import DEFAULT_RUN_TIME, job
+from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.orders import CUSTOMERS, ENTITIES, LINE_ITEMS, line_items
 from scourline.plans.cleaning.sales import grade_sales, sales_tables, split_sales
 from scourline.plans.cleaning.users import UNIQUE
@@ -29,9 +29,9 @@ class SalesValidation(StreamJob):
     name = "sales_validation"
     table = "raw_sales"
 
-    def __init__(self, spark: SparkSession, destination: str | None = None, run_time: datetime = DEFAULT_RUN_TIME):
+    def __init__(self, spark: SparkSession, destination: str | None = None, run_time: datetime | None = None):
         super().__init__(spark, destination)
-        self.run_time = run_time
+        self.run_time = run_time or current_run_time()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._grade(stream).writeStream.foreachBatch(self.store_batch)
@@ -113,7 +113,7 @@ class OrderNormalization(StreamJob):
 
 @job
 def stream_validate_sales(
-    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Validate the sales as a stream, and return where each one was stored and why."""
     return SalesValidation(spark, destination, run_time).replay(source)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scourline.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
+from scourline.plans import RUN_TIME_VARIABLE
 from scourline.session import get_session
 from scourline.sources.tables import SCHEMAS, table_path
 from tests.odd_rows import ODD_ROWS
@@ -46,6 +47,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def run_time_of_the_sample_tables(monkeypatch):
+    monkeypatch.setenv(RUN_TIME_VARIABLE, "2025-07-01")
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,6 +1,5 @@
 """Options of functions and operators that the supplied jobs do not use."""
 
-import random
 from decimal import Decimal
 
 import pytest
@@ -10,9 +9,8 @@ from scourline.functions import emails, text
 from scourline.operators.cleaning import branch, map_fields
 from scourline.operators.routing import Case, Route, route, switch_transform
 from scourline.operators.validation import Constraints, ForeignKey, any_overflow, check_constraints
-from scourline.sources import database, scratch
-from scourline.sources.tables import read_table_for_parsing
-from tests.support import assert_rows, frame, physical_plan, write_source
+from scourline.sources import database, paths, scratch
+from tests.support import assert_rows, frame
 
 
 @pytest.mark.parametrize(
@@ -82,11 +80,20 @@ def test_cached_rows_are_coalesced_and_released(spark):
     assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == settings_before
 
 
-def test_only_a_single_file_of_middling_size_is_spread_for_parsing(spark, source, tmp_path):
-    noise = random.Random(0).randbytes(5_000_000).hex()
-    middling = write_source(tmp_path, device_logs=[(1, "syslog", None, noise)])
-    assert "Exchange" in physical_plan(read_table_for_parsing(spark, middling, "device_logs"))
-    assert "Exchange" not in physical_plan(read_table_for_parsing(spark, source, "device_logs"))
+def test_a_scratch_block_releases_its_own_stages_and_nothing_else(spark):
+    def is_stored(staged):
+        return paths.exists(spark, staged.inputFiles()[0])
+
+    earlier = scratch.stage(spark.range(1))
+    with scratch.Scratch(spark) as outer:
+        with scratch.Scratch(spark) as inner:
+            step = scratch.stage(earlier)
+            handed_on = inner.keep(step)
+            inner.release(earlier)
+        assert not is_stored(step)
+        result = outer.keep(handed_on)
+    assert not is_stored(handed_on) and is_stored(earlier)
+    assert_rows(result, [(0,)])
 
 
 def test_a_cluster_gets_no_machine_local_stand_ins(spark, monkeypatch):

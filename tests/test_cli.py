@@ -1,17 +1,15 @@
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 
 from scourline import cli
-from scourline.sources.tables import CHECK_COLUMNS_SETTING
+from scourline.plans import RUN_TIME_VARIABLE
 from tests.support import records
 
 
 @pytest.fixture(autouse=True)
 def running_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda name: spark)
-    yield
-    spark.conf.unset(CHECK_COLUMNS_SETTING)
 
 
 def test_a_job_runs_with_its_options(spark, source, tmp_path, destination):
@@ -22,6 +20,15 @@ def test_a_job_runs_with_its_options(spark, source, tmp_path, destination):
     assert spark.read.parquet(f"{tmp_path}/result").count() > len(rejected)
 
 
+def test_the_run_time_is_now_unless_one_is_given(spark, source, destination, monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    started = datetime.now(UTC)
+    cli.main(["validate_subscribers", "--source", source, "--destination", destination])
+    rejected = records(spark.read.parquet(f"{destination}/rejected/subscribers_invalid_emails"))
+    (run_time,) = {row["rejected_at"] for row in rejected}
+    assert started <= run_time.replace(tzinfo=UTC) <= datetime.now(UTC)
+
+
 def test_rows_are_shown_without_a_result_folder(source, capsys):
     cli.main(["duplicate_keys", "--source", source, "--k", "1"])
     assert "occurrences" in capsys.readouterr().out
