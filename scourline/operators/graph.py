@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 labels = scratch.stage(_relabel(leaders, "label", labels))
             lowest = labels.groupBy("label").agg(F.min("node").alias("lowest")).toDF("node", "label")
             labels = _relabel(labels, "label", lowest)
-        return stage(labels.select("node", F.col("label").alias("component")))
+        return scratch.keep(labels.select("node", F.col("label").alias("component")))
 
 
 def lowest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
