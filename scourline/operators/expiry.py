@@ -12,52 +12,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scourline.functions.columns import is_true
+from scourline.operators.frames import union_all
+from scourline.operators.joins import join_parent
 from scourline.operators.ordering import carry_forward
-from scourline.operators.skew import HotKeys, find_hot_keys, task_rows
-from scourline.sources.scratch import stage
+from scourline.operators.skew import find_hot_keys, task_rows
+from scourline.sources.scratch import Scratch, stage
 
 WRITES = ("set", "add")
 OPERATIONS = (*WRITES, "get", "exists", "delete")
 
 
-def spaced_apart(
-    df: DataFrame, keys: Sequence[str], time: str, sequence: str, ttl: timedelta, hot: HotKeys | None = None
-) -> DataFrame:
+def spaced_apart(df: DataFrame, keys: Sequence[str], time: str, sequence: str, ttl: timedelta) -> DataFrame:
     """Per key, the first row and then always the first row that comes ``ttl`` or more after the last one kept.
 
-    Returns the keys, ``time`` and ``sequence``, which breaks ties. An ordinary key folds its sorted
-    times. Keys with too many rows for that advance together, one kept row per pass, by aggregating:
-    one pass for each ``ttl`` that the rows span, so one or two in a live stream's batch.
+    Returns the keys, ``time`` and ``sequence``, which breaks ties. A key whose rows were counted and fit
+    one task folds its sorted times. The rows of a larger key are spread over all tasks and chained by pointers.
     """
-    hot = find_hot_keys(df, keys, min_rows=task_rows(df.sparkSession)) if hot is None else hot
-    moments = df.select(*keys, F.struct(time, sequence).alias("_moment"))
+    moments = df.select(F.struct(*keys).alias("_key"), F.struct(time, sequence).alias("_moment"))
+    crowded = moments.groupBy("_key").count().where(F.col("count") > task_rows(df.sparkSession)).select("_key")
 
     def keep_if_due(kept: Column, moment: Column) -> Column:
         is_due = moment[time] >= F.element_at(kept, -1)[time] + F.lit(ttl)
         return F.when(is_due, F.array_append(kept, moment)).otherwise(kept)
 
-    ordinary = moments.where(~hot.contain(keys)) if hot else moments
-    kept = (
-        ordinary.groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_moment")).alias("_moments"))
-        .select(*keys, F.explode(F.aggregate("_moments", F.slice("_moments", 1, 1), keep_if_due)).alias("_moment"))
-    )
-    if hot:
-        kept = kept.unionByName(_hop_along(moments.where(hot.contain(keys)), keys, time, ttl))
-    return kept.select(*keys, "_moment.*")
+    def fold(ordinary: DataFrame) -> DataFrame:
+        in_order = ordinary.groupBy("_key").agg(F.sort_array(F.collect_set("_moment")).alias("_moments"))
+        kept = F.aggregate("_moments", F.slice("_moments", 1, 1), keep_if_due)
+        return in_order.select("_key", F.explode(kept).alias("_moment"))
+
+    if crowded.isEmpty():
+        return fold(moments).select("_key.*", "_moment.*")
+    crowded = stage(crowded)
+    chained = _follow_pointers(join_parent(moments, crowded, "_key", "left_semi"), time, ttl)
+    return fold(join_parent(moments, crowded, "_key", "left_anti")).union(chained).select("_key.*", "_moment.*")
 
 
-def _hop_along(moments: DataFrame, keys: Sequence[str], time: str, ttl: timedelta) -> DataFrame:
-    crowd = stage(moments.select(F.struct(*keys).alias("_key"), "_moment"))
-    at, earliest = F.col("_moment")[time], F.min("_moment").alias("_moment")
-    kept = stage(crowd.groupBy("_key").agg(earliest))
-    while True:
-        # One row per hot key, and there are fewer of those than shuffle tasks.
-        due = kept.groupBy("_key").agg((F.max(at) + F.lit(ttl)).alias("_due"))
-        hop = stage(crowd.join(F.broadcast(due), "_key").where(at >= F.col("_due")).groupBy("_key").agg(earliest))
-        if hop.isEmpty():
-            return kept.select("_key.*", "_moment")
-        kept = stage(kept.unionByName(hop))
+def _follow_pointers(moments: DataFrame, time: str, ttl: timedelta) -> DataFrame:
+    """Point each time at the first that lies ``ttl`` or more after it, and follow the pointers from each key's start.
+
+    Every pass doubles both the length of the pointers and the part of the chain that is known, so a chain of
+    n kept rows takes log2(n) passes.
+    """
+    at, place = F.col("_at"), ["_key", "_at"]
+    with Scratch(moments.sparkSession) as scratch:
+        firsts = moments.groupBy("_key", F.col("_moment")[time].alias("_at")).agg(F.min("_moment").alias("_moment"))
+        firsts = stage(firsts)
+        expiries = firsts.select("_key", (at + F.lit(ttl)).alias("_at"), at.alias("_from"))
+        timeline, backwards = union_all([firsts.select(place), expiries]), [at.desc(), F.asc_nulls_first("_from")]
+        ahead = carry_forward(timeline, ["_key"], backwards, F.when(F.isnull("_from"), at), "_to")
+        pointers = stage(ahead.selectExpr("_key", "_from AS _at", "_to").dropna(subset=["_at", "_to"]))
+
+        kept = stage(firsts.groupBy("_key").agg(F.min(at).alias("_at")))
+        while not pointers.isEmpty():
+            superseded, onward = (kept, pointers), pointers.toDF("_key", "_to", "_beyond")
+            kept = stage(kept.union(pointers.join(kept, place, "left_semi").select("_key", "_to")))
+            doubled = join_parent(pointers, onward, ["_key", "_to"], "inner")
+            pointers = stage(doubled.selectExpr(*place, "_beyond AS _to"))
+            scratch.release(*superseded)
+        return scratch.keep(firsts.join(kept, place, "left_semi").select("_key", "_moment"))
 
 
 def apply_commands(commands: DataFrame, key: str, time: str, sequence: str, ttl: timedelta) -> DataFrame:
@@ -79,7 +91,7 @@ def apply_commands(commands: DataFrame, key: str, time: str, sequence: str, ttl:
     changes = commands.where(op.isin("set", "add", "delete")).select(key, time, sequence, "op")
     stretches = carry_forward(changes, [key], order, opening, "_start", hot)
     contenders = stretches.where((op == "add") & ~is_live(F.col("_start")))
-    stored_adds = spaced_apart(contenders, [key, "_start"], time, sequence, ttl, hot=None if hot else HotKeys())
+    stored_adds = spaced_apart(contenders, [key, "_start"], time, sequence, ttl)
 
     judged = commands.join(stored_adds.select(sequence, F.lit(True).alias("_added")), sequence, "left")
     stores = (op == "set") | is_true(F.col("_added"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from scourline.functions.numbers import INTEGER, parse_integer
 from scourline.operators.skew import find_hot_keys
 
-_SALT = "_salt"
 # Salts land on tasks by hash, so several per task are needed for an even spread.
 _SALTS_PER_TASK = 4
 
@@ -52,8 +51,9 @@ def join_parent(
     child_salt = F.when(hot.contain(keys), spread).otherwise(0)
     parent_is_hot = hot.contain([F.col(name).try_cast(child_types[name]) for name in keys])
     parent_salts = F.sequence(F.lit(0), F.when(parent_is_hot, salts - 1).otherwise(0))
-    salted_parents = parents.withColumn(_SALT, F.explode(parent_salts))
-    return children.withColumn(_SALT, child_salt).join(salted_parents, [*keys, _SALT], how).drop(_SALT)
+    salt = "_salt".ljust(max(map(len, [*children.columns, *parents.columns])) + 1, "_")
+    salted_parents = parents.withColumn(salt, F.explode(parent_salts))
+    return children.withColumn(salt, child_salt).join(salted_parents, [*keys, salt], how).drop(salt)
 
 
 def distinct_keys(parents: DataFrame, parent_key: str, name: str | None = None) -> DataFrame:

@@ -1,24 +1,38 @@
-"""What a table with several unique columns accepts when rows are inserted one by one."""
+"""What a table with unique keys accepts when rows are inserted one by one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scourline.functions.columns import any_of, first_case
+from scourline.functions.columns import any_of, first_case, first_name_where
 from scourline.operators.frames import union_all
 from scourline.operators.graph import connected_components, link_by_shared_value
 from scourline.operators.joins import join_parent
 from scourline.operators.ordering import number_within
 from scourline.operators.skew import task_rows
-from scourline.sources.scratch import stage
+from scourline.sources.scratch import Scratch, stage
 
 ACCEPTED = "accepted"
 
 
+def accept_first_per_key(
+    df: DataFrame, key: Sequence[str], refusals: Mapping[str, Column], order_by: Sequence[str]
+) -> DataFrame:
+    """Add each row's ``outcome``: the first of the ``refusals`` that holds, ``duplicate_key`` or accepted.
+
+    Of the rows that nothing refuses, the first of each key is accepted; of identical rows only one.
+    """
+    refusal = first_name_where(refusals)
+    numbered = number_within(df.where(refusal.isNull()), key, order_by)
+    by_position = F.when(F.col("position") == 0, ACCEPTED).otherwise("duplicate_key").alias("outcome")
+    return numbered.select(*df.columns, by_position).union(df.where(refusal.isNotNull()).select("*", refusal))
+
+
 def insert_in_order(df: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:
     """Add each row's ``outcome``: accepted, or ``duplicate_<column>`` for the first value already taken.
 
@@ -48,23 +62,21 @@ def _contested(candidates: DataFrame, unique: Sequence[str]) -> DataFrame:
 def _settle(contested: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:
     """The accepted rows, found in passes that each accept some and remove all that clash with them.
 
-    A row that comes first for all of its values is certainly accepted, which settles most at once. Long
-    chains would give up only two rows per pass, so when a pass fails to halve the rest, the next one
-    replays each chain instead. What is left at the end fits one task.
+    Two kinds of pass take turns. A row that comes first for all of its values is certainly accepted, which
+    settles the crowds around hot values by aggregation. What is left falls into chains, which are replayed.
     """
-    pending = stage(contested)
-    size, stalled = pending.count(), False
-    accepted = []
-    while size > task_rows(pending.sparkSession):
-        winners = stage((_replay_chains if stalled else _first_for_all_values)(pending, order, unique))
-        accepted.append(winners)
-        unclashing = pending
-        for column in unique:
-            unclashing = join_parent(unclashing, winners.select(column), column, "left_anti", sample_from=pending)
-        pending = stage(unclashing)
-        size_before, size = size, pending.count()
-        stalled = 2 * size > size_before
-    return union_all([*accepted, stage(_replay(pending.withColumn("_chain", F.lit(0)).coalesce(1), order, unique))])
+    with Scratch(contested.sparkSession) as scratch:
+        pending = stage(contested)
+        accepted, passes = [], cycle([_first_for_all_values, _replay_chains])
+        while not pending.isEmpty():
+            with Scratch(pending.sparkSession) as this_pass:
+                winners, unclashing = this_pass.keep(next(passes)(pending, order, unique)), pending
+                for column in unique:
+                    unclashing = join_parent(unclashing, winners.select(column), column, "left_anti", pending)
+                superseded, pending = pending, this_pass.keep(unclashing)
+            accepted.append(winners)
+            scratch.release(superseded)
+        return scratch.keep(union_all([*accepted, pending]))
 
 
 def _first_for_all_values(pending: DataFrame, order: str, unique: Sequence[str]) -> DataFrame:

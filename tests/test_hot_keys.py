@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from scourline.operators import expiry
 from scourline.operators.dedupe import first_per_key
 from scourline.operators.expiry import OPERATIONS, apply_commands, spaced_apart
 from scourline.operators.graph import connected_components
@@ -14,6 +15,7 @@ from scourline.operators.joins import join_parent
 from scourline.operators.ordering import carry_forward, number_within
 from scourline.operators.skew import SLICE, find_hot_keys, range_slices
 from scourline.operators.uniqueness import insert_in_order
+from scourline.sources.scratch import stage
 from tests.brute_force import cache_outcomes, components
 from tests.support import assert_rows, frame, physical_plan, records
 
@@ -120,3 +122,15 @@ def test_commands_on_expiring_entries(spark, chance, at_any_size):
     df = frame(spark, "n int, time timestamp_ntz, key string, op string, value string", chance.sample(rows, len(rows)))
     expected = [(*row, *outcome) for row, outcome in zip(rows, cache_outcomes(commands, TTL))]
     assert_rows(apply_commands(df, "key", "time", "n", TTL), expected)
+
+
+def test_a_week_of_adds_on_one_key_takes_few_passes(spark, chance, as_if_large, monkeypatch):
+    times = sorted(START + timedelta(seconds=chance.randrange(7 * 24 * 3600)) for _ in range(10_000))
+    commands = [(time, "lock", "add", "mine") for time in times]
+    rows = [(n, *command) for n, command in enumerate(commands)]
+    stages = []
+    monkeypatch.setattr(expiry, "stage", lambda df: stages.append(df) or stage(df))
+    df = frame(spark, "n int, time timestamp_ntz, key string, op string, value string", rows)
+    expected = [(*row, *outcome) for row, outcome in zip(rows, cache_outcomes(commands, TTL))]
+    assert_rows(apply_commands(df, "key", "time", "n", TTL), expected)
+    assert sum("stored" in row for row in expected) > 1500 and len(stages) < 30
