@@ -9,10 +9,12 @@ from scourline.functions.text import empty_to_null, repair_encoding, strip
 from scourline.operators.dedupe import first_per_key
 from scourline.operators.identities import MatchRule, match_similar, resolve_identities
 from scourline.plans import job
-from scourline.sources.scratch import stage
+from scourline.sources.scratch import Scratch, stage
 from scourline.sources.tables import read_table
 from scourline.sources.warehouse import REPORTS, Table, Warehouse
 
+_SHORT_NAME = 2
+
 
 @job
 def resolve_user_identities(spark: SparkSession, source: str) -> DataFrame:
@@ -26,21 +28,31 @@ def contact_match_rules() -> dict[str, MatchRule]:
     """When two cleaned contacts are one person.
 
     No single field is enough: families share an address, teams an email, and strangers a name. So each
-    rule wants some fields to agree exactly and a further one to agree up to a typo.
+    rule wants some fields to agree exactly and a further one to agree up to a typo. Another number in an
+    email is no typo, as that is how namesakes get their addresses; nor is any change to a very short name.
     """
     first_name, last_name, email, company, address = map(
         F.col, ["first_name", "last_name", "email", "company", "address"]
     )
-    initial = first_name.substr(1, 1)
+
+    def initial(name: Column) -> Column:
+        return F.coalesce(name.substr(1, 1), F.lit(""))
+
+    def name_typo(name: Column, *same: Column) -> MatchRule:
+        return MatchRule([*same, F.when(F.length(name) <= _SHORT_NAME, name).otherwise("")], similar=name)
+
+    def email_typo(*same: Column) -> MatchRule:
+        return MatchRule([*same, F.regexp_replace(email, "[^0-9]+", "")], similar=email)
+
     return {
-        "address_and_email": MatchRule(same=[address], similar=email),
-        "address_and_last_name": MatchRule(same=[address, first_name], similar=last_name),
-        "address_and_first_name": MatchRule(same=[address, last_name], similar=_full_name_only(first_name)),
-        "workplace_and_last_name": MatchRule(same=[address, company], similar=last_name),
-        "workplace_and_first_name": MatchRule(same=[address, company], similar=_full_name_only(first_name)),
-        "email_and_last_name": MatchRule(same=[email, initial], similar=last_name),
-        "email_and_first_name": MatchRule(same=[email], similar=_full_name_only(first_name)),
-        "name_and_email": MatchRule(same=[last_name, initial], similar=email),
+        "address_and_email": email_typo(address),
+        "address_and_last_name": name_typo(last_name, address, first_name),
+        "address_and_first_name": name_typo(first_name, address, last_name),
+        "workplace_and_last_name": name_typo(last_name, address, company, initial(first_name)),
+        "workplace_and_first_name": name_typo(first_name, address, company, initial(last_name)),
+        "email_and_last_name": name_typo(last_name, email, initial(first_name)),
+        "email_and_first_name": name_typo(first_name, email),
+        "name_and_email": email_typo(first_name, last_name, company),
     }
 
 
@@ -57,18 +69,12 @@ def match_similar_contacts(spark: SparkSession, source: str, destination: str |
         *(_comparable(F.col(name)).alias(name) for name in ["first_name", "last_name", "company", "address"]),
         _comparable(F.when(F.col("email").contains("@"), F.col("email"))).alias("email"),
     )
-    clusters = match_similar(stage(cleaned), "contact_id", contact_match_rules())
     shown = ["first_name", "last_name", "email"]
     earliest = first_per_key(contacts, ["contact_id"], ["created_at", *shown]).select("contact_id", *shown)
-    return Warehouse(spark, destination).store(
-        Table(REPORTS, "similar_contacts", clusters.join(earliest, "contact_id"))
-    )
+    with Scratch(spark):
+        matches = match_similar(stage(cleaned), "contact_id", contact_match_rules()).join(earliest, "contact_id")
+        return Warehouse(spark, destination).store(Table(REPORTS, "similar_contacts", matches))
 
 
 def _comparable(text: Column) -> Column:
     return empty_to_null(F.regexp_replace(F.lower(strip(repair_encoding(text))), "  +", " "))
-
-
-def _full_name_only(name: Column) -> Column:
-    # Any two initials are one typo apart.
-    return F.when(F.length(name) > 2, name)

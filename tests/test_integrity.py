@@ -128,6 +128,16 @@ def test_planted_misspellings_are_found_and_little_else(spark, larger_source, tm
     assert len(correct) >= 0.97 * len(found)
 
 
+def test_namesakes_stay_apart_and_short_names_match_exactly(spark, tmp_path):
+    # Made-up people.
+    given = ["John", "Jane", "Jim", "Joan", "Jon"]
+    smiths = [(n, given[n % 5], "Smith", f"jsmith{n}@a.test", f"Firm {n % 7}", None, f"{n} Elm St") for n in range(300)]
+    short = [(401, "Li", "Wei"), (402, "LI", "Wai Ko"), (403, "Al", "Wei"), (404, "伟", "王"), (405, "伟", None)]
+    source = write_source(tmp_path, raw_contacts=smiths + [(*row, "desk@b.test") for row in short])
+    matches = identities.match_similar_contacts(spark, source).select("contact_id", "cluster_id")
+    assert_rows(matches, [(401, 401), (402, 401), (404, 404), (405, 404)])
+
+
 def test_merging_the_same_changes_again_leaves_the_values(spark, source, destination):
     def stored():
         return [
