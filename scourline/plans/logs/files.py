@@ -30,7 +30,7 @@ def ingest_log_files(
     ``host`` and ``raw_text`` of every record.
     """
     lines = logs.parse_syslog(read_lines(spark, syslog_pattern))
-    events = logs.parse_windows_events(read_xml_blocks(spark, windows_pattern, "Event"))
+    events = logs.parse_windows_events(read_xml_blocks(spark, windows_pattern))
     events = events.withColumnRenamed("computer", "host").withColumn("dialect", F.lit("windows"))
     with computed_once(union_all([lines, events])) as records:
         well_formed = records.where("NOT is_malformed").drop("is_malformed").withColumn("day", F.to_date("ts"))
@@ -64,7 +64,7 @@ def export_logs(spark: SparkSession, source: str, destination: str | None = None
         action="Login_Task",
         vm="portal",
         status="success",
-        task_id=F.concat(F.lit("task-"), number),
+        task_id=F.concat(F.lit("task-"), F.ltrim(number.cast("string"), F.lit("-"))),
     )
     hypervisor = logs.HYPERVISOR_MESSAGES["hostd"].render(pid=1, user_name=user, client_ip=ip)
     renderings = {

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from scourline.functions.columns import LOSSLESS_JSON
+from scourline.sources.scratch import stage
 
 MALFORMED = "malformed_record"
 SOURCE_FILE = "source_file"
 
+_BLOCK_SEPARATOR = "\n\n\n"
+_PLACE = [SOURCE_FILE, "split_start"]
 _LOSSLESS_CSV = {
     "header": "true",
     "lineSep": "\n",
@@ -73,21 +79,35 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return lines.select(F.col("value").alias("raw_text"), F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
-def read_xml_blocks(spark: SparkSession, pattern: str, root: str) -> DataFrame:
-    """The blocks of rootless XML files whose ``root`` elements stand two blank lines apart.
+def read_xml_blocks(spark: SparkSession, pattern: str) -> DataFrame:
+    """The blocks of rootless XML files: their texts between three or more line feeds, without outer line feeds.
 
     Blocks are told apart by the blank lines alone, so a broken one cannot swallow its neighbours.
-    Further blank lines stay with a broken block before them, or else open the next block.
     """
-    # Large files are split among tasks at the closing tag: a separator made of line feeds alone
-    # could be found at different offsets by the two tasks that meet in a longer run of them.
-    closing_tag = f"</{root}>"
-    chunks = spark.read.text(pattern, lineSep=f"{closing_tag}\n\n\n")
-    chunk, content = F.col("value"), F.rtrim("value", F.lit("\r\n"))
-    ends_file = (content == "") | chunk.endswith("\n\n\n") | content.endswith(closing_tag)
-    restored = F.when(ends_file, chunk).otherwise(F.concat(chunk, F.lit(closing_tag)))
-    blocks = chunks.select(
-        F.explode(F.split(restored, r"(?:\n\n\n)++(?!\n)")).alias("raw_text"),
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-    )
-    return blocks.where(F.col("raw_text").rlike("[^\n]"))
+
+    # Files are read by line: a longer separator could be found at different offsets by the two tasks that meet in
+    # a run of line feeds. A task passes on the whole blocks of its split, and apart from them the two ragged ends.
+    def separate_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def runs() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                stops = pc.run_end_encode(batch["split"]).run_ends.to_pylist()
+                yield from (batch[start:stop] for start, stop in pairwise([0, *stops]))
+
+        for _, split in groupby(runs(), lambda lines: lines["split"][0].as_py()):
+            ends = ""
+            for lines in split:
+                text, place = ends + "\n".join([*lines["value"].to_pylist(), ""]), lines.select(_PLACE)[:1].to_pydict()
+                first, last = text.find(_BLOCK_SEPARATOR), text.rfind(_BLOCK_SEPARATOR)
+                ends = text[:first] + text[last:]
+                yield pa.record_batch(place | {"raw_text": [text[first:last]], "is_whole": [True]})
+            yield pa.record_batch(place | {"raw_text": [ends], "is_whole": [False]})
+
+    place = dict(zip(_PLACE, (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))))
+    lines = spark.read.text(pattern, lineSep="\n").withColumns(place).withColumn("split", F.xxhash64(*_PLACE))
+    schema = f"{SOURCE_FILE} string, split_start bigint, raw_text string, is_whole boolean"
+    pieces = stage(lines.mapInArrow(separate_ends, schema))
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "raw_text")))["raw_text"]
+    rejoined = pieces.where("NOT is_whole").groupBy(SOURCE_FILE).agg(F.array_join(in_order, "").alias("raw_text"))
+    texts = pieces.where("is_whole").select("raw_text", SOURCE_FILE).unionByName(rejoined)
+    blocks = texts.withColumn("raw_text", F.explode(F.split(F.btrim("raw_text", F.lit("\n")), f"{_BLOCK_SEPARATOR}+")))
+    return blocks.where(F.col("raw_text") != "")

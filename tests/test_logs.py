@@ -1,4 +1,5 @@
 import gzip
+import random
 import re
 from collections import defaultdict
 from datetime import datetime
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scourline.functions.layouts import TEXT, Layout
+from scourline.functions.xml_text import is_plain_xml
 from scourline.operators import logs
 from scourline.operators.extraction import extract_layout
 from scourline.operators.templates import mine_templates
@@ -97,11 +99,8 @@ def test_exported_files_are_ingested_with_their_time_and_user(spark, source, des
     files.ingest_log_files(spark, f"{folder}/logins_[ich]*/*.txt", f"{folder}/logins_windows/*.txt", destination)
     stored = spark.read.parquet(f"{destination}/clean/log_records")
     assert_rows(stored.where("dialect = 'windows'").select("ts", "user_name"), logins)
-    for parse in (logs.parse_industrial_logs, logs.parse_hypervisor_logs):
+    for parse in (logs.parse_industrial_logs, logs.parse_hypervisor_logs, logs.parse_cloud_logs):
         assert_rows(parse(stored.select("raw_text")).select("ts", "user_name"), logins)
-    # The cloud format has no negative task numbers, so such a line keeps its time but is not matched.
-    tasks = [(login["ts"], login["user_name"] if login["log_id"] >= 0 else None) for login in logins]
-    assert_rows(logs.parse_cloud_logs(stored.select("raw_text")).select("ts", "user_name"), tasks)
 
 
 def test_exported_lines_are_written_exactly(spark, source):
@@ -112,7 +111,7 @@ def test_exported_lines_are_written_exactly(spark, source):
     )
     assert login["cloud_line"] == (
         f"<134>{head} cloudmgrd[1]: [Originator@6876 sub=CloudTask opID=-2] [User 1] Login_Task on portal (success),"
-        " TaskId=task--2"
+        " TaskId=task-2"
     )
     assert login["hypervisor_line"] == f"<134>{head} hostd: hostd[1]: Event: User 1@FE80::1 logged in via Console"
 
@@ -134,7 +133,7 @@ def test_broken_records_leave_their_neighbours_alone(spark, tmp_path, destinatio
     (tmp_path / "b.xml.gz").write_bytes(gzip.compress(f"{event}\n\n\n<Ev\n\n\n".encode()))
 
     loaded = files.ingest_log_files(spark, f"{tmp_path}/*.log*", f"{tmp_path}/*.xml*", destination)
-    malformed = {"<3>cut": "a.log", "<Event>\n": "a.xml", "<Ev": "b.xml.gz"}
+    malformed = {"<3>cut": "a.log", "<Event>": "a.xml", "<Ev": "b.xml.gz"}
     assert_rows(
         loaded,
         [("other", NOON, "host", line)] * 3
@@ -147,12 +146,51 @@ def test_broken_records_leave_their_neighbours_alone(spark, tmp_path, destinatio
     assert Path(destination, "clean/log_records/dialect=windows/day=2025-06-28").is_dir()
 
 
-@pytest.mark.parametrize("split_bytes", [7, 11, 1000])
+@pytest.mark.parametrize("split_bytes", [7, 11, 64, 100_000])
 def test_xml_blocks_do_not_depend_on_where_a_file_is_split(spark, tmp_path, split_bytes):
-    blocks = ["<E>1</E>", "\n<E>2</E>", "<E>\n\n", "<E>3</E>", "x", "<E>4</E>\n"]
-    (tmp_path / "events.xml").write_text("\n\n\n".join(blocks))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert_rows(read_xml_blocks(spark, f"{tmp_path}/*.xml", "E").select("raw_text"), zip(blocks))
+    chance = random.Random(split_bytes)
+    blocks = chance.choices(["<E>1</E>", "<E>\n\n<a>2</a>\n</E>", "<E>", "x", "<"], k=100)
+    (tmp_path / "events.xml").write_text("".join(block + "\n" * chance.randint(3, 7) for block in blocks))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}):
+        assert_rows(read_xml_blocks(spark, f"{tmp_path}/*.xml").select("raw_text"), zip(blocks))
+
+
+def test_a_file_cut_at_any_point_gives_exactly_the_text_that_is_left(spark, tmp_path):
+    whole = "<Event><a/></Event>\n\n\n" * 2
+    parts = [part for cut in range(len(whole)) for part in (whole[:cut], whole[cut:])]
+    for number, part in enumerate(parts):
+        (tmp_path / f"{number}.xml").write_text(part)
+    blocks = [block.strip("\n") for part in parts for block in part.split("\n\n\n") if block.strip("\n")]
+    events = logs.parse_windows_events(read_xml_blocks(spark, str(tmp_path))).select("raw_text", "is_malformed")
+    assert_rows(events, [(block, block != "<Event><a/></Event>") for block in blocks])
+
+
+def test_prefixed_elements_are_other_elements(spark):
+    system = '<System><v:EventID xmlns:v="urn:v">9</v:EventID><EventID>4625</EventID></System>'
+    cases = [(f'<Event xmlns="urn:v">{system}</Event>', False, 4625), ('<x:Event xmlns:x="urn:x"/>', True, None)]
+    events = logs.parse_windows_events(frame(spark, "raw_text string", cases))
+    assert_rows(events.select("raw_text", "is_malformed", "event_id"), cases)
+
+
+def test_ordinary_events_are_plain_and_damaged_ones_are_read_like_a_dom_parser_would(spark, larger_source):
+    texts = [row["raw_text"] for row in windows_events(larger_source) if not row["is_malformed"]]
+    is_plain = is_plain_xml(F.col("raw_text"), "Event", logs.WINDOWS_FIELDS)
+    plain = frame(spark, "raw_text string", zip(texts)).where(is_plain)
+    assert plain.count() > 0.98 * len(texts)
+
+    # Sample events, damaged on purpose.
+    chance = random.Random(8)
+    inserts = ["", " ", "\r\n", "x", "&amp;", "&", "]]>", "\x01", "é😀", '"', ' Name="a"', ' b=""']
+    inserts += ["<Channel/>", "<b>c</b>"]
+    inserts += ["<Computer> </Computer>", "<System/>", "<Data/>", "<Provider>p</Provider>", '<Data Name="IpPort"/>']
+    damaged = []
+    for text in chance.choices(texts, k=4000):
+        at = chance.choice([found.start() for found in re.finditer('[<>"]', text)]) + chance.randrange(2)
+        damaged.append(text[:at] + chance.choice(inserts) + text[at + (chance.random() < 0.1) :])
+    # The DOM parser cannot take white space in the name of a namespace, although XML can.
+    damaged = [text for text in damaged if not re.search(r'xmlns="[^"<]*\s[^"<]*"', text)]
+    events = logs.parse_windows_events(frame(spark, "raw_text string", zip(damaged)))
+    assert_rows(events, [windows_event(text) | {"raw_text": text} for text in damaged])
 
 
 def test_triage_archives_kept_lines_and_quarantines_malformed_ones(spark, source, destination):
