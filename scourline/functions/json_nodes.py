@@ -24,9 +24,13 @@ _VALUE_TYPES = {dict: "object", list: "array", str: "string", float: "number", b
 
 
 def json_nodes(
-    text: Column, number_elements: bool = True, skip: Sequence[str] = (), defaults: Mapping[str, str] | None = None
+    text: Column,
+    number_elements: bool = True,
+    skip: Sequence[str] = (),
+    defaults: Mapping[str, str] | None = None,
+    leaves_only: bool = False,
 ) -> Column:
-    """All values of a strict JSON text without repeated keys; empty for any other text.
+    """All values, or all but objects and arrays, of a strict JSON text without repeated keys; empty for any other text.
 
     Paths start with ``$`` and add ``.key`` per member, and per array element its position or, without
     ``number_elements``, ``[]``. ``is_repeat`` tells whether an earlier value has the same path and type.
@@ -41,6 +45,8 @@ def json_nodes(
     @F.arrow_udf(from_arrow_type(pa.list_(_NODE)))
     def list_nodes(texts: pa.Array) -> pa.Array:
         import json
+        import sys
+        from collections import deque
 
         def refuse(_):
             raise ValueError("not strict JSON")
@@ -52,8 +58,9 @@ def json_nodes(
         def walk(root):
             if type(root) is dict:
                 root.update({key: value for key, value in defaults.items() if root.get(key) is None})
-            pending, seen = [(0, "$", root)], set()
-            for depth, path, value in pending:
+            pending, seen = deque([(0, "$", root)]), set()
+            while pending:
+                depth, path, value = pending.popleft()
                 if skipped.get(path) == depth:
                     continue
                 kind = type(value)
@@ -62,6 +69,8 @@ def json_nodes(
                 elif kind is list:
                     steps = (f".{at}" if number_elements else "[]" for at in range(len(value)))
                     pending += [(depth + 1, path + step, element) for step, element in zip(steps, value)]
+                if leaves_only and kind in (dict, list):
+                    continue
                 written = value if kind is str else str(value).lower() if kind is bool else None
                 yield path, _VALUE_TYPES[kind], written, value if kind is float else None, (path, kind) in seen
                 seen.add((path, kind))
@@ -70,12 +79,26 @@ def json_nodes(
             # An escape can spell half a surrogate pair, which is no text; Spark's parser also writes '?'.
             return tuple(part.encode(errors="replace").decode() if type(part) is str else part for part in node)
 
-        decode = json.JSONDecoder(object_pairs_hook=unique_members, parse_int=float, parse_constant=refuse).decode
+        strict = {"object_pairs_hook": unique_members, "parse_int": float, "parse_constant": refuse}
+        quick, unlimited = json.JSONDecoder(**strict), json.JSONDecoder(**strict)
+        unlimited.scan_once = json.scanner.py_make_scanner(unlimited)
+
+        def decode(document):
+            try:
+                return quick.decode(document)
+            except RecursionError:
+                # The scanner in C has a fixed stack. The one in Python takes two frames per level from the heap.
+                limit = sys.getrecursionlimit()
+                sys.setrecursionlimit(limit + 2 * len(document))
+                try:
+                    return unlimited.decode(document)
+                finally:
+                    sys.setrecursionlimit(limit)
 
         def nodes_of(document):
             try:
                 found = walk(decode(document or ""))
-            except (ValueError, RecursionError):
+            except ValueError:
                 return []
             return list(map(encodable, found) if "\\ud" in document or "\\uD" in document else found)
 

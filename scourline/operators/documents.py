@@ -71,8 +71,8 @@ def flatten_json(
 
     Adds the dotted ``json_path``, the ``value_type``, and ``text_value`` or ``number_value``.
     """
-    nodes = json_nodes(variants.if_object(F.col(payload)), skip=skip, defaults=defaults)
-    leaves = df.select("*", F.inline(nodes)).where("value_type NOT IN ('object', 'array')")
+    nodes = json_nodes(variants.if_object(F.col(payload)), skip=skip, defaults=defaults, leaves_only=True)
+    leaves = df.select("*", F.inline(nodes))
     return leaves.withColumn("json_path", F.substr("json_path", F.lit(len("$.") + 1))).drop(payload, "is_repeat")
 
 

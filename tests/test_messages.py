@@ -195,3 +195,14 @@ def test_event_files_keep_malformed_lines_with_their_file(spark, tmp_path, desti
     quarantined = records(spark.read.parquet(f"{destination}/rejected/event_lines_malformed"))
     files = {row["malformed_line"]: row["source_file"].rpartition("/")[2] for row in quarantined}
     assert files == {'{"event_id":': "a.jsonl", "[]": "b.jsonl"}
+
+
+def test_documents_of_any_depth_are_flattened_and_profiled(spark, tmp_path):
+    depth = 12_000
+    payload = '{"a":' + "[" * depth + "7" + "]" * depth + "}"
+    messages = [(1, "events", None, NOON, None, payload), (2, "events", None, NOON, None, payload[:-2] + "}")]
+    source = write_source(tmp_path, queue_messages=messages)
+    leaves = [(1, "a" + ".0" * depth, "number", None, 7.0), (1, "region", "string", "unknown", None)]
+    assert_rows(fields.flatten_json(spark, source), leaves)
+    types = checking.profile_json_schema(spark, source).groupBy("value_type").count()
+    assert_rows(types, [("object", 1), ("array", depth), ("number", 1), ("invalid", 1)])
