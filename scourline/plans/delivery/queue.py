@@ -18,26 +18,40 @@ from scourline.sources.scratch import new_folder
 from scourline.sources.tables import SCHEMAS, read_table
 from scourline.sources.warehouse import EXPORTS, Table, Warehouse
 
+ARCHIVE = "message_archive"
+
 
 @job
 def archive_messages(
     spark: SparkSession, source: str, destination: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Archive each message once, as compressed JSON lines per topic and day, and return the archive's manifest.
+    """Archive each message once, as compressed JSON lines per day and topic, and return the archive's manifest.
 
-    Folders that get messages are replaced, so ``days`` can archive some days again. All other folders
-    stay, also that of a topic whose messages of the day the source no longer has.
+    Each of the ``days``, or else each day that the source has messages of, is replaced whole. Other days stay.
     """
     # The topic also stays in the records, because a folder name cannot hold every text.
-    folders = {"topic_folder": _folder_name(F.col("topic")), "archive_date": F.to_date("received_at")}
+    folders = {"archive_date": F.to_date("received_at"), "topic_folder": _folder_name(F.col("topic"))}
+    warehouse, day = Warehouse(spark, destination), F.col("archive_date").cast("string")
     filed = read_table(spark, source, "queue_messages").withColumns(folders)
+    day_folders = paths.matching(spark, warehouse.path(EXPORTS, f"{ARCHIVE}/archive_date=*"))
+    again = {folder.rpartition("=")[2] for folder in day_folders}
     if days is not None:
-        filed = filed.where(F.col("archive_date").isin(list(days)))
-    # Rebalancing gives small folders one file and spreads a large one over many tasks.
-    rows = filed.distinct().hint("rebalance", *folders)
-    options = {"compression": "gzip", "partitionOverwriteMode": "dynamic"}
-    table = Table(EXPORTS, "message_archive", rows, list(folders), "json", options)
-    archive = Warehouse(spark, destination).store(table)
+        filed, again = filed.where(F.col("archive_date").isin(list(days))), again & set(map(str, days))
+    elif again:
+        again = {row[0] for row in filed.where(day.isin(again)).select(day).distinct().collect()}
+
+    def store(name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        # Rebalancing gives small folders one file and spreads a large one over many tasks.
+        balanced, mode = rows.distinct().hint("rebalance", *partition_by), "dynamic" if name == ARCHIVE else "static"
+        options = {"compression": "gzip", "partitionOverwriteMode": mode}
+        return warehouse.store(Table(EXPORTS, name, balanced, partition_by, "json", options))
+
+    def replace_day(name: str) -> None:
+        messages = filed.where(F.col("archive_date") == F.lit(name).cast("date")).drop("archive_date")
+        store(f"{ARCHIVE}/archive_date={name}", messages, ["topic_folder"])
+
+    run_concurrently(spark, replace_day, again)
+    archive = store(ARCHIVE, filed.where(~day.isin(again)), list(folders))
     return archive.groupBy("topic", "archive_date").agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("payload")).alias("null_payloads"),

@@ -13,7 +13,7 @@ from scourline.operators.frames import fan_in
 from scourline.operators.profiling import row_counts
 from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.subscribers import subscriber_tables
-from scourline.session import run_concurrently
+from scourline.sources import paths
 from scourline.sources.catalog import ZoneCatalog
 from scourline.sources.scratch import freeze
 from scourline.sources.tables import DATABASE_EXTRACTS, read_table, with_source_row
@@ -22,20 +22,28 @@ from scourline.sources.warehouse import CLEAN, RAW, REJECTED, Table, Warehouse
 ZONES = (RAW, CLEAN, REJECTED)
 
 
+def open_zones(spark: SparkSession, destination: str, prefix: str | None = None) -> ZoneCatalog:
+    """Let this session query the zones that any session has set up in a destination, as ``<prefix>_<zone>``."""
+    catalog = ZoneCatalog(Warehouse(spark, destination), prefix)
+    catalog.attach(*ZONES)
+    return catalog
+
+
 @job
 def set_up_zones(
     spark: SparkSession, source: str, destination: str, run_time: datetime | None = None, prefix: str | None = None
 ) -> DataFrame:
     """Create the zones, copy the extracts into the raw one, validate the subscribers from there, and list it all."""
     run_time = run_time or current_run_time()
-    catalog = ZoneCatalog(Warehouse(spark, destination), prefix)
+    catalog = open_zones(spark, destination, prefix)
     for zone in ZONES:
+        if f"{paths.qualified(spark, source)}/".startswith(f"{paths.qualified(spark, destination)}/{zone}/"):
+            raise ValueError(f"The source {source} lies inside the zone {zone}")
         catalog.create_zone(zone)
-    copies = [Table(RAW, name, read_table(spark, source, name)) for name in DATABASE_EXTRACTS]
-    run_concurrently(spark, catalog.publish, copies)
+    catalog.publish(*(Table(RAW, name, read_table(spark, source, name)) for name in DATABASE_EXTRACTS))
     subscribers = with_source_row(catalog.table(RAW, "raw_subscribers"))
-    run_concurrently(spark, catalog.publish, subscriber_tables(subscribers, run_time))
-    return list_zones(spark, destination, prefix)
+    catalog.publish(*subscriber_tables(subscribers, run_time))
+    return _listing(catalog)
 
 
 @job
@@ -43,21 +51,24 @@ def tear_down_zones(
     spark: SparkSession, destination: str, zones: Sequence[str] = (RAW,), prefix: str | None = None
 ) -> DataFrame:
     """Drop the raw zone, or the named ones, from the catalog and list what is left. No data files are deleted."""
-    catalog = ZoneCatalog(Warehouse(spark, destination), prefix)
+    catalog = open_zones(spark, destination, prefix)
     for zone in zones:
         catalog.drop_zone(zone)
         if catalog.has_zone(zone):
             raise CheckFailed(f"The zone {zone} still exists")
-    return list_zones(spark, destination, prefix)
+    return _listing(catalog)
 
 
 @job
 def list_zones(spark: SparkSession, destination: str, prefix: str | None = None) -> DataFrame:
     """List the tables that the zones hold now, with their row counts."""
-    catalog = ZoneCatalog(Warehouse(spark, destination), prefix)
+    return _listing(open_zones(spark, destination, prefix))
+
+
+def _listing(catalog: ZoneCatalog) -> DataFrame:
     tables = {f"{zone}.{name}": catalog.table(zone, name) for zone in ZONES for name in catalog.table_names(zone)}
     if not tables:
-        return spark.createDataFrame([], "zone string, table_name string, row_count bigint")
+        return catalog.spark.createDataFrame([], "zone string, table_name string, row_count bigint")
     zone, name = (F.substring_index("table_name", ".", side) for side in (1, -1))
     return row_counts(tables).select(zone.alias("zone"), name.alias("table_name"), "row_count")
 

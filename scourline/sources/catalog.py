@@ -6,17 +6,21 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scourline.session import run_concurrently
 from scourline.sources import paths
 from scourline.sources.scratch import new_folder
+from scourline.sources.snapshots import SnapshotTable
 from scourline.sources.warehouse import Table, Warehouse
 
 
 class ZoneCatalog:
     """The databases ``<prefix>_<zone>`` over the folders of a warehouse.
 
-    Tables are registered as external, so dropping a zone removes it from the catalog and deletes no
-    data files. Without a prefix, one is derived from the warehouse's folder.
+    What the zones hold is recorded in the warehouse itself, so any later session finds them again without a
+    metastore. Tables are registered as external: dropping a zone removes it from the catalog and the record,
+    and deletes no data files. Without a prefix, one is derived from the warehouse's folder.
     """
 
     def __init__(self, warehouse: Warehouse, prefix: str | None = None) -> None:
@@ -24,6 +28,20 @@ class ZoneCatalog:
         self.spark = warehouse.spark
         self.prefix = prefix or f"zones_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
 
+    def attach(self, *zones: str) -> None:
+        """Make this session's catalog show the zones as the last session left them."""
+        for zone in zones:
+            if not self._record(zone).exists():
+                continue
+            recorded = self._record(zone).read().first().table_names
+            if recorded is None:
+                self._drop_database(zone)
+                continue
+            self.create_zone(zone)
+            for name in set(recorded) - set(self.table_names(zone)):
+                if paths.is_committed(self.spark, path := self.warehouse.path(zone, name)):
+                    self.spark.catalog.createTable(f"{self.database(zone)}.{name}", paths.qualified(self.spark, path))
+
     def database(self, zone: str) -> str:
         """The name under which a zone is queried."""
         name = f"{self.prefix}_{zone}"
@@ -46,18 +64,20 @@ class ZoneCatalog:
 
         A database that keeps files in its own folder was not filled by this class, and is refused.
         """
-        if not self.has_zone(zone):
-            return
-        database = self.spark.catalog.getDatabase(self.database(zone))
-        if paths.exists(self.spark, database.locationUri) and paths.size_in_bytes(self.spark, database.locationUri):
-            raise ValueError(f"Dropping {database.name} would delete the files in {database.locationUri}")
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(zone)} CASCADE")
+        if self.has_zone(zone):
+            self._drop_database(zone)
+            self._save_record(zone, None)
+
+    def publish(self, *tables: Table) -> None:
+        """Store Parquet tables side by side, or replace them, and register each in its zone."""
+
+        def save(table: Table) -> None:
+            path = paths.qualified(self.spark, self.warehouse.path(table.zone, table.name))
+            table.rows.write.saveAsTable(f"{self.database(table.zone)}.{table.name}", "parquet", "overwrite", path=path)
 
-    def publish(self, table: Table) -> None:
-        """Store a table, or replace it, and register it in its zone."""
-        writer = table.rows.write.format(table.file_format).mode("overwrite").partitionBy(*table.partition_by)
-        writer.options(path=self.warehouse.path(table.zone, table.name), **table.options)
-        writer.saveAsTable(f"{self.database(table.zone)}.{table.name}")
+        run_concurrently(self.spark, save, tables)
+        for zone in {table.zone for table in tables}:
+            self._save_record(zone, self.table_names(zone))
 
     def table(self, zone: str, name: str) -> DataFrame:
         """A registered table."""
@@ -69,3 +89,18 @@ class ZoneCatalog:
             return []
         listed = self.spark.sql(f"SHOW TABLES IN {self.database(zone)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
+
+    def _drop_database(self, zone: str) -> None:
+        if not self.has_zone(zone):
+            return
+        database = self.spark.catalog.getDatabase(self.database(zone))
+        if paths.exists(self.spark, database.locationUri) and paths.size_in_bytes(self.spark, database.locationUri):
+            raise ValueError(f"Dropping {database.name} would delete the files in {database.locationUri}")
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(zone)} CASCADE")
+
+    def _record(self, zone: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.warehouse.path("catalog", zone), "table_names array<string>")
+
+    def _save_record(self, zone: str, table_names: list[str] | None) -> None:
+        names = F.lit(table_names).cast("array<string>").alias("table_names")
+        self._record(zone).commit(self.spark.range(1, numPartitions=1).select(names))

@@ -35,6 +35,17 @@ def test_zones_can_be_queried_set_up_twice_and_torn_down_twice(spark, source, de
     assert paths.is_committed(spark, f"{destination}/raw/raw_sales")
 
 
+def test_zones_outlast_the_catalog_of_the_session_that_set_them_up(spark, source, destination):
+    # No call sees the databases of another, as each has a prefix of its own.
+    zones.set_up_zones(spark, source, destination, prefix="monday")
+    assert zones.list_zones(spark, destination, prefix="tuesday").count() == 12
+    assert zones.tear_down_zones(spark, destination, prefix="wednesday").count() == 2
+    for prefix in ("monday", "thursday"):
+        assert_rows(zones.list_zones(spark, destination, prefix).select("zone"), [("clean",), ("rejected",)])
+    with pytest.raises(ValueError, match="inside the zone"):
+        zones.set_up_zones(spark, f"{destination}/raw", destination)
+
+
 def test_a_zone_with_managed_tables_is_not_dropped(spark, destination):
     spark.sql("CREATE DATABASE theirs_raw")
     spark.range(2).write.saveAsTable("theirs_raw.numbers")
@@ -87,13 +98,15 @@ def test_the_archive_holds_exactly_the_distinct_messages(spark, source, destinat
     assert_rows(archived, {row["message_id"]: row for row in source_rows(source, "queue_messages")}.values())
 
 
-def test_archiving_a_day_again_replaces_only_the_folders_that_get_messages(spark, tmp_path, destination):
+def test_archiving_a_day_again_replaces_that_whole_day(spark, tmp_path, destination):
     first = [(1, "a", None, DAY_ONE), (2, "a", None, DAY_TWO), (3, "b", None, DAY_TWO)]
     queue.archive_messages(spark, write_source(tmp_path / "first", queue_messages=first), destination)
     second = write_source(tmp_path / "second", queue_messages=[(4, "a", None, DAY_ONE), (5, "a", None, DAY_TWO)])
     manifest = queue.archive_messages(spark, second, destination, days=[DAY_TWO.date()])
-    kept_and_replaced = [("a", DAY_ONE, 1), ("b", DAY_TWO, 3), ("a", DAY_TWO, 5)]
-    assert_rows(manifest, [(topic, day.date(), 1, 1, 0, only, only) for topic, day, only in kept_and_replaced])
+    assert_rows(manifest, [("a", DAY_ONE.date(), 1, 1, 0, 1, 1), ("a", DAY_TWO.date(), 1, 1, 0, 5, 5)])
+    third = write_source(tmp_path / "third", queue_messages=[(6, "c", None, DAY_ONE)])
+    manifest = queue.archive_messages(spark, third, destination)
+    assert_rows(manifest, [("c", DAY_ONE.date(), 1, 1, 0, 6, 6), ("a", DAY_TWO.date(), 1, 1, 0, 5, 5)])
 
 
 def test_a_write_that_fails_midway_leaves_no_rows(spark, tmp_path):
