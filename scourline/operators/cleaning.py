@@ -55,9 +55,8 @@ def normalize_dates(df: DataFrame, columns: Sequence[str], layouts: Sequence[str
     """
     df, readings = _with_readings(df, columns, layouts)
     ambiguous = {name: F.size(reading) > 1 for name, reading in readings.items()}
-    unparsed = {name: F.isnotnull(name) & (F.size(reading) == 0) for name, reading in readings.items()}
     dates = {name: F.get(reading, 0) for name, reading in readings.items()}
-    flags = {"ambiguous_fields": names_where(ambiguous), "unparsed_fields": names_where(unparsed)}
+    flags = {"ambiguous_fields": names_where(ambiguous), "unparsed_fields": _unparsed_fields(readings)}
     return map_fields(df, dates | flags, drop=list(readings.values()))
 
 
@@ -68,7 +67,8 @@ def resolve_dates_by_order(
 
     Of the readings that keep the order, the one that spans the fewest days wins. If none does, the first
     fitting layouts count and ``in_order`` is false. ``swapped_fields`` names the columns whose date is not
-    that of their first fitting layout.
+    that of their first fitting layout, ``guessed_fields`` the ambiguous ones that the order did not settle,
+    and ``unparsed_fields`` those whose text fits no layout.
     """
     df, readings = _with_readings(df, in_order, layouts)
     df = df.withColumn("_defaults", F.array(*(F.get(reading, 0) for reading in readings.values())))
@@ -85,11 +85,26 @@ def resolve_dates_by_order(
         return F.when(known == F.sort_array(known), F.struct(span, preference, days.alias("days")))
 
     combinations = reduce(extend, readings.values(), F.array(F.array().cast("array<date>")))
-    df = df.withColumn("_best", F.array_min(F.transform(combinations, rate))["days"])
+    df = df.withColumn("_orderly", F.array_compact(F.transform(combinations, rate)))
+    df = df.withColumn("_best", F.array_min("_orderly")["days"])
+
+    def is_settled(index: int) -> Column:
+        return F.size(F.array_distinct(F.transform("_orderly.days", lambda days: days[index]))) == 1
+
     dates = {name: F.coalesce("_best", "_defaults")[index] for index, name in enumerate(in_order)}
     swapped = {name: dates[name] != F.col("_defaults")[index] for index, name in enumerate(in_order)}
-    flags = {"swapped_fields": names_where(swapped), "in_order": F.isnotnull("_best")}
-    return map_fields(df, dates | flags, drop=["_defaults", "_best", *readings.values()])
+    guessed = {name: (F.size(readings[name]) > 1) & ~is_settled(index) for index, name in enumerate(in_order)}
+    flags = {
+        "swapped_fields": names_where(swapped),
+        "guessed_fields": names_where(guessed),
+        "unparsed_fields": _unparsed_fields(readings),
+        "in_order": F.isnotnull("_best"),
+    }
+    return map_fields(df, dates | flags, drop=["_defaults", "_orderly", "_best", *readings.values()])
+
+
+def _unparsed_fields(readings: Mapping[str, str]) -> Column:
+    return names_where({name: F.isnotnull(name) & (F.size(reading) == 0) for name, reading in readings.items()})
 
 
 def _with_readings(df: DataFrame, columns: Sequence[str], layouts: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:

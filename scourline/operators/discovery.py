@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scourline.functions.columns import first_name_where
+from scourline.functions.columns import first_name_where, from_code_list
 from scourline.functions.dates import parse_first_date
 from scourline.functions.numbers import parse_flag, parse_integer, parse_money
 from scourline.functions.text import strip
@@ -85,6 +85,24 @@ def key_inclusions(keys: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("child")
         .agg(F.sum("count").alias("child_values"), overlaps.alias("overlaps"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(keys)), "overlaps")).alias("parent", "shared_values"))
+        .withColumn("parent_values", F.max("shared_values").over(Window.partitionBy("parent")))
         .where("child != parent AND shared_values > 0")
-        .select("child", "parent", "child_values", "shared_values")
+        .select("child", "parent", "child_values", "parent_values", "shared_values")
     )
+
+
+def rank_parents(inclusions: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
+    """Add to :func:`key_inclusions` of ``table.column`` names a ``score``, and each parent's ``rank`` for its child."""
+
+    def meaning(name: str) -> Column:
+        column = F.substring_index(name, ".", -1)
+        return from_code_list(column, synonyms, default=column) if synonyms else column
+
+    evidence = {
+        "coverage": F.col("shared_values") / F.col("child_values"),
+        "reach": F.col("shared_values") / F.col("parent_values"),
+        "names_agree": meaning("child") == meaning("parent"),
+    }
+    score = F.col("coverage") * F.col("reach") * F.when(F.col("names_agree"), 2).otherwise(1)
+    rank = F.row_number().over(Window.partitionBy("child").orderBy(F.desc("score"), "parent"))
+    return inclusions.withColumns(evidence).withColumn("score", score).withColumn("rank", rank)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ def predict_labels(
     ``features`` is an array of texts in both frames. Counts are smoothed towards the labels' overall
     shares, so a feature never seen with a label adds nothing to its score. The model is therefore just
     the table of pairs that were seen, which is joined and never collected or assumed to be small.
+
+    Each feature counts by the probability that it has anything to do with the label, judged from its own
+    counts. Otherwise the chance patterns of many idle words would drown the one that tells.
     """
     # Every row also has the null feature, whose counts are the labels' totals.
     with_total = F.array_append(F.array_distinct(features), F.lit(None).cast("string"))
@@ -30,12 +35,18 @@ def predict_labels(
     )
     totals = counts.where(F.isnull("feature"))
     shares = totals.select("label", (F.col("count") / totals.agg(F.sum("count")).scalar()).alias("share"))
+    pairs = join_parent(counts.where(F.isnotnull("feature")), shares, "label", "inner")
+    count, expected = F.col("count"), F.col("share") * smoothing
+    # The Bayes factor of labels drawn from shares of the feature's own against labels drawn from the overall ones.
+    per_label = _log_gamma(expected + count) - _log_gamma(expected) - count * F.log("share")
+    log_odds = F.sum(per_label.cast("decimal(28,9)")) + math.lgamma(smoothing) - _log_gamma(F.sum(count) + smoothing)
+    relevance = pairs.groupBy("feature").agg((1 / (1 + F.exp(-log_odds))).alias("relevance"))
     weights = stage(
-        join_parent(counts.where(F.isnotnull("feature")), shares, "label", "inner").select(
+        pairs.join(relevance, "feature").select(
             "feature",
             "label",
             F.log("share").cast(_SCORE).alias("prior"),
-            F.log1p(F.col("count") / (F.col("share") * smoothing)).cast(_SCORE).alias("evidence"),
+            (F.col("relevance") * F.log1p(count / expected)).cast(_SCORE).alias("evidence"),
         )
     )
 
@@ -49,3 +60,10 @@ def predict_labels(
     )
     commonest = totals.agg(F.min(F.struct(-F.col("count"), "label"))["label"]).scalar()
     return join_parent(rows, stage(best), features).select(*rows.columns, F.coalesce(into, commonest).alias(into))
+
+
+def _log_gamma(value: Column) -> Column:
+    """Stirling's series, taken three steps further up, where it is accurate to four decimals."""
+    shifted = value + 3
+    series = (shifted - 0.5) * F.log(shifted) - shifted + math.log(2 * math.pi) / 2 + 1 / (12 * shifted)
+    return series - F.log(value * (value + 1) * (value + 2))

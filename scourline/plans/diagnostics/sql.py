@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from scourline.plans.cleaning.sql import CASING, TRIMMING
-from scourline.plans.diagnostics.structure import KEY_COLUMNS
+from scourline.plans.diagnostics.structure import ENTITY_KEYS, KEY_COLUMNS, REFERRING_COLUMNS, SYNONYMS
 from scourline.plans.sql import RUN_TIME, lowered, names_where, stripped
 
 USERNAMES = """
@@ -192,9 +192,19 @@ _KEY_VALUES = " UNION ".join(
     FROM {name.split(".")[0]}"""
     for name in KEY_COLUMNS
 )
-KEY_INCLUSIONS = f"""
-WITH keys AS (SELECT *, count(value) OVER (PARTITION BY name) AS distinct_values FROM ({_KEY_VALUES}))
-SELECT own.name AS child, other.name AS parent, own.distinct_values AS child_values, count(*) AS shared_values,
-    count(*) / own.distinct_values AS coverage
-FROM keys own JOIN keys other ON own.value = other.value AND own.name <> other.name GROUP BY 1, 2, 3
+RANKED_PARENT_KEYS = f"""
+WITH keys AS (
+    SELECT *, count(value) OVER (PARTITION BY name) AS distinct_values,
+        coalesce(MAP {SYNONYMS}[split_part(name, '.', 2)], split_part(name, '.', 2)) AS meaning
+    FROM ({_KEY_VALUES})
+), pairs AS (
+    SELECT own.name AS child, other.name AS parent, own.distinct_values AS child_values,
+        other.distinct_values AS parent_values, count(*) AS shared_values, count(*) / child_values AS coverage,
+        count(*) / parent_values AS reach, any_value(own.meaning = other.meaning) AS names_agree
+    FROM keys own JOIN keys other USING (value)
+    WHERE own.name IN {REFERRING_COLUMNS} AND other.name IN {ENTITY_KEYS} GROUP BY 1, 2, 3, 4
+)
+SELECT *, coverage * reach * if(names_agree, 2, 1) AS score,
+    (row_number() OVER (PARTITION BY child ORDER BY score DESC, parent))::INT AS rank
+FROM pairs
 """

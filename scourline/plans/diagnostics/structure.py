@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,25 @@ from scourline.operators.frames import fan_in
 from scourline.plans import job
 from scourline.sources.tables import read_table
 
-KEY_COLUMNS = (
-    "raw_transactions.account_id",
+# The id columns that stand for what their own table describes, and those that point elsewhere.
+ENTITY_KEYS = (
     "raw_users.user_id",
     "raw_contacts.contact_id",
-    "raw_sales.customer_id",
-    "raw_sales.product_id",
+    "raw_subscribers.subscriber_id",
+    "raw_articles.article_id",
     "wide_orders.customer_id",
     "wide_orders.product_id",
+    "wide_orders.order_id",
+)
+REFERRING_COLUMNS = (
+    "raw_transactions.account_id",
+    "raw_sales.customer_id",
+    "raw_sales.product_id",
     "audit_log.user_id",
 )
+KEY_COLUMNS = ENTITY_KEYS + REFERRING_COLUMNS
+# Column names that these sources use for the same thing.
+SYNONYMS = {"account_id": "user_id", "customer_id": "contact_id"}
 
 
 @job
@@ -44,11 +55,17 @@ def discover_dependencies(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def discover_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how far the values of each key column occur in each other one, since no source declares its links."""
+def discover_foreign_keys(spark: SparkSession, source: str, synonyms: Mapping[str, str] = SYNONYMS) -> DataFrame:
+    """Rank for each referring column the keys that it may refer to, since no source declares its links.
+
+    Dense ids all overlap, so a parent must both cover the child's values and be reached by them over its whole
+    range; ``score`` is the product of the two shares. It doubles where the names agree, which alone can tell
+    apart two parents that use the same numbers. ``synonyms`` gives further names that count as equal.
+    """
     keys = {}
     for name in KEY_COLUMNS:
         table, column = name.split(".")
         values = read_table(spark, source, table).select(column)
         keys[name] = values.select(parse_integer(F.col(column))) if values.dtypes == [(column, "string")] else values
-    return discovery.key_inclusions(keys).withColumn("coverage", F.col("shared_values") / F.col("child_values"))
+    candidates = F.col("child").isin(*REFERRING_COLUMNS) & F.col("parent").isin(*ENTITY_KEYS)
+    return discovery.rank_parents(discovery.key_inclusions(keys).where(candidates), synonyms)

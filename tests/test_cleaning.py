@@ -130,14 +130,15 @@ def test_garbled_accents_are_restored_and_proper_ones_left_alone(spark, tmp_path
 
 def test_the_order_of_dates_settles_day_and_month(spark, tmp_path):
     rows = [(1, None, "03/04/2025", "2025-04-10", "2025-03-20"), (2, None, "03/04/2025", "soon", None)]
-    rows += [(3, None, "03/04/2025", "2025-01-01", None), (4,)]
+    rows += [(3, None, "03/04/2025", "2025-01-01", None), (4,), (5, None, "03/04/2025", "2025-12-01", None)]
     assert_rows(
         schedules.resolve_ambiguous_dates(spark, write_source(tmp_path, raw_schedules=rows)).drop("event_name"),
         [
-            (1, date(2025, 4, 3), date(2025, 4, 10), date(2025, 3, 20), "start_date", True),
-            (2, date(2025, 3, 4), None, None, "", True),
-            (3, date(2025, 3, 4), date(2025, 1, 1), None, "", False),
-            (4, None, None, None, "", True),
+            (1, date(2025, 4, 3), date(2025, 4, 10), date(2025, 3, 20), "start_date", "", "", True),
+            (2, date(2025, 3, 4), None, None, "", "start_date", "end_date", True),
+            (3, date(2025, 3, 4), date(2025, 1, 1), None, "", "start_date", "", False),
+            (4, None, None, None, "", "", "", True),
+            (5, date(2025, 4, 3), date(2025, 12, 1), None, "start_date", "start_date", "", True),
         ],
     )
 
@@ -185,6 +186,15 @@ def test_categories_are_predicted_well_on_held_out_items(spark, larger_source, d
     assert Counter(row["is_predicted"] for row in filled) == {True: missing, False: len(items) - missing}
 
 
+def test_the_telling_word_may_stand_anywhere_in_a_name(spark, tmp_path):
+    chance, categories = random.Random(5), {"bolt": "Fasteners", "lamp": "Lighting", "hose": "Garden"}
+    nouns = chance.choices(list(categories), k=1200)
+    names = [f"{chance.choice(['', 'new '])}{noun} {chance.choice(['small', 'large', 'xl'])}" for noun in nouns]
+    items = [(str(n), name, categories[noun]) for n, (name, noun) in enumerate(zip(names, nouns))]
+    predictions = records(inventory.impute_categories(spark, write_source(tmp_path, raw_inventory=items)))
+    assert len(predictions) == 240 and all(row["predicted_category"] == row["category"] for row in predictions)
+
+
 def test_held_out_categories_influence_nothing(spark, tmp_path, at_any_size):
     training = [("1", "big bolt", "Fasteners", "Acme")] * 30 + [("2", "red lamp", "Lighting")] * 20
     asked = [("5", "blue lamp", "Secret")] * 99 + [("3", "unseen", " ", "Unseen"), (None, None, None, "ACME")]

@@ -115,3 +115,15 @@ def test_recent_activity_pushes_its_filters_and_reads_four_columns(spark, source
         pushed in plan for pushed in ("EqualTo(action_type,LOGIN)", "EqualTo(status,success)", "GreaterThan(created_at")
     )
     assert "ReadSchema: struct<user_id:bigint,action_type:string,created_at:timestamp_ntz,status:string>" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_each_true_parent_is_the_first_suggestion(spark, data_dir, scale):
+    suggested = structure.discover_foreign_keys(spark, str(data_dir / scale)).where("rank = 1")
+    links = {
+        "raw_transactions.account_id": "raw_users.user_id",
+        "raw_sales.customer_id": "raw_contacts.contact_id",
+        "raw_sales.product_id": "wide_orders.product_id",
+        "audit_log.user_id": "raw_users.user_id",
+    }
+    assert_rows(suggested.select("child", "parent"), links.items())
