@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scourline.functions.columns import any_of, count_where, first_case, names_where, row_json
 from scourline.functions.dates import time_literal
-from scourline.operators.joins import flag_known, lookup
+from scourline.operators.joins import flag_known, join_parent
 from scourline.sources.tables import SOURCE_ROW
 
 # Rule names with the condition under which a row breaks the rule. A null condition breaks nothing.
@@ -77,10 +77,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Constraints:
-    """Named constraints: row checks, unique columns and foreign keys, reported in that order."""
+    """Named constraints: row checks, unique keys of one or more columns, and foreign keys, reported in that order."""
 
     checks: Rules = field(default_factory=dict)
-    unique: Mapping[str, str] = field(default_factory=dict)
+    unique: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
     references: Mapping[str, ForeignKey] = field(default_factory=dict)
 
 
@@ -92,9 +92,9 @@ def check_constraints(df: DataFrame, constraints: Constraints, into: str = "viol
     """
     rules = dict(constraints.checks)
     flagged = df
-    for name, column in constraints.unique.items():
-        repeated = df.where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
-        flagged = lookup(flagged, repeated.select(column, F.lit(True).alias(f"_{name}")), column)
+    for name, key in constraints.unique.items():
+        repeated = df.dropna(subset=key).groupBy(key).agg((F.count("*") > 1).alias(f"_{name}"))
+        flagged = join_parent(flagged, repeated.where(f"_{name}"), key)
         rules[name] = F.col(f"_{name}")
     for name, reference in constraints.references.items():
         flagged = flag_known(flagged, reference.column, reference.parents, reference.column, f"_{name}")

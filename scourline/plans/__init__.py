@@ -6,6 +6,7 @@ A job is called as ``job(spark, source)`` and returns a DataFrame. Jobs that sto
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -26,6 +27,12 @@ def job(function: Job) -> Job:
     return function
 
 
+def call_job(function: Callable[..., DataFrame], *arguments: object, **options: object) -> DataFrame:
+    """Call a job with those of the options that it takes."""
+    taken = inspect.signature(function).parameters
+    return function(*arguments, **{name: value for name, value in options.items() if name in taken})
+
+
 def current_run_time() -> datetime:
     """The run time of a job that was given none: the scheduler's, from ``SCOURLINE_RUN_TIME``, or else now in UTC."""
     scheduled = os.environ.get(RUN_TIME_VARIABLE)

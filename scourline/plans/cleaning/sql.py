@@ -292,3 +292,36 @@ SELECT target_table, if(list_contains(rejected, target_table), 'rejected', 'clea
 FROM (SELECT *, unnest(clean || rejected) AS target_table FROM jobs)
 LEFT JOIN (SELECT target_table, count(*) AS target_rows FROM stored GROUP BY ALL) USING (target_table)
 """
+
+
+def _text_bytes(target: str, columns: str, rows: str) -> str:
+    return f"SELECT {target} AS target_table, strlen(concat({', '.join(columns.split())})) AS size FROM ({rows})"
+
+
+_ORDER_TEXTS = """first_name last_name email phone address_line1 address_line2 city state zip country name description
+    category subcategory brand status shipping_carrier shipping_tracking shipping_method"""
+RECONCILED_COUNTS_AND_TEXT = f"""
+WITH sizes AS (
+    {_text_bytes("'users_unique'", "username email phone", UNIQUE_USERS)}
+    UNION ALL {_text_bytes("'contacts_normalized'", " ".join(CASING), NORMALIZED_CONTACTS)}
+    UNION ALL {_text_bytes("'inventory_trimmed'", " ".join(TRIMMING), TRIMMED_INVENTORY)}
+    UNION ALL {_text_bytes("destination", "name email original_email", VALIDATED_SUBSCRIBERS)}
+    UNION ALL {_text_bytes("destination", "product_name", GRADED_SALES)} WHERE severity = 'none'
+    UNION ALL {_text_bytes("target_table", "title author tag category", NORMALIZED_ARTICLES)}
+    UNION ALL {_text_bytes("target_table", _ORDER_TEXTS, NORMALIZED_ORDERS)}
+)
+SELECT counts.*, coalesce(sum(size), 0)::BIGINT AS text_bytes
+FROM ({RECONCILED_COUNTS}) counts LEFT JOIN sizes USING (target_table) GROUP BY ALL
+"""
+
+_DEAD_LETTERS = f"""
+SELECT 'transactions_parse_failures' AS target_table, rejected_at, original_data ->> 'transaction_id' AS source_id,
+    rejection_reason AS reason, NULL AS severity
+FROM ({TYPED_TRANSACTIONS})
+UNION ALL SELECT destination, rejected_at, subscriber_id::VARCHAR, rejection_reason, NULL FROM ({VALIDATED_SUBSCRIBERS})
+UNION ALL SELECT destination, rejected_at, sale_id::VARCHAR, validation_errors, severity FROM ({VALIDATED_SALES})
+"""
+DEAD_LETTERS_OF_TWO_DAYS = f"""
+SELECT * FROM ({_DEAD_LETTERS} UNION ALL {_DEAD_LETTERS.replace(RUN_TIME, f"({RUN_TIME} + INTERVAL 1 DAY)")})
+WHERE rejected_at IS NOT NULL
+"""

@@ -9,16 +9,28 @@ from pyspark.sql import functions as F
 
 from scourline.functions.columns import first_name_where
 from scourline.operators.frames import fan_in, union_all
-from scourline.operators.uniqueness import ACCEPTED, insert_in_order
+from scourline.operators.joins import flag_known
+from scourline.operators.uniqueness import ACCEPTED, accept_first_per_key, insert_in_order
 from scourline.operators.validation import Constraints, ForeignKey, any_longer, any_null, check_constraints
 from scourline.plans import current_run_time, job
+from scourline.plans.cleaning import articles, inventory, transactions
+from scourline.plans.cleaning.cleaners import Cleaner, choose_cleaners
 from scourline.plans.cleaning.orders import CUSTOMERS, LINE_ITEMS, ORDERS, PRODUCTS, order_tables
 from scourline.plans.cleaning.sales import SALE_COLUMNS, sales_rules
 from scourline.session import run_concurrently
-from scourline.sources.scratch import computed_once
+from scourline.sources.scratch import Scratch, computed_once, stage
 from scourline.sources.tables import read_table, read_traced_table
 from scourline.sources.warehouse import CLEAN, REJECTED, Table, Warehouse
 
+# The columns of the cleaned extracts that may be null, and the most code points of their and the junctions' texts.
+_OPTIONAL = {"company", "country", "supplier", "warehouse_location"}
+_LENGTHS = {
+    **dict.fromkeys(["warehouse_location", "tag"], 50),
+    **dict.fromkeys(["first_name", "last_name", "country", "sku", "category"], 100),
+    **dict.fromkeys(["company", "product_name", "supplier", "name"], 200),
+    "email": 255,
+}
+
 
 @job
 def enforce_sales_constraints(
@@ -98,6 +110,63 @@ def enforce_order_constraints(spark: SparkSession, source: str, destination: str
     return fan_in(judged, "target_table").select("target_table", "customer_id", "product_id", "order_id", "outcome")
 
 
+@job
+def enforce_article_constraints(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Store the articles and their junction tables with required fields, lengths and all keys enforced.
+
+    Of articles that share an id, the first by title and author stays. A junction row needs an accepted article,
+    although the related article may be unknown. Returns every row with its ``outcome``.
+    """
+    warehouse = Warehouse(spark, destination)
+    parent, *junctions = articles.article_tables(read_table(spark, source, "raw_articles"))
+    refusals = {"not_null": any_null(*parent.rows.columns), "too_long": any_longer(title=300, author=200)}
+    checked = accept_first_per_key(parent.rows, ["article_id"], refusals, ["title", "author"])
+    judged = {parent.name: _store_split(warehouse, parent.name, checked)}
+    accepted = judged[parent.name].where(F.col("outcome") == ACCEPTED)
+
+    def enforce(junction: Table) -> DataFrame:
+        key = junction.rows.columns
+        refusals = {
+            "not_null": any_null("article_id"),
+            "too_long": any_longer(**{name: limit for name, limit in _LENGTHS.items() if name in key}),
+            "missing_article": ~F.col("_known"),
+        }
+        rows = flag_known(junction.rows, "article_id", accepted, "article_id", "_known")
+        return _store_split(warehouse, junction.name, accept_first_per_key(rows, key, refusals, key).drop("_known"))
+
+    judged.update(zip(articles.JUNCTIONS, run_concurrently(spark, enforce, junctions)))
+    columns = [*parent.rows.columns, *articles.JUNCTIONS.values()]
+    return fan_in(judged, "target_table").select("target_table", *columns, "outcome")
+
+
+@job
+def enforce_extract_constraints(
+    spark: SparkSession, source: str, destination: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Store the cleaned transactions, contacts, inventory and subscribers with their tables' constraints enforced.
+
+    Of rows that share a primary key, the first by all its columns stays. Returns every row with its ``outcome``.
+    """
+    run_time = run_time or current_run_time()
+    warehouse = Warehouse(spark, destination)
+
+    def enforce(cleaner: Cleaner) -> tuple[str, DataFrame]:
+        table = cleaner.tables(read_traced_table(spark, source, cleaner.source_table), run_time)[0]
+        key, *others = columns = table.rows.columns
+        refusals = {
+            "not_null": any_null(*(name for name in columns if name not in _OPTIONAL)),
+            "too_long": any_longer(**{name: limit for name, limit in _LENGTHS.items() if name in columns}),
+        }
+        with Scratch(spark):
+            judged = accept_first_per_key(stage(table.rows), [key], refusals, others)
+            return table.name, _store_split(warehouse, cleaner.source_table.removeprefix("raw_"), judged)
+
+    cleaners = choose_cleaners(["type_transactions", "normalize_contacts", "trim_inventory", "validate_subscribers"])
+    judged = fan_in(dict(run_concurrently(spark, enforce, cleaners)), "target_table")
+    people = ["contact_id", "subscriber_id", "first_name", "last_name", "name", "email", "company", "country"]
+    return judged.select("target_table", *transactions.FIELDS, *people, "subscribed_at", *inventory.TRIMMING, "outcome")
+
+
 def _store_split(
     warehouse: Warehouse, name: str, judged: DataFrame, verdict: str = "outcome", passed: str = ACCEPTED
 ) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from scourline.plans.cleaning.sql import NORMALIZED_ORDERS, SALE_COLUMNS
+from scourline.plans.cleaning.sql import (
+    NORMALIZED_ARTICLES,
+    NORMALIZED_CONTACTS,
+    NORMALIZED_ORDERS,
+    SALE_COLUMNS,
+    TRIMMED_INVENTORY,
+    TYPED_TRANSACTIONS,
+    VALIDATED_SUBSCRIBERS,
+)
 from scourline.plans.messages.sql import integer_at, messages_of, string_at
 from scourline.plans.sql import RUN_TIME, names_where
 
@@ -109,3 +117,52 @@ SELECT customer_id, field_name,
 FROM (FROM fields WHERE NOT is_new) earlier FULL JOIN (FROM fields WHERE is_new) later USING (customer_id, field_name)
 WHERE change_type <> 'update' OR old_value IS DISTINCT FROM new_value
 """
+
+ARTICLE_CONSTRAINT_OUTCOMES = f"""
+WITH checked AS (
+    SELECT *, CASE WHEN article_id IS NULL OR target_table = 'articles' AND (title IS NULL OR author IS NULL)
+            THEN 'not_null'
+        WHEN length(title) > 300 OR length(author) > 200 OR length(tag) > 50 OR length(category) > 100
+            THEN 'too_long' END AS refusal
+    FROM ({NORMALIZED_ARTICLES})
+)
+SELECT * EXCLUDE refusal, CASE WHEN refusal IS NOT NULL THEN refusal
+    WHEN article_id NOT IN (SELECT article_id FROM checked WHERE target_table = 'articles' AND refusal IS NULL)
+        THEN 'missing_article'
+    WHEN row_number() OVER (
+        PARTITION BY target_table, refusal, article_id, tag, category, related_article_id ORDER BY title, author) > 1
+        THEN 'duplicate_key'
+    ELSE 'accepted' END AS outcome
+FROM checked
+"""
+
+_EXTRACT_COLUMNS = """transaction_id, amount, transaction_date, quantity, is_refund, customer_age, contact_id,
+    subscriber_id, first_name, last_name, name, email, company, country, subscribed_at, sku, product_name, category,
+    supplier, warehouse_location"""
+EXTRACT_CONSTRAINT_OUTCOMES = f"""
+WITH cleaned AS (
+    SELECT 'transactions_typed' AS target_table, *, false AS incomplete
+    FROM ({TYPED_TRANSACTIONS}) WHERE rejected_at IS NULL
+    UNION ALL BY NAME
+    SELECT 'contacts_normalized' AS target_table, *,
+        contact_id || first_name || last_name || email IS NULL AS incomplete
+    FROM ({NORMALIZED_CONTACTS})
+    UNION ALL BY NAME
+    SELECT 'inventory_trimmed' AS target_table, *, sku || product_name || category IS NULL AS incomplete
+    FROM ({TRIMMED_INVENTORY})
+    UNION ALL BY NAME
+    SELECT destination AS target_table, *, subscriber_id || name || subscribed_at IS NULL AS incomplete
+    FROM ({VALIDATED_SUBSCRIBERS}) WHERE rejected_at IS NULL
+), checked AS (
+    SELECT *, CASE WHEN incomplete THEN 'not_null'
+        WHEN length(warehouse_location) > 50 OR length(email) > 255
+            OR list_max([length(x) FOR x IN [first_name, last_name, country, sku, category]]) > 100
+            OR list_max([length(x) FOR x IN [company, product_name, supplier, name]]) > 200
+        THEN 'too_long' END AS refusal
+    FROM cleaned
+)
+SELECT target_table, {_EXTRACT_COLUMNS}, coalesce(refusal, if(row_number() OVER (
+    PARTITION BY refusal, transaction_id, contact_id, sku, subscriber_id ORDER BY {_EXTRACT_COLUMNS}) > 1,
+    'duplicate_key', 'accepted')) AS outcome
+FROM checked
+"""

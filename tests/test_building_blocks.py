@@ -67,6 +67,12 @@ def test_precision_and_foreign_keys_let_null_pass(spark):
     assert_rows(check_constraints(frame(spark, "id bigint, price decimal(6,2)", expected), constraints), expected)
 
 
+def test_a_composite_key_is_broken_only_by_equal_values_in_all_its_columns(spark):
+    expected = [(1, "a", "key"), (1, "a", "key"), (1, "b", ""), (2, "a", ""), (3, None, ""), (3, None, "")]
+    rows = frame(spark, "id int, tag string", expected)
+    assert_rows(check_constraints(rows, Constraints(unique={"key": ["id", "tag"]})), expected)
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     staged = scratch.stage(spark.range(3))
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in staged.inputFiles())
