@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scourline.operators.entities import extract_entity
-from scourline.operators.frames import fan_in
-from scourline.operators.joins import fits_broadcast
+from scourline.operators.entities import entity_copies
+from scourline.operators.frames import fan_in, union_all
 from scourline.plans import current_run_time, job
 from scourline.plans.cleaning.orders import CUSTOMERS, ENTITIES, LINE_ITEMS, line_items
 from scourline.plans.cleaning.sales import grade_sales, sales_tables, split_sales
@@ -33,8 +32,11 @@ class SalesValidation(StreamJob):
         super().__init__(spark, destination)
         self.run_time = run_time or current_run_time()
 
+    def admit(self, scan: DataFrame) -> DataFrame:
+        return with_source_row(scan)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._grade(stream).writeStream.foreachBatch(self.store_batch)
+        return grade_sales(stream, self.run_time).writeStream.foreachBatch(self.store_batch)
 
     def store_batch(self, graded: DataFrame, batch_id: int) -> None:
         valid, letters = split_sales(graded, self.run_time)
@@ -42,14 +44,12 @@ class SalesValidation(StreamJob):
             append_batch(self.warehouse, batch_id, *sales_tables(valid, letters))
 
     def result(self) -> DataFrame:
-        tables = sales_tables(*split_sales(self._grade(empty_table(self.spark, self.table)), self.run_time))
+        no_sales = grade_sales(self.admit(empty_table(self.spark, self.table)), self.run_time)
+        tables = sales_tables(*split_sales(no_sales, self.run_time))
         stored = {each.name: read_batches(self.warehouse, each.zone, each.name, each.rows.schema) for each in tables}
         routed = fan_in(stored, "destination").select("destination", "sale_id", "validation_errors", "severity")
         return routed.fillna({"validation_errors": "", "severity": "none"})
 
-    def _grade(self, sales: DataFrame) -> DataFrame:
-        return grade_sales(with_source_row(sales), self.run_time)
-
 
 class UniqueUsers(StreamJob):
     """Appends the first arriving row of each user id and lowercased email. Keys are never forgotten."""
@@ -72,22 +72,36 @@ class UniqueUsers(StreamJob):
 
 
 class OrderNormalization(StreamJob):
-    """Inserts the unknown customers, products and orders of arriving wide rows, and then their line items."""
+    """Inserts the unknown customers, products and orders of arriving wide rows, and then their line items.
+
+    The state store remembers which entities are known, so a batch reads nothing that earlier ones stored.
+    """
 
     name = "order_normalization"
     table = "wide_orders"
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return with_source_row(stream).writeStream.foreachBatch(self.store_batch)
+    def admit(self, scan: DataFrame) -> DataFrame:
+        return with_source_row(scan)
 
-    def store_batch(self, wide: DataFrame, batch_id: int) -> None:
-        parents = [Table(CLEAN, name, self._unknown(wide, name, batch_id)) for name in ENTITIES]
-        append_batch(self.warehouse, batch_id, *parents)
-        append_batch(self.warehouse, batch_id, Table(CLEAN, LINE_ITEMS, line_items(wide)))
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # One stream carries the rows of all four tables, each in a struct under its table's name.
+        copies = {
+            name: self._entities(stream, name).select(F.col(entity.key).alias("key"), F.struct("*").alias(name))
+            for name, entity in ENTITIES.items()
+        }
+        unknown = first_arrivals(fan_in(copies, "target_table"), ["target_table", "key"])
+        items = line_items(stream).select(F.struct("*").alias(LINE_ITEMS))
+        return union_all([unknown, items]).writeStream.outputMode("update").foreachBatch(self.store_batch)
+
+    def store_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with computed_once(rows):
+            for names in (ENTITIES, [LINE_ITEMS]):
+                tables = (Table(CLEAN, name, rows.where(F.isnotnull(name)).select(f"{name}.*")) for name in names)
+                append_batch(self.warehouse, batch_id, *tables)
 
     def result(self) -> DataFrame:
         """Each stored entity with the wide row that supplied it and, for products and orders, its line items."""
-        no_rows = with_source_row(empty_table(self.spark, self.table))
+        no_rows = self.admit(empty_table(self.spark, self.table))
         items = read_batches(self.warehouse, CLEAN, LINE_ITEMS, line_items(no_rows).schema)
         described = {}
         for name, entity in ENTITIES.items():
@@ -100,15 +114,7 @@ class OrderNormalization(StreamJob):
         return fan_in(described, "target_table")
 
     def _entities(self, wide: DataFrame, name: str) -> DataFrame:
-        return extract_entity(wide, ENTITIES[name], ["id"], keep=[F.col("id").alias("source_id")])
-
-    def _unknown(self, wide: DataFrame, name: str, batch_id: int) -> DataFrame:
-        arriving, key = self._entities(wide, name), ENTITIES[name].key
-        known = read_batches(self.warehouse, CLEAN, name, arriving.schema, before=batch_id).select(key)
-        if not fits_broadcast(known) and fits_broadcast(wide.select(key)):
-            # A small batch filters the large table during the scan, instead of having it shuffled.
-            known = known.join(wide.select(key), key, "left_semi")
-        return arriving.join(known, key, "left_anti")
+        return entity_copies(wide, ENTITIES[name], keep=[F.col("id").alias("source_id")])
 
 
 @job

@@ -14,12 +14,13 @@ from scourline.sources import paths
 from scourline.sources.scratch import computed_once
 from scourline.sources.warehouse import CLEAN, REPORTS
 from scourline.streaming.base import StreamJob
-from scourline.streaming.outputs import BATCH_ID, replace_partitions
+from scourline.streaming.outputs import replace_partitions
 from scourline.streaming.stateful import window_aggregate
 
 MAX_DELAY = timedelta(hours=2)
 # Syslog severities from emergency (0) to error.
 SEVERE = 3
+_MOST_LISTED_DAYS = 1000
 
 
 class ErrorFilter(StreamJob):
@@ -41,7 +42,8 @@ class HourlyLogCounts(StreamJob):
     """Keeps a table of syslog records per host and hour, counting very late ones apart.
 
     A record may come for any past hour, so no window could ever leave a state store. Instead each batch
-    stores its own counts, and the days that it touches are summed up anew.
+    adds its counts to the stored totals of the days that it touches. The new totals go to a journal first, so
+    a batch that runs again only copies them once more.
     """
 
     name = "hourly_log_counts"
@@ -53,32 +55,43 @@ class HourlyLogCounts(StreamJob):
         return lines.select("host", "ts", "severity", "received_at").writeStream.foreachBatch(self.store_batch)
 
     def store_batch(self, lines: DataFrame, batch_id: int) -> None:
+        journal, stored = f"{self.workspace}/journal", self._stored()
+        marker = f"{journal}/_BATCH_{batch_id}"
+        if not paths.exists(self.spark, marker):
+            with computed_once(self._count(lines)) as added:
+                hours = _on_days_of(stored, added).unionByName(added).groupBy("day", "host", "hour_start")
+                hours.agg(*(F.sum(name).alias(name) for name in self.counters)).write.parquet(journal, "overwrite")
+            paths.touch(self.spark, marker)
+        replace_partitions(self.spark.read.schema(stored.schema).parquet(journal), self._path, ["day"])
+
+    def result(self) -> DataFrame:
+        return self._stored().drop("day")
+
+    @property
+    def _path(self) -> str:
+        return self.warehouse.path(REPORTS, self.name)
+
+    def _stored(self) -> DataFrame:
+        paths.make_folder(self.spark, self._path)
+        counters = ", ".join(f"{name} bigint" for name in self.counters)
+        reader = self.spark.read.schema(f"host string, hour_start timestamp_ntz, {counters}, day date")
+        return reader.parquet(self._path)
+
+    def _count(self, lines: DataFrame) -> DataFrame:
         late = F.col("late")
-        conditions = [~late, ~late & (F.col("severity") <= SEVERE), late]
+        counters = dict(zip(self.counters, map(F.count_if, [~late, ~late & (F.col("severity") <= SEVERE), late])))
         marked = lines.withColumn("late", F.col("received_at") > F.col("ts") + F.lit(MAX_DELAY))
-        counts = window_aggregate(
-            marked, "ts", "1 hour", ["host"], dict(zip(self.counters, map(F.count_if, conditions)))
-        )
-        hours = counts.withColumnRenamed("window_start", "hour_start")
-        increments = hours.withColumns({"day": F.to_date("hour_start"), BATCH_ID: F.lit(batch_id)})
-        with computed_once(increments):
-            days = [row.day for row in increments.select(F.col("day").cast("string")).distinct().collect()]
-            replace_partitions(increments, self._increments, ["day", BATCH_ID])
-
-        reader = self.spark.read.schema(increments.schema).option("basePath", self._increments)
-        history = reader.parquet(*(f"{self._increments}/day={day}" for day in days))
-        totals = history.groupBy("day", "host", "hour_start").agg(*(F.sum(name).alias(name) for name in self.counters))
-        replace_partitions(totals, self.warehouse.path(REPORTS, self.name), ["day"])
+        hours = window_aggregate(marked, "ts", "1 hour", ["host"], counters)
+        return hours.withColumnRenamed("window_start", "hour_start").withColumn("day", F.to_date("hour_start"))
 
-    @property
-    def _increments(self) -> str:
-        return f"{self.workspace}/increments"
 
-    def result(self) -> DataFrame:
-        path = self.warehouse.path(REPORTS, self.name)
-        paths.make_folder(self.spark, path)
-        schema = ", ".join(["host string", "hour_start timestamp_ntz", *(f"{name} bigint" for name in self.counters)])
-        return self.spark.read.schema(schema).parquet(path).drop("day")
+def _on_days_of(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored rows of the added days. A short list of days prunes the scan; wild clocks fall back on a join."""
+    days = added.select(F.col("day").cast("string").alias("added_day")).distinct()
+    listed, day = [row.added_day for row in days.take(_MOST_LISTED_DAYS + 1)], F.col("day").cast("string")
+    if len(listed) <= _MOST_LISTED_DAYS:
+        return stored.where(day.isin(listed))
+    return stored.join(days, day == F.col("added_day"), "left_semi")
 
 
 @job

@@ -1,8 +1,9 @@
 """What the streaming jobs have stored once a whole table has arrived, in DuckDB SQL."""
 
 from scourline.plans.cleaning.sql import GRADED_SALES
+from scourline.plans.integrity.sql import MERGED_CUSTOMERS
 from scourline.plans.logs.sql import WELL_FORMED_LINES
-from scourline.plans.messages.sql import messages_of, string_at
+from scourline.plans.messages.sql import integer_at, messages_of, string_at
 
 SALES_DESTINATIONS = f"SELECT destination, sale_id, validation_errors, severity FROM ({GRADED_SALES})"
 
@@ -26,3 +27,10 @@ WITH RECURSIVE identified AS MATERIALIZED (
 )
 SELECT arrival.message_id, event_id, arrival.received_at FROM passed
 """
+
+LATEST_CUSTOMERS = f"""
+WITH changes AS (SELECT {integer_at("customer_id")} AS id, received_at, message_id FROM {messages_of("customers")})
+SELECT customer_id, name, email, updated_at, max(message_id) AS last_message_id
+FROM ({MERGED_CUSTOMERS}) LEFT JOIN changes ON id = customer_id AND received_at = updated_at
+WHERE on_conflict = 'update' GROUP BY ALL
+"""

@@ -6,17 +6,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from scourline.plans.cleaning.sales import validate_sales
 from scourline.plans.cleaning.users import unique_users
+from scourline.plans.integrity.customers import CUSTOMER_SCHEMA
+from scourline.sources.database import Database
 from scourline.sources.tables import SCHEMAS
 from scourline.streaming import extract_streams, sql
 from scourline.streaming.extract_streams import OrderNormalization, SalesValidation, UniqueUsers
 from scourline.streaming.inputs import drain
 from scourline.streaming.log_streams import ErrorFilter, HourlyLogCounts
-from scourline.streaming.message_streams import EventDeduplication, KeyedState, ReadingWindows
+from scourline.streaming.message_streams import CustomerUpserts, EventDeduplication, KeyedState, ReadingWindows
 from scourline.streaming.outputs import append_batch
 from scourline.streaming.stateful import window_aggregate
 from tests.brute_force import cache_outcomes, distinct_messages, member, reading_of, strict_json
-from tests.support import arrow_table, assert_matches_sql, assert_rows, records, source_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, records, source_rows
 
 START = datetime(2025, 6, 28)
 
@@ -169,6 +172,62 @@ def test_event_ids_are_forgotten_and_events_without_one_quarantined(spark, tmp_p
     )
 
 
+def test_a_reading_counts_however_late_it_comes(spark, tmp_path, destination):
+    job, payload = ReadingWindows(spark, destination), '{{"device":"d","metric":"m","reading":{}}}'.format
+    for number, (minutes, value) in enumerate([(30, 5), (6000, 7), (6001, 8), (10, 1)]):
+        received_at = START + timedelta(minutes=minutes)
+        deliver(job, tmp_path / "inbox", [(number, "readings", None, received_at, None, payload(value))])
+    later = START + timedelta(hours=100)
+    assert_rows(job.result(), [("d", "m", START, 1.0, 5.0, 5.0), ("d", "m", later, 7.0, 8.0, 8.0)])
+
+
+def test_batches_do_not_read_what_is_stored_about_other_days_or_entities(spark, tmp_path):
+    counts, orders = HourlyLogCounts(spark, f"{tmp_path}/counts"), OrderNormalization(spark, f"{tmp_path}/orders")
+    for number, day in enumerate([27, 28, 28]):
+        deliver(counts, tmp_path / "lines", [(number, "syslog", START, f"<3>2025-06-{day}T00:00:00Z h a: x")])
+        deliver(orders, tmp_path / "wide", [{"id": number, "customer_id": day}])
+        # Ruined on purpose, so that reading them would fail.
+        for folder in ("counts/reports/*/day=2025-06-27", "orders/clean/*/batch_id=0"):
+            for file in tmp_path.glob(f"{folder}/*.parquet"):
+                file.write_text("ruined")
+    assert_rows(counts._stored().where("day = '2025-06-28'").select("records"), [(2,)])
+    customers = spark.read.parquet(f"{tmp_path}/orders/clean/customers_normalized/batch_id=[12]")
+    assert_rows(customers.select("customer_id", "source_id"), [(28, 1)])
+
+
+def test_a_replay_copies_only_its_topic_and_traces_rows_to_the_source(spark, source, tmp_path):
+    job = ReadingWindows(spark)
+    job.replay(source)
+    assert_rows(spark.read.parquet(f"{job.workspace}/deliveries").select("topic").distinct(), [("readings",)])
+    SalesValidation(spark, f"{tmp_path}/stream").replay(source)
+    validate_sales(spark, source, f"{tmp_path}/batch")
+    queue = "rejected/sales_review_queue"
+    streamed, stored = (spark.read.parquet(f"{tmp_path}/{run}/{queue}") for run in ("stream", "batch"))
+    assert_rows(streamed.select("id", "sale_id"), records(stored))
+
+
+def test_an_older_change_never_replaces_a_newer_one_in_the_database(spark, tmp_path, destination):
+    def change(message_id, microseconds, payload):
+        return (message_id, "customers", None, START + timedelta(microseconds=microseconds), None, payload)
+
+    newest, database = change(5, 2, '{"customer_id":1,"name":" Zoë 😀"}'), Database.embedded(spark)
+    batches = [
+        [change(3, 2, '{"customer_id":1,"name":"tie"}'), change(6, 0, '{"customer_id":"x"}')],
+        [newest, change(7, 0, f'{{"customer_id":{2**63 - 1},"email":""}}')],
+        [change(9, 1, '{"customer_id":1,"name":"older"}')],
+        [change(4, 2, '{"customer_id":1,"name":"lower id"}')],
+    ]
+    for rows in batches:
+        job = CustomerUpserts(spark, destination, database)
+        job.fill(frame(spark, CUSTOMER_SCHEMA, [(1, "first", "a@b.test"), (2, "other")]))
+        deliver(job, tmp_path / "inbox", rows)
+    expected = [(1, " Zoë 😀", None, newest[3], 5), (2, "other", None, None, None), (2**63 - 1, None, "", START, 7)]
+    assert_rows(job.result(), expected)
+    assert_rows(spark.read.parquet(f"{destination}/rejected/customer_changes_invalid").select("message_id"), [(6,)])
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(frame(spark, CUSTOMER_SCHEMA, [(2, "again")]), "customers")
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, source, tmp_path, destination):
     spark.read.parquet(f"{source}/device_logs.parquet").repartition(7).write.parquet(f"{tmp_path}/device_logs.parquet")
     for _ in range(2):
