@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scourline.functions.columns import from_code_list, is_true
+from scourline.functions.columns import from_code_list, is_true, names_where
 from scourline.functions.dates import COMMON_DATE_LAYOUTS, PAYMENT_DATE_LAYOUTS
 from scourline.functions.dice import Dice
 from scourline.functions.numbers import zero_pad
@@ -159,15 +159,23 @@ def inject_bad_emails(df: DataFrame, dice: Dice, column: str, rate: float = 0.3)
 
 
 def inject_out_of_range(
-    df: DataFrame, dice: Dice, defects: Mapping[str, tuple[str, Column]], rate: float = 0.2
+    df: DataFrame, dice: Dice, defects: Mapping[str, tuple[str, Column]], rate: float = 0.2, max_defects: int = 1
 ) -> DataFrame:
-    """Give a share of the rows one of ``{defect: (column, bad value)}``, named in ``defect``."""
-    chosen = F.when(dice.chance("out of range", rate), dice.choice("defect", list(defects))).otherwise("")
+    """Give a share of the rows one to ``max_defects`` different ones of ``{defect: (column, bad value)}``.
+
+    Each number of defects is equally likely, and so is each set of that size. ``defect`` joins their names.
+    """
+    shuffled = F.sort_array(
+        F.array(*(F.struct(dice.integer(f"turn of {name}", 0, 2**62), F.lit(name).alias("name")) for name in defects))
+    )
+    count = F.when(dice.chance("out of range", rate), dice.integer("defects", 1, max_defects)).otherwise(0)
+    chosen = {name: F.array_contains("defect", name) for name in defects}
     values: dict[str, Column] = {}
     for defect, (name, bad_value) in defects.items():
         replacement = bad_value.cast(df.schema[name].dataType)
-        values[name] = F.when(F.col("defect") == defect, replacement).otherwise(values.get(name, F.col(name)))
-    return df.withColumn("defect", chosen).withColumns(values)
+        values[name] = F.when(chosen[defect], replacement).otherwise(values.get(name, F.col(name)))
+    drawn = df.withColumn("defect", F.slice(shuffled["name"], 1, count.cast("int")))
+    return drawn.withColumns({**values, "defect": names_where(chosen)})
 
 
 def inject_special_text(df: DataFrame, dice: Dice, column: str, rate: float = 0.3) -> DataFrame:

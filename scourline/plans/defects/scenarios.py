@@ -13,7 +13,7 @@ from scourline.operators import defects
 from scourline.operators.frames import fan_in
 from scourline.operators.validation import apply_rules
 from scourline.plans import current_run_time, job
-from scourline.plans.cleaning.sales import SALE_COLUMNS, sales_rules
+from scourline.plans.cleaning.sales import SALE_COLUMNS, grade_sales, sales_rules
 from scourline.sources.tables import read_table
 
 
@@ -96,8 +96,21 @@ def inject_out_of_range(
 ) -> DataFrame:
     """Break one business rule in a fifth of the distinct valid sales, and show what validation then reports."""
     run_time = run_time or current_run_time()
-    rules = sales_rules(run_time)
-    checked = apply_rules(read_table(spark, source, "raw_sales"), rules)
+    return apply_rules(_break_rules(spark, source, seed, run_time, max_defects=1), sales_rules(run_time))
+
+
+@job
+def inject_combined_defects(
+    spark: SparkSession, source: str, seed: int = 42, run_time: datetime | None = None
+) -> DataFrame:
+    """Break one to six business rules in a fifth of the distinct valid sales, and show how each is then graded."""
+    run_time = run_time or current_run_time()
+    damaged = _break_rules(spark, source, seed, run_time, max_defects=6)
+    return grade_sales(damaged.withColumnRenamed("defect", "defects"), run_time)
+
+
+def _break_rules(spark: SparkSession, source: str, seed: int, run_time: datetime, max_defects: int) -> DataFrame:
+    checked = apply_rules(read_table(spark, source, "raw_sales"), sales_rules(run_time))
     valid = checked.where("validation_errors = ''").select(*SALE_COLUMNS).distinct()
     dice = Dice(SALE_COLUMNS, seed)
     bad_values = {
@@ -108,7 +121,7 @@ def inject_out_of_range(
         "invalid_age": ("customer_age", dice.choice("age", [-5, 0, 150, 999])),
         "invalid_rating": ("rating", dice.choice("rating", [-1, 0, 6, 10])),
     }
-    return apply_rules(defects.inject_out_of_range(valid, dice, bad_values), rules)
+    return defects.inject_out_of_range(valid, dice, bad_values, max_defects=max_defects)
 
 
 @job

@@ -11,7 +11,7 @@ import pytest
 from scourline.operators.defects import CASINGS, PADS
 from scourline.plans.cleaning.sales import SALE_COLUMNS
 from scourline.plans.cleaning.sql import GRADED_SALES
-from scourline.plans.defects import scenarios
+from scourline.plans.defects import practice, scenarios
 from tests.support import assert_rows, records, run_sql, source_rows, write_source
 
 SCENARIOS = [job for name, job in vars(scenarios).items() if name.startswith("inject_")]
@@ -191,6 +191,40 @@ def test_out_of_range(spark, tables):
         assert any(all(sale[name] == row[name] for name in SALE_COLUMNS if name != changed) for sale in valid)
 
 
+def test_combined_defects_reach_every_severity(spark, data_dir):
+    rules = "negative_price negative_quantity discount_over_100 future_date invalid_age invalid_rating".split()
+    damaged = records(scenarios.inject_combined_defects(spark, str(data_dir / "sf0.1")))
+    defects = [[rule for rule in rules if rule in row["defects"]] for row in damaged]
+    assert all(row["validation_errors"] == row["defects"] == ",".join(own) for row, own in zip(damaged, defects))
+    assert_shares(map(len, defects), {0: 0.8} | evenly(range(1, 7), 0.2))
+    assert_shares((tuple(own) for own in defects if len(own) == 2), evenly(list(combinations(rules, 2))))
+    assert {(len(own), row["severity"], row["destination"]) for row, own in zip(damaged, defects)} == {
+        (0, "none", "sales_validated"),
+        (1, "low", "sales_review_queue"),
+        *((count, "medium", "sales_review_queue") for count in (2, 3)),
+        *((count, "high", "sales_high_priority") for count in (4, 5, 6)),
+    }
+
+
+def test_all_practice_tables_are_stored_and_counted(spark, source, destination):
+    counts = practice.inject_all(spark, source, destination, seed=7)
+    customers, parts = by_key(source, "customer"), by_key(source, "part")
+    is_damaged = {
+        "inject_duplicates": lambda row: row["copy_number"] > 0,
+        "inject_orphans": lambda row: row["injected"],
+        "inject_bad_emails": lambda row: row["defect"] != 0,
+        "inject_out_of_range": lambda row: row["defect"] != "",
+        "inject_special_text": lambda row: row["kind"] != "none",
+        "inject_nulls": lambda row: row != customers[row["c_custkey"]],
+        "inject_casing": lambda row: row | parts[row["p_partkey"]] != parts[row["p_partkey"]] | row,
+        "inject_whitespace": lambda row: row | parts[row["p_partkey"]] != parts[row["p_partkey"]] | row,
+        **dict.fromkeys(["inject_text_types", "inject_date_formats", "pack_lists", "denormalize"], bool),
+    }
+    stored = {name: records(spark.read.parquet(f"{destination}/raw/{name}")) for name in is_damaged}
+    assert_rows(counts, [(name, len(rows), sum(map(is_damaged[name], rows))) for name, rows in stored.items()])
+    assert_rows(scenarios.inject_nulls(spark, source, seed=7), stored["inject_nulls"])
+
+
 def test_special_text(spark, tables):
     def has(*scripts):
         return lambda text: any(script in unicodedata.name(letter, "") for letter in text for script in scripts)
