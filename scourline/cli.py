@@ -7,7 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -46,11 +46,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """The parser for some jobs; by default, for all of the package."""
     parser = argparse.ArgumentParser(prog="scourline", description=scourline.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -68,13 +68,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_folder = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = get_session(f"scourline {name}")
-    rows = JOBS[name](spark, **options)
+    rows = jobs[name](spark, **options)
     if result_folder:
         rows.write.parquet(result_folder)
     else:

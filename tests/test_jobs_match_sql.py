@@ -70,11 +70,13 @@ SQL = {
     side_effects.change_audit: diagnostics_sql.CHANGE_AUDIT,
     side_effects.entity_conflicts: diagnostics_sql.ENTITY_CONFLICTS,
     structure.discover_dependencies: diagnostics_sql.DEPENDENCY_STRENGTHS,
-    structure.discover_foreign_keys: diagnostics_sql.KEY_INCLUSIONS,
+    structure.discover_foreign_keys: diagnostics_sql.RANKED_PARENT_KEYS,
     keys.canonicalize_keys: integrity_sql.CANONICAL_ACCOUNT_KEYS,
     keys.repair_orphans: integrity_sql.REPAIRED_SALES,
     constraints.enforce_sales_constraints: integrity_sql.SALES_CONSTRAINT_VIOLATIONS,
     constraints.enforce_order_constraints: integrity_sql.ORDER_CONSTRAINT_OUTCOMES,
+    constraints.enforce_article_constraints: integrity_sql.ARTICLE_CONSTRAINT_OUTCOMES,
+    constraints.enforce_extract_constraints: integrity_sql.EXTRACT_CONSTRAINT_OUTCOMES,
     customers.upsert_customers: integrity_sql.MERGED_CUSTOMERS,
     customers.diff_snapshots: integrity_sql.CUSTOMER_CHANGE_LOG,
     parsing.parse_syslog: logs_sql.PARSED_SYSLOG,
@@ -109,6 +111,7 @@ SQL = {
     log_streams.stream_error_filter: streaming_sql.ERROR_RECORDS,
     log_streams.stream_hourly_log_counts: streaming_sql.HOURLY_LOG_COUNTS,
     message_streams.stream_dedupe_events: streaming_sql.EVENTS_AN_HOUR_APART,
+    message_streams.stream_upsert_database: streaming_sql.LATEST_CUSTOMERS,
 }
 
 SKEW_SENSITIVE = [
@@ -119,6 +122,7 @@ SKEW_SENSITIVE = [
     keys.repair_orphans,
     constraints.enforce_sales_constraints,
     constraints.enforce_order_constraints,
+    constraints.enforce_article_constraints,
     routing.lookup_enrich,
     nested.group_records,
     nested.nest_matches,
