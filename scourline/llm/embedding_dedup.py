@@ -133,7 +133,8 @@ class _GraphSearch:
         # There are no more balls than sampled vectors, for each length of vector.
         balls = F.broadcast(crowded.groupBy("ball").agg(F.sum("copies").alias("crowd"), F.min("id").alias("root")))
         in_balls = crowded.join(balls, "ball").select("id", F.col("crowd") - F.col("copies"), "root")
-        return found.union(in_balls).groupBy("id").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+        per_point = found.union(in_balls).groupBy("id")
+        return per_point.agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
 
     def audit(self, points: DataFrame, linked: DataFrame) -> float:
         """The share of their true links that sampled vectors got: overall or on average, whichever is lower."""

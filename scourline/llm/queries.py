@@ -38,18 +38,18 @@ def read_corpus_table(spark: SparkSession, source: str, table: str) -> DataFrame
 
 def pack_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens that cost about the same to train on."""
-    return packing_manifest(read_corpus_table(spark, source, "documents"), tokenizer_dir)
+    pieces = token_pieces(read_corpus_table(spark, source, "documents"), tokenizer_dir)
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its token ids and their checksum.
 
     The vocabulary lies in ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names.
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     pieces = packing.tokenize_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def shard_documents(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
@@ -129,3 +129,17 @@ def scan_document_licenses(spark: SparkSession, source: str) -> DataFrame:
         labels("matches").alias("labels"),
         F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
     )
+
+
+QUERIES = (
+    extract_page_texts,
+    predict_languages,
+    scan_document_licenses,
+    drop_boilerplate_lines,
+    remove_repeated_passages,
+    link_similar_documents,
+    link_similar_embeddings,
+    flag_benchmark_leaks,
+    pack_documents,
+    shard_documents,
+)

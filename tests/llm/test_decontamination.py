@@ -6,7 +6,7 @@ import pytest
 from scourline.llm import decontamination, latent, queries
 from scourline.llm.words import offsets
 from tests.llm.corpora import SCHEMAS, TEXTS, mutated, prose
-from tests.support import assert_rows, frame, records, source_rows
+from tests.support import assert_rows, frame, source_rows
 
 
 def test_exactly_the_documents_with_a_benchmark_item_are_flagged(spark, larger_source):
@@ -24,7 +24,8 @@ def test_exactly_the_documents_with_a_benchmark_item_are_flagged(spark, larger_s
 def test_copies_and_paraphrases_are_found_anywhere_but_not_shuffled_words(spark, block_bytes):
     rng = random.Random(5)
     items = [prose(rng, rng.randrange(15, 60)) for _ in range(60)] + [prose(rng, 400)]
-    inserts = [item.upper() + "?" if n % 2 else mutated(rng, item, item.count(" ") // 5) for n, item in enumerate(items)]
+    inserts = [mutated(rng, item, item.count(" ") // 5) for item in items]
+    inserts[1::2] = [f"{item.upper()}?" for item in items[1::2]]
     inserts[-1] = " ".join(items[-1].split()[150:270])
     docs = [(n, f"{prose(rng, n * n * 5)} {insert} {prose(rng, n % 3 * 40)}") for n, insert in enumerate(inserts)]
     docs += [(100 + n, " ".join(sorted(item.split()))) for n, item in enumerate(items) if item.count(" ") > 30]
@@ -38,22 +39,24 @@ def test_the_answer_decides_a_loose_match_among_odd_rows_and_clashing_columns(sp
     words = [f"w{n}" for n in range(20)]
     question, half = " ".join(words), " other ".join(words[::2])
     items = [(8, question, "forty two"), (7, question, "forty two"), (None, None, None), (9, "", "x"), (10, "w0", None)]
-    rows = [(1, f"{half} is Forty-two."), (1, f"{half} is two forty"), (None, question), (None, question), (2, None), (3, "")]
-    rows += [(4, " ".join(words[1::2]))] * 2
+    rows = [(1, f"{half} is Forty-two."), (1, f"{half} is two forty"), (None, question), (None, question)]
+    rows += [(2, None), (3, ""), *[(4, " ".join(words[1::2]))] * 2]
     docs = frame(spark, TEXTS, rows).selectExpr("*", "'old' AS item_id", "'mine' AS _leak")
-    flagged = decontamination.flag_leaks(docs, frame(spark, "item_id bigint, text string, key string", items), answer_col="key")
+    benchmark = frame(spark, "item_id bigint, text string, key string", items)
+    flagged = decontamination.flag_leaks(docs, benchmark, answer_col="key")
     expected = [(*row, item, "mine", item is not None) for row, item in zip(rows, [7, None, 7, 7, *[None] * 4])]
     assert_rows(flagged.drop("overlap"), expected)
 
 
 def test_the_distributed_svd_equals_a_dense_one(spark):
     rng, size = np.random.default_rng(0), 40
-    texts = [(rng.zipf(1.5, length) % (size - 2) + 2).astype(latent.TERM) for length in (0, 1, 16, 33, 200, 500, 20, 31)]
+    lengths = (0, 1, 16, 33, 200, 500, 20, 31)
+    texts = [(rng.zipf(1.5, length) % (size - 2) + 2).astype(latent.TERM) for length in lengths]
     corpus = frame(spark, "terms binary", [(text.tobytes(),) for text in texts[:-2]])
     asked = latent.Passages.of(offsets([20, 31]), np.concatenate(texts[-2:]))
     space = latent.fit_latent_space(corpus, asked, size, rank=3, power_iterations=2)
 
-    passages = [text[start : start + 32] for text in texts if len(text) for start in range(0, max(len(text) - 16, 1), 16)]
+    passages = [text[at : at + 32] for text in texts if len(text) for at in range(0, max(len(text) - 16, 1), 16)]
     counts = np.array([np.bincount(passage, minlength=size) for passage in passages])
     matrix = counts * np.log1p(len(counts) / np.maximum((counts > 0).sum(axis=0), 1))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)

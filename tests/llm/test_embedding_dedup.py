@@ -39,11 +39,13 @@ def test_pairs_close_to_the_threshold_are_recalled_and_none_is_invented(spark):
 def test_crowds_larger_than_a_shard_are_counted_in_full(spark):
     rng = np.random.default_rng(1)
     points = unit(rng.standard_normal((600, 32)))
-    crowds = [near(rng, points[[n] * size], spread) for n, size, spread in ((0, 500, 0.08), (0, 30, 0.25), (1, 400, 0.2))]
+    shapes = [(0, 500, 0.08), (0, 30, 0.25), (1, 400, 0.2)]
+    crowds = [near(rng, points[[centre] * size], spread) for centre, size, spread in shapes]
     rows, links = search(spark, np.vstack([points, *crowds, points[[2] * 300]]), GraphSettings(shard_size=128))
     found, true = np.array([row["n_links"] for row in rows]), links.sum(axis=1)
     assert (found <= true).all() and found.sum() >= 0.995 * true.sum()
-    assert {row["vec_id"]: row["component_id"] for row in rows} == lowest_reachable(range(len(rows)), np.argwhere(links))
+    expected = lowest_reachable(range(len(rows)), np.argwhere(links))
+    assert {row["vec_id"]: row["component_id"] for row in rows} == expected
 
 
 def test_a_failed_audit_widens_the_search(spark):
@@ -64,7 +66,8 @@ def test_unusable_vectors_link_with_nothing(spark, tmp_path):
 
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (2, [2e300, -1e301]), (None, [1.0, 0.0])]
-    result = embedding_dedup.near_duplicate_vectors(frame(spark, VECTORS, rows).selectExpr("*", "1 AS id", "2 AS vector"))
+    vectors = frame(spark, VECTORS, rows).selectExpr("*", "1 AS id", "2 AS vector")
+    result = embedding_dedup.near_duplicate_vectors(vectors)
     assert_rows(result.drop("audit_recall"), [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)])
 
 

@@ -13,7 +13,7 @@ from tests.support import assert_rows, frame, source_rows
 
 def components(sets: dict[int, set], percent: int) -> dict[int, int]:
     pairs = combinations([key for key in sets if sets[key]], 2)
-    linked = ((a, b) for a, b in pairs if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b])))
+    linked = ((a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
     return lowest_reachable(sets, linked)
 
 

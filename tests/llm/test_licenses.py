@@ -30,7 +30,8 @@ def test_mentions_in_the_sample_corpus_match_brute_force(spark, corpus):
             if words[start : start + phrase.count(" ") + 1] == phrase.split()
         ]
         starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
-        expected.append((row["doc_id"], len(words), len(found), min(starts, default=None), max(starts, default=None), labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        expected.append((row["doc_id"], len(words), len(found), first, last, labels))
     assert_rows(queries.scan_document_licenses(spark, corpus).drop("labels", "score"), expected)
 
 
@@ -62,13 +63,14 @@ def test_an_automaton_accepts_what_the_equivalent_pattern_does():
         assert (match and match.words) == longest
 
 
-@pytest.mark.parametrize("markup", ["", "a <<endOptional>>", "a <<beginOptional>>", "<<beginOptional>>a<<endOptional>>"])
+@pytest.mark.parametrize("markup", ["", "a<<endOptional>>", "a<<beginOptional>>", "<<beginOptional>>a<<endOptional>>"])
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
         licenses.Automaton(markup)
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    docs = frame(spark, TEXTS, [(None, None), (1, ""), *[(2, "See: MIT license")] * 2]).selectExpr("*", "'x' AS n_words")
+    rows = [(None, None), (1, ""), *[(2, "See: MIT license")] * 2]
+    docs = frame(spark, TEXTS, rows).selectExpr("*", "'x' AS n_words")
     match = {"label": "mit", "kind": "mention", "first_word": 1, "n_words": 2, "score": 1.0}
     assert_rows(licenses.scan_licenses(docs).drop("text"), [(None, 0, []), (1, 0, []), *[(2, 3, [match])] * 2])

@@ -34,7 +34,8 @@ def test_only_different_texts_count_and_the_threshold_is_inclusive(spark):
 def test_the_first_holder_can_keep_its_line_among_odd_rows_and_clashing_columns(spark):
     rows = [(None, "menu\nw"), (7, "x\nmenu"), (7, "x\nmenu"), (8, "menu\ny\nmenu"), (8, "menu"), (1, None), (2, "")]
     docs = frame(spark, TEXTS, rows).selectExpr("*", "'old' AS n_lines", "'mine' AS _numbers")
-    expected = [(None, "w", 2, 1), *[(7, "x\nmenu", 2, 0)] * 2, (8, "y", 3, 2), (8, "", 1, 1), (1, None, 0, 0), (2, "", 1, 0)]
+    expected = [(None, "w", 2, 1), *[(7, "x\nmenu", 2, 0)] * 2, (8, "y", 3, 2), (8, "", 1, 1)]
+    expected += [(1, None, 0, 0), (2, "", 1, 0)]
     result = line_dedup.drop_recurring_lines(docs, RULES, keep_first=True)
     assert_rows(result, [(doc_id, text, lines, "mine", dropped) for doc_id, text, lines, dropped in expected])
 

@@ -7,22 +7,8 @@ from scourline.llm import queries
 from tests.llm.corpora import SCHEMAS, mutated, prose, write_corpus
 from tests.support import frame, records
 
-QUERIES = [
-    queries.pack_documents,
-    queries.flag_benchmark_leaks,
-    queries.shard_documents,
-    queries.predict_languages,
-    queries.link_similar_embeddings,
-    queries.remove_repeated_passages,
-    queries.drop_boilerplate_lines,
-    queries.link_similar_documents,
-    queries.extract_page_texts,
-    queries.scan_document_licenses,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert not query(spark, empty_corpus).collect()
 
@@ -37,10 +23,12 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
     item, footer = prose(rng, 30), "\nfollow us for more"
     clean = {n: prose(rng, 200, "aa" if n % 2 else "bb") for n in range(30)} | {30: prose(rng, 20_000, "bb")}
     rows = [(n, text + footer, "aa" if n % 2 else "bb", "web", len(text + footer)) for n, text in clean.items()]
-    rows += [(40, None), (41, ""), (42, "1 2 3"), (50, footer), (60, clean[1]), (61, mutated(rng, clean[3], 2)), rows[5]]
+    rows += [(40, None), (41, ""), (42, "1 2 3"), (50, footer)]
+    rows += [(60, clean[1]), (61, mutated(rng, clean[3], 2)), rows[5]]
     rows += [(70, f"{prose(rng, 99)} {item}"), (None, prose(rng, 50))]
     source = write_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
-    docs = frame(spark, SCHEMAS["documents"], rows).selectExpr("*", "'a' AS score", "'b' AS n_dropped", "'c' AS overlap")
+    clashing = ["'a' AS score", "'b' AS n_dropped", "'c' AS overlap"]
+    docs = frame(spark, SCHEMAS["documents"], rows).selectExpr("*", *clashing)
 
     columns, left = docs.columns, {row[0] for row in rows}
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [{40, 41, 42}, {50}, {60, 61}, {70}]):
@@ -49,5 +37,6 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
         assert docs.columns == columns and {row["doc_id"] for row in records(docs)} == left
     kept = [row for row in records(docs) if row["doc_id"] is not None]
     assert {row["doc_id"]: row["text"] for row in kept} == clean | {0: clean[0] + footer} and len(kept) == len(clean)
-    assert {(row["n_chars"] - len(row["text"]), row["score"], row["n_dropped"], row["overlap"]) for row in kept} == {(0, *"abc")}
+    assert all(row["n_chars"] == len(row["text"]) for row in kept)
+    assert {(row["score"], row["n_dropped"], row["overlap"]) for row in kept} == {("a", "b", "c")}
     assert {row["doc_id"] for row in records(corpus_pipeline.run(spark, source))} == left

@@ -23,7 +23,10 @@ def kept_words(docs: list[tuple[int, str | None]], window: int) -> dict[int, lis
 def test_the_sample_corpus_matches_brute_force(spark, corpus):
     docs = [(row["doc_id"], row["text"]) for row in source_rows(corpus, "documents")]
     kept, sizes = kept_words(docs, 20), {doc_id: len((text or "").encode().split()) for doc_id, text in docs}
-    expected = [(k, sizes[k], sizes[k] - len(words), hashlib.sha256(b" ".join(words)).hexdigest()) for k, words in kept.items()]
+    expected = [
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(words), hashlib.sha256(b" ".join(words)).hexdigest())
+        for doc_id, words in kept.items()
+    ]
     assert_rows(queries.remove_repeated_passages(spark, corpus), expected)
 
 
