@@ -12,8 +12,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scourline.llm import decontamination, jaccard_join, language, line_dedup
-from scourline.llm.queries import packing_manifest, read_corpus_table
+from scourline.llm import decontamination, jaccard_join, language, line_dedup, packing
+from scourline.llm.queries import SEQUENCE_TOKENS, read_corpus_table, token_pieces
 from scourline.sources.scratch import Scratch
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -62,8 +62,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4096 tokens. A null text is its end token alone."""
-    return packing_manifest(docs)
+    """Place the token ids of every document in sequences of 4096. A null text is its end token alone."""
+    return packing.pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
