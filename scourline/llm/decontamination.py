@@ -36,7 +36,8 @@ _LEAKS = """
 _RANK_PER_DOUBLING = 16
 _CLOSING_WORDS = 4
 _SCORES_AT_ONCE = 2**18
-_CANDIDATES_AT_ONCE = 512
+_CANDIDATES_AT_ONCE = 1024
+_PRESENCE_SLOTS = 2048
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,8 @@ def find_leaks(
     texts = id_and_text(docs, id_col, text_col).dropna(subset="text").withColumn("text_hash", F.xxhash64("text"))
     answer = (F.col(answer_col) if answer_col else F.lit(None)).cast("string")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text", answer.alias("answer")).dropna(subset="text")
-    blocks = math.ceil((items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0) / block_bytes)
+    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()
+    blocks = math.ceil((size or 0) / block_bytes)
     leaks = spark.createDataFrame([], _LEAKS).limit(0)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
@@ -100,16 +102,16 @@ def flag_leaks(
     Every row is kept. Columns of the three new names are replaced; all others pass through.
     """
     fullest = F.min(F.struct((-F.col("overlap")).alias("rank"), "item_id", "overlap"))
-    leaks = find_leaks(docs, benchmark, rules, answer_col, id_col, text_col).groupBy("doc_id", "text_hash").agg(fullest)
-    doc_id, text_hash, leak = (unused_name(docs, stem) for stem in ("_doc_id", "_text_hash", "_leak"))
-    same = F.col(id_col).eqNullSafe(F.col(doc_id)) & (F.xxhash64(text_col) == F.col(text_hash))
+    leaks = find_leaks(docs, benchmark, rules, answer_col, id_col, text_col)
+    leaks = leaks.groupBy(_document(F.col("doc_id"), F.col("text_hash"))).agg(fullest)
+    key, leak = unused_name(docs, "_key"), unused_name(docs, "_leak")
+    named = docs.withColumn(key, _document(F.col(id_col).cast("bigint"), F.xxhash64(text_col)))
     verdict = F.struct(
         F.isnotnull(leak).alias("contaminated"),
         F.col(leak)["item_id"].alias("item_id"),
         F.coalesce(F.col(leak)["overlap"], F.lit(0.0)).alias("overlap"),
     )
-    joined = docs.join(leaks.toDF(doc_id, text_hash, leak).hint("shuffle_hash"), same, "left")
-    return with_fields(joined, verdict).drop(doc_id, text_hash, leak)
+    return with_fields(named.join(leaks.toDF(key, leak).hint("shuffle_hash"), key, "left"), verdict).drop(key, leak)
 
 
 def heaviest_common_subsequence(patterns: np.ndarray, weights: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -121,6 +123,10 @@ def heaviest_common_subsequence(patterns: np.ndarray, weights: np.ndarray, texts
     return best[:, -1]
 
 
+def _document(doc_id: Column, text_hash: Column) -> Column:
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+
+
 def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     """The leaks of one block of the benchmark."""
     context = texts.sparkSession.sparkContext
@@ -187,7 +193,8 @@ class _Retriever:
             passages = Passages.of(bounds, terms)
             for rows, parts, cosines in self._candidates(self.space.embed(passages)):
                 owners, starts = passages.owners[rows], passages.starts[rows]
-                overlap, answered = self._check(parts, terms, bounds[owners] + starts, bounds[owners], bounds[owners + 1])
+                text_starts, text_stops = bounds[owners], bounds[owners + 1]
+                overlap, answered = self._check(parts, terms, text_starts + starts, text_starts, text_stops)
                 leaked = overlap >= np.where(answered, self.rules.min_overlap_with_answer, self.rules.min_overlap)
                 yield {
                     "doc_id": batch["doc_id"].take(owners[leaked]),
@@ -223,10 +230,15 @@ class _Retriever:
         stops = np.minimum(places + after + 2 * PASSAGE_WORDS, text_stops)
 
         wording, nearby = _rows(benchmark.terms, part_starts - before, part_stops + after), _rows(terms, starts, stops)
-        weights = self.space.idf[wording]
-        overlap = heaviest_common_subsequence(wording, weights, nearby) / weights.sum(axis=1, dtype=np.float64)
+        weights = self.space.idf[wording] / self.space.idf[wording].sum(axis=1, keepdims=True, dtype=np.float64)
+        least = min(self.rules.min_overlap, self.rules.min_overlap_with_answer)
+        # A subsequence cannot outweigh the words that occur at all, which rules out most candidates at once.
+        occurs, rows = np.zeros((len(parts), _PRESENCE_SLOTS), bool), np.arange(len(parts))[:, None]
+        occurs[rows, nearby % _PRESENCE_SLOTS] = True
+        close = np.flatnonzero((weights * occurs[rows, wording % _PRESENCE_SLOTS]).sum(axis=1).round(4) >= least)
+        overlap = np.zeros(len(parts))
+        overlap[close] = heaviest_common_subsequence(wording[close], weights[close], nearby[close])
         overlap = overlap.round(4)
-        close = np.flatnonzero(overlap >= min(self.rules.min_overlap, self.rules.min_overlap_with_answer))
         common_words = heaviest_common_subsequence(wording[close], wording[close] != PADDING, nearby[close])
         overlap[close[common_words < self.rules.min_words]] = 0
 

@@ -18,7 +18,7 @@ TERM = np.dtype("<u4")
 PADDING, UNKNOWN, FIRST_WORD = range(3)
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
-_ROWS_IN_CACHE = 256
+_ROWS_IN_CACHE = 64
 _OVERSAMPLING = 8
 
 
@@ -82,7 +82,8 @@ class Passages:
         per_stride[self.first_strides + 1] = self.project(idf, basis, power=2)
         per_stride = per_stride[:-1] + per_stride[1:]
         places = np.flatnonzero(self.strides.ravel() >= FIRST_WORD)
-        terms, strides = np.divmod(np.sort(self.strides.ravel()[places].astype(np.int64) << 32 | places // STRIDE), 2**32)
+        by_term = np.sort(self.strides.ravel()[places].astype(np.int64) << 32 | places // STRIDE)
+        terms, strides = by_term >> 32, by_term & 0xFFFFFFFF
         product = np.zeros_like(basis)
         for start, stop in pairwise(run_bounds(terms).tolist()):
             product[terms[start]] = per_stride.take(strides[start:stop], axis=0).sum(axis=0)
