@@ -47,13 +47,15 @@ class LeakRules:
     A passage with a latent cosine of ``min_cosine`` is a candidate. Its ``overlap`` is the share, by IDF weight, of
     the item's words that the document has in the same order nearby; of a long item, three passages around the
     match count. It is a leak with ``min_words`` such words and an overlap of ``min_overlap``, or only
-    ``min_overlap_with_answer`` if the answer stands there word for word. Shorter items are no evidence.
+    ``min_overlap_with_answer`` if the answer stands there word for word. Shorter items are no evidence. A
+    fragment is a leak too if it has ``min_run`` consecutive words of the item.
     """
 
     min_cosine: float = 0.25
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 8
+    min_run: int = 13
 
 
 def find_leaks(
@@ -194,8 +196,7 @@ class _Retriever:
             for rows, parts, cosines in self._candidates(self.space.embed(passages)):
                 owners, starts = passages.owners[rows], passages.starts[rows]
                 text_starts, text_stops = bounds[owners], bounds[owners + 1]
-                overlap, answered = self._check(parts, terms, text_starts + starts, text_starts, text_stops)
-                leaked = overlap >= np.where(answered, self.rules.min_overlap_with_answer, self.rules.min_overlap)
+                leaked, overlap, answered = self._check(parts, terms, text_starts + starts, text_starts, text_stops)
                 yield {
                     "doc_id": batch["doc_id"].take(owners[leaked]),
                     "text_hash": batch["text_hash"].take(owners[leaked]),
@@ -220,9 +221,9 @@ class _Retriever:
 
     def _check(
         self, parts: np.ndarray, terms: np.ndarray, places: np.ndarray, text_starts: np.ndarray, text_stops: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The overlap of each part and its neighbours with the text around a place, and whether the answer is there."""
-        benchmark, items = self.benchmark, self.benchmark.part_items[parts]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Compare each part and its neighbours with the text around a place: is it a leak, how full, and answered?"""
+        benchmark, rules, items = self.benchmark, self.rules, self.benchmark.part_items[parts]
         part_starts, part_stops = benchmark.part_bounds[parts], benchmark.part_bounds[parts + 1]
         before = np.minimum(part_starts - benchmark.bounds[items], PASSAGE_WORDS)
         after = np.minimum(benchmark.bounds[items + 1] - part_stops, PASSAGE_WORDS)
@@ -231,24 +232,39 @@ class _Retriever:
 
         wording, nearby = _rows(benchmark.terms, part_starts - before, part_stops + after), _rows(terms, starts, stops)
         weights = self.space.idf[wording] / self.space.idf[wording].sum(axis=1, keepdims=True, dtype=np.float64)
-        least = min(self.rules.min_overlap, self.rules.min_overlap_with_answer)
-        # A subsequence cannot outweigh the words that occur at all, which rules out most candidates at once.
-        occurs, rows = np.zeros((len(parts), _PRESENCE_SLOTS), bool), np.arange(len(parts))[:, None]
-        occurs[rows, nearby % _PRESENCE_SLOTS] = True
-        close = np.flatnonzero((weights * occurs[rows, wording % _PRESENCE_SLOTS]).sum(axis=1).round(4) >= least)
-        overlap = np.zeros(len(parts))
+        # Nothing can match but the words that occur at all, which rules out most candidates at once.
+        slots, rows = np.zeros((len(parts), _PRESENCE_SLOTS), bool), np.arange(len(parts))[:, None]
+        slots[rows, nearby % _PRESENCE_SLOTS] = True
+        occurs = slots[rows, wording % _PRESENCE_SLOTS] & (wording != PADDING)
+        may_overlap = (weights * occurs).sum(axis=1).round(4) >= min(rules.min_overlap, rules.min_overlap_with_answer)
+        close = np.flatnonzero(may_overlap | (_longest_streak(occurs) >= rules.min_run))
+
+        overlap, common_words, common_run = np.zeros((3, len(parts)))
         overlap[close] = heaviest_common_subsequence(wording[close], weights[close], nearby[close])
-        overlap = overlap.round(4)
-        common_words = heaviest_common_subsequence(wording[close], wording[close] != PADDING, nearby[close])
-        overlap[close[common_words < self.rules.min_words]] = 0
-
+        common_words[close] = heaviest_common_subsequence(wording[close], wording[close] != PADDING, nearby[close])
+        common_run[close] = _longest_common_run(wording[close], nearby[close])
         answered = np.zeros(len(parts), bool)
         for row in close:
             answer = benchmark.answers[items[row]]
             stretch = terms[starts[row] : min(stops[row] + STRIDE + len(answer), text_stops[row])]
             if len(stretch) >= len(answer):
                 answered[row] = (np.lib.stride_tricks.sliding_window_view(stretch, len(answer)) == answer).all(1).any()
-        return overlap, answered
+        overlap, needed = overlap.round(4), np.where(answered, rules.min_overlap_with_answer, rules.min_overlap)
+        leaked = (overlap >= needed) & (common_words >= rules.min_words) | (common_run >= rules.min_run)
+        return leaked, overlap, answered
+
+
+def _longest_streak(flags: np.ndarray) -> np.ndarray:
+    so_far = flags.cumsum(axis=1)
+    return (so_far - np.maximum.accumulate(so_far * ~flags, axis=1)).max(axis=1)
+
+
+def _longest_common_run(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    ending_here, longest = np.zeros((len(texts), texts.shape[1] + 1), np.int16), 0
+    for terms in patterns.T:
+        ending_here[:, 1:] = (ending_here[:, :-1] + 1) * ((texts == terms[:, None]) & (texts != PADDING))
+        longest = np.maximum(longest, ending_here.max(axis=1))
+    return longest
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> Words:

@@ -35,6 +35,13 @@ def test_copies_and_paraphrases_are_found_anywhere_but_not_shuffled_words(spark,
     assert_rows(leaks.select("doc_id", "item_id"), [(n, n) for n in range(len(items))])
 
 
+def test_a_fragment_counts_from_thirteen_consecutive_words(spark):
+    words = [f"w{n}" for n in range(60)]
+    docs = frame(spark, TEXTS, [(size, " ".join(["so", *words[5 : 5 + size], "then"])) for size in (12, 13)])
+    leaks = decontamination.find_leaks(docs, frame(spark, SCHEMAS["benchmark"], [(1, " ".join(words))]))
+    assert_rows(leaks.select("doc_id"), [(13,)])
+
+
 def test_the_answer_decides_a_loose_match_among_odd_rows_and_clashing_columns(spark):
     words = [f"w{n}" for n in range(20)]
     question, half = " ".join(words), " other ".join(words[::2])
