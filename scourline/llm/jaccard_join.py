@@ -17,13 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scourline.llm.frames import Columns, blobs, id_and_text, lists, map_batches, map_groups, one_row_per_id, sliced
+from scourline.llm.frames import Columns, blobs, id_and_text, lists, map_batches, one_row_per_id, sliced
 from scourline.llm.metric_join import MetricJoin
-from scourline.llm.packets import PACKETS, Layout, count_buckets, document_buckets
+from scourline.llm.packets import PACKETS, Layout, count_buckets, document_buckets, map_buckets
 from scourline.llm.words import HashIndex, mix, offsets, ranges, run_bounds, run_hashes, split_words
 from scourline.operators.graph import connected_components, link_by_shared_value
 from scourline.operators.joins import join_parent
-from scourline.sources.scratch import Scratch
+from scourline.sources.scratch import Scratch, stage
 
 _POSTINGS = Layout(shingle=np.uint64, doc_id=np.int64, holders=np.uint32)
 # One document in this many is searched for hot shingles. That only steers where work is done, never a result.
@@ -38,7 +38,6 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
-    bucket_bytes: int = 2**23,
     task_shingles: int = 2**20,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that a chain of links reaches.
@@ -47,7 +46,7 @@ def near_duplicate_classes(
     Words are separated by ASCII white space, with A to Z lowered, and shingles are compared by 64-bit hashes.
     A text shorter than a shingle is one shingle. A null or blank text has none and links with nothing. A row
     without id links with nothing and has a null component. Rows that share an id are one document, the one
-    whose text sorts first. Other columns are ignored.
+    whose text sorts first. Other columns are ignored. A task holds about ``task_shingles`` shingles at a time.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold lies above 0 and up to 1, and a shingle has at least one word")
@@ -59,12 +58,14 @@ def near_duplicate_classes(
         originals = summaries.dropna(subset="digest").groupBy("digest")
         originals = scratch.stage(originals.agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("size")))
 
-        shared = _shared_shingles(texts, shingle_words, _hot_shingles(summaries), count_buckets(texts, bucket_bytes))
+        buckets = count_buckets(summaries, F.col("n_shingles"), task_shingles)
+        shared = _shared_shingles(texts, shingle_words, _hot_shingles(summaries), buckets)
         # A partner has at least the threshold's share of a set, so it has one of the rarest beyond that share.
         needed = F.expr(f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
         candidates = shared.join(originals.select("id", "size").hint("shuffle_hash"), "id")
-        candidates = scratch.stage(candidates.withColumn("rarest", F.size("elements") - needed + 1).where("rarest > 0"))
-        rarest = candidates.select("id", F.explode(F.slice("elements", 1, F.col("rarest").cast("int"))).alias("shingle"))
+        candidates = candidates.withColumn("rarest", F.size("elements") - needed.cast("int") + 1)
+        candidates = scratch.stage(candidates.where("rarest > 0"))
+        rarest = candidates.select("id", F.explode(F.slice("elements", 1, F.col("rarest"))).alias("shingle"))
         regions = connected_components(link_by_shared_value(rarest, "id", "shingle"))
         regions = regions.select(F.col("node").alias("id"), F.col("component").cast("string").alias("region"))
 
@@ -75,7 +76,8 @@ def near_duplicate_classes(
         classes = originals.join(components, F.col("id") == F.col("node"), "left")
         classes = classes.select("digest", F.coalesce("component", "id").alias("component"))
         labelled = join_parent(summaries.drop("sample"), classes, "digest")
-        return scratch.keep(labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+        component = F.coalesce("component", "doc_id").alias("component_id")
+        return scratch.keep(labelled.select("doc_id", "n_shingles", component))
 
 
 def drop_near_duplicates(
@@ -107,7 +109,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summarize(texts: DataFrame, width: int) -> DataFrame:
-    """Each document's ``n_shingles``, a ``digest`` of its set if it can link, and the set if it is in the ``sample``."""
+    """Each document's ``n_shingles``, a ``digest`` of its set if it can link, and for a ``sample`` the set."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches):
@@ -170,5 +172,6 @@ def _shared_shingles(texts: DataFrame, width: int, hot: Broadcast, buckets: int)
             "holders": np.add.reduceat(postings["holders"].astype(np.float64), bounds[:-1]),
         }
 
-    counted = map_groups(map_batches(texts.dropna(), post, PACKETS), ["bucket"], count, PACKETS)
-    return map_groups(counted, ["bucket"], gather, "id bigint, elements array<bigint>, holders double")
+    # Staged, so that the postings of all shingles leave the disks before the few shared ones travel on.
+    counted = stage(map_buckets(map_batches(texts.dropna(), post, PACKETS), buckets, count, PACKETS))
+    return map_buckets(counted, buckets, gather, "id bigint, elements array<bigint>, holders double")

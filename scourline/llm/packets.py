@@ -7,6 +7,7 @@ and the task that receives a bucket opens them into arrays again.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -15,17 +16,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scourline.llm.frames import Columns
+from scourline.llm.frames import Columns, map_groups
 from scourline.llm.words import mix, run_bounds
 from scourline.session import shuffle_partitions
 
 PACKETS = "bucket int, packet binary"
 
 
-def count_buckets(texts: DataFrame, bucket_bytes: int) -> int:
-    """How many buckets it takes for each to stand for at most ``bucket_bytes`` of the column ``text``."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(shuffle_partitions(texts.sparkSession), math.ceil(total / bucket_bytes))
+def count_buckets(df: DataFrame, size: Column, bucket_size: int) -> int:
+    """How many buckets it takes for each to stand for at most ``bucket_size`` of the rows' total ``size``."""
+    total = df.agg(F.sum(size)).first()[0] or 0
+    return max(shuffle_partitions(df.sparkSession), math.ceil(total / bucket_size))
 
 
 def document_buckets(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
@@ -33,6 +34,14 @@ def document_buckets(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
     return mix(doc_ids.astype(np.uint64)) % buckets
 
 
+def map_buckets(
+    packets: DataFrame, buckets: int, function: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Call a function on the packets of each bucket. Buckets are dealt to tasks in turn, as hashing piles them up."""
+    tasks = min(buckets, shuffle_partitions(packets.sparkSession))
+    return map_groups(packets.repartitionById(tasks, "bucket"), ["bucket"], function, schema)
+
+
 class Layout:
     """The fields of an entry, by name and numpy type."""
 
@@ -41,15 +50,16 @@ class Layout:
 
     def pack(self, buckets: np.ndarray, **fields: np.ndarray) -> Columns:
         """Rows of ``PACKETS``, one per bucket that gets entries. Entries keep their order within a packet."""
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-        entries = np.empty(len(order), self._entry)
-        for name in self._entry.names:
-            entries[name] = fields[name][order]
-        raw, buckets = entries.view(np.uint8).reshape(-1, self._entry.itemsize), buckets[order]
-        bounds, compressor = run_bounds(buckets), zstandard.ZstdCompressor(level=1)
+        buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+        order = np.argsort(buckets, kind="stable")
         # Stored byte plane by byte plane, the high bytes of ids and positions compress to almost nothing.
-        packets = [compressor.compress(raw[a:b].T.tobytes()) for a, b in pairwise(bounds.tolist())]
-        return {"bucket": buckets[bounds[:-1]].astype(np.int32), "packet": packets}
+        planes = np.empty((self._entry.itemsize, len(order)), np.uint8)
+        for name, (kind, start) in self._entry.fields.items():
+            raw = fields[name].astype(kind, copy=False).take(order).view(np.uint8)
+            planes[start : start + kind.itemsize] = raw.reshape(-1, kind.itemsize).T
+        bounds, compressor = run_bounds(buckets.take(order)), zstandard.ZstdCompressor(level=1)
+        packets = [compressor.compress(planes[:, a:b].copy()) for a, b in pairwise(bounds.tolist())]
+        return {"bucket": buckets[order[bounds[:-1]]].astype(np.int32), "packet": packets}
 
     def unpack(self, bucket: pa.Table) -> np.ndarray:
         """The entries of a bucket's packets as one structured array."""

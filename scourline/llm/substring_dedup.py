@@ -8,12 +8,13 @@ Extending by digest rather than pair by pair keeps the work linear however many
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scourline.llm.frames import (
     Columns,
@@ -21,12 +22,11 @@ from scourline.llm.frames import (
     id_and_text,
     lists,
     map_batches,
-    map_groups,
     one_row_per_id,
     open_blobs,
     sliced,
 )
-from scourline.llm.packets import PACKETS, Layout, count_buckets, document_buckets
+from scourline.llm.packets import PACKETS, Layout, count_buckets, document_buckets, map_buckets
 from scourline.llm.words import HashIndex, Words, mix, run_bounds, run_hashes, split_words
 from scourline.sources.scratch import Scratch
 
@@ -55,14 +55,14 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window has at least one word")
     texts = one_row_per_id(id_and_text(docs, id_col, text_col), "doc_id", "text")
-    search = _Search(window, count_buckets(texts, bucket_bytes))
+    search = _Search(window, count_buckets(texts, F.octet_length("text"), bucket_bytes))
     # What a task settles by itself depends on the order of its rows, which must be the same when it is retried.
     with Scratch(docs.sparkSession) as scratch:
         runs = map_batches(texts.dropna().sortWithinPartitions("doc_id"), search.emit_runs, PACKETS)
-        hits = scratch.stage(_per_document(map_groups(runs, ["bucket"], search.probe, PACKETS)))
+        hits = scratch.stage(search.per_document(runs, search.probe))
         suspects = texts.join(hits.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
         windows = map_batches(suspects, search.extend_hits, PACKETS)
-        repeats = scratch.keep(_per_document(map_groups(windows, ["bucket"], search.later_windows, PACKETS)))
+        repeats = scratch.keep(search.per_document(windows, search.later_windows))
     return map_batches(texts.join(repeats.hint("shuffle_hash"), "doc_id", "left"), search.cut, _RESULT)
 
 
@@ -158,21 +158,21 @@ class _Search:
                 "text": pa.array(kept, pa.string(), mask=batch["text"].is_null().to_numpy(zero_copy_only=False)),
             }
 
-    def _report(self, entries: np.ndarray) -> Columns:
-        doc_ids = entries["doc_id"]
-        return _PLACES.pack(document_buckets(doc_ids, self.buckets), doc_id=doc_ids, position=entries["position"])
-
+    def per_document(self, packets: DataFrame, report: Callable[[pa.Table], Iterator[Columns]]) -> DataFrame:
+        """Let each bucket report places, and make one row per reported document with its ``positions``."""
 
-def _per_document(reports: DataFrame) -> DataFrame:
-    """One row per reported document, with its reported ``positions``."""
+        def gather(bucket: pa.Table) -> Iterator[Columns]:
+            places = _PLACES.unpack(bucket)
+            places = places.take(np.lexsort((places["position"], places["doc_id"])))
+            bounds = run_bounds(places["doc_id"])
+            yield {"doc_id": places["doc_id"][bounds[:-1]], "positions": blobs(bounds, places["position"])}
 
-    def gather(bucket: pa.Table) -> Iterator[Columns]:
-        places = _PLACES.unpack(bucket)
-        places = places.take(np.lexsort((places["position"], places["doc_id"])))
-        bounds = run_bounds(places["doc_id"])
-        yield {"doc_id": places["doc_id"][bounds[:-1]], "positions": blobs(bounds, places["position"])}
+        reports = map_buckets(packets, self.buckets, report, PACKETS)
+        return map_buckets(reports, self.buckets, gather, "doc_id bigint, positions binary")
 
-    return map_groups(reports, ["bucket"], gather, "doc_id bigint, positions binary")
+    def _report(self, entries: np.ndarray) -> Columns:
+        doc_ids = entries["doc_id"]
+        return _PLACES.pack(document_buckets(doc_ids, self.buckets), doc_id=doc_ids, position=entries["position"])
 
 
 def _word_numbers(words: Words, positions: pa.Array) -> np.ndarray:
