@@ -12,7 +12,7 @@ from scourline.functions.columns import all_of
 from scourline.functions.text import typo_signatures
 from scourline.operators.graph import connected_components, link_by_shared_value
 from scourline.operators.joins import join_parent
-from scourline.sources.scratch import stage
+from scourline.sources.scratch import Scratch, stage
 
 
 def resolve_identities(df: DataFrame, row_id: str, account: str, link: Column) -> DataFrame:
@@ -24,17 +24,17 @@ def resolve_identities(df: DataFrame, row_id: str, account: str, link: Column) -
     """
     rows = df.select(row_id, account, link.alias("_link"))
     first_rows = rows.where(F.isnotnull(account)).groupBy(account).agg(F.min(row_id).alias("_first"))
-    anchored = stage(
-        join_parent(rows, first_rows, account).select(
-            row_id,
-            "_link",
-            F.coalesce("_first", row_id).alias("node"),
-            (F.col("_first") == F.col(row_id)).alias("_opens_account"),
-        )
+    anchored = join_parent(rows, first_rows, account).select(
+        row_id,
+        "_link",
+        F.coalesce("_first", row_id).alias("node"),
+        (F.col("_first") == F.col(row_id)).alias("_opens_account"),
     )
-    components = connected_components(link_by_shared_value(anchored.select("node", "_link"), "node", "_link"))
-    members = join_parent(anchored, components, "node").withColumn("identity_id", F.coalesce("component", "node"))
-    members = stage(members.select(row_id, "identity_id", "_opens_account"))
+    with Scratch(df.sparkSession) as scratch:
+        anchored = stage(anchored)
+        components = connected_components(link_by_shared_value(anchored.select("node", "_link"), "node", "_link"))
+        identity = F.coalesce("component", "node").alias("identity_id")
+        members = scratch.keep(join_parent(anchored, components, "node").select(row_id, identity, "_opens_account"))
     sizes = members.groupBy("identity_id").agg(
         F.count("*").alias("identity_rows"), F.count_if("_opens_account").alias("identity_accounts")
     )

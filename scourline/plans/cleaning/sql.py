@@ -7,8 +7,17 @@ from scourline.plans.sql import EMAIL, RUN_TIME, date_in, lowered, names_where,
 _FIELDS = ("transaction_id", "amount", "transaction_date", "quantity", "is_refund", "customer_age")
 _PAYMENT_LAYOUTS = ("%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y", "%B %d, %Y", "%Y%m%d")
 _COMMON_LAYOUTS = (
-    *("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d", "%d-%m-%Y", "%m-%d-%Y"),
-    *("%B %d, %Y", "%b %d, %Y", "%d %B %Y", "%Y%m%d", "%d.%m.%Y"),
+    "%Y-%m-%d",
+    "%m/%d/%Y",
+    "%d/%m/%Y",
+    "%Y/%m/%d",
+    "%d-%m-%Y",
+    "%m-%d-%Y",
+    "%B %d, %Y",
+    "%b %d, %Y",
+    "%d %B %Y",
+    "%Y%m%d",
+    "%d.%m.%Y",
 )
 _SCHEDULE_DATES = ("start_date", "end_date", "registration_deadline")
 SALE_COLUMNS = "sale_id, product_name, unit_price, quantity, discount_percent, sale_date, customer_age, rating"

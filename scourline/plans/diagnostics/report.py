@@ -14,6 +14,7 @@ from scourline.operators.frames import fan_in, one_row_each
 from scourline.plans import current_run_time, job
 from scourline.plans.diagnostics import findings
 from scourline.session import run_concurrently
+from scourline.sources.scratch import computed_once
 from scourline.sources.warehouse import REPORTS, Table, Warehouse
 
 
@@ -37,10 +38,13 @@ def diagnose_all(
 
     def store_and_weigh(name: str) -> DataFrame:
         diagnostic = diagnostics[name]
-        found = warehouse.store(Table(REPORTS, name, diagnostic.run(spark, source)))
-        if diagnostic.cuts:
-            found = diagnostic.run(spark, source, **dict.fromkeys(diagnostic.cuts))
-        return found.selectExpr(f"bigint({diagnostic.weight or 1}) AS weight")
+        table = Table(REPORTS, name, diagnostic.run(spark, source))
+        if not diagnostic.cuts:
+            return warehouse.store(table).selectExpr(f"bigint({diagnostic.weight or 1}) AS weight")
+        # Spark takes the top rows from the cached findings, so that those are aggregated once.
+        with computed_once(diagnostic.run(spark, source, **dict.fromkeys(diagnostic.cuts))) as found:
+            warehouse.store(table)
+            return spark.range(1, numPartitions=1).selectExpr(f"bigint({found.count()}) AS weight")
 
     weights = dict(zip(diagnostics, run_concurrently(spark, store_and_weigh, diagnostics)))
     summary = (
