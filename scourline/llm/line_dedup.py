@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from scourline.llm.frames import unused_name, with_fields
 from scourline.operators.joins import join_parent
+from scourline.session import shuffle_partitions
 from scourline.sources.scratch import Scratch
 
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_MOST_SALTS = 2000
 _OTHER_SPACING = ("  ", "\t", "\r", "\f", "\v")
 
 
@@ -55,11 +57,10 @@ def drop_recurring_lines(
         lines, templates = _recurring(docs, rules, id_col, text_col, scratch)
         dropped = join_parent(lines, templates.select("template_id", "first_text"), "template_id", "inner")
         dropped = dropped.where("text_id != first_text") if keep_first else dropped
-        drops = scratch.keep(dropped.groupBy("text_id").agg(F.sort_array(F.collect_list("line_number")).alias("numbers")))
+        drops = scratch.keep(dropped.groupBy("text_id").agg(F.sort_array(F.collect_list("line_number")).alias("lines")))
 
     text, key, numbers = F.col(text_col), unused_name(docs, "_text_id"), unused_name(docs, "_numbers")
-    # Adaptive execution splits the partition of a text with very many copies.
-    marked = docs.join(drops.toDF(key, numbers).hint("shuffle_hash"), _text_id(text) == F.col(key), "left")
+    marked = join_parent(docs.withColumn(key, _text_id(text)), drops.toDF(key, numbers).hint("shuffle_hash"), key)
     results = F.struct(
         F.when(F.isnull(numbers), text).otherwise(_without_lines(text, F.col(numbers))).alias(text_col),
         F.coalesce(_occurrences(text, "\n") + 1, F.lit(0)).cast("bigint").alias("n_lines"),
@@ -90,8 +91,8 @@ def _recurring(
         .withColumn("leaf", F.xxhash64(_occurrences(F.col("line"), " "), F.substring_index("line", " ", rules.depth)))
     )
     # A leaf with fewer lines than a template needs holds no boilerplate, and its lines are never tokenized.
-    busy = scratch.stage(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_texts).select("leaf"))
-    candidates = lines.join(busy.hint("shuffle_hash"), "leaf", "left_semi")
+    leaves = scratch.stage(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_texts))
+    candidates = _in_leaves(lines, leaves)
     candidates = scratch.stage(
         candidates.groupBy("text_id", "line_number", "leaf", "line")
         .agg(F.min("doc_id").alias("doc_id"))
@@ -109,6 +110,16 @@ def _recurring(
     return labelled, scratch.stage(counted.where(F.col("n_texts") >= rules.min_texts))
 
 
+def _in_leaves(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The lines of the counted leaves. The fullest leaves, as many as there are tasks, are salted over all tasks."""
+    tasks = min(shuffle_partitions(lines.sparkSession), _MOST_SALTS)
+    is_hot = F.col("leaf").isin([row.leaf for row in leaves.orderBy(F.desc("count")).take(tasks)])
+    spread = F.pmod(F.hash("doc_id", "line_number"), F.lit(tasks))
+    salted = lines.withColumn("salt", F.when(is_hot, spread).otherwise(0))
+    copies = leaves.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    return salted.join(copies.hint("shuffle_hash"), ["leaf", "salt"], "left_semi")
+
+
 def _generalize(wordings: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
     """The ``template`` of each distinct line that has enough common tokens to recur."""
     tokens = wordings.select(
