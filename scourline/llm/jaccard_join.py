@@ -50,7 +50,7 @@ def near_duplicate_classes(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold lies above 0 and up to 1, and a shingle has at least one word")
-    least = Fraction(threshold).limit_denominator(10**6)
+    join = MetricJoin(Fraction(threshold).limit_denominator(10**6), task_shingles)
     texts = one_row_per_id(id_and_text(docs, id_col, text_col), "doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
         summaries = scratch.stage(_summarize(texts, shingle_words))
@@ -60,19 +60,17 @@ def near_duplicate_classes(
 
         buckets = count_buckets(summaries, F.col("n_shingles"), task_shingles)
         shared = _shared_shingles(texts, shingle_words, _hot_shingles(summaries), buckets)
-        # A partner has at least the threshold's share of a set, so it has one of the rarest beyond that share.
-        needed = F.expr(f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
-        candidates = shared.join(originals.select("id", "size").hint("shuffle_hash"), "id")
-        candidates = candidates.withColumn("rarest", F.size("elements") - needed.cast("int") + 1)
-        candidates = scratch.stage(candidates.where("rarest > 0"))
-        rarest = candidates.select("id", F.explode(F.slice("elements", 1, F.col("rarest"))).alias("shingle"))
+        sized = shared.join(originals.select("id", "size").hint("shuffle_hash"), "id")
+        # A set with too few shared shingles has no partner, and no rarest ones.
+        candidates = scratch.stage(sized.where(F.size(join.rarest()) > 0))
+        rarest = candidates.select("id", F.explode(join.rarest()).alias("shingle"))
         regions = connected_components(link_by_shared_value(rarest, "id", "shingle"))
         regions = regions.select(F.col("node").alias("id"), F.col("component").cast("string").alias("region"))
 
         members = candidates.select("id", "size", "elements", (F.col("holders") / F.col("size")).alias("centrality"))
         members = scratch.stage(members.join(regions.hint("shuffle_hash"), "id"))
         scratch.release(candidates)
-        components = connected_components(MetricJoin(least, task_shingles).links(members, scratch))
+        components = connected_components(join.links(members, scratch))
         classes = originals.join(components, F.col("id") == F.col("node"), "left")
         classes = classes.select("digest", F.coalesce("component", "id").alias("component"))
         labelled = join_parent(summaries.drop("sample"), classes, "digest")

@@ -3,7 +3,8 @@
 Pivots divide a region into Voronoi regions. By the triangle inequality a set can have a partner across a border
 only if it lies in a window along that border, so just those sets are copied over, and each new region is joined
 in the same way (Jacox and Samet, 2008; Silva and Reed, 2012). Spark splits regions until they fit a task, and the
-task carries on. A region that pivots fail to shrink is compared tile by tile, so no link is ever lost.
+task carries on. A region that pivots fail to shrink is divided by its members' rarest elements, or else compared
+tile by tile, whichever copies less. No link is ever lost.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scourline.functions.columns import is_true
 from scourline.llm.frames import Columns, lists, map_groups
 from scourline.llm.tiles import TILE, deal_blocks, pair_blocks
 from scourline.llm.words import HashIndex, mix, offsets, ranges
+from scourline.operators.frames import union_all
 from scourline.operators.graph import lowest_linked
 from scourline.operators.joins import join_parent
 from scourline.sources.scratch import Scratch
@@ -31,6 +34,8 @@ _SPLIT = """
     region string, id bigint, size bigint, elements array<bigint>, centrality double, linked_pivot bigint,
     parent_weight bigint"""
 _LINKS = "a bigint, b bigint"
+# A region is named by its path: a slash leads to the number of a pivot, and this mark to an element.
+_BY_ELEMENT = "#"
 
 _PIVOT_DRAWS = 16
 # Sets farther than this from every pivot form one more region. Pivots keep this far from each other.
@@ -97,39 +102,60 @@ class MetricJoin:
     threshold: Fraction
     task_weight: int = 2**20
 
+    def rarest(self) -> Column:
+        """The first of a member's ``elements``, so many that the same choice from any partner has one of them."""
+        least, whole = self.threshold.numerator, self.threshold.denominator
+        needed = F.expr(f"int((size * {least} + {whole - 1}) div {whole})")
+        return F.slice("elements", 1, F.greatest(F.size("elements") - needed + 1, F.lit(0)))
+
     def links(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """Edges ``(a, b)`` that connect the same ids as all links within each ``region`` do, without listing all pairs.
 
-        A member has a ``region``, an ``id``, a ``size``, the ``elements`` that it shares with any other set, and a
-        ``centrality`` that is high where it would make a good pivot.
+        A member has a ``region``, an ``id``, a ``size``, the ``elements`` that it shares with any other set, in
+        an order common to all and best with the rarest first, and a ``centrality`` that is high for a good pivot.
         """
-        weight, in_core = F.size("elements") + _SET_WEIGHT, F.isnotnull("linked_pivot")
-        members = members.withColumns(dict.fromkeys(["linked_pivot", "parent_weight"], F.lit(None).cast("bigint")))
-
-        def blocks(chosen: Column) -> Column:
-            return F.least(F.count_if(chosen), F.ceil(F.sum(F.when(chosen, weight)) * 2 / self.task_weight))
-
-        found = []
+        in_core, unknown = F.isnotnull("linked_pivot"), F.lit(None).cast("bigint")
+        members, found = members.withColumns({"linked_pivot": unknown, "parent_weight": unknown}), []
         while True:
-            regions = members.groupBy("region").agg(
-                F.sum(weight).alias("weight"),
-                (F.sum(weight) > F.max("parent_weight") * _USEFUL_SHRINK).eqNullSafe(True).alias("stuck"),
-                blocks(~in_core).alias("outer_blocks"),
-                blocks(in_core).alias("core_blocks"),
-            )
-            large = scratch.stage(regions.where(F.col("weight") > self.task_weight))
-            kinds = {row.stuck for row in large.select("stuck").distinct().collect()}
-            small = join_parent(members, large, "region", "left_anti") if kinds else members
+            large = scratch.stage(self._large_regions(members, in_core))
+            due = {
+                step: join_parent(members, large.where(F.col("step") == step), "region", "inner")
+                for (step,) in large.select("step").distinct().collect()
+            }
+            small, divided = join_parent(members, large, "region", "left_anti") if due else members, []
             found.append(map_groups(small, ["region"], self._join_in_task, _LINKS))
-            if True in kinds:
-                stuck = join_parent(members, large.where("stuck"), "region", "inner")
-                tiles = pair_blocks(deal_blocks(stuck, in_core))
+            if "tiles" in due:
+                tiles = pair_blocks(deal_blocks(due["tiles"], in_core))
                 found.append(map_groups(tiles, ["region", *TILE], self._join_in_task, _LINKS))
-            if False not in kinds:
+            if "pivots" in due:
+                divided.append(self._split(due["pivots"]))
+            if "elements" in due:
+                posted = due["elements"].withColumn("element", F.explode(self.rarest()))
+                renamed = {"region": F.concat_ws(_BY_ELEMENT, "region", "element"), "parent_weight": unknown}
+                divided.append(posted.withColumns(renamed).select(members.columns))
+            if not divided:
                 return reduce(DataFrame.union, found)
-            members = scratch.stage(self._split(join_parent(members, large.where("NOT stuck"), "region", "inner")))
+            members = scratch.stage(union_all(divided))
             found.append(members.where(in_core).select("linked_pivot", "id"))
 
+    def _large_regions(self, members: DataFrame, in_core: Column) -> DataFrame:
+        """The regions that exceed a task, with their blocks and the next ``step`` for each."""
+        weight = (F.size("elements") + _SET_WEIGHT).cast("bigint")
+
+        def blocks(chosen: Column) -> Column:
+            return F.least(F.count_if(chosen), F.ceil(F.sum(F.when(chosen, weight)) * 2 / self.task_weight))
+
+        stuck = is_true(F.sum(weight) > F.max("parent_weight") * _USEFUL_SHRINK)
+        copies_by_element = F.sum(weight.cast("double") * F.size(self.rarest())) / F.sum(weight)
+        by_element = (copies_by_element < blocks(~in_core)) & ~F.col("region").contains(_BY_ELEMENT)
+        regions = members.groupBy("region").agg(
+            F.sum(weight).alias("weight"),
+            F.when(~stuck, "pivots").when(by_element, "elements").otherwise("tiles").alias("step"),
+            blocks(~in_core).alias("outer_blocks"),
+            blocks(in_core).alias("core_blocks"),
+        )
+        return regions.where(F.col("weight") > self.task_weight)
+
     def _split(self, members: DataFrame) -> DataFrame:
         """Draw a bounded number of pivots per region, and hand them to each block of its members."""
         blocks, draw = F.col("outer_blocks") + F.col("core_blocks"), F.xxhash64("id", "region")

@@ -4,8 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from scourline.llm import jaccard_join, queries
-from scourline.llm.metric_join import MetricJoin
+from scourline.llm import jaccard_join, metric_join, queries
 from scourline.sources.scratch import Scratch
 from tests.llm.corpora import TEXTS, lowest_reachable, mutated, prose
 from tests.support import assert_rows, frame, source_rows
@@ -25,6 +24,14 @@ def brute_force(docs: list[tuple[int, str | None]], width: int, percent: int) ->
     return [(doc_id, len(sets[doc_id]), lowest) for doc_id, lowest in components(sets, percent).items()]
 
 
+def joined_as_one_region(spark, sets: dict[int, set], task_weight: int) -> dict[int, int]:
+    rows = [("all", n, len(elements), sorted(elements), n % 7) for n, elements in sets.items()]
+    members = frame(spark, "region string, id bigint, size bigint, elements array<bigint>, centrality double", rows)
+    with Scratch(spark) as scratch:
+        links = metric_join.MetricJoin(Fraction(4, 5), task_weight).links(members, scratch).collect()
+    return lowest_reachable(sets, links)
+
+
 def test_the_sample_corpus_matches_brute_force(spark, corpus):
     docs = [(row["doc_id"], row["text"]) for row in source_rows(corpus, "documents")]
     assert_rows(queries.link_similar_documents(spark, corpus), brute_force(docs, 4, 85))
@@ -47,11 +54,21 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, task_shingle
 def test_no_link_is_lost_at_the_borders_of_voronoi_regions(spark, task_weight):
     # Each interval links to its two neighbours only, so one lost link would split a component.
     sets = {n: set(range(3 * n, 3 * n + 30)) for n in range(400) if n % 97}
-    rows = [("all", n, len(elements), sorted(elements), n % 7) for n, elements in sets.items()]
-    members = frame(spark, "region string, id bigint, size bigint, elements array<bigint>, centrality double", rows)
-    with Scratch(spark) as scratch:
-        links = MetricJoin(Fraction(4, 5), task_weight).links(members, scratch).collect()
-    assert lowest_reachable(sets, links) == components(sets, 80)
+    assert joined_as_one_region(spark, sets, task_weight) == components(sets, 80)
+
+
+def test_a_large_sparse_region_is_not_compared_tile_by_tile(spark, monkeypatch):
+    rng = random.Random(7)
+    sets = {n: set(rng.sample(range(3000), 20)) for n in range(600)}
+    sets |= {1000 + n: set(rng.sample(sorted(sets[n]), 15 + n % 4)) for n in range(200)}
+    monkeypatch.delattr(metric_join, "pair_blocks")
+    assert joined_as_one_region(spark, sets, task_weight=30_000) == components(sets, 80)
+
+
+def test_a_crowd_without_a_centre_is_compared_in_tiles(spark):
+    # Any two sets are a little too far apart to link, except those of one pair.
+    sets = {n: {*range(1000, 1100), *range(20 * (n // 2) - 9000, 20 * (n // 2) - 8980)} for n in range(120)}
+    assert joined_as_one_region(spark, sets, task_weight=30_000) == {n: n - n % 2 for n in sets}
 
 
 def test_a_tie_links_among_odd_ids_and_clashing_columns(spark):
