@@ -38,7 +38,7 @@ _FURNITURE_NAMES = frozenset(
     newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split()
 )
-_MAIN_NAMES = frozenset("article entry main post story".split())
+_MAIN_NAMES = frozenset("article content entry main post story".split())
 
 # Every alternative also ends at the end of the page, so that unclosed markup is read once.
 _MARKUP = re.compile(
@@ -57,7 +57,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{8})\d*|&#0+(?=\d)")
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """The text between two block-level tags. Blocks with the same ``container`` are siblings."""
+    """The text between two block-level tags. Blocks with the same ``container`` are siblings; 0 is the body."""
 
     text: str
     link_characters: int
@@ -75,9 +75,12 @@ class _Element(NamedTuple):
     container: int
 
 
-def split_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space collapsed. Takes linear time."""
-    reader, position = _Reader(), 0
+def split_blocks(page: str, read_names: bool = True) -> list[Block]:
+    """The page's blocks in order, with references decoded and white space collapsed. Takes linear time.
+
+    Without ``read_names``, zones follow from the elements alone and not from their classes, ids and roles.
+    """
+    reader, position = _Reader(read_names), 0
     for markup in _MARKUP.finditer(page):
         reader.read_text(page[position : markup.start()])
         position = markup.end()
@@ -91,7 +94,8 @@ def split_blocks(page: str) -> list[Block]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, read_names: bool) -> None:
+        self._read_names = read_names
         self.blocks: list[Block] = []
         self._open = [_Element("", Zone.PLAIN, False, None, 0, 0)]
         self._open_tags: Counter[str] = Counter()
@@ -111,9 +115,10 @@ class _Reader:
             self.read_text(" ")
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
             parent = self._open[-1]
-            place = (start, parent.start) if tag in _BLOCKS else (parent.start, parent.container)
+            is_container = tag in _BLOCKS and tag not in ("html", "body")
+            place = (start, parent.start) if is_container else (parent.start, parent.container)
             heading = tag if tag in _HEADINGS else parent.heading
-            zone = _zone(tag, attributes, parent.zone)
+            zone = _zone(tag, attributes if self._read_names else "", parent.zone)
             self._open.append(_Element(tag, zone, parent.in_link or tag == "a", heading, *place))
             self._open_tags[tag] += 1
 

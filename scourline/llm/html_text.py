@@ -6,6 +6,7 @@ blocks that this leaves open the label of their nearest decided neighbours.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate
@@ -26,6 +27,7 @@ STOP_WORDS = frozenset(
     à au aux avec ce dans de des du elle en est et il la le les mais ne par pas plus pour que qui se sont sur un une
     al como con del el las lo los más no para pero por su sus una y""".split()
 )
+_WORD = re.compile(r"\w+")
 
 
 class _Label(Enum):
@@ -69,7 +71,14 @@ def extract_main_text(
 
 def main_blocks(page: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of the blocks that make up a page's article."""
-    blocks, in_article = _candidates(split_blocks(page))
+    if kept := _kept_texts(*_candidates(split_blocks(page)), rules):
+        return kept
+    # A layout's name such as "sidebar-left" can make a whole page look like furniture.
+    blocks, in_article = _candidates(split_blocks(page, read_names=False))
+    return _kept_texts(blocks, in_article, rules) if in_article and blocks[0].heading == "h1" else []
+
+
+def _kept_texts(blocks: list[Block], in_article: bool, rules: BlockRules) -> list[str]:
     labels = [_judge_alone(block, rules, in_article) for block in blocks]
     likely = [number for number, label in enumerate(labels) if label is _Label.LIKELY]
     if likely and _Label.GOOD not in labels:
@@ -78,13 +87,22 @@ def main_blocks(page: str, rules: BlockRules = BlockRules()) -> list[str]:
 
 
 def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks of the declared article, unless it is a mere teaser beside the page's other text; else all."""
+    """The blocks that can be the article, and whether the markup has set them apart from the others.
+
+    That is the declared article, unless it is a mere teaser beside the page's other text; or else the element
+    around the title, if it holds most of the text.
+    """
     loose = _unlinked_length([block for block in blocks if block.zone in (Zone.PLAIN, Zone.MAIN)])
     for zone in (Zone.ARTICLE, Zone.MAIN):
         body = [block for block in blocks if block.zone is zone]
         titled = [b for b in blocks if b.zone is zone or b.zone is Zone.ARTICLE_HEADER and b.heading]
         if body and (any(block.heading == "h1" for block in titled) or 4 * _unlinked_length(body) >= loose):
             return titled, True
+    plain = [block for block in blocks if block.zone is Zone.PLAIN]
+    if container := next((block.container for block in plain if block.heading == "h1"), 0):
+        siblings = [number for number, block in enumerate(plain) if block.container == container]
+        if 2 * _unlinked_length(enclosed := plain[siblings[0] : siblings[-1] + 1]) > loose:
+            return enclosed, True
     return blocks, False
 
 
@@ -102,7 +120,7 @@ def _judge_alone(block: Block, rules: BlockRules, in_article: bool) -> _Label:
         return _Label.BAD
     if length < rules.short_length:
         return _Label.SHORT
-    words = block.text.lower().replace(",", " ").replace(".", " ").split()
+    words = _WORD.findall(block.text.lower())
     stop_words = sum(map(rules.stop_words.__contains__, words))
     if stop_words > rules.many_stop_words * len(words) and length >= rules.long_length:
         return _Label.GOOD
