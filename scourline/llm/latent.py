@@ -20,6 +20,7 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 _ROWS_IN_CACHE = 64
 _OVERSAMPLING = 8
+_NOISE_FLOOR = 1e-5
 
 
 @dataclass(frozen=True)
@@ -117,8 +118,8 @@ def fit_latent_space(
     """The randomised SVD (Halko, Martinsson and Tropp, 2011) of all passages of a corpus and of some queries.
 
     ``corpus`` has a binary column ``terms``. The queries together weigh as much as the corpus, or the space would
-    spend nothing on telling them apart. Counting takes one pass over the corpus, the range finder one plus one
-    per power iteration, and the rotation one; each returns a sum whose size depends on the vocabulary alone.
+    spend nothing on telling them apart. Counting takes one pass over the corpus, and the sketch one plus one
+    per power iteration; each returns a sum whose size depends on the vocabulary alone.
     """
 
     def over_corpus(product: Callable[[Passages, np.ndarray], np.ndarray], matrix: np.ndarray, shape) -> np.ndarray:
@@ -139,20 +140,15 @@ def fit_latent_space(
     idf[PADDING], idf[UNKNOWN] = 0, np.median(idf[FIRST_WORD:])
     corpus_weight = len(queries.owners) / max(in_corpus[PADDING], len(queries.owners))
 
-    def over_all(product: Callable[[Passages, np.ndarray], np.ndarray], basis: np.ndarray) -> np.ndarray:
-        of_queries = product(queries, basis)
-        return of_queries + corpus_weight * over_corpus(product, basis, of_queries.shape)
+    def gram_product(passages: Passages, basis: np.ndarray) -> np.ndarray:
+        return passages.gram_product(idf, basis)
 
-    def orthonormal(matrix: np.ndarray) -> np.ndarray:
-        return np.pad(np.linalg.qr(matrix[FIRST_WORD:]).Q, ((FIRST_WORD, 0), (0, 0))).astype(np.float32, order="C")
-
-    def covariance(passages: Passages, basis: np.ndarray) -> np.ndarray:
-        projected = passages.project(idf, basis)
-        return projected.T @ projected
-
-    basis = orthonormal(np.random.default_rng(seed).standard_normal((vocabulary_size, rank + _OVERSAMPLING)))
+    sketch = np.random.default_rng(seed).standard_normal((vocabulary_size, rank + _OVERSAMPLING))
     for _ in range(1 + power_iterations):
-        basis = orthonormal(over_all(lambda passages, sketch: passages.gram_product(idf, sketch), basis))
-    energies, rotation = np.linalg.eigh(over_all(covariance, basis))
-    leading = np.argsort(-energies)[:rank]
-    return LatentSpace(idf, (basis @ rotation[:, leading]).astype(np.float32), np.sqrt(energies[leading].clip(0)))
+        basis = np.pad(np.linalg.qr(sketch[FIRST_WORD:]).Q, ((FIRST_WORD, 0), (0, 0))).astype(np.float32, order="C")
+        sketch = gram_product(queries, basis) + corpus_weight * over_corpus(gram_product, basis, basis.shape)
+    # The Gram matrix is about sketch @ inverse(basis.T @ sketch) @ sketch.T (Nyström), which takes no further pass.
+    energies, rotation = np.linalg.eigh(basis.T @ sketch)
+    sound = energies > energies.max() * _NOISE_FLOOR
+    vectors, values, _ = np.linalg.svd(sketch @ (rotation[:, sound] / np.sqrt(energies[sound])), full_matrices=False)
+    return LatentSpace(idf, vectors[:, :rank].astype(np.float32, order="C"), values[:rank])
