@@ -18,12 +18,15 @@ from scourline.session import is_local
 from scourline.sources import paths
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _changing_session = threading.Lock()
 _innermost_scratch: ContextVar[Scratch | None] = ContextVar("innermost_scratch", default=None)
 _open_scratches: Counter[SparkSession] = Counter()
-_cleanup_before: dict[SparkSession, str] = {}
+_borrowed_settings: dict[SparkSession, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,8 +73,8 @@ def stage(df: DataFrame) -> DataFrame:
 class Scratch:
     """A ``with`` block that releases everything staged within it when it ends, except what it is told to ``keep``.
 
-    Within the block Spark also drops a query's shuffle files as soon as the query ends, so the disks hold
-    the largest step of a job rather than all its steps.
+    Unless the session is set otherwise, Spark also drops a query's shuffle files within the block as soon as the
+    query ends, so the disks hold the largest step of a job rather than all; and it hands Python small batches.
     """
 
     def __init__(self, spark: SparkSession):
@@ -83,8 +86,10 @@ class Scratch:
         _innermost_scratch.set(self)
         with _changing_session:
             if not _open_scratches[self._spark]:
-                _cleanup_before[self._spark] = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-                self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+                unset = [name for name in _FRUGAL_SETTINGS if self._spark.conf.get(name, None) is None]
+                _borrowed_settings[self._spark] = unset
+                for name in unset:
+                    self._spark.conf.set(name, _FRUGAL_SETTINGS[name])
             _open_scratches[self._spark] += 1
         return self
 
@@ -94,7 +99,8 @@ class Scratch:
             _open_scratches[self._spark] -= 1
             if not _open_scratches[self._spark]:
                 del _open_scratches[self._spark]
-                self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(self._spark))
+                for name in _borrowed_settings.pop(self._spark):
+                    self._spark.conf.unset(name)
         self.release(*self.folders)
 
     def stage(self, df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from scourline.operators.cleaning import branch, map_fields
 from scourline.operators.routing import Case, Route, route, switch_transform
 from scourline.operators.validation import Constraints, ForeignKey, any_overflow, check_constraints
 from scourline.sources import database, paths, scratch
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 @pytest.mark.parametrize(
@@ -102,6 +102,15 @@ def test_a_scratch_block_releases_its_own_stages_and_nothing_else(spark):
     assert_rows(result, [(0,)])
 
 
+def test_a_scratch_block_gives_back_the_settings_that_it_borrowed(spark):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with scratch.Scratch(spark):
+        assert (spark.conf.get(cleanup), spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) == ("true", "8m")
+    assert spark.conf.get(cleanup, None) is None
+    with settings(spark, {cleanup: "false"}), scratch.Scratch(spark):
+        assert spark.conf.get(cleanup) == "false"
+
+
 def test_a_cluster_gets_no_machine_local_stand_ins(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
