@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scourline.llm.frames import Columns, blobs, id_and_text, map_batches, map_groups, sliced, unused_name
-from scourline.llm.tokens import TOKEN_ID, encoder_for
+from scourline.llm.tokens import TOKEN_ID, Encoder
 from scourline.llm.words import offsets, ranges
 from scourline.session import shuffle_partitions
-from scourline.sources.scratch import stage
+from scourline.sources.scratch import Scratch
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # A pool ends with one part-filled sequence, so pools are not made smaller than this just to occupy more tasks.
@@ -49,11 +49,11 @@ def tokenize_pieces(
     its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is
     a document, also with a null or repeated id. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches):
-            bounds, ids = encoder_for(definition.value).encode(batch["text"])
+            bounds, ids = encoder.value.encode(batch["text"])
             doc_tokens = np.diff(bounds) + 1
             piece_counts = -(-doc_tokens // capacity)
             owner = np.repeat(np.arange(len(batch)), piece_counts)
@@ -80,7 +80,8 @@ def pack_pieces(
     of the corpus, so balancing the cost within each balances it overall. Equal lengths are placed in the order
     of ``doc_id``, nulls last, and ``start``. Repeated pieces are all placed; no pieces give no rows.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset", "sequence_cost"))
+    with Scratch(pieces.sparkSession) as scratch:
+        pieces = scratch.keep(pieces.drop("sequence_id", "offset", "sequence_cost"))
     tokens, longest = pieces.agg(F.sum("length"), F.max("length")).first()
     if (longest or 0) > capacity:
         raise ValueError(f"A piece of {longest} tokens does not fit a sequence of {capacity}")

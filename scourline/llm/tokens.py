@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -23,24 +22,27 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A vocabulary that drops white space gives a word the same ids wherever it stands. For such a vocabulary only
-    words not met lately reach the tokenizer, and the rest come from a table of fixed size: over ten times faster.
+    words not met lately reach the tokenizer, and the rest come from a table of fixed size: about ten times faster.
+    Pickling leaves the table behind. A worker keeps a broadcast encoder, table and all, until other work comes.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, by_word = self._encode_texts([_SPACING_PROBE])[1], self._encode_texts(_SPACING_PROBE.split())[1]
         self._drops_white_space = np.array_equal(whole, by_word)
-        self._words = np.zeros(_CACHED_WORDS, [("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
-        self._ids, self._used = np.zeros(_CACHED_IDS, TOKEN_ID), 0
+        self._forget()
+
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition,)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bounds and ids: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``. A null text has none."""
         if not self._drops_white_space:
             return self._encode_texts(texts.fill_null("").to_pylist())
         if self._used > _CACHED_IDS * 0.9:
-            self._words[:], self._ids, self._used = 0, np.zeros(_CACHED_IDS, TOKEN_ID), 0
+            self._forget()
 
         words = split_words(texts)
         hashes = words.hashes()
@@ -50,7 +52,12 @@ class Encoder:
         new_hashes, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
         new = self._learn(new_hashes, [word.decode() for word in words.spell(missed[first])])
         self._words[slots[missed[first]]], known[missed] = new, new[which]
-        return offsets(known["size"])[words.bounds], self._ids[ranges(known["start"], known["size"])]
+        ids = self._ids.take(ranges(known["start"], known["size"]))
+        return offsets(known["size"])[words.bounds], ids.astype(TOKEN_ID)
+
+    def _forget(self) -> None:
+        self._words = np.zeros(_CACHED_WORDS, [("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
+        self._ids, self._used = np.zeros(_CACHED_IDS, np.min_scalar_type(max(self._tokenizer.get_vocab().values()))), 0
 
     def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -70,9 +77,3 @@ class Encoder:
         entries["hash"], entries["start"], entries["size"] = hashes, self._used + offsets(sizes)[:-1], sizes
         self._used += len(ids)
         return entries
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """This process's encoder for the text of a vocabulary file, so that its table outlasts a task."""
-    return Encoder(definition)
