@@ -23,6 +23,10 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 SLICE_BYTES = 2**21
 _CELLS_PER_SUMMED_BLOCK = 2**13
 
+# Once the C library has seen a block of this size freed, it reuses the memory of smaller arrays instead of
+# returning it to the system and faulting it in again for every slice. The block itself is never touched.
+np.empty(31 * 2**20, np.uint8)
+
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into runs of about ``SLICE_BYTES``. A text is never divided."""

@@ -2,78 +2,118 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from scourline.llm.words import offsets, ranges, split_words
 
 TOKEN_ID = np.dtype("<u4")
+# The number of ids of each text, and all ids end to end.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
-_CACHED_WORDS = 2**22
+_CACHED_WORDS = 2**21
 _CACHED_IDS = 2**24
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's two  words,\n\tthen 42 (naïve) ones. "
+_CLOSING_MARKS = '.,;:!?*&%$#")'
+_PLAIN_WORD = f"^[A-Za-zß-öø-ÿ]+[{_CLOSING_MARKS}]*$"
+_PROBE = " It's two  WORDS,\n\tthen 42 (naïve) Straße!? ones. "
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A vocabulary that drops white space gives a word the same ids wherever it stands. For such a vocabulary only
-    words not met lately reach the tokenizer, and the rest come from a table of fixed size: about ten times faster.
-    Pickling leaves the table behind. A worker keeps a broadcast encoder, table and all, until other work comes.
+    A vocabulary that drops white space and case and marks word ends gives a word the same ids wherever it stands.
+    If a probe shows that, only words not met lately reach the tokenizer, and the rest come from tables of fixed
+    size. Pickling leaves the tables behind; a worker keeps a broadcast encoder until other work comes.
     """
 
     def __init__(self, definition: str):
         self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._encode_texts([_SPACING_PROBE])[1], self._encode_texts(_SPACING_PROBE.split())[1]
-        self._drops_white_space = np.array_equal(whole, by_word)
-        self._forget()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._spellings, self._stems = (_WordTable(np.min_scalar_type(len(self._ends_word))) for _ in range(2))
+        self._by_word = bool(suffix)
+        self._by_word &= np.array_equal(self.encode(pa.array([_PROBE]))[1], self._encode_texts([_PROBE])[1])
 
     def __reduce__(self) -> tuple:
         return Encoder, (self._definition,)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bounds and ids: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``. A null text has none."""
-        if not self._drops_white_space:
-            return self._encode_texts(texts.fill_null("").to_pylist())
+        if self._by_word:
+            sizes, ids = self._spellings.encode(texts, self._encode_spellings)
+        else:
+            sizes, ids = self._encode_texts(texts.fill_null("").to_pylist())
+        return offsets(sizes), ids.astype(TOKEN_ID)
+
+    def _encode_texts(self, texts: list[str]) -> _Encoded:
+        # One text per call keeps the tokenizer from taking more than this task's core.
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), TOKEN_ID)
+
+    def _encode_spellings(self, words: pa.Array) -> _Encoded:
+        """Plain words are taken apart into a lower-case stem and closing marks, which recur far more often."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain = pc.ascii_lower(pc.if_else(is_plain, words, ""))
+        stems, marks = pc.ascii_rtrim(plain, _CLOSING_MARKS), pc.replace_substring_regex(plain, r"^\pL+", " ")
+        sizes, ids = self._stems.encode(pc.binary_join_element_wise(stems, marks, ""), self._encode_stems)
+        others = np.flatnonzero(~is_plain.to_numpy(zero_copy_only=False))
+        places = offsets(sizes)[others]
+        sizes[others], other_ids = self._encode_words(words.take(others))
+        return sizes, np.insert(ids, np.repeat(places, sizes[others]), other_ids)
+
+    def _encode_stems(self, stems: pa.Array) -> _Encoded:
+        """The quickest way: as running text, which the word-end tokens divide if every stem has just one."""
+        _, ids = self._encode_texts(list(map(" ".join, batched(stems.to_pylist(), _WORDS_PER_CALL))))
+        sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (sizes, ids) if len(sizes) == len(stems) else self._encode_words(stems)
+
+    def _encode_words(self, words: pa.Array) -> _Encoded:
+        sizes, ids = [], []
+        for group in batched(words.to_pylist(), _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)).tolist()
+            ids += encoding.ids
+        return np.array(sizes, np.int64), np.array(ids, TOKEN_ID)
+
+
+class _WordTable:
+    """The ids of recent words. A word takes the slot of its hash, and all are forgotten when the ids fill up."""
+
+    def __init__(self, id_type: np.dtype):
+        self._id_type = id_type
+        self._forget()
+
+    def encode(self, texts: pa.Array, encode_unknown: Callable[[pa.Array], _Encoded]) -> _Encoded:
         if self._used > _CACHED_IDS * 0.9:
             self._forget()
-
         words = split_words(texts)
         hashes = words.hashes()
-        slots = (hashes % _CACHED_WORDS).astype(np.int64)
-        known = self._words.take(slots)
+        slots = (hashes & (_CACHED_WORDS - 1)).view(np.int64)
+        known = self._entries.take(slots)
         missed = np.flatnonzero(known["hash"] != hashes)
         new_hashes, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        new = self._learn(new_hashes, [word.decode() for word in words.spell(missed[first])])
-        self._words[slots[missed[first]]], known[missed] = new, new[which]
-        ids = self._ids.take(ranges(known["start"], known["size"]))
-        return offsets(known["size"])[words.bounds], ids.astype(TOKEN_ID)
-
-    def _forget(self) -> None:
-        self._words = np.zeros(_CACHED_WORDS, [("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
-        self._ids, self._used = np.zeros(_CACHED_IDS, np.min_scalar_type(max(self._tokenizer.get_vocab().values()))), 0
+        new = self._store(new_hashes, *encode_unknown(pa.array(words.spell(missed[first]), pa.string())))
+        self._entries[slots[missed[first]]], known[missed] = new, new[which]
+        return np.diff(offsets(known["size"])[words.bounds]), self._ids.take(ranges(known["start"], known["size"]))
 
-    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return offsets(np.fromiter(map(len, ids), np.int64)), np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
-        """Tokenize words, keep their ids, and return their table entries."""
-        ids, sizes = [], []
-        for group in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)).tolist()
+    def _store(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
         if self._used + len(ids) > len(self._ids):
             self._ids = np.resize(self._ids, self._used + len(ids))
         self._ids[self._used : self._used + len(ids)] = ids
-        entries = np.empty(len(words), self._words.dtype)
+        entries = np.empty(len(hashes), self._entries.dtype)
         entries["hash"], entries["start"], entries["size"] = hashes, self._used + offsets(sizes)[:-1], sizes
         self._used += len(ids)
         return entries
+
+    def _forget(self) -> None:
+        self._entries = np.zeros(_CACHED_WORDS, [("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
+        self._ids, self._used = np.zeros(_CACHED_IDS, self._id_type), 0
