@@ -149,7 +149,7 @@ def _shared_shingles(texts: DataFrame, width: int, hot: Broadcast, buckets: int)
             holders, targets = hot_holders[hot_index.find(shingles)], shingles % buckets
             # Hot shingles need no counting, so they are spread by document.
             targets[holders > 0] = document_buckets(doc_ids[holders > 0], buckets)
-            yield _POSTINGS.pack(targets, shingle=shingles, doc_id=doc_ids, holders=holders)
+            yield _POSTINGS.pack(targets, buckets, shingle=shingles, doc_id=doc_ids, holders=holders)
 
     def count(bucket: pa.Table) -> Iterator[Columns]:
         postings = _POSTINGS.unpack(bucket)
@@ -158,7 +158,7 @@ def _shared_shingles(texts: DataFrame, width: int, hot: Broadcast, buckets: int)
         postings["holders"] = np.where(postings["holders"], postings["holders"], counted)
         shared = postings[postings["holders"] > 1]
         fields = {name: shared[name] for name in shared.dtype.names}
-        yield _POSTINGS.pack(document_buckets(shared["doc_id"], buckets), **fields)
+        yield _POSTINGS.pack(document_buckets(shared["doc_id"], buckets), buckets, **fields)
 
     def gather(bucket: pa.Table) -> Iterator[Columns]:
         postings = _POSTINGS.unpack(bucket)

@@ -2,25 +2,30 @@
 
 A task packs its entries for the same bucket into one compressed value, a packet. Spark shuffles the packets,
 and the task that receives a bucket opens them into arrays again.
+
+A large corpus has so many buckets that a sender holds hardly one entry for each. It then addresses its packets by
+the leading bits of the bucket alone, and relays pass the entries on by one more byte each, as in a radix sort.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scourline.llm.frames import Columns, map_groups
+from scourline.llm.frames import Columns, map_batches, map_groups, sliced
 from scourline.llm.words import mix, run_bounds
 from scourline.session import shuffle_partitions
 
-PACKETS = "bucket int, packet binary"
+PACKETS = "address int, entries int, packet binary"
+# With more addresses than these bits tell apart, packets get so small that a relay costs less.
+_ADDRESS_BITS = 14
 
 
 def count_buckets(df: DataFrame, size: Column, bucket_size: int) -> int:
@@ -39,7 +44,12 @@ def map_buckets(
 ) -> DataFrame:
     """Call a function on the packets of each bucket. Buckets are dealt to tasks in turn, as hashing piles them up."""
     tasks = min(buckets, shuffle_partitions(packets.sparkSession))
-    return map_groups(packets.repartitionById(tasks, "bucket"), ["bucket"], function, schema)
+    for relays_left in range(_count_relays(buckets), 0, -1):
+        lanes = math.ceil(tasks / math.ceil(buckets / 256**relays_left))
+        # Tasks share an address by sender, since a retried sender has the same entries but may pack them otherwise.
+        dealt = packets.withColumn("lane", F.col("address") * lanes + F.spark_partition_id() % lanes)
+        packets = map_batches(dealt.repartitionById(tasks, "lane").sortWithinPartitions("address"), _relay, PACKETS)
+    return map_groups(packets.repartitionById(tasks, "address"), ["address"], function, schema)
 
 
 class Layout:
@@ -48,23 +58,56 @@ class Layout:
     def __init__(self, **fields: type):
         self._entry = np.dtype(list(fields.items()))
 
-    def pack(self, buckets: np.ndarray, **fields: np.ndarray) -> Columns:
-        """Rows of ``PACKETS``, one per bucket that gets entries. Entries keep their order within a packet."""
-        buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-        order = np.argsort(buckets, kind="stable")
+    def pack(self, targets: np.ndarray, buckets: int, **fields: np.ndarray) -> Columns:
+        """Rows of ``PACKETS`` that take each entry to its target, which is one of so many buckets."""
+        relays = _count_relays(buckets)
+        addresses = (targets >> 8 * relays).astype(np.uint16)
+        order = np.argsort(addresses, kind="stable")
         # Stored byte plane by byte plane, the high bytes of ids and positions compress to almost nothing.
-        planes = np.empty((self._entry.itemsize, len(order)), np.uint8)
+        planes = np.empty((self._entry.itemsize + relays, len(order)), np.uint8)
         for name, (kind, start) in self._entry.fields.items():
             raw = fields[name].astype(kind, copy=False).take(order).view(np.uint8)
             planes[start : start + kind.itemsize] = raw.reshape(-1, kind.itemsize).T
-        bounds, compressor = run_bounds(buckets.take(order)), zstandard.ZstdCompressor(level=1)
-        packets = [compressor.compress(planes[:, a:b].copy()) for a, b in pairwise(bounds.tolist())]
-        return {"bucket": buckets[order[bounds[:-1]]].astype(np.int32), "packet": packets}
+        for byte in range(relays):
+            planes[self._entry.itemsize + byte] = (targets.take(order) >> 8 * byte) & 0xFF
+        return _seal(addresses.take(order), planes)
 
     def unpack(self, bucket: pa.Table) -> np.ndarray:
-        """The entries of a bucket's packets as one structured array."""
-        width, decompressor, packets = self._entry.itemsize, zstandard.ZstdDecompressor(), bucket["packet"].to_pylist()
-        planes = [np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(width, -1) for packet in packets]
-        raw = np.empty((sum(plane.shape[1] for plane in planes), width), np.uint8)
+        """The entries of a bucket's packets as one structured array, in no particular order."""
+        planes = _open(bucket)
+        raw = np.empty((sum(plane.shape[1] for plane in planes), self._entry.itemsize), np.uint8)
         np.concatenate([raw[:0], *(plane.T for plane in planes)], out=raw)
         return raw.reshape(-1).view(self._entry)
+
+
+def _count_relays(buckets: int) -> int:
+    """How many low bytes of a bucket's number travel with the entry rather than in the address."""
+    return max(math.ceil(((buckets - 1).bit_length() - _ADDRESS_BITS) / 8), 0)
+
+
+def _relay(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Move the last byte of each entry to the end of its address, and pack the entries anew."""
+    for batch in sliced(batches, "packet"):
+        planes = np.hstack(_open(batch))
+        addresses = np.repeat(batch["address"].to_numpy(), batch["entries"].to_numpy()) << 8 | planes[-1]
+        order = np.argsort(addresses, kind="stable")
+        yield _seal(addresses.take(order), planes[:-1].take(order, axis=1))
+
+
+def _seal(addresses: np.ndarray, planes: np.ndarray) -> Columns:
+    """One packet for each run of entries with the same address."""
+    bounds, compressor = run_bounds(addresses), zstandard.ZstdCompressor(level=1)
+    return {
+        "address": addresses[bounds[:-1]].astype(np.int32),
+        "entries": np.diff(bounds).astype(np.int32),
+        "packet": [compressor.compress(planes[:, a:b].copy()) for a, b in pairwise(bounds.tolist())],
+    }
+
+
+def _open(packets: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The byte planes of each packet."""
+    decompressor = zstandard.ZstdDecompressor()
+    return [
+        np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(-1, entries)
+        for packet, entries in zip(packets["packet"].to_pylist(), packets["entries"].to_pylist())
+    ]

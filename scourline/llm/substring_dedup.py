@@ -97,10 +97,10 @@ class _Search:
 
             rows = np.concatenate([np.arange(len(starts)), stand_ins])
             hashes, positions, doc_ids = hashes[rows], positions[rows], doc_ids[rows]
-            roles, buckets = np.where(positions % self.block, _PROBE, _ANCHOR), (hashes >> 32) % self.buckets
+            roles, targets = np.where(positions % self.block, _PROBE, _ANCHOR), (hashes >> 32) % self.buckets
             roles[len(starts) :] = _ANCHOR
-            roles[hits], hashes[hits], buckets[hits] = _HIT, 0, document_buckets(doc_ids[hits], self.buckets)
-            yield _RUNS.pack(buckets, fingerprint=hashes, doc_id=doc_ids, position=positions, role=roles)
+            roles[hits], hashes[hits], targets[hits] = _HIT, 0, document_buckets(doc_ids[hits], self.buckets)
+            yield _RUNS.pack(targets, self.buckets, fingerprint=hashes, doc_id=doc_ids, position=positions, role=roles)
 
     def probe(self, bucket: pa.Table) -> Iterator[Columns]:
         """Index a bucket's anchors, and report every run that shares its words with an anchor elsewhere."""
@@ -122,9 +122,9 @@ class _Search:
 
             is_repeat = _seen_before(*np.hstack([frequent, digests]))[frequent.shape[1] :]
             frequent, (high, low) = digests[:, is_repeat], np.where(is_repeat, 0, digests)
-            buckets = np.where(is_repeat, document_buckets(doc_ids, self.buckets), high % self.buckets)
-            positions = words.positions()[starts]
-            yield _WINDOWS.pack(buckets, high=high, low=low, doc_id=doc_ids, position=positions, is_repeat=is_repeat)
+            targets = np.where(is_repeat, document_buckets(doc_ids, self.buckets), high % self.buckets)
+            places = {"doc_id": doc_ids, "position": words.positions()[starts]}
+            yield _WINDOWS.pack(targets, self.buckets, high=high, low=low, is_repeat=is_repeat, **places)
 
     def later_windows(self, bucket: pa.Table) -> Iterator[Columns]:
         """Report all but the earliest of each set of equal windows."""
@@ -171,8 +171,8 @@ class _Search:
         return map_buckets(reports, self.buckets, gather, "doc_id bigint, positions binary")
 
     def _report(self, entries: np.ndarray) -> Columns:
-        doc_ids = entries["doc_id"]
-        return _PLACES.pack(document_buckets(doc_ids, self.buckets), doc_id=doc_ids, position=entries["position"])
+        targets = document_buckets(entries["doc_id"], self.buckets)
+        return _PLACES.pack(targets, self.buckets, doc_id=entries["doc_id"], position=entries["position"])
 
 
 def _word_numbers(words: Words, positions: pa.Array) -> np.ndarray:

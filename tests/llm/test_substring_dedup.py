@@ -30,8 +30,10 @@ def test_the_sample_corpus_matches_brute_force(spark, corpus):
     assert_rows(queries.remove_repeated_passages(spark, corpus), expected)
 
 
-@pytest.mark.parametrize("window, rows_per_batch", [(20, 1), (20, 1000), (7, 3), (1, 5)])
-def test_repeats_of_every_length_and_alignment_match_brute_force(spark, window, rows_per_batch):
+@pytest.mark.parametrize(
+    "window, rows_per_batch, bucket_bytes", [(20, 1, 1000), (20, 1000, 1000), (7, 3, 1000), (1, 5, 1000), (20, 50, 1)]
+)
+def test_repeats_of_every_length_and_alignment_match_brute_force(spark, window, rows_per_batch, bucket_bytes):
     rng = random.Random(window)
     shared, texts = prose(rng, 60).split(), ["la " * 70, "la di " * 30]
     for shift in range(25):
@@ -43,7 +45,7 @@ def test_repeats_of_every_length_and_alignment_match_brute_force(spark, window,
     docs = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     rng.shuffle(docs)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
-        rows = records(substring_dedup.remove_repeats(frame(spark, TEXTS, docs), window, bucket_bytes=1000))
+        rows = records(substring_dedup.remove_repeats(frame(spark, TEXTS, docs), window, bucket_bytes=bucket_bytes))
     assert {row["doc_id"]: row["text"].encode().split() for row in rows} == kept_words(docs, window)
 
 
