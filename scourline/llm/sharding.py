@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scourline.llm.frames import unused_name
+from scourline.operators.skew import find_hot_keys
+from scourline.sources.scratch import freeze
 
 # The multiplier of the method's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
 _LOW_BITS = 2**32 - 1
 # A key jumps about ln(shards) times; more than this many has a chance below 1e-50 even for 2**31 shards.
 _MOST_JUMPS = 128
-# Shards are numbered in about this many cells in all, which bounds the table of cell offsets.
+# Shards are numbered in about this many cells, and hot keys in as many again, which bounds the table of offsets.
 _CELLS = 2**15
 MAX_SHARDS = 2**20
 
@@ -49,15 +53,16 @@ def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     A shard is not numbered by one task. Its keys are hashed into cells, each cell is numbered in key order,
-    and counts on from the cells before it, so slots are a repeatable shuffle of the shard.
+    and counts on from the cells before it, so the slots of distinct keys are a repeatable shuffle of the shard.
 
-    Every row is kept. Rows with equal or null keys share a shard and take its next slots in any order. An empty
-    table gives an empty one. Columns named ``shard`` or ``slot`` are replaced; all others pass through.
+    Every row is kept. Rows with equal or null keys share a shard and take its slots in any order; a key with too
+    many rows for one task is numbered by several, at the shard's end. An empty table gives an empty one. Columns
+    named ``shard`` or ``slot`` are replaced; all others pass through.
     """
     if shards > MAX_SHARDS:
         raise ValueError(f"At most {MAX_SHARDS} shards can be numbered")
     shard, cell, first = (unused_name(df, stem) for stem in ("_shard", "_cell", "_first"))
-    placed = df.withColumns({shard: shard_of(key, shards), cell: F.pmod(F.hash(key), F.lit(-(-_CELLS // shards)))})
+    placed = _with_cell(df, key, cell, math.ceil(_CELLS / shards)).withColumn(shard, shard_of(key, shards))
     earlier_cells = Window.partitionBy(shard).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
     cell_sizes = placed.groupBy(shard, cell).count()
     firsts = cell_sizes.select(shard, cell, F.coalesce(F.sum("count").over(earlier_cells), F.lit(0)).alias(first))
@@ -78,6 +83,17 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(folder)
 
 
+def _with_cell(df: DataFrame, key: str, name: str, cells: int) -> DataFrame:
+    """Hash each key into one of its shard's ``cells``, but deal the rows of hot keys to further ones."""
+    hashed = df.withColumn(name, F.pmod(F.hash(key), F.lit(cells)))
+    if not (hot := find_hot_keys(df, [key])):
+        return hashed
+    is_hot, further = hot.contain([key]), min(hot.tasks, math.ceil(_CELLS / len(hot.hashes)))
+    dealt = df.where(is_hot).withColumn(name, cells + F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(further)))
+    # Checkpointed, so that counting, numbering and any retry of either see the same deal.
+    return hashed.where(~is_hot).union(freeze(dealt))
+
+
 def _next_random(high: Column, low: Column) -> tuple[Column, Column]:
     """``value * _MULTIPLIER + 1`` modulo 2**64, on 32-bit halves, as Spark raises where a product overflows."""
     high_factor, low_factor = divmod(_MULTIPLIER + 2**31, 2**32)

@@ -1,12 +1,12 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from scourline.llm import queries, sharding
-from tests.support import frame, physical_plan, records, source_rows
+from tests.support import frame, physical_plan, records, settings, source_rows
 
 
 def published_jump_hash(key: int, shards: int) -> int:
@@ -51,3 +51,16 @@ def test_null_and_repeated_keys_and_clashing_columns_survive_a_round_trip(spark,
     stored = records(spark.read.parquet(destination))
     assert sorted(row["slot"] for row in stored) == [0, 1, 2, 3, 4]
     assert {(row["shard"], row["_cell"], row["count"]) for row in stored} == {(0, "mine", 5)}
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_several_tasks(spark, as_if_large, hot_key):
+    rows = [(n, n if n % 3 else hot_key) for n in range(100, 3100)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        sharded = sharding.assign_shards(frame(spark, "id bigint, key bigint", rows), "key", 4)
+        found = records(sharded.withColumns({"task": F.spark_partition_id(), "home": sharding.shard_of("key", 4)}))
+    assert sorted((row["id"], row["key"]) for row in found) == rows
+    assert all(row["shard"] == row["home"] for row in found)
+    sizes = Counter(row["shard"] for row in found)
+    assert {(row["shard"], row["slot"]) for row in found} == {(s, slot) for s in sizes for slot in range(sizes[s])}
+    assert max(Counter(row["task"] for row in found).values()) < 500
