@@ -78,7 +78,8 @@ def pack_pieces(
     Pieces need ``doc_id``, ``start`` and ``length``; other columns pass through, except those of the three new
     names. They are hashed into pools of at most about ``pool_sequences`` sequences. Each pool is a fair sample
     of the corpus, so balancing the cost within each balances it overall. Equal lengths are placed in the order
-    of ``doc_id``, nulls last, and ``start``. Repeated pieces are all placed; no pieces give no rows.
+    of ``doc_id``, nulls last, and ``start``. Repeated pieces are all placed, and spread over the pools if they
+    would overfill one. No pieces give no rows.
     """
     with Scratch(pieces.sparkSession) as scratch:
         pieces = scratch.keep(pieces.drop("sequence_id", "offset", "sequence_cost"))
@@ -100,10 +101,9 @@ def pack_pieces(
             "sequence_cost": np.bincount(sequence, cost.of(lengths))[sequence],
         }
 
-    # Pieces without an id are told apart by their place in the staged files.
-    spread = F.xxhash64(F.coalesce("doc_id", "_metadata.row_index"), "start", "length")
+    pooled = pieces.withColumn(pool, _pool_of(pieces, pools, pool_sequences * capacity))
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint, sequence_cost double"
-    return map_groups(pieces.withColumn(pool, F.pmod(spread, F.lit(pools))), [pool], pack_pool, schema)
+    return map_groups(pooled, [pool], pack_pool, schema)
 
 
 def balance(lengths: np.ndarray, capacity: int, cost: AttentionCost) -> tuple[np.ndarray, np.ndarray]:
@@ -146,3 +146,14 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("piece_lengths"),
     )
+
+
+def _pool_of(staged: DataFrame, pools: int, pool_tokens: int) -> Column:
+    """A piece's pool follows from the piece alone, unless copies would double a pool: then from its place as well."""
+    identity = ["doc_id", "start", "length"]
+    place = [F.substring_index("_metadata.file_name", "-", 2), "_metadata.row_index"]
+    by_identity = F.pmod(F.xxhash64(*identity), F.lit(pools))
+    tokens = staged.groupBy(by_identity).agg(F.sum("length").alias("tokens"))
+    if tokens.where(F.col("tokens") > 2 * pool_tokens).isEmpty():
+        return by_identity
+    return F.pmod(F.xxhash64(*identity, *place), F.lit(pools))
