@@ -70,10 +70,8 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence | Mapping]) -> None:
 
 def run_sql(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(table_path(source, table))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
