@@ -4,10 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from scourline.llm import jaccard_join, metric_join, queries
+from scourline.llm import jaccard_join, metric_join, queries, sql
 from scourline.sources.scratch import Scratch
 from tests.llm.corpora import TEXTS, lowest_reachable, mutated, prose
-from tests.support import assert_rows, frame, source_rows
+from tests.support import assert_matches_sql, assert_rows, frame, source_rows
 
 
 def components(sets: dict[int, set], percent: int) -> dict[int, int]:
@@ -34,7 +34,9 @@ def joined_as_one_region(spark, sets: dict[int, set], task_weight: int) -> dict[
 
 def test_the_sample_corpus_matches_brute_force(spark, corpus):
     docs = [(row["doc_id"], row["text"]) for row in source_rows(corpus, "documents")]
-    assert_rows(queries.link_similar_documents(spark, corpus), brute_force(docs, 4, 85))
+    result = queries.link_similar_documents(spark, corpus)
+    assert_rows(result, brute_force(docs, 4, 85))
+    assert_matches_sql(result, corpus, sql.NEAR_DUPLICATE_CLASSES)
 
 
 @pytest.mark.parametrize("task_shingles", [2**20, 60_000])

@@ -3,9 +3,9 @@ import random
 
 import pytest
 
-from scourline.llm import queries, substring_dedup
+from scourline.llm import queries, sql, substring_dedup
 from tests.llm.corpora import TEXTS, mutated, prose
-from tests.support import assert_rows, frame, records, settings, source_rows
+from tests.support import assert_matches_sql, assert_rows, frame, records, settings, source_rows
 
 
 def kept_words(docs: list[tuple[int, str | None]], window: int) -> dict[int, list[bytes]]:
@@ -27,7 +27,9 @@ def test_the_sample_corpus_matches_brute_force(spark, corpus):
         (doc_id, sizes[doc_id], sizes[doc_id] - len(words), hashlib.sha256(b" ".join(words)).hexdigest())
         for doc_id, words in kept.items()
     ]
-    assert_rows(queries.remove_repeated_passages(spark, corpus), expected)
+    result = queries.remove_repeated_passages(spark, corpus)
+    assert_rows(result, expected)
+    assert_matches_sql(result, corpus, sql.DOCUMENTS_WITHOUT_REPEATS)
 
 
 @pytest.mark.parametrize(
