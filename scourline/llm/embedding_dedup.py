@@ -2,8 +2,9 @@
 
 Each vector joins several overlapping cluster shards. A graph is built on every shard, and each vector's adjacency
 lists from all its shards are united. Every vector is then searched for from the shards' medoids with an expanding
-range, and each find is verified in double precision. An audit against brute force measures the recall, and the
-search is repeated more widely if that falls short.
+range, and each find is verified in double precision. The finer the shards, the more of them a vector joins, so that
+close pairs keep meeting. An audit against brute force measures the recall, and the search is repeated more widely
+if that falls short; in the end, all pairs are compared.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scourline.llm import vector_graph
@@ -31,6 +32,8 @@ from scourline.sources.scratch import Scratch
 _log = logging.getLogger(__name__)
 _ATTEMPTS = 3
 _ROWS_AT_ONCE = 2048
+_PROBES_AT_ONCE = 1024
+_LARGEST_DRAW = 16384
 # The graph is searched in single precision, this much beyond the threshold.
 _SEARCH_MARGIN = 1e-4
 
@@ -39,10 +42,14 @@ _SEARCH_MARGIN = 1e-4
 class GraphSettings:
     """The shape of the index.
 
-    A vector lies in ``overlap`` cells of about ``shard_size`` vectors; a cell of over twice that is built in
+    A vector lies in at least ``overlap`` cells of about ``shard_size`` vectors, and in as many more as it takes for
+    ``min_coverage`` of the pairs right at the threshold to share one. A cell of over twice that size is built in
     blocks. A vector keeps ``degree`` neighbours per shard after pruning with ``alpha``, and searches hold ``beam``
-    candidates. The cells are fitted on at most ``fit_sample`` vectors, and the audit compares at most
-    ``audit_sample`` with all others, expecting a recall of ``min_recall``.
+    candidates. The cells are fitted on at most ``fit_sample`` vectors.
+
+    The audit expects a recall of ``min_recall``. It compares about ``audit_sample`` vectors with all others, and
+    draws more until ``audit_linked`` of them have a true link. If ``audit_limit`` vectors are not enough for that,
+    the recall is unknown.
     """
 
     shard_size: int = 1024
@@ -53,6 +60,9 @@ class GraphSettings:
     fit_sample: int = 16384
     audit_sample: int = 1024
     min_recall: float = 0.95
+    min_coverage: float = 0.99
+    audit_linked: int = 256
+    audit_limit: int = 2**17
 
 
 def near_duplicate_vectors(
@@ -65,7 +75,8 @@ def near_duplicate_vectors(
     """Per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the ``audit_recall`` of the whole search.
 
     Two vectors link only if their cosine is ``threshold`` or more. ``n_links`` counts direct links, the component
-    is the lowest id that links reach, and that vector is kept. Equal vectors always link.
+    is the lowest id that links reach, and that vector is kept. Equal vectors always link. The recall is that of
+    the links that had to be searched for, and null if those are too rare for the audit to measure it.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing; nor do vectors
     of different lengths. A row without id links with nothing and is kept, with a null component. Rows that share
@@ -90,43 +101,70 @@ def near_duplicate_vectors(
             (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audit_recall"),
+            F.lit(recall).cast("double").alias("audit_recall"),
         )
         return scratch.keep(results)
 
 
 def _search_with_audit(
     points: DataFrame, threshold: float, settings: GraphSettings, scratch: Scratch
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return points.select("id", F.col("copies").alias("links"), F.array("id").alias("roots")), 1.0
     for _ in range(_ATTEMPTS):
-        search = _GraphSearch(threshold, settings, count, width)
-        linked = scratch.stage(search.links(points, scratch))
-        if (recall := search.audit(points, linked)) >= settings.min_recall:
-            break
-        _log.warning("The recall with %s is only %.3f", settings, recall)
-        settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    return linked, recall
+        search, cells = _GraphSearch(threshold, settings, count, width).fit(points)
+        placed = scratch.stage(search.place(points, cells))
+        linked = scratch.stage(search.links(placed, scratch))
+        recall = search.audit(placed, linked)
+        if recall is None:
+            _log.warning("The recall is unknown, as too few of the audited vectors have a link")
+        if recall is None or recall >= settings.min_recall:
+            return linked, recall
+        _log.warning("The recall with %s is only %.3f", search.settings, recall)
+        scratch.release(placed, linked)
+        settings = replace(settings, overlap=2 * search.settings.overlap, beam=2 * settings.beam)
+    _log.warning("Comparing all pairs of %d vectors", count)
+    search, cells = _GraphSearch(threshold, settings, count, width, exhaustive=True).fit(points)
+    return scratch.stage(search.links(scratch.stage(search.place(points, cells)), scratch)), 1.0
 
 
 @dataclass(frozen=True)
 class _GraphSearch:
+    """A search among ``count`` points. An ``exhaustive`` one has a single cell and no graph, and misses nothing."""
+
     threshold: float
     settings: GraphSettings
     count: int
     width: int
+    exhaustive: bool = False
 
-    def links(self, points: DataFrame, scratch: Scratch) -> DataFrame:
+    def fit(self, points: DataFrame) -> tuple[_GraphSearch, Cells]:
+        """This search with enough overlap for close pairs to meet, and its cells."""
+        settings, overlap = self.settings, self.settings.overlap
+        sample, _ = self._read(self._sample(points, settings.fit_sample, "fit").toArrow())
+        trial, _ = self._read(self._sample(points, settings.fit_sample, "trial").toArrow())
+        while True:
+            wanted = math.ceil(self.count * overlap / settings.shard_size)
+            wanted = wanted if wanted > overlap and not self.exhaustive else 1
+            cells = Cells.fit(sample, wanted, self.threshold, crowd_share=settings.shard_size / 2 / self.count)
+            # Once a point's cells hold as many points as the table, more overlap costs more than comparing all pairs.
+            widest = self.exhaustive or overlap * settings.shard_size >= self.count
+            if widest or cells.coverage(trial, overlap, self.threshold) >= settings.min_coverage:
+                return replace(self, settings=replace(settings, overlap=overlap)), cells
+            overlap += math.ceil(overlap / 3)
+
+    def links(self, placed: DataFrame, scratch: Scratch) -> DataFrame:
         """Per linked point ``id``: how many vectors it ``links`` to, and ``roots`` that it is connected with."""
-        placed = scratch.stage(self._place(points))
         members = scratch.stage(self._deal(placed, scratch))
         # A shard is small but costly, so the tasks are not left to be merged by size.
-        tasks, shard, tile = shuffle_partitions(points.sparkSession), ["cell", "block"], ["cell", *TILE]
-        graphs = map_groups(members.repartition(tasks, *shard), shard, self._build, "id bigint, edges array<bigint>")
-        united = graphs.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-        tiles = pair_blocks(members.join(united.withColumn("edges", F.sort_array("edges")), "id"))
+        tasks, shard, tile = shuffle_partitions(placed.sparkSession), ["cell", "block"], ["cell", *TILE]
+        if not self.exhaustive:
+            shards = members.repartition(tasks, *shard)
+            graphs = map_groups(shards, shard, self._build, "id bigint, edges array<bigint>")
+            united = graphs.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
+            members = members.join(united.withColumn("edges", F.sort_array("edges")), "id")
+        tiles = pair_blocks(members)
         found = map_groups(tiles.repartition(tasks, *tile), tile, self._search, "id bigint, links bigint, root bigint")
 
         crowded = placed.where(F.col("ball") != NO_BALL).select("id", "copies", "ball")
@@ -136,32 +174,20 @@ class _GraphSearch:
         per_point = found.union(in_balls).groupBy("id")
         return per_point.agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
 
-    def audit(self, points: DataFrame, linked: DataFrame) -> float:
-        """The share of their true links that sampled vectors got: overall or on average, whichever is lower."""
-        probes = self._sample(points, self.settings.audit_sample, "audit").join(linked, "id", "left").toArrow()
-        shared = points.sparkSession.sparkContext.broadcast((probes["id"].to_numpy(), *self._read(probes)))
-
-        def count_links(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            probe_ids, probe_vectors, probe_lengths = shared.value
-            links = np.zeros(len(probe_ids))
-            for part in _parts(batches):
-                vectors, lengths = self._read(part)
-                rows, probed = np.nonzero(vectors @ probe_vectors.T >= self.threshold)
-                counted = (lengths[rows] == probe_lengths[probed]) & (part["id"].to_numpy()[rows] != probe_ids[probed])
-                links += np.bincount(probed, part["copies"].to_numpy()[rows] * counted, len(links))
-            return links
+    def audit(self, placed: DataFrame, linked: DataFrame) -> float | None:
+        """The recall of the points outside balls or of those inside, whichever is lower; ``None`` if unknown.
 
-        true = sum_over_tasks(points, count_links, (len(probes),))
-        found, true = probes["links"].fill_null(0).to_numpy()[true > 0], true[true > 0]
-        return float(min(found.sum() / true.sum(), (found / true).mean())) if len(true) else 1.0
+        Links within a ball are never missed, so they say nothing about the search and are left out.
+        """
+        settings, in_ball = self.settings, F.col("ball") != NO_BALL
+        crowded = placed.where(in_ball).count()
+        recall, sure = self._audit_among(~in_ball, self.count - crowded, settings.audit_limit, placed, linked)
+        recall = min(recall, self._audit_among(in_ball, crowded, settings.audit_sample, placed, linked)[0])
+        return recall if sure or recall < settings.min_recall else None
 
-    def _place(self, points: DataFrame) -> DataFrame:
+    def place(self, points: DataFrame, fitted: Cells) -> DataFrame:
         """Add each point's ``cells`` and its ``ball``."""
         settings = self.settings
-        sample, _ = self._read(self._sample(points, settings.fit_sample, "fit").toArrow())
-        wanted = math.ceil(self.count * settings.overlap / settings.shard_size)
-        wanted = wanted if wanted > settings.overlap else 1
-        fitted = Cells.fit(sample, wanted, self.threshold, crowd_share=settings.shard_size / 2 / self.count)
         model = points.sparkSession.sparkContext.broadcast(fitted)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -176,6 +202,49 @@ class _GraphSearch:
 
         return map_batches(points, place, f"{points.schema.toDDL()}, cells array<bigint>, ball bigint")
 
+    def _audit_among(
+        self, among: Column, count: int, limit: int, placed: DataFrame, linked: DataFrame
+    ) -> tuple[float, bool]:
+        """The share of their true links that probes got, overall or on average, whichever is lower.
+
+        Also tells whether that holds for all ``count`` points: enough probes had a link, or every point was one.
+        """
+        draw = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(count))
+        tallies, drawn, size = np.empty((2, 0)), 0, max(self.settings.audit_sample, 1)
+        while drawn < min(count, limit) and tallies.shape[1] < self.settings.audit_linked:
+            first, drawn = drawn, min(drawn + size, limit)
+            probes = placed.where(among & draw.between(first, drawn - 1)).join(linked.drop("roots"), "id", "left")
+            tallies, size = np.hstack([tallies, self._tally(probes.toArrow(), placed)]), min(4 * size, _LARGEST_DRAW)
+        found, true = tallies
+        missed = max(1 - found.sum() / true.sum(), 1 - (found / true).mean()) if len(true) else 0
+        return float(1 - missed), drawn >= count or len(true) >= self.settings.audit_linked
+
+    def _tally(self, probes: pa.Table, placed: DataFrame) -> np.ndarray:
+        """The found and the true number of links beyond its own ball, for each probe that truly has one."""
+        if not len(probes):
+            return np.empty((2, 0))
+        labels = (probes[name].to_numpy() for name in ("id", "ball"))
+        shared = placed.sparkSession.sparkContext.broadcast((*labels, *self._read(probes)))
+
+        def count_links(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            probe_ids, probe_balls, probe_vectors, probe_lengths = shared.value
+            links = np.zeros((2, len(probe_ids)))
+            for part in _parts(batches):
+                vectors, lengths = self._read(part)
+                ids, balls, copies = (part[name].to_numpy() for name in ("id", "ball", "copies"))
+                for start in range(0, len(probe_ids), _PROBES_AT_ONCE):
+                    close = vectors @ probe_vectors[start : start + _PROBES_AT_ONCE].T >= self.threshold
+                    rows, probed = np.divmod(np.flatnonzero(close), close.shape[1])
+                    probed += start
+                    counted = copies[rows] * (lengths[rows] == probe_lengths[probed]) * (ids[rows] != probe_ids[probed])
+                    same_ball = (balls[rows] == probe_balls[probed]) & (balls[rows] != NO_BALL)
+                    links += [np.bincount(probed, counted * kind, len(probe_ids)) for kind in (same_ball, ~same_ball)]
+            return links
+
+        within, beyond = sum_over_tasks(placed.drop("cells"), count_links, (2, len(probes)))
+        shared.unpersist()
+        return np.array([probes["links"].fill_null(0).to_numpy() - within, beyond])[:, beyond > 0]
+
     def _deal(self, placed: DataFrame, scratch: Scratch) -> DataFrame:
         """One row per point and ``cell``, with its ``block``. The largest ball in a cell is the cell's core."""
         members, block_size = placed.withColumn("cell", F.explode("cells")), 2 * self.settings.shard_size
@@ -200,16 +269,18 @@ class _GraphSearch:
         tile = tile.sort_by("id")
         ids, blocks, copies = (tile[name].to_numpy() for name in ("id", "block", "copies"))
         vectors, lengths = self._read(tile)
-        rough, graph = vectors.astype(np.float32), _local_graph(ids, tile["edges"])
+        rough, reach = vectors.astype(np.float32), self.threshold - _SEARCH_MARGIN
+        graph = None if self.exhaustive else _local_graph(ids, tile["edges"])
         low, high = (tile[name][0].as_py() for name in TILE)
 
         found = np.zeros((len(ids), len(ids)), bool)
         for asking, searched in {(low, high), (high, low)}:
             queries, targets = np.flatnonzero(blocks == asking), np.flatnonzero(blocks == searched)
-            if len(queries) and len(targets):
+            if self.exhaustive:
+                found[np.ix_(queries, targets)] = rough[queries] @ rough[targets].T >= reach
+            elif len(queries) and len(targets):
                 medoid = np.full(len(queries), targets[vector_graph.medoid(rough[targets])])
                 entries = np.column_stack([medoid, queries] if low == high else [medoid])
-                reach = self.threshold - _SEARCH_MARGIN
                 in_range = vector_graph.range_search(rough, graph, queries, entries, self.settings.beam, reach)
                 found[queries] = in_range & (blocks == searched)
 

@@ -17,6 +17,8 @@ _LLOYD_STEPS = 8
 _BALL_SAMPLE = 2048
 _FEWEST_IN_SAMPLED_BALL = 3
 _ROUNDING = 1e-9
+_TRIAL_PAIRS = 8192
+_RESIDUALS_AT_ONCE = 8192
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -57,6 +59,8 @@ class Cells:
 
     def nearest(self, points: np.ndarray, overlap: int) -> np.ndarray:
         """For each point the numbers of its ``overlap`` nearest cells, by a beam search through the codebooks."""
+        if len(points) > (step := max(_RESIDUALS_AT_ONCE // overlap, 1)):
+            return np.vstack([self.nearest(points[at : at + step], overlap) for at in range(0, len(points), step)])
         cells, residuals = np.zeros((len(points), 1), np.int64), points[:, None, :]
         rows = np.arange(len(points))[:, None]
         for codebook in self.codebooks:
@@ -65,6 +69,20 @@ class Cells:
             cells, residuals = cells[rows, parents] * len(codebook) + codes, residuals[rows, parents] - codebook[codes]
         return cells
 
+    def coverage(self, sample: np.ndarray, overlap: int, cosine: float) -> float:
+        """The share of pairs at this cosine that have a cell in common. A crowd counts once.
+
+        Each pair is a sampled point and that point turned in a direction in which the sample varies.
+        """
+        rng, crowded = np.random.default_rng(0), (sample @ self.ball_centres.T >= self.ball_cosine).any(axis=1)
+        points, a, b = rng.choice(np.vstack([sample[~crowded], self.ball_centres]), (3, _TRIAL_PAIRS))
+        aside = a - b + _ROUNDING * rng.standard_normal(points.shape)
+        aside -= (aside * points).sum(axis=1, keepdims=True) * points
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+        turned = cosine * points + math.sqrt(1 - cosine**2) * aside
+        cells = np.sort(np.hstack([self.nearest(points, overlap), self.nearest(turned, overlap)]), axis=1)
+        return float((cells[:, 1:] == cells[:, :-1]).any(axis=1).mean())
+
     def balls(self, points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The ball of each point, or ``NO_BALL``."""
         inside = np.column_stack([points @ self.ball_centres.T >= self.ball_cosine, np.zeros(len(points), bool)])

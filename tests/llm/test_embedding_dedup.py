@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from scourline.llm import embedding_dedup, queries, vector_graph
 from scourline.llm.embedding_dedup import GraphSettings
@@ -55,6 +56,56 @@ def test_a_failed_audit_widens_the_search(spark):
     assert sum(row["n_links"] for row in rows) >= 0.95 * links.sum()
 
 
+def test_a_crowd_does_not_hide_lost_pairs(spark):
+    rng = np.random.default_rng(4)
+    points = unit(rng.standard_normal((301, 32)))
+    crowd = near(rng, points[[300] * 3000], 0.05)
+    points = np.vstack([points[:300], near(rng, points[:100], 0.3), crowd])
+    rows, links = search(spark, points, GraphSettings(shard_size=100, overlap=1))
+    recall = sum(row["n_links"] for row in rows[:400]) / links[:400].sum()
+    assert recall >= 0.95 and rows[0]["audit_recall"] == pytest.approx(recall), (recall, rows[0]["audit_recall"])
+
+
+def test_rare_pairs_are_found_and_audited_though_the_first_probes_have_no_link(spark):
+    rng = np.random.default_rng(5)
+    points = unit(rng.standard_normal((1500, 32)))
+    settings = GraphSettings(shard_size=100, overlap=1, audit_sample=8)
+    rows, links = search(spark, np.vstack([points, near(rng, points[:20], 0.3)]), settings)
+    recall = sum(row["n_links"] for row in rows) / links.sum()
+    assert recall >= 0.95 and rows[0]["audit_recall"] == pytest.approx(recall), (recall, rows[0]["audit_recall"])
+
+
+def test_an_audit_without_evidence_reports_no_recall(spark):
+    points = unit(np.random.default_rng(6).standard_normal((300, 32)))
+    rows, _ = search(spark, points, GraphSettings(audit_limit=50))
+    assert {row["audit_recall"] for row in rows} == {None}
+
+
+def test_all_pairs_are_compared_when_widening_does_not_help(spark, caplog):
+    rng = np.random.default_rng(7)
+    points = unit(rng.standard_normal((301, 32)))
+    points = np.vstack([points, near(rng, points[:100], 0.3), near(rng, points[[300] * 600], 0.05)])
+    rows, links = search(spark, points, GraphSettings(shard_size=150, overlap=1, degree=1, beam=1, min_coverage=0))
+    assert caplog.text.count("is only") == 3
+    assert [row["n_links"] for row in rows] == links.sum(axis=1).tolist()
+
+
+def test_the_overlap_grows_with_the_number_of_cells(spark):
+    rng = np.random.default_rng(8)
+    points = unit(rng.standard_normal((4000, 64)))
+    vectors = frame(spark, "id bigint, vector array<double>", enumerate(points.tolist()))
+    # As on a large table, the cells are many and most vectors have no part in fitting them.
+    settings = GraphSettings(shard_size=2, fit_sample=1000)
+    fitted, cells = embedding_dedup._GraphSearch(0.95, settings, *points.shape).fit(vectors)
+    partners = near(rng, points, 0.31)
+
+    def share_that_meets(overlap: int) -> float:
+        own, moved = cells.nearest(points, overlap), cells.nearest(partners, overlap)
+        return (own[:, :, None] == moved[:, None, :]).any(axis=(1, 2)).mean()
+
+    assert share_that_meets(3) < 0.95 and share_that_meets(fitted.settings.overlap) > 0.985
+
+
 def test_unusable_vectors_link_with_nothing(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     usable = [[1.0, 0.0], [3e38, 3e37], [1e-40, 0.0], [1.0, 0.0], [1.0, 0.4], [1.0, 0.0, 0.0], [-1.0, 0.0]]
