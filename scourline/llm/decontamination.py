@@ -2,6 +2,7 @@
 
 Every passage of the corpus is compared with the benchmark's passages by cosine in a latent space. A close pair is
 only a candidate: it is confirmed by the longest common subsequence of the words, and by looking for the answer.
+Runs of an item's words are also looked up by hash, so that no verbatim copy depends on its cosine.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,17 @@ from scourline.llm.latent import (
     Passages,
     fit_latent_space,
 )
-from scourline.llm.words import NON_ALPHANUMERIC, HashIndex, Words, ranges, split_words
+from scourline.llm.words import (
+    NON_ALPHANUMERIC,
+    HashIndex,
+    Words,
+    mix,
+    offsets,
+    ranges,
+    run_bounds,
+    run_hashes,
+    split_words,
+)
 from scourline.sources.scratch import Scratch
 
 _LEAKS = """
@@ -48,7 +60,7 @@ class LeakRules:
     the item's words that the document has in the same order nearby; of a long item, three passages around the
     match count. It is a leak with ``min_words`` such words and an overlap of ``min_overlap``, or only
     ``min_overlap_with_answer`` if the answer stands there word for word. Shorter items are no evidence. A
-    fragment is a leak too if it has ``min_run`` consecutive words of the item.
+    fragment is a leak too if it has ``min_run`` consecutive words of the item, whatever its cosine.
     """
 
     min_cosine: float = 0.25
@@ -150,7 +162,7 @@ def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
         # Scaled by what the space keeps of each, so that a passage equal to a query scores 1.
         latent = space.embed(queries)
         latent /= np.maximum((latent**2).sum(axis=1, keepdims=True), np.finfo(np.float32).eps)
-        retriever = context.broadcast(_Retriever(benchmark, space, latent, rules))
+        retriever = context.broadcast(_Retriever(benchmark, _Runs.of(benchmark, rules.min_run), space, latent, rules))
 
         found = map_batches(corpus, lambda batches: retriever.value.leaks(batches), _LEAKS)
         best = F.max(F.struct("overlap", "answer_found", "cosine", "near_word")).alias("best")
@@ -182,9 +194,38 @@ class _Benchmark:
         return cls(items["item_id"].to_pylist(), bounds, terms, answers, np.append(starts, len(terms)), owners)
 
 
+@dataclass(frozen=True)
+class _Runs:
+    """The items' runs of ``width`` words. Run ``i`` of the index starts in ``parts[bounds[i]:bounds[i + 1]]``."""
+
+    width: int
+    index: HashIndex
+    bounds: np.ndarray
+    parts: np.ndarray
+
+    @classmethod
+    def of(cls, benchmark: _Benchmark, width: int) -> _Runs:
+        starts = ranges(benchmark.bounds[:-1], np.maximum(np.diff(benchmark.bounds) - max(width - 1, 0), 0))
+        hashes = run_hashes(mix(benchmark.terms.astype(np.uint64)), width)[starts]
+        keys, counts = np.unique(hashes, return_counts=True)
+        parts = np.searchsorted(benchmark.part_bounds, starts[np.argsort(hashes)], side="right") - 1
+        return cls(width, HashIndex(keys), offsets(counts), parts)
+
+    def find(self, bounds: np.ndarray, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every place in the texts at which a run starts, with each part that has it, a bounded number at a time."""
+        runs = self.index.find(run_hashes(mix(terms.astype(np.uint64)), self.width))
+        places = np.flatnonzero(runs >= 0)
+        places = places[places + self.width <= bounds[np.searchsorted(bounds, places, side="right")]]
+        firsts = self.bounds[runs[places]]
+        counts = self.bounds[runs[places] + 1] - firsts
+        for a, b in pairwise(run_bounds(offsets(counts)[:-1] // _SCORES_AT_ONCE).tolist()):
+            yield np.repeat(places[a:b], counts[a:b]), self.parts[ranges(firsts[a:b], counts[a:b])]
+
+
 @dataclass(frozen=True)
 class _Retriever:
     benchmark: _Benchmark
+    runs: _Runs
     space: LatentSpace
     queries: np.ndarray
     rules: LeakRules
@@ -193,10 +234,14 @@ class _Retriever:
         for batch in sliced(batches, "terms"):
             bounds, terms = open_blobs(batch["terms"], TERM)
             passages = Passages.of(bounds, terms)
-            for rows, parts, cosines in self._candidates(self.space.embed(passages)):
+            latent = self.space.embed(passages)
+            close = ((*found, False) for found in self._candidates(latent))
+            copied = ((*found, True) for found in self._copies(bounds, terms, passages, latent))
+            for rows, parts, cosines, verbatim in chain(close, copied):
                 owners, starts = passages.owners[rows], passages.starts[rows]
                 text_starts, text_stops = bounds[owners], bounds[owners + 1]
                 leaked, overlap, answered = self._check(parts, terms, text_starts + starts, text_starts, text_stops)
+                leaked |= verbatim
                 yield {
                     "doc_id": batch["doc_id"].take(owners[leaked]),
                     "text_hash": batch["text_hash"].take(owners[leaked]),
@@ -219,6 +264,17 @@ class _Retriever:
                 for first in range(0, len(columns[0]), _CANDIDATES_AT_ONCE):
                     yield tuple(column[first : first + _CANDIDATES_AT_ONCE] for column in columns)
 
+    def _copies(
+        self, bounds: np.ndarray, terms: np.ndarray, passages: Passages, latent: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every passage and benchmark part in which the same run starts, with their cosine, a handful at a time."""
+        passage_starts = bounds[passages.owners] + passages.starts
+        for places, holders in self.runs.find(bounds, terms):
+            pairs = np.unique((np.searchsorted(passage_starts, places, side="right") - 1) * len(self.queries) + holders)
+            for first in range(0, len(pairs), _CANDIDATES_AT_ONCE):
+                rows, parts = np.divmod(pairs[first : first + _CANDIDATES_AT_ONCE], len(self.queries))
+                yield rows, parts, (latent[rows] * self.queries[parts]).sum(axis=1)
+
     def _check(
         self, parts: np.ndarray, terms: np.ndarray, places: np.ndarray, text_starts: np.ndarray, text_stops: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

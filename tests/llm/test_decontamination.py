@@ -42,6 +42,18 @@ def test_a_fragment_counts_from_thirteen_consecutive_words(spark):
     assert_rows(leaks.select("doc_id"), [(13,)])
 
 
+def test_a_fragment_of_common_words_is_found_whatever_its_cosine(spark):
+    rng, common = random.Random(6), [f"c{n}" for n in range(13)]
+    items = [(n, " ".join([*(f"i{n}w{k}" for k in range(19 + 3 * n)), *common])) for n in range(4)]
+    docs = [(n, f"{prose(rng, 20 + n, 'bb')} {' '.join(common)} {prose(rng, n % 2 * 40, 'bb')}") for n in range(16)]
+    docs += [(100 + n, " ".join(reversed(common))) for n in range(2000)]
+    # A run that only two neighbouring texts complete is no leak.
+    docs += [(50, " ".join(common[:7])), (51, " ".join(common[7:]))]
+    leaks = decontamination.find_leaks(frame(spark, TEXTS, docs), frame(spark, SCHEMAS["benchmark"], items))
+    assert leaks.count() == 64
+    assert_rows(leaks.select("doc_id", "item_id"), [(doc, item) for doc in range(16) for item in range(4)])
+
+
 def test_the_answer_decides_a_loose_match_among_odd_rows_and_clashing_columns(spark):
     words = [f"w{n}" for n in range(20)]
     question, half = " ".join(words), " other ".join(words[::2])
