@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from scourline.llm.latent import (
     Passages,
     fit_latent_space,
 )
+from scourline.llm.phrases import Phrases, has_unspaced_script
 from scourline.llm.words import (
     NON_ALPHANUMERIC,
     HashIndex,
@@ -59,8 +60,11 @@ class LeakRules:
     A passage with a latent cosine of ``min_cosine`` is a candidate. Its ``overlap`` is the share, by IDF weight, of
     the item's words that the document has in the same order nearby; of a long item, three passages around the
     match count. It is a leak with ``min_words`` such words and an overlap of ``min_overlap``, or only
-    ``min_overlap_with_answer`` if the answer stands there word for word. Shorter items are no evidence. A
-    fragment is a leak too if it has ``min_run`` consecutive words of the item, whatever its cosine.
+    ``min_overlap_with_answer`` if the answer stands there word for word. A fragment is a leak too if it has
+    ``min_run`` consecutive words of the item, whatever its cosine.
+
+    An item of fewer than ``min_words`` words, or in a script without spaces, is a leak wherever it stands as a whole
+    phrase; a lone word only if it is the whole document. Such a leak has an overlap and a cosine of 1.
     """
 
     min_cosine: float = 0.25
@@ -97,9 +101,14 @@ def find_leaks(
     leaks = spark.createDataFrame([], _LEAKS).limit(0)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
-        chosen = chosen.filter(_words(chosen["text"]).counts >= max(rules.min_words, 1))
-        if chosen:
-            leaks = leaks.union(_search(texts, chosen.sort_by([("text", "ascending")]), rules))
+        chosen = chosen.sort_by([("text", "ascending")])
+        long = _words(chosen["text"]).counts >= max(rules.min_words, 1)
+        found = [_search(texts, chosen.filter(long), rules)] if long.any() else []
+        literal = chosen.filter(~long | has_unspaced_script(chosen["text"]))
+        if phrases := Phrases(literal["text"], literal["answer"]):
+            found.append(_search_phrases(texts, literal, phrases))
+        if found:
+            leaks = leaks.union(_fullest(found[0].union(found[1])) if len(found) > 1 else found[0])
     return leaks
 
 
@@ -165,9 +174,36 @@ def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
         retriever = context.broadcast(_Retriever(benchmark, _Runs.of(benchmark, rules.min_run), space, latent, rules))
 
         found = map_batches(corpus, lambda batches: retriever.value.leaks(batches), _LEAKS)
-        best = F.max(F.struct("overlap", "answer_found", "cosine", "near_word")).alias("best")
-        keys = ["doc_id", "text_hash", "item_id"]
-        return scratch.keep(found.groupBy(keys).agg(best).select(*keys, "best.*"))
+        return scratch.keep(_fullest(found))
+
+
+def _search_phrases(texts: DataFrame, items: pa.Table, phrases: Phrases) -> DataFrame:
+    """The whole copies of some items. An answer is found if it follows within ``PASSAGE_WORDS`` words."""
+    shared = texts.sparkSession.sparkContext.broadcast((phrases, items["item_id"].to_pylist()))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        wanted, item_ids = shared.value
+        for batch in sliced(batches):
+            for copies in batched(wanted.find(batch["text"], PASSAGE_WORDS), _CANDIDATES_AT_ONCE):
+                owners, numbers, places, answered = map(list, zip(*copies))
+                yield {
+                    "doc_id": batch["doc_id"].take(owners),
+                    "text_hash": batch["text_hash"].take(owners),
+                    "item_id": [item_ids[number] for number in numbers],
+                    "overlap": np.ones(len(copies)),
+                    "answer_found": answered,
+                    "cosine": np.ones(len(copies)),
+                    "near_word": places,
+                }
+
+    with Scratch(texts.sparkSession) as scratch:
+        return scratch.keep(_fullest(map_batches(texts, find, _LEAKS)))
+
+
+def _fullest(leaks: DataFrame) -> DataFrame:
+    best = F.max(F.struct("overlap", "answer_found", "cosine", "near_word")).alias("best")
+    keys = ["doc_id", "text_hash", "item_id"]
+    return leaks.groupBy(keys).agg(best).select(*keys, "best.*")
 
 
 @dataclass(frozen=True)

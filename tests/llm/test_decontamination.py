@@ -54,6 +54,20 @@ def test_a_fragment_of_common_words_is_found_whatever_its_cosine(spark):
     assert_rows(leaks.select("doc_id", "item_id"), [(doc, item) for doc in range(16) for item in range(4)])
 
 
+def test_short_items_and_items_without_spaces_are_found_as_whole_phrases(spark):
+    # The questions and documents are made up for this test.
+    unspaced, clauses = "小明有三个苹果又买了五个现在一共有几个", "甲一,乙二,丙三,丁四,戊五,己六,庚七,辛八"
+    items = [(1, "Who wrote Blue Harbour?", "Ann Lee"), (2, unspaced, None), (3, "Harbour", None), (4, "?!", None)]
+    docs = [(1, "Quiz: “WHO wrote blue harbour”? It was Ann Lee."), (2, "who wrote blue harbour " * 2)]
+    docs += [(3, "who wrote blue harbours"), (4, "who wrote"), (5, "blue harbour"), (6, f"请回答{unspaced}谢谢")]
+    docs += [(7, unspaced[:-1]), (8, "harbour."), (9, f"先看{clauses}再说"), (10, clauses), (11, "?!"), (12, None)]
+    benchmark = frame(spark, "item_id bigint, text string, key string", [*items, (5, clauses, None)])
+    leaks = decontamination.find_leaks(frame(spark, TEXTS, docs).coalesce(1), benchmark, answer_col="key")
+    expected = [(1, 1, True), (2, 1, False), (6, 2, True), (8, 3, True), (9, 5, True), (10, 5, True)]
+    assert leaks.count() == len(expected)
+    assert_rows(leaks.select("doc_id", "item_id", "answer_found"), expected)
+
+
 def test_the_answer_decides_a_loose_match_among_odd_rows_and_clashing_columns(spark):
     words = [f"w{n}" for n in range(20)]
     question, half = " ".join(words), " other ".join(words[::2])
