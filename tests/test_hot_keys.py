@@ -12,6 +12,7 @@ from scourline.operators.dedupe import first_per_key
 from scourline.operators.expiry import OPERATIONS, apply_commands, spaced_apart
 from scourline.operators.graph import connected_components
 from scourline.operators.joins import join_parent
+from scourline.operators.nesting import group_record_pages, pack_list_pages
 from scourline.operators.ordering import carry_forward, number_within
 from scourline.operators.skew import SLICE, find_hot_keys, range_slices
 from scourline.operators.uniqueness import insert_in_order
@@ -134,3 +135,21 @@ def test_a_week_of_adds_on_one_key_takes_few_passes(spark, chance, as_if_large,
     expected = [(*row, *outcome) for row, outcome in zip(rows, cache_outcomes(commands, TTL))]
     assert_rows(apply_commands(df, "key", "time", "n", TTL), expected)
     assert sum("stored" in row for row in expected) > 1500 and len(stages) < 30
+
+
+def test_the_records_of_a_hot_key_come_in_pages_from_several_tasks(spark, as_if_large):
+    rows = spark.range(600, numPartitions=4).selectExpr("IF(id < 595, 0, NULL) AS key", "id")
+    pages = group_record_pages(rows, "key", ["id"], "lines", {"total": F.col("id")}, page_size=10)
+    expected = [(0, page, list(range(595)[10 * page : 10 * page + 10])) for page in range(60)]
+    expected.append((None, 0, list(range(595, 600))))
+    assert_rows(pages.withColumn("lines", F.col("lines.id")), [(*page, sum(page[2])) for page in expected])
+    assert largest_task_share(pages) < 0.5
+
+
+def test_the_list_of_a_hot_key_comes_in_pages_from_several_tasks(spark, as_if_large):
+    parents = frame(spark, "key int, name string", [(0, "hot"), (1, "childless"), (None, "keyless")])
+    children = spark.range(602, numPartitions=4).selectExpr("IF(id = 600, 7, 0) AS key", "nullif(id, 601) AS item")
+    pages = pack_list_pages(parents, children, "key", "item", "items", page_size=10)
+    expected = [(0, "hot", page, ",".join(map(str, range(10 * page, 10 * page + 10))), 10) for page in range(60)]
+    assert_rows(pages, [*expected, (1, "childless", 0, "", 0), (None, "keyless", 0, "", 0)])
+    assert largest_task_share(pages) < 0.5
