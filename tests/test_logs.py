@@ -15,7 +15,7 @@ from scourline.operators.extraction import extract_layout
 from scourline.operators.templates import mine_templates
 from scourline.plans.diagnostics.sql import USERNAMES
 from scourline.plans.logs import analysis, files, parsing, sql
-from scourline.sources.files import read_xml_blocks
+from scourline.sources.files import read_lines, read_xml_blocks
 from tests.brute_force import windows_event
 from tests.support import assert_rows, frame, records, run_sql, settings, source_rows, write_source
 
@@ -155,6 +155,24 @@ def test_xml_blocks_do_not_depend_on_where_a_file_is_split(spark, tmp_path, spli
         assert_rows(read_xml_blocks(spark, f"{tmp_path}/*.xml").select("raw_text"), zip(blocks))
 
 
+@pytest.mark.parametrize("archives", [1, 4])
+@pytest.mark.parametrize("read, separator", [(read_lines, "\n"), (read_xml_blocks, "\n\n\n")], ids=["lines", "blocks"])
+def test_compressed_files_are_shared_among_tasks_by_the_size_of_their_text(spark, tmp_path, read, separator, archives):
+    # The records are made up. Half of them are copies of one.
+    texts = [f"<E>{number % 2 * number:093}</E>" for number in range(8000)]
+    expected = [("<E/>", "plain.txt")]
+    (tmp_path / "plain.txt").write_text("<E/>")
+    for number in range(archives):
+        (tmp_path / f"{number}.txt.gz").write_bytes(gzip.compress(separator.join(texts[number::archives]).encode()))
+        expected += [(text, f"{number}.txt.gz") for text in texts[number::archives]]
+
+    with settings(spark, {"spark.scourline.taskTextBytes": 20_000}):
+        found = read(spark, str(tmp_path))
+    assert_rows(found.select("raw_text", F.substring_index("source_file", "/", -1)), expected)
+    shares = found.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("raw_text")).alias("size"))
+    assert max(share["size"] for share in records(shares)) <= 40_000
+
+
 def test_a_file_cut_at_any_point_gives_exactly_the_text_that_is_left(spark, tmp_path):
     whole = "<Event><a/></Event>\n\n\n" * 2
     parts = [part for cut in range(len(whole)) for part in (whole[:cut], whole[cut:])]
