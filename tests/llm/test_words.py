@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scourline.llm.frames import SLICE_BYTES, text_slices
-from scourline.llm.packets import Layout
+from scourline.llm.packets import Layout, _relay
 from scourline.llm.words import NON_ALPHANUMERIC, HashIndex, split_words
 
 BATCHES = st.lists(st.none() | st.text("aAb \t\n\v.é\0", max_size=200), max_size=5)
@@ -38,8 +38,10 @@ def test_the_index_finds_keys_that_share_their_low_bits():
 
 def test_packets_round_trip_in_order():
     layout, ids = Layout(doc_id=np.int64, flag=bool), np.array([-1, 2**62, 7, 7, 0])
-    packed = pa.table(layout.pack(np.array([70_000, 3, 70_000, 3, 3]), doc_id=ids, flag=ids > 0))
-    assert packed["bucket"].to_pylist() == [3, 70_000]
+    sent = pa.record_batch(layout.pack(np.array([70_000, 3, 70_000, 3, 3]), 70_001, doc_id=ids, flag=ids > 0))
+    # With so many buckets, packets get their full address from one relay.
+    (packed,) = map(pa.table, _relay([sent]))
+    assert packed["address"].to_pylist() == [3, 70_000]
     assert layout.unpack(packed).tolist() == [(2**62, True), (7, True), (0, False), (-1, False), (7, True)]
 
 
