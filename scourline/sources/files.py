ingest_log_files: read XML event files by block instead of by line

Symptom: Every line of every XML file was read as a row and sent through Python to be joined into blocks again.
Evidence: On 400,000 log records that stage read 1,012,514 rows for 57,837 blocks; the query read 3,741,989 rows.
Fix: The text reader cuts at the block separator. Only a split file whose byte count shows that two tasks may have taken the same block is read by line.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 641 -> 471 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.00 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1889 -> 1412 s, shuffle 0.96 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 22.99 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 582 -> 493 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.00 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -9,7 +9,7 @@ from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -91,9 +91,42 @@ def read_xml_blocks(spark: SparkSession, pattern: str) -> DataFrame:
 
     Blocks are told apart by the blank lines alone, so a broken one cannot swallow its neighbours.
     """
+    is_split = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
+    texts = spark.read.text(pattern, lineSep=_BLOCK_SEPARATOR).select(
+        F.btrim("value", F.lit("\n")).alias("raw_text"),
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.file_size").alias("file_size"),
+        (F.octet_length("value") + len(_BLOCK_SEPARATOR)).alias("bytes_read"),
+        (is_split & F.col("value").startswith("\n")).alias("is_at_risk"),
+    )
+    plain, compressed = _by_compression(texts)
+    staged = stage(plain.unionByName(compressed))
+    blocks = staged.where(F.col("raw_text") != "").select("raw_text", SOURCE_FILE)
+    doubtful = _files_with_overlaps(staged)
+    if not doubtful:
+        return _spread(blocks)
+    is_doubtful = F.col(SOURCE_FILE).isin(doubtful)
+    return _spread(blocks.where(~is_doubtful)).unionByName(_read_blocks_by_line(spark, pattern, is_doubtful))
+
+
+def _files_with_overlaps(texts: DataFrame) -> list[str]:
+    """The files in which two tasks may have read the same block.
+
+    A block of a split file is at risk if it follows spare line feeds: tasks that meet among those find the separator
+    at different offsets. If both take the block, the file yields more bytes than it has, by at least the block's size.
+    """
+    size = F.octet_length("raw_text")
+    files = texts.groupBy(SOURCE_FILE).agg(
+        (F.sum("bytes_read") - F.max("file_size")).alias("surplus"),
+        F.min(F.when(F.col("is_at_risk") & (size > 0), size)).alias("smallest_at_risk"),
+    )
+    return [file[SOURCE_FILE] for file in files.where("surplus >= smallest_at_risk").collect()]
+
 
-    # Files are read by line: a longer separator could be found at different offsets by the two tasks that meet in
-    # a run of line feeds. A task passes on the whole blocks of its split, and apart from them the two ragged ends.
+def _read_blocks_by_line(spark: SparkSession, pattern: str, is_wanted_file: Column) -> DataFrame:
+    """The blocks of some files, put together from their lines. That is slower, but exact wherever a file is split."""
+
+    # A task passes on the whole blocks of its split, and apart from them the two ragged ends.
     def separate_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def runs() -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -112,7 +145,7 @@ def read_xml_blocks(spark: SparkSession, pattern: str) -> DataFrame:
     place = dict(zip(_PLACE, (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))))
     lines = spark.read.text(pattern, lineSep="\n").withColumns(place).withColumn("split", F.xxhash64(*_PLACE))
     schema = f"{SOURCE_FILE} string, split_start bigint, raw_text string, is_whole boolean"
-    plain, compressed = _by_compression(lines)
+    plain, compressed = _by_compression(lines.where(is_wanted_file))
     texts = plain.unionByName(compressed).mapInArrow(separate_ends, schema)
     blocks = F.split(F.btrim("raw_text", F.lit("\n")), f"{_BLOCK_SEPARATOR}+")
     # Parquet is read thousands of rows at a time, so each block is staged as a row of its own.

@@ -1,3 +1,4 @@
+import bz2
 import gzip
 import random
 import re
@@ -17,7 +18,7 @@ from scourline.plans.diagnostics.sql import USERNAMES
 from scourline.plans.logs import analysis, files, parsing, sql
 from scourline.sources.files import read_lines, read_xml_blocks
 from tests.brute_force import windows_event
-from tests.support import assert_rows, frame, records, run_sql, settings, source_rows, write_source
+from tests.support import assert_rows, frame, records, rows_read, run_sql, settings, source_rows, write_source
 
 NOON = datetime(2025, 6, 28, 12)
 
@@ -155,6 +156,42 @@ def test_xml_blocks_do_not_depend_on_where_a_file_is_split(spark, tmp_path, spli
         assert_rows(read_xml_blocks(spark, f"{tmp_path}/*.xml").select("raw_text"), zip(blocks))
 
 
+def test_xml_files_are_read_by_block_and_only_doubtful_ones_by_line(spark, tmp_path):
+    # The events are made up.
+    event = "<E>\n" + "<a/>\n" * 50 + "</E>"
+    (tmp_path / "a.xml").write_text(f"{event}\n\n\n" * 50)
+    (tmp_path / "b.xml.gz").write_bytes(gzip.compress(f"{event}\n\n\n\n".encode() * 50))
+    # This file is split just after the first of four line feeds.
+    (tmp_path / "c d%.xml").write_text("x" * 999 + "\n\n\n\n<E/>\n\n\n<E/>")
+    expected = [event] * 100 + ["x" * 999, "<E/>", "<E/>"]
+
+    def read():
+        assert_rows(read_xml_blocks(spark, str(tmp_path)).select("raw_text"), zip(expected))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert len(expected) <= sum(rows_read(spark, read)) <= 5 * len(expected)
+
+
+@pytest.mark.parametrize("split_bytes", [5, 100_000])
+def test_odd_xml_files_keep_every_block_and_repeat(spark, tmp_path, split_bytes):
+    # The files are made up: tiny and repeated blocks, byte order marks, carriage returns, or nothing at all.
+    chance = random.Random(split_bytes)
+    parts = ["x", "é", "<E>", " ", "\r\n", "\n", "\n\n\n", "\n\n\n\n"]
+    texts = [chance.choice(["", "\ufeff"]) + "".join(chance.choices(parts, k=number % 15)) for number in range(60)]
+    texts.append("\ufeffx\n\n\n\nx\n\n\n")
+    formats = [("xml", bytes)] * 8 + [("xml.gz", gzip.compress), ("xml.bz2", bz2.compress)]
+    expected = []
+    for number, text in enumerate(texts):
+        suffix, pack = formats[number % len(formats)]
+        (tmp_path / f"{number}.{suffix}").write_bytes(pack(text.encode()))
+        blocks = (block.strip("\n") for block in text.removeprefix("\ufeff").split("\n\n\n"))
+        expected += [(block, f"{number}.{suffix}") for block in blocks if block]
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}):
+        found = read_xml_blocks(spark, str(tmp_path))
+    assert_rows(found.select("raw_text", F.substring_index("source_file", "/", -1)), expected)
+
+
 @pytest.mark.parametrize("archives", [1, 4])
 @pytest.mark.parametrize("read, separator", [(read_lines, "\n"), (read_xml_blocks, "\n\n\n")], ids=["lines", "blocks"])
 def test_compressed_files_are_shared_among_tasks_by_the_size_of_their_text(spark, tmp_path, read, separator, archives):
