ingest_log_files: parse each record once for both tables

Symptom: The two table writers started on an empty cache, and both parsed a partition whenever their tasks ran on different executors.
Evidence: On 40,000 log records the query read 314,074 rows, nearly a whole pass more than its plan needs. The excess varies from run to run.
Fix: The small quarantine table is written first and fills the cache; the clean table is then written from it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 641 -> 471 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.00 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1889 -> 1412 s, shuffle 0.96 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 22.99 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 582 -> 493 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.00 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -34,10 +34,11 @@ def ingest_log_files(
     events = events.withColumnRenamed("computer", "host").withColumn("dialect", F.lit("windows"))
     with computed_once(union_all([lines, events])) as records:
         well_formed = records.where("NOT is_malformed").drop("is_malformed").withColumn("day", F.to_date("ts"))
-        stored = Warehouse(spark, destination).store_all(
-            Table(CLEAN, "log_records", well_formed, partition_by=["dialect", "day"]),
-            Table(REJECTED, "log_records_malformed", records.where("is_malformed").select(SOURCE_FILE, "raw_text")),
-        )
+        malformed = records.where("is_malformed").select(SOURCE_FILE, "raw_text")
+        warehouse = Warehouse(spark, destination)
+        # The first write fills the cache. Two that start together may both parse a partition, on different executors.
+        stored = warehouse.store_all(Table(REJECTED, "log_records_malformed", malformed))
+        stored |= warehouse.store_all(Table(CLEAN, "log_records", well_formed, partition_by=["dialect", "day"]))
     return union_all(stored.values()).select("dialect", "ts", "host", "raw_text").fillna({"dialect": "malformed"})
 
 

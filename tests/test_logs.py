@@ -17,6 +17,7 @@ from scourline.operators.templates import mine_templates
 from scourline.plans.diagnostics.sql import USERNAMES
 from scourline.plans.logs import analysis, files, parsing, sql
 from scourline.sources.files import read_lines, read_xml_blocks
+from scourline.sources.warehouse import Warehouse
 from tests.brute_force import windows_event
 from tests.support import assert_rows, frame, records, rows_read, run_sql, settings, source_rows, write_source
 
@@ -147,6 +148,29 @@ def test_broken_records_leave_their_neighbours_alone(spark, tmp_path, destinatio
     assert Path(destination, "clean/log_records/dialect=windows/day=2025-06-28").is_dir()
 
 
+def test_only_one_writer_parses_the_log_files(spark, tmp_path, destination, monkeypatch):
+    # The records are made up, and one is cut on purpose.
+    (tmp_path / "a.log").write_text("<3>cut\n\n<3>cut")
+    (tmp_path / "empty.log").touch()
+    (tmp_path / "a.xml").write_text("<Event/>\n\n\n<Event/>")
+    store, caches_found = Warehouse.store, []
+
+    def filled_caches():
+        cached = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in cached if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    def watched_store(warehouse, table):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        caches_found.append(filled_caches())
+        return store(warehouse, table)
+
+    monkeypatch.setattr(Warehouse, "store", watched_store)
+    loaded = files.ingest_log_files(spark, f"{tmp_path}/*.log", f"{tmp_path}/*.xml", destination)
+    assert_rows(loaded, [("malformed", None, None, "<3>cut"), ("windows", None, None, "<Event/>")] * 2)
+    by_first_writer, by_second_writer = caches_found
+    assert len(by_second_writer - by_first_writer) == 1
+
+
 @pytest.mark.parametrize("split_bytes", [7, 11, 64, 100_000])
 def test_xml_blocks_do_not_depend_on_where_a_file_is_split(spark, tmp_path, split_bytes):
     chance = random.Random(split_bytes)
