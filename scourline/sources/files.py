ingest_log_files: share out large text without a sampling pass

Symptom: Above spark.scourline.taskTextBytes, compressed lines and staged XML blocks were read three times: to measure, to sample range bounds and to shuffle.
Evidence: repartitionByRange runs its input once more for the bounds, although the measuring pass has already seen every row.
Fix: The measuring pass also counts each partition's rows, which gives every row its share directly. Shares stay contiguous and are now equal. ingest_event_files uses the same reader.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 641 -> 471 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.00 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1889 -> 1412 s, shuffle 0.96 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 22.99 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 582 -> 493 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.00 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +25,8 @@ TASK_TEXT_BYTES_SETTING = "spark.scourline.taskTextBytes"
 _COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
 _BLOCK_SEPARATOR = "\n\n\n"
 _PLACE = [SOURCE_FILE, "split_start"]
+# monotonically_increasing_id keeps a row's index within its partition in the low 33 bits.
+_INDEX_IN_PARTITION = 2**33 - 1
 _LOSSLESS_CSV = {
     "header": "true",
     "lineSep": "\n",
@@ -173,10 +175,19 @@ def _spread(scan: DataFrame) -> DataFrame:
     Neighbouring rows stay together, so logs in order of time still fill a table with few files per day.
     """
     spark = scan.sparkSession
-    size = scan.agg(F.sum(F.octet_length("raw_text"))).first()[0] or 0
-    tasks = math.ceil(size / int(spark.conf.get(TASK_TEXT_BYTES_SETTING, "32000000")))
+    partitions = scan.groupBy(F.spark_partition_id().alias("number"))
+    measured = partitions.agg(F.count("*").alias("rows"), F.sum(F.octet_length("raw_text")).alias("size")).collect()
+    tasks = math.ceil(sum(part["size"] for part in measured) / int(spark.conf.get(TASK_TEXT_BYTES_SETTING, "32000000")))
     if tasks <= 1:
         return scan
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+
+    # The counts give every row its position, so no further pass has to sample the bounds of the shares.
+    rows = {part["number"]: part["rows"] for part in measured}
+    *starts, total = accumulate((rows.get(number, 0) for number in range(max(rows) + 1)), initial=0)
+    # The scan may have more partitions when it runs again, as on a cluster that has grown meanwhile.
+    start = F.get(F.lit(starts), F.spark_partition_id() % len(starts))
     # A scan gives its rows in the same order every time, so a task that runs again numbers them alike.
-    numbered = scan.withColumn("_position", F.monotonically_increasing_id())
-    return numbered.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), "_position").drop("_position")
+    position = start + F.monotonically_increasing_id().bitwiseAND(_INDEX_IN_PARTITION)
+    shared = scan.withColumn("_share", (position / total * tasks).cast("int") % tasks)
+    return shared.repartitionById(tasks, "_share").drop("_share")

@@ -234,6 +234,24 @@ def test_compressed_files_are_shared_among_tasks_by_the_size_of_their_text(spark
     assert max(share["size"] for share in records(shares)) <= 40_000
 
 
+def test_unequal_archives_are_shared_evenly_and_in_order_in_two_passes(spark, tmp_path):
+    sizes = {"a": 3000, "b": 0, "c": 10, "d": 990}
+    lines = {name: [f"{name}{number:09}" for number in range(size)] for name, size in sizes.items()}
+    for name, texts in lines.items():
+        (tmp_path / f"{name}.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
+    shares = defaultdict(list)
+
+    def read():
+        for row in records(read_lines(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())):
+            shares[row["task"]].append(row["raw_text"])
+
+    with settings(spark, {"spark.scourline.taskTextBytes": 2500}):
+        assert sum(rows_read(spark, read)) == 2 * sum(sizes.values())
+    assert max(map(len, shares.values())) - min(map(len, shares.values())) <= 2
+    in_order = [text for task in sorted(shares) for text in sorted(shares[task])]
+    assert {name: [text for text in in_order if text[0] == name] for name in lines} == lines
+
+
 def test_a_file_cut_at_any_point_gives_exactly_the_text_that_is_left(spark, tmp_path):
     whole = "<Event><a/></Event>\n\n\n" * 2
     parts = [part for cut in range(len(whole)) for part in (whole[:cut], whole[cut:])]
