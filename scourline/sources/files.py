ingest_log_files: look for doubled XML blocks only where they can occur

Symptom: The staged XML blocks were always scanned for blocks taken by two tasks, although only split files with spare line feeds can have any.
Evidence: On 400,000 log records that scan read 57,837 rows in two stages and found nothing.
Fix: The staging write notes whether any block is at risk, and the scan runs only then.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 641 -> 471 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.00 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1889 -> 1412 s, shuffle 0.96 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 22.99 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 582 -> 493 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.00 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -9,7 +9,7 @@ from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -102,9 +102,10 @@ def read_xml_blocks(spark: SparkSession, pattern: str) -> DataFrame:
         (is_split & F.col("value").startswith("\n")).alias("is_at_risk"),
     )
     plain, compressed = _by_compression(texts)
-    staged = stage(plain.unionByName(compressed))
+    seen = Observation()
+    staged = stage(plain.unionByName(compressed).observe(seen, F.max("is_at_risk").alias("any_at_risk")))
     blocks = staged.where(F.col("raw_text") != "").select("raw_text", SOURCE_FILE)
-    doubtful = _files_with_overlaps(staged)
+    doubtful = _files_with_overlaps(staged) if seen.get["any_at_risk"] else []
     if not doubtful:
         return _spread(blocks)
     is_doubtful = F.col(SOURCE_FILE).isin(doubtful)

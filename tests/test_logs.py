@@ -196,6 +196,17 @@ def test_xml_files_are_read_by_block_and_only_doubtful_ones_by_line(spark, tmp_p
         assert len(expected) <= sum(rows_read(spark, read)) <= 5 * len(expected)
 
 
+@pytest.mark.parametrize("blocks", [0, 40])
+def test_evenly_separated_blocks_are_not_searched_for_overlaps(spark, tmp_path, blocks):
+    (tmp_path / "events.xml").write_text("<E/>\n\n\n" * blocks)
+
+    def read():
+        assert_rows(read_xml_blocks(spark, str(tmp_path)).select("raw_text"), [("<E/>",)] * blocks)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 11, "spark.sql.files.maxPartitionNum": 8}):
+        assert sum(rows_read(spark, read)) == 3 * blocks
+
+
 @pytest.mark.parametrize("split_bytes", [5, 100_000])
 def test_odd_xml_files_keep_every_block_and_repeat(spark, tmp_path, split_bytes):
     # The files are made up: tiny and repeated blocks, byte order marks, carriage returns, or nothing at all.
